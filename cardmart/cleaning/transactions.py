@@ -124,4 +124,4 @@ def accepted_records(screened: DataFrame) -> DataFrame:
 def quarantined_records(screened: DataFrame) -> DataFrame:
     """The other records of a screened delivery, as they came and with a ``reason``."""
     refused = screened.where(F.col("outcome") != "accepted")
-    return refused.select("file_name", "line_no", "line", "reason")
+    return refused.select("file_name", "line_no", "line", "outcome", "reason")

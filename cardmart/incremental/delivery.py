@@ -1,0 +1,60 @@
+"""Adding delivered payments to the stored star."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardmart import tables
+from cardmart.cleaning.transactions import accepted_records, quarantined_records, screen_delivery
+from cardmart.incremental.writes import append_new
+from cardmart.operators.joins import absent_from
+from cardmart.operators.ordering import number_rows
+from cardmart.operators.survivors import keep_first
+from cardmart.schemas import TRANSACTION_COLUMNS
+from cardmart.sources.scratch import stage
+from cardmart.sources.warehouse import Table, Warehouse
+from cardmart.star.dimensions import dim_date, merchant_locations
+from cardmart.star.fact import Dimensions, fact_transactions
+
+PLACE = ("file_name", "line_no")
+
+
+def append_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Append a delivery's new payments to the fact table, and return the facts appended.
+
+    No stored row or key changes. Every table takes only what it lacks, and the fact table comes
+    last, so a run that was stopped can simply be repeated.
+    """
+    screened = screen_delivery(lines)
+    append_new(warehouse.table("quarantine.deliveries"), quarantined_records(screened), PLACE)
+
+    fact = warehouse.table(tables.FACT)
+    highest = _highest_key(fact)
+    delivered = keep_first(accepted_records(screened), "id", F.struct(*PLACE))
+    known = fact.read().select(F.col("transaction_id").alias("id"))
+    new = stage(absent_from(stage(delivered.select(*TRANSACTION_COLUMNS)), known, ["id"]))
+
+    if not new.isEmpty():
+        calendar = warehouse.read(tables.DIM_DATE).select(F.col("full_date").alias("date"))
+        days = dim_date(calendar.union(new.select("date"))).drop("date_key")
+        _extend(warehouse.table(tables.DIM_DATE), days, "full_date")
+        _extend(warehouse.table(tables.DIM_MERCHANT), merchant_locations(new), "merchant_id")
+        # The cleaned table gets the rows too, so that a later rebuild of the star keeps them.
+        append_new(warehouse.table(tables.TRANSACTIONS), new, ["id"])
+        dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
+        fact.append(fact_transactions(new, dimensions, after=highest))
+    return fact.read().where(F.col("transaction_key") > highest)
+
+
+def _extend(dimension: Table, members: DataFrame, natural_key: str) -> None:
+    """Append the members that a dimension lacks, with keys that continue from its highest."""
+    stored = dimension.read()
+    new = stage(members.join(stored, natural_key, "left_anti"))
+    if not new.isEmpty():
+        after = _highest_key(dimension)
+        dimension.append(number_rows(new, stored.columns[0], [natural_key], after=after))
+
+
+def _highest_key(table: Table) -> int:
+    """The highest surrogate key, which is the first column of every table of the star."""
+    rows = table.read()
+    return rows.agg(F.max(rows.columns[0])).first()[0] or 0

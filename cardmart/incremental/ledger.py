@@ -1,0 +1,75 @@
+"""The ledger: the cleaned transactions with the change feed merged in, stored by month.
+
+A merge rewrites only the months that lose or gain a row, and notes which they were. The monthly mart
+uses those notes to recompute just the months that have changed since it was last brought up to date.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardmart.functions.calendar import month_name
+from cardmart.incremental.change_feed import plan_change, untouched
+from cardmart.incremental.writes import month_part, part_labels, upsert
+from cardmart.marts.finance import MONTH, finance_monthly_by_date
+from cardmart.sources.scratch import stage
+from cardmart.sources.warehouse import Table
+from cardmart.star.fact import natural_facts
+
+
+def start_ledger(ledger: Table, transactions: DataFrame, **notes) -> None:
+    """Replace the ledger by the cleaned transactions."""
+    ledger.replace(untouched(transactions), month_part(F.col("date")), changed_in={}, **notes)
+
+
+def current_rows(ledger: Table, months: list[str] | None = None) -> DataFrame:
+    """The transactions as they now stand, with the ``last_seq`` of those that were changed."""
+    return ledger.read(months).where(~F.col("is_deleted")).drop("is_deleted")
+
+
+def merge_updates(ledger: Table, updates: DataFrame) -> None:
+    """Apply a batch of messages. How messages are batched, ordered or repeated does not matter."""
+    change = plan_change(ledger.read(), updates)
+    part = month_part(F.col("date"))
+    if months := part_labels(change.removed.unionByName(change.added), part):
+        others = ledger.read(months).join(change.added.select("id"), "id", "left_anti")
+        changed_in = ledger.notes["changed_in"] | dict.fromkeys(months, ledger.version + 1)
+        ledger.replace_parts(others.unionByName(change.added), part, months, changed_in=changed_in)
+
+
+def restate_months(mart: Table, ledger: Table, cards: DataFrame) -> DataFrame:
+    """Bring the stored ``finance_monthly`` up to date with the ledger.
+
+    Returns every month of the old or the new mart, with its ``previous_net_revenue`` and a
+    ``status`` of ``new``, ``removed``, ``restated`` or ``unchanged``.
+    """
+    seen = mart.notes.get("ledger_version", 0)
+    months = [month for month, version in ledger.notes["changed_in"].items() if version > seen]
+    recomputed = finance_monthly_by_date(natural_facts(current_rows(ledger, months), cards))
+
+    stored = mart.read()
+    measures = F.struct(*(name for name in stored.columns if name not in (*MONTH, "month_name")))
+    old, new = F.col("old"), F.col("new")
+    is_recomputed = month_part(F.make_date(*MONTH, F.lit(1))).isin(months)
+    status = (
+        F.when(old.isNull(), "new")
+        .when(new.isNull(), "removed")
+        .when(old == new, "unchanged")
+        .otherwise("restated")
+    )
+    report = stage(
+        stored.select(*MONTH, measures.alias("old"))
+        .join(recomputed.select(*MONTH, measures.alias("new")), list(MONTH), "full")
+        .withColumn("new", F.when(is_recomputed, new).otherwise(old))
+        .select(
+            *MONTH,
+            month_name(F.col("month")).alias("month_name"),
+            "new.*",
+            old.net_revenue.alias("previous_net_revenue"),
+            status.alias("status"),
+        )
+    )
+    if months:
+        changes = report.where(F.col("status") != "unchanged").select(*stored.columns)
+        has_rows = F.isnotnull("total_transactions")
+        upsert(mart, changes, MONTH, keep=has_rows, ledger_version=ledger.version)
+    return report

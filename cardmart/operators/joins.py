@@ -23,6 +23,15 @@ def lookup(
     return rows.join(stage(table), on if isinstance(on, str) else list(on), how)
 
 
+def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored ``rows`` whose keys a much larger ``table`` lacks.
+
+    A plain anti-join would shuffle the large side. Here it is only scanned for the few keys.
+    """
+    held = table.select(*keys).join(rows.select(*keys), list(keys), "left_semi").distinct()
+    return lookup(rows, held, keys, "left_anti").select(*rows.columns)
+
+
 def broadcast_if_small(df: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its counted rows are few enough."""
     return F.broadcast(df) if row_count <= MAX_BROADCAST_ROWS else df

@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from cardmart.plans.steps import DEFAULT_AS_OF, warehouse_steps
+from cardmart.sources import scratch
 from cardmart.sources.folder import SourceFolder
 from cardmart.sources.warehouse import Journal, MissingTable, Warehouse
 
@@ -97,11 +98,13 @@ class Build:
         step, table = self.steps[name], self.warehouse.table(name)
         notes = {"build": self._number, "edition": uuid.uuid4().hex, "inputs": self._editions(name)}
         layer, source = name.split(".")
-        rows = step.compute(*map(self.warehouse.read, step.inputs))
-        if layer == "ingestion" and not self.sources.csv_paths(source):
-            table.attach(self.sources.parquet_path(f"raw_{source}"), rows.schema, **notes)
-        else:
-            table.replace(rows, **notes)
+        with scratch.scoped(self.warehouse.spark):
+            rows = step.compute(*map(self.warehouse.read, step.inputs))
+            if layer == "ingestion" and not self.sources.csv_paths(source):
+                # A source that is Parquet already is used where it lies.
+                table.attach(self.sources.parquet_path(f"raw_{source}"), rows.schema, **notes)
+            else:
+                table.replace(rows, **notes)
         log.info("Stored %s", name)
 
     def _outdated(self, redo: Collection[str] = ()) -> set[str]:

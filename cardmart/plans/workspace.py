@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,20 +77,31 @@ class Workspace:
 
     @cached_property
     def customers(self) -> DataFrame:
-        """The customer dimension without its surrogate key."""
-        return dimensions.customer_columns(self.table(tables.USERS))
+        return self._dimension(tables.DIM_CUSTOMER, dimensions.customer_columns, tables.USERS)
 
     @cached_property
     def cards(self) -> DataFrame:
-        """The card dimension without its surrogate key."""
-        return dimensions.card_columns(self.table(tables.CARDS))
+        return self._dimension(tables.DIM_CARD, dimensions.card_columns, tables.CARDS)
+
+    @cached_property
+    def merchants(self) -> DataFrame:
+        derive = dimensions.merchant_locations
+        return self._dimension(tables.DIM_MERCHANT, derive, tables.TRANSACTIONS)
 
     @cached_property
     def categories(self) -> DataFrame:
-        """The category dimension without its surrogate key."""
-        return dimensions.category_columns(self.table(tables.MCC))
+        return self._dimension(tables.DIM_MCC, dimensions.category_columns, tables.MCC)
 
     @cached_property
     def facts(self) -> DataFrame:
         """The rows of the fact table, with natural keys in place of surrogate ones."""
         return natural_facts(self.transactions, self.cards)
+
+    def _dimension(
+        self, name: str, derive: Callable[[DataFrame], DataFrame], cleaned: str
+    ) -> DataFrame:
+        """A dimension without its surrogate key, which saves numbering one that is not stored."""
+        if (stored := self.warehouse.table(name)).exists():
+            rows = stored.read()
+            return rows.drop(rows.columns[0])
+        return derive(self.table(cleaned))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -49,7 +51,7 @@ class Location:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.path)
 
-    def make_temporary_child(self, prefix: str) -> Location:
+    def child_until_exit(self, prefix: str) -> Location:
         """Make a new folder inside this one, to be removed when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
         file_system, path = child._resolve()
@@ -57,6 +59,17 @@ class Location:
         file_system.deleteOnExit(path)
         return child
 
+    @contextlib.contextmanager
+    def temporary_child(self) -> Iterator[Location]:
+        """Make a new folder inside this one, and remove it at the end of the block."""
+        child = self / uuid.uuid4().hex
+        file_system, path = child._resolve()
+        file_system.mkdirs(path)
+        try:
+            yield child
+        finally:
+            file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

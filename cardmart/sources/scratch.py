@@ -1,8 +1,10 @@
 """Intermediate results on shared storage, where the loss of an executor cannot take them away."""
 
-import functools
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,28 +12,46 @@ from cardmart.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_areas: dict[tuple[str, str], str] = {}
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
-def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the scratch area and return a scan of the copy.
+
+def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``df`` to the scratch area and return a scan of the copy, in ``spark`` if given.
 
     This cuts lineage and lets several consumers share one computation. Unlike ``checkpoint()``, the
     copy has a true size for Spark to choose joins by, and a reader pays only for its own columns.
     """
-    path = new_folder(df.sparkSession)
+    spark = spark or df.sparkSession
+    path = new_folder(spark)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in this application's scratch area, which lasts until the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return str(_scratch_area(spark, shared) / uuid.uuid4().hex)
+    """An unused scratch path. It lasts until the enclosing ``scoped`` block or the application ends."""
+    return str((_scope.get() or _application_area(spark)) / uuid.uuid4().hex)
+
+
+@contextlib.contextmanager
+def scoped(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside this block at its end, so that long runs do not pile it up."""
+    with _application_area(spark).temporary_child() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
-@functools.cache
-def _scratch_area(spark: SparkSession, shared: str | None) -> Location:
+def _application_area(spark: SparkSession) -> Location:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         shared = tempfile.gettempdir()
-    return Location(spark, shared).make_temporary_child("cardmart")
+    key = (context.applicationId, shared)
+    if key not in _areas:
+        _areas[key] = str(Location(spark, shared).child_until_exit("cardmart"))
+    return Location(spark, _areas[key])
