@@ -12,7 +12,7 @@ rows of a group apart, since rows that tie cannot be cut and come in no fixed or
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import broadcast_if_small
@@ -115,6 +115,12 @@ def nulls_last(*columns: str) -> list[Column]:
     return [term for pair in pairs for term in pair]
 
 
+def rows_per_slice(spark: SparkSession, row_count: int) -> int:
+    """How many rows of a table one key may have before it is worth splitting."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_SLICE_ROWS, row_count // (partitions * SLICES_PER_PARTITION))
+
+
 class _SlicedGroups:
     """A staged copy of a table in which every row knows its ``_group`` and its ``_slice``.
 
@@ -162,8 +168,7 @@ class _SlicedGroups:
     def _find_cuts(self, rows: DataFrame) -> DataFrame | None:
         """The sorted cut points of each oversized group; None if the table fits in one slice."""
         row_count = rows.count()
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(MIN_SLICE_ROWS, row_count // (partitions * SLICES_PER_PARTITION))
+        slice_rows = rows_per_slice(rows.sparkSession, row_count)
         if row_count <= slice_rows:
             return None
         step = min(SAMPLES_PER_SLICE, slice_rows)
