@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.cleaning.labels import CARD_LABELS, UNKNOWN, standardize_labels
-from cardmart.cleaning.money_fields import bare_figure, read_credit_limit
+from cardmart.cleaning.money_fields import read_credit_limit
+from cardmart.functions.binding import let
 from cardmart.functions.calendar import month_label
 from cardmart.functions.parsing import read_rounded, read_short_month, read_truncated, read_yes_no
 from cardmart.operators.screening import StrictColumns
@@ -32,9 +33,9 @@ def security_code(digits: Column) -> Column:
     return F.when(digits.startswith("-"), negative).otherwise(F.lpad(digits, width, "0"))
 
 
-def month_or_unknown(month: Column) -> Column:
-    """A month as ``MM/YYYY``, with ``Unknown`` in place of null."""
-    return F.coalesce(month_label(month), F.lit(UNKNOWN))
+def month_or_unknown(text: Column) -> Column:
+    """A month such as ``Aug-28`` as ``08/2028``; ``Unknown`` for anything else."""
+    return F.coalesce(let(read_short_month(text), month_label), F.lit(UNKNOWN))
 
 
 STRICT = StrictColumns(
@@ -70,13 +71,9 @@ def clean_cards(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         "client_id": F.col("typed.client_id"),
         "card_number": F.col("key"),
         "cvv": security_code(F.col("typed.cvv")),
-        "credit_limit": bare_figure(F.col("credit_limit")),
-        **{c: read_short_month(F.col(c)) for c in MONTH_COLUMNS},
-        **{c: read_yes_no(F.col(c)) for c in ("has_chip", "card_on_dark_web")},
-        **{c: read_rounded(F.col(c)) for c in ("num_cards_issued", "year_pin_last_changed")},
-    })
-    derived = typed.select(*CARD_COLUMNS).withColumns({
         "credit_limit": read_credit_limit(F.col("credit_limit"))["value"],
         **{c: month_or_unknown(F.col(c)) for c in MONTH_COLUMNS},
+        **{c: read_yes_no(F.col(c)) for c in ("has_chip", "card_on_dark_web")},
+        **{c: read_rounded(F.col(c)) for c in ("num_cards_issued", "year_pin_last_changed")},
     })
-    return standardize_labels(derived, aliases, *CARD_LABELS)
+    return standardize_labels(typed.select(*CARD_COLUMNS), aliases, *CARD_LABELS)

@@ -4,9 +4,12 @@ Each reader gives a struct of the ``value`` and the ``outcome``, the rule that p
 takes the value and the parse report shows both, so the two cannot drift apart.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardmart.functions.binding import let
 from cardmart.functions.money import MONEY
 from cardmart.functions.parsing import read_decimal, read_scaled, without_currency_marks
 from cardmart.functions.text import strip
@@ -16,37 +19,47 @@ LIMIT_PLACEHOLDERS = ("", "n/a", "error_value", "limit_unknown", "9999999")
 LIMITS_IN_WORDS = {"ten thousand": 10_000}
 
 
-def bare_figure(text: Column) -> Column:
-    """The text stripped, in lower case and without currency marks: what the readers expect."""
-    return F.lower(without_currency_marks(strip(text)))
+def read_income(text: Column) -> Column:
+    """An income or debt. It keeps its sign, and is 0 if missing or unreadable."""
 
+    def rules(figure: Column) -> list[Column]:
+        return [
+            _if_read(read_decimal(figure), "plain"),
+            _if_read(read_scaled(figure), "scaled"),
+            _reading(0, "unreadable"),
+        ]
 
-def read_income(figure: Column) -> Column:
-    """An income or debt. It keeps its sign, and is 0 if missing or unreadable."""
-    number = _read_number(figure, plain=read_decimal(figure), unreadable=0)
-    return F.when(figure.isNull(), _reading(0, "missing")).otherwise(number)
+    return _first_reading(text, rules)
 
 
-def read_credit_limit(figure: Column) -> Column:
+def read_credit_limit(text: Column) -> Column:
     """A credit limit: 0 if missing, but null if it is a placeholder or unreadable.
 
     A plain number loses its sign; one with ``k`` or ``m`` keeps it.
     """
-    reading = (
-        F.when(figure.isNull(), _reading(0, "missing"))
-        .when(figure.isin(*LIMIT_PLACEHOLDERS), _reading(None, "placeholder"))
-    )
-    for words, value in LIMITS_IN_WORDS.items():
-        reading = reading.when(figure == words, _reading(value, "words"))
-    return reading.otherwise(_read_number(figure, F.abs(read_decimal(figure)), unreadable=None))
+
+    def rules(figure: Column) -> list[Column]:
+        return [
+            F.when(figure.isin(*LIMIT_PLACEHOLDERS), _reading(None, "placeholder")),
+            *(F.when(figure == k, _reading(v, "words")) for k, v in LIMITS_IN_WORDS.items()),
+            _if_read(F.abs(read_decimal(figure)), "plain"),
+            _if_read(read_scaled(figure), "scaled"),
+            _reading(None, "unreadable"),
+        ]
+
+    return _first_reading(text, rules)
+
+
+def _first_reading(text: Column, rules: Callable[[Column], list[Column]]) -> Column:
+    """The first rule that applies to the text, stripped and without case or currency marks."""
+    figure = F.lower(without_currency_marks(strip(text)))
+    reading = let(figure, lambda bare: F.coalesce(*rules(bare)))
+    return F.when(text.isNull(), _reading(0, "missing")).otherwise(reading)
 
 
-def _read_number(figure: Column, plain: Column, unreadable: int | None) -> Column:
-    has_suffix = figure.endswith("k") | figure.endswith("m")
-    value = F.when(has_suffix, read_scaled(figure)).otherwise(plain)
-    outcome = F.when(value.isNull(), "unreadable").when(has_suffix, "scaled").otherwise("plain")
-    return _reading(F.coalesce(value, F.lit(unreadable)), outcome)
+def _if_read(value: Column, outcome: str) -> Column:
+    return let(value, lambda number: F.when(number.isNotNull(), _reading(number, outcome)))
 
 
-def _reading(value: Column | int | None, outcome: Column | str) -> Column:
+def _reading(value: Column | int | None, outcome: str) -> Column:
     return F.struct(F.lit(value).cast(MONEY).alias("value"), F.lit(outcome).alias("outcome"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.cleaning.labels import USER_LABELS, standardize_labels
-from cardmart.cleaning.money_fields import bare_figure, read_income
+from cardmart.cleaning.money_fields import read_income
 from cardmart.functions.parsing import (
     is_between,
     read_decimal,
@@ -68,13 +68,10 @@ def standardize_users(usable: DataFrame, aliases: DataFrame, as_of: dt.date) ->
         "num_credit_cards": card_count(F.col("num_credit_cards")),
         **{c: read_rounded(F.col(c)) for c in ("retirement_age", "birth_year", "birth_month")},
         **{c: read_decimal(F.col(c)) for c in ("latitude", "longitude")},
-        **{c: bare_figure(F.col(c)) for c in MONEY_COLUMNS},
-    })
-    derived = typed.drop("key").withColumns({
-        "current_age": age(F.col("birth_year"), F.col("birth_month"), as_of),
         **{c: read_income(F.col(c))["value"] for c in MONEY_COLUMNS},
     })
-    return standardize_labels(derived, aliases, *USER_LABELS)
+    aged = typed.withColumn("current_age", age(F.col("birth_year"), F.col("birth_month"), as_of))
+    return standardize_labels(aged.drop("key"), aliases, *USER_LABELS)
 
 
 def clean_users(raw: DataFrame, aliases: DataFrame, as_of: dt.date) -> DataFrame:

@@ -9,6 +9,8 @@ from cardmart.operators.joins import absent_from
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 
+MAX_FOLDERS_PER_PART = 200
+
 
 def month_part(moment: Column) -> Column:
     """The label of a row's part in a table divided by month."""
@@ -44,14 +46,23 @@ def upsert(
     if not table.exists():
         table.replace(kept, part, **notes)
         return
-    labels = table.part_labels() if part is None else part_labels(changes, part)
+    labels = list(table.parts()) if part is None else part_labels(changes, part)
     others = table.read(labels).join(changes.select(*keys), list(keys), "left_anti")
     table.replace_parts(others.unionByName(kept), part, labels, **notes)
 
 
+def append_rows(table: Table, rows: DataFrame, part: Column | None = None, **notes) -> None:
+    """Append to a table that may not exist yet. A part that has become fragmented is rewritten."""
+    if not table.exists():
+        table.replace(rows, part, **notes)
+        return
+    crowded = [label for label, folders in table.parts().items() if folders >= MAX_FOLDERS_PER_PART]
+    table.replace_parts(table.read(crowded).unionByName(rows), part, crowded, **notes)
+
+
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose non-null keys the table does not hold yet."""
     if not table.exists():
         table.replace(rows)
     elif not (new := absent_from(stage(rows), table.read(), keys)).isEmpty():
-        table.append(new)
+        append_rows(table, new)

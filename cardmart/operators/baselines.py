@@ -11,6 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.operators.evaluation import with_columns_once
+
 DEVIATIONS = 3
 MOMENTS = ("n", "cents", "squares_high", "squares_low")
 
@@ -47,41 +49,51 @@ def with_baseline(df: DataFrame) -> DataFrame:
     ``ceiling`` is the highest amount that is not above the mean plus three deviations. Like
     ``stddev``, it is null for fewer than two amounts.
     """
-    n, cents, pivot, excess = (F.col(name) for name in ("n", "cents", "_pivot", "_excess"))
-    high, low, scatter = (F.col(name) for name in ("squares_high", "squares_low", "_scatter"))
-
-    # Measured from the mean's whole cents, the squares are small and nothing large cancels out.
-    # Floating point takes over only where the exact figures would pass 38 digits.
-    exact_scatter = F.try_subtract(
-        F.try_add(_product(high, _BILLION**2), low), _product(pivot, cents + excess)
+    rows = df
+    for step in (_centre, _scatter, _deviation, _ceiling):
+        rows = with_columns_once(rows, step())
+    return rows.select(
+        *df.columns,
+        F.try_divide(F.col("cents").cast("double"), 100 * F.col("n")).alias("mean"),
+        (F.col("_deviation") / 100).alias("stddev"),
+        (F.col("_ceiling").cast("decimal(20,0)") * Decimal("0.01")).alias("ceiling"),
     )
-    rough_scatter = high * 1e18 + low.cast("double") - pivot.cast("double") * (cents + excess)
-    spread = F.coalesce(scatter.cast("double"), rough_scatter) - F.pow(excess, 2) / n
 
-    # The limit is rounded to a whole cent, and an exact test says which side of it that cent is on.
-    limit, cent, lead = F.col("_limit"), F.col("_cent"), F.col("_lead")
-    allowed = _product(
-        DEVIATIONS**2 * n, F.try_subtract(_product(n, scatter), _product(excess, excess))
-    )
-    is_near = F.abs(cent - limit) < 0.01
-    is_beyond = F.when(is_near, (lead > 0) & (_product(lead, lead, n - 1) > allowed))
-    ceiling = pivot + cent - F.coalesce(is_beyond, cent > limit).cast("int")
-
-    return (
-        df.withColumn("_pivot", F.when(n > 0, _div(cents, n)))
-        .withColumn("_excess", F.try_mod(cents, n).cast("bigint"))
-        .withColumn("_scatter", exact_scatter)
-        .withColumn("_deviation", F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n - 1))))
-        .withColumn("_limit", F.try_divide(excess, n) + DEVIATIONS * F.col("_deviation"))
-        .withColumn("_cent", F.floor(limit + 0.5))
-        .withColumn("_lead", _product(n, cent) - excess)
-        .select(
-            *df.columns,
-            F.try_divide(cents.cast("double"), 100 * n).alias("mean"),
-            (F.col("_deviation") / 100).alias("stddev"),
-            (ceiling.cast("decimal(20,0)") * Decimal("0.01")).alias("ceiling"),
-        )
-    )
+
+def _centre() -> dict[str, Column]:
+    """The mean in cents, as a whole ``_pivot`` and an ``_excess`` still to be divided by n."""
+    n, cents = F.col("n"), F.col("cents")
+    return {"_pivot": F.when(n > 0, _div(cents, n)), "_excess": F.try_mod(cents, n).cast("bigint")}
+
+
+def _scatter() -> dict[str, Column]:
+    """The exact sum of squared distances from the pivot; null if that takes over 38 digits."""
+    squares = F.try_add(_product(F.col("squares_high"), _BILLION**2), "squares_low")
+    explained = _product(F.col("_pivot"), F.col("cents") + F.col("_excess"))
+    return {"_scatter": F.try_subtract(squares, explained)}
+
+
+def _deviation() -> dict[str, Column]:
+    """The sample deviation in cents. Measured from the pivot, nothing large has to cancel out."""
+    n, excess = F.col("n"), F.col("_excess")
+    squares = F.col("squares_high") * float(_BILLION**2) + F.col("squares_low")
+    rough_scatter = squares - F.col("_pivot").cast("double") * (F.col("cents") + excess)
+    spread = F.coalesce("_scatter", rough_scatter) - F.pow(excess, 2) / n
+    return {"_deviation": F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n - 1)))}
+
+
+def _ceiling() -> dict[str, Column]:
+    """The limit rounded down to whole cents. Where that is a close call, integers decide it."""
+    n, excess = F.col("n"), F.col("_excess")
+    limit = F.try_divide(excess, n) + DEVIATIONS * F.col("_deviation")
+    nearest = F.floor(limit + 0.5)
+
+    def is_beyond(lead: Column) -> Column:
+        spread = F.try_subtract(_product(n, F.col("_scatter")), _product(excess, excess))
+        return (lead > 0) & (_product(lead, lead, n - 1) > _product(DEVIATIONS**2 * n, spread))
+
+    exactly = F.when(F.abs(nearest - limit) < 0.01, is_beyond(_product(n, nearest) - excess))
+    return {"_ceiling": F.col("_pivot") + nearest - F.coalesce(exactly, nearest > limit).cast("int")}
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

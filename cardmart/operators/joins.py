@@ -32,6 +32,6 @@ def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, held, keys, "left_anti").select(*rows.columns)
 
 
-def broadcast_if_small(df: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted rows are few enough."""
-    return F.broadcast(df) if row_count <= MAX_BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a narrow stored table for broadcast if a count shows that it has few enough rows."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df

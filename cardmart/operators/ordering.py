@@ -15,7 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardmart.operators.evaluation import with_columns_once
 from cardmart.operators.joins import broadcast_if_small
+from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import stage
 
 MIN_SLICE_ROWS = 25_000
@@ -88,25 +90,25 @@ def number_rows(
 
 
 def number_runs(
-    df: DataFrame, name: str, run: Column, index: Column, keys: Sequence[str] = ()
+    df: DataFrame, name: str, run: str, index: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows by ``run``, then ``index``, without moving them.
 
     A run is a stretch of consecutive indexes, such as one stored file. It takes up one number for
-    each index from its lowest to its highest. ``df`` is read twice and must give the same runs both
-    times.
+    each index from its lowest to its highest. ``df`` is read twice, so it must be stored.
     """
-    rows = df.select("*", run.alias("_run"), index.alias("_index"))
-    runs = rows.groupBy(*keys, "_run").agg(F.min("_index").alias("_lo"), F.max("_index").alias("_hi"))
-    runs = running(runs, keys, ["_run"], sums={"_last": F.col("_hi") - F.col("_lo") + 1})
-    shifts = runs.select(*keys, "_run", (F.col("_last") - F.col("_hi")).alias("_shift"))
-    numbered = rows.join(broadcast_if_small(shifts, shifts.count()), [*keys, "_run"])
-    return numbered.select((F.col("_index") + F.col("_shift")).alias(name), *df.columns)
+    lowest, highest = F.col("_lowest"), F.col("_highest")
+    runs = df.groupBy(*keys, run).agg(F.min(index).alias("_lowest"), F.max(index).alias("_highest"))
+    runs = running(runs, keys, [run], sums={"_last_number": highest - lowest + 1})
+    shifts = runs.select(*keys, run, (F.col("_last_number") - highest).alias("_shift"))
+    numbered = df.join(broadcast_if_small(shifts), [*keys, run])
+    return numbered.select((F.col(index) + F.col("_shift")).alias(name), *df.columns)
 
 
-def number_stored_rows(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a Parquet scan 1..N by their place in its files."""
-    return number_runs(scan, name, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+def number_stored_rows(name: str, *scans: DataFrame) -> DataFrame:
+    """The rows of some Parquet scans together, numbered 1..N by their place in the files."""
+    placed = union_all(scan.select("*", "_metadata.file_path", "_metadata.row_index") for scan in scans)
+    return number_runs(placed, name, "file_path", "row_index").drop("file_path", "row_index")
 
 
 def nulls_last(*columns: str) -> list[Column]:
@@ -185,9 +187,9 @@ class _SlicedGroups:
     def _place_among_cuts(self, rows: DataFrame, most_cuts: int) -> DataFrame:
         """Set ``_slice`` to the number of cuts at or before each row, by binary search."""
         point = F.struct(*self.order)
-        rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+        searched, passed = rows, F.when(F.col("_cuts").isNotNull(), 0)
         for bit in reversed(range(most_cuts.bit_length())):
-            further = F.col("_slice") + 2**bit
-            reached = F.try_element_at("_cuts", further) <= point
-            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
+            further = passed + 2**bit
+            step = F.when(F.try_element_at("_cuts", further) <= point, further).otherwise(passed)
+            searched, passed = with_columns_once(searched, {f"_bit{bit}": step}), F.col(f"_bit{bit}")
+        return searched.select(*rows.columns, passed.alias("_slice")).drop("_cuts")

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.operators.evaluation import with_columns_once
+
 
 @dataclass(frozen=True)
 class StrictColumns:
@@ -25,10 +27,9 @@ class StrictColumns:
 
     def read(self, raw: DataFrame) -> DataFrame:
         """Add the struct ``typed`` with the value of each column. The methods below rely on it."""
-        typed = F.struct(*(read(F.col(name)).alias(name) for name, read in self.readers.items()))
-        # Spark copies a projected expression into every filter on it. The output of a generator
-        # is not copied, so this parses each value once however often it is tested afterwards.
-        return raw.withColumn("typed", F.explode_outer(F.array(typed)))
+        values = {f"_{name}": read(F.col(name)) for name, read in self.readers.items()}
+        typed = F.struct(*(F.col(f"_{name}").alias(name) for name in self.readers))
+        return with_columns_once(raw, values).select(*raw.columns, typed.alias("typed"))
 
     def is_bad(self, name: str) -> Column:
         """Whether this column rejects the row."""

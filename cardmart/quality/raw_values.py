@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.cleaning.labels import CARD_LABELS, LABELS, USER_LABELS, missing_label
-from cardmart.cleaning.money_fields import bare_figure, read_credit_limit, read_income
+from cardmart.cleaning.money_fields import read_credit_limit, read_income
 from cardmart.cleaning.users import MONEY_COLUMNS
 from cardmart.functions.parsing import is_number
 from cardmart.operators.reshape import measure_columns, union_all
@@ -23,13 +23,13 @@ def column_profile(raw: DataFrame, table_name: str, columns: Iterable[str]) -> D
     def measures(column: str) -> Mapping[str, Column]:
         value = F.col(column)
         blank = F.count_if(~value.rlike(r"(?U)\S"))
-        ends = F.concat(F.left(value, F.lit(1)), F.right(value, F.lit(1)))
+        blank_or_padded = F.count_if(value.rlike(r"(?sU)^(?:(?!\S)|.*+(?<=\s))"))
         # The sketch passes over empty text, so it is given hashes.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION)
         return {
             "null_count": F.count_if(value.isNull()),
             "blank_count": blank,
-            "padded_count": F.count_if(ends.rlike(r"(?U)\s")) - blank,
+            "padded_count": blank_or_padded - blank,
             "number_count": F.count_if(is_number(value)),
             "max_length": F.max(F.length(value)),
             "approx_distinct": F.hll_sketch_estimate(sketch),
@@ -94,8 +94,7 @@ def money_parse_report(raw_users: DataFrame, raw_cards: DataFrame) -> DataFrame:
 
     def readings(raw: DataFrame, columns: Iterable[str], read) -> DataFrame:
         values = raw.unpivot("row_no", list(columns), "field", "raw_value")
-        figures = values.withColumn("figure", bare_figure(F.col("raw_value")))
-        return figures.withColumn("reading", read(F.col("figure"))).select(
+        return values.withColumn("reading", read(F.col("raw_value"))).select(
             "field",
             "row_no",
             "raw_value",

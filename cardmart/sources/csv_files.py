@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.csv_fields import field_value, is_well_formed, split_fields
+from cardmart.operators.evaluation import with_columns_once
 from cardmart.operators.ordering import number_rows, number_runs, running
 from cardmart.sources.scratch import stage
 
@@ -53,7 +54,7 @@ def read_raw_csv(
 
 def with_fields(df: DataFrame, record: Column, columns: Sequence[str]) -> DataFrame:
     """Add the fields of a well-formed ``record`` as ``columns``; a null record gives nulls."""
-    split = df.withColumn("_fields", F.explode_outer(F.array(split_fields(record))))
+    split = with_columns_once(df, {"_fields": split_fields(record)})
     values = {name: field_value(F.get("_fields", place)) for place, name in enumerate(columns)}
     return split.withColumns(values).drop("_fields")
 
@@ -72,7 +73,7 @@ def _scan_lines(spark: SparkSession, paths: Sequence[str], width: int) -> DataFr
 
 
 def _with_line_numbers(stored: DataFrame) -> DataFrame:
-    return number_runs(stored, "line_no", F.col("split"), F.col("index"), keys=["file"])
+    return number_runs(stored, "line_no", "split", "index", keys=["file"])
 
 
 def _unusual_lines(lines: DataFrame) -> DataFrame:

@@ -89,8 +89,9 @@ class Table:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return spark.range(0).select(*nulls)
 
-    def part_labels(self) -> list[str]:
-        return sorted(self._current()["parts"])
+    def parts(self) -> dict[str, int]:
+        """The label of each part, and how many folders it has."""
+        return {label: len(paths) for label, paths in self._current()["parts"].items()}
 
     def paths(self, parts: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders of the current version, for tools that read files directly."""

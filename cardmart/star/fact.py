@@ -29,18 +29,19 @@ def fact_transactions(transactions: DataFrame, dimensions: Dimensions, after: in
 
     A value that its dimension lacks gives a null key, and the row stays.
 
-    ``transactions`` must be a scan of stored Parquet. A transaction's first fact is keyed by the
-    row's place in those files, so the largest table is neither sorted nor copied to number it, and
-    a repeated task gives the same keys. The rare further facts, of card ids with several numbers,
-    are staged and numbered after them.
+    ``transactions`` must be a scan of stored Parquet. A fact is keyed by its row's place in those
+    files, so the largest table is neither sorted nor copied to number it, and a repeated task gives
+    the same keys. Only the rare further facts, of card ids with several numbers, are staged to get
+    a place of their own.
     """
-    first_cards, further_cards = _split_cards(dimensions.cards)
-    numbered = number_stored_rows(transactions, "place")
-    facts = numbered.join(first_cards, "card_id", "left")
-    if not further_cards.isEmpty():
-        further = number_stored_rows(stage(transactions.join(further_cards, "card_id")), "place")
-        facts = facts.unionByName(further.withColumn("place", further.place + transactions.count()))
-
+    cards = dimensions.cards.select("card_id", "card_key")
+    further_cards = stage(_further_cards(cards))
+    further = stage(transactions.join(further_cards.toDF("card_id", "further_key"), "card_id"))
+    facts = (
+        number_stored_rows("place", transactions, further)
+        .join(cards.join(further_cards, "card_key", "left_anti"), "card_id", "left")
+        .withColumn("card_key", F.coalesce("further_key", "card_key"))
+    )
     return lookup_dimension_keys(facts, dimensions).select(
         (F.col("place") + after).alias("transaction_key"),
         F.col("id").alias("transaction_id"),
@@ -83,7 +84,8 @@ def natural_facts(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     return facts.withColumn("is_refund", is_refund())
 
 
-def _split_cards(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lowest key of each card id, and all its other keys."""
-    first = stage(cards.groupBy("card_id").agg(F.min("card_key").alias("card_key")))
-    return first, stage(cards.select("card_key", "card_id").join(first, "card_key", "left_anti"))
+def _further_cards(cards: DataFrame) -> DataFrame:
+    """The ``card_id`` and ``card_key`` of the cards that are not the first with their id."""
+    # Keys are given out in order of id, so such a card follows one with the same id.
+    following = cards.withColumn("card_key", F.col("card_key") + 1)
+    return cards.join(following, ["card_id", "card_key"], "left_semi")

@@ -70,8 +70,8 @@ def card_bursts(workspace: Workspace, raw: DataFrame, every: str | None = None)
 
 def full_refunds(workspace: Workspace, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Pair full refunds with their purchases as both flow through the stream."""
-    table = workspace.warehouse.table("live.refund_pairs")
-    return _outcome(table, refund_pairs.pair_refunds(raw, table, every))
+    table, seen = map(workspace.warehouse.table, ("live.refund_pairs", "live.payments_seen"))
+    return _outcome(table, refund_pairs.pair_refunds(raw, table, seen, every))
 
 
 def _outcome(table: Table, *queries: StreamingQuery) -> DataFrame:

@@ -1,41 +1,70 @@
-"""Pairing full refunds with their purchases while both are in flight."""
+"""Pairing full refunds with their purchases while both are in flight.
+
+Either side may arrive first, however late, so a stream-stream join would hold every purchase ever
+made in its state, and a busy key in one partition of it. The payments seen so far are kept in a table
+divided by month instead, and a batch reads only the months within reach of its own rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import timed_transactions
-from cardmart.functions.calendar import seconds, time_slot
+from cardmart.functions.calendar import DAY, month_start, seconds, time_slot
+from cardmart.incremental.writes import append_new, append_rows, month_part, part_labels
 from cardmart.payments.refunds import ACCOUNT, REFUND_SECONDS
+from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
-from cardmart.streaming.runtime import append_to, first_copies
+from cardmart.streaming.runtime import apply_batches
+
+
+def pair_refunds(
+    raw: DataFrame, table: Table, seen: Table, every: str | None = None
+) -> StreamingQuery:
+    """Append each pair of a purchase and a refund of its whole amount within 60 days, once."""
+    payments = timed_transactions(raw).select(*ACCOUNT, "amount", "id", "ts").dropna()
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        arrived = stage(arrived.distinct())
+        if seen.notes.get("batch") != batch:
+            append_rows(seen, arrived, month_part(F.col("ts")), batch=batch)
+        near = seen.read(_months_within_reach(arrived))
+        pairs = _pairs(arrived, near).union(_pairs(near, arrived)).distinct()
+        append_new(table, pairs, pairs.columns)
+
+    return apply_batches(table, payments, apply, every)
 
 
-def pair_refunds(raw: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Append each pair of a purchase and a refund of its whole amount within 60 days, once.
+def _months_within_reach(payments: DataFrame) -> list[str]:
+    """The months that can hold a partner: those after a purchase, and those before a refund."""
+    days = payments.select(F.col("ts").cast("date").alias("day"), F.sign("amount").alias("sign"))
+    furthest = F.date_add("day", (F.col("sign") * (REFUND_SECONDS // DAY)).cast("int"))
+    first, last = month_start(F.least("day", furthest)), F.greatest("day", furthest)
+    months = days.distinct().select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    return part_labels(months.toDF("month"), month_part(F.col("month")))
 
-    Either side may arrive first. Time is part of the join key, in periods of 60 days, so a row
-    meets only the near part of a long series of equal charges.
+
+def _pairs(with_purchases: DataFrame, with_refunds: DataFrame) -> DataFrame:
+    """The pairs between the purchases of one set of payments and the refunds of another.
+
+    Time is part of the join key, in periods of 60 days, so a refund meets only the near part of a
+    long series of equal charges.
     """
-    rows = timed_transactions(raw).dropna(subset=["ts", *ACCOUNT])
-
-    def side(name: str, sign: int) -> DataFrame:
-        events = rows.where(F.col("amount") * sign > 0).select(
-            *ACCOUNT,
-            F.abs("amount").alias("amount"),
-            F.col("id").alias(f"{name}_id"),
-            F.col("ts").alias(f"{name}_ts"),
-        )
-        period = time_slot(seconds(F.col(f"{name}_ts")), REFUND_SECONDS)
-        return first_copies(events).withColumn("period", period)
-
-    periods = F.array("period", F.col("period") - REFUND_SECONDS)
-    refunds = side("refund", -1).withColumn("period", F.explode(periods))
+    amount, period = F.col("amount"), time_slot(seconds(F.col("ts")), REFUND_SECONDS)
+    purchases = with_purchases.where(amount > 0).withColumn("period", period)
+    refunds = stage(
+        with_refunds.where(amount < 0)
+        .withColumn("amount", -amount)
+        .withColumn("period", F.explode(F.array(period, period - REFUND_SECONDS)))
+    )
     delay = seconds(F.col("refund_ts")) - seconds(F.col("purchase_ts"))
-    pairs = (
-        side("purchase", 1)
-        .join(refunds, [*ACCOUNT, "amount", "period"])
+    return (
+        _named(purchases, "purchase")
+        .join(_named(refunds, "refund"), [*ACCOUNT, "amount", "period"])
         .where(delay.between(0, REFUND_SECONDS))
         .select("purchase_id", "refund_id", *ACCOUNT, "amount", "purchase_ts", "refund_ts")
     )
-    return append_to(table, pairs, every)
+
+
+def _named(payments: DataFrame, side: str) -> DataFrame:
+    return payments.withColumnsRenamed({"id": f"{side}_id", "ts": f"{side}_ts"})
