@@ -27,6 +27,14 @@ def daily_revenue_trend(
     return revenue.daily_revenue_trend(workspace.facts, workspace.categories)
 
 
+def revenue_bridge(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Explain each category's yearly growth by new, lost and retained customers."""
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    return revenue.revenue_bridge(workspace.facts, workspace.categories)
+
+
 def top_merchants_by_state(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,9 @@ from cardmart.star.dimensions import date_bounds
 PERIODS = ("year", "quarter", "month")
 ALL_CHANNELS = "All"
 DAYS_IN_52_WEEKS = 364
+BRIDGE_PARTS = (
+    "from_new_customers", "from_lost_customers", "from_retained_customers", "without_customer"
+)
 
 
 def finance_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -89,3 +92,39 @@ def daily_revenue_trend(facts: DataFrame, categories: DataFrame) -> DataFrame:
         or_zero(F.sum("net_revenue").over(days_of_year)).alias("net_year_to_date"),
         F.lag("net_revenue", DAYS_IN_52_WEEKS).over(days).alias("net_year_ago"),
     )
+
+
+def revenue_bridge(facts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Explain each listed category's change in net revenue from one year to the next.
+
+    The change is split into what customers new to the category brought, what lost ones took away,
+    what the retained ones changed, and the change in facts without a customer. The four parts lead
+    exactly from ``prior_year_revenue`` to ``net_revenue``. The first year has no rows.
+    """
+    dated = facts.where(F.col("date").isNotNull())
+    yearly = stage(
+        dated.groupBy(F.col("mcc").alias("mcc_code"), "client_id", F.year("date").alias("year"))
+        .agg(total_or_zero("amount").alias("now"))
+    )
+    earlier = yearly.withColumn("year", F.col("year") + 1).withColumnRenamed("now", "before")
+    first_year, last_year = (yearly.agg(end("year")).scalar() for end in (F.min, F.max))
+
+    now, before = F.col("now"), F.col("before")
+    kind = (
+        F.when(F.isnull("client_id"), "without_customer")
+        .when(before.isNull(), "from_new_customers")
+        .when(now.isNull(), "from_lost_customers")
+        .otherwise("from_retained_customers")
+    )
+    change = or_zero(or_zero(now) - or_zero(before))
+    return (
+        yearly.join(earlier, ["mcc_code", "client_id", "year"], "full")
+        .where((F.col("year") > first_year) & (F.col("year") <= last_year))
+        .groupBy("mcc_code", "year")
+        .agg(
+            total_or_zero(before).alias("prior_year_revenue"),
+            *(total_or_zero(F.when(kind == part, change)).alias(part) for part in BRIDGE_PARTS),
+            total_or_zero(now).alias("net_revenue"),
+        )
+        .join(categories, "mcc_code", "left_semi")
+    )

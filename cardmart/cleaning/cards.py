@@ -60,13 +60,9 @@ def rejected_cards(raw: DataFrame) -> DataFrame:
     return STRICT.rejected(read_keyed(raw))
 
 
-def clean_cards(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One typed and standardised row per card number, from the number's last record in the file.
-
-    The number identifies a card, so an id can occur twice. Numberless cards count as one card.
-    """
-    latest = keep_last(usable_cards(raw), "key", "row_no")
-    typed = latest.withColumns({
+def standardize_cards(usable: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Type and standardise usable records one for one. Other columns pass through."""
+    typed = usable.withColumns({
         "id": whole_id(F.col("id")),
         "client_id": F.col("typed.client_id"),
         "card_number": F.col("key"),
@@ -76,4 +72,13 @@ def clean_cards(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         **{c: read_yes_no(F.col(c)) for c in ("has_chip", "card_on_dark_web")},
         **{c: read_rounded(F.col(c)) for c in ("num_cards_issued", "year_pin_last_changed")},
     })
-    return standardize_labels(typed.select(*CARD_COLUMNS), aliases, *CARD_LABELS)
+    return standardize_labels(typed.drop("key", "typed"), aliases, *CARD_LABELS)
+
+
+def clean_cards(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One typed and standardised row per card number, from the number's last record in the file.
+
+    The number identifies a card, so an id can occur twice. Numberless cards count as one card.
+    """
+    latest = keep_last(usable_cards(raw), "key", "row_no")
+    return standardize_cards(latest, aliases).select(*CARD_COLUMNS)

@@ -34,6 +34,8 @@ SELECT origin, seq, posted_at, change_type, file_name, line_no, well_formed,
     ], lambda c: c.text IS NOT NULL AND NOT c.is_read) AS unreadable,
     has_id AND len(unreadable) = 0 AS is_accepted,
     ts,
+    struct_pack(id, date, client_id, card_id, amount, use_chip, merchant_id, merchant_city,
+        merchant_state, zip, mcc, errors) AS original,
     {
         'id': id_value,
         'date': ts::DATE,

@@ -5,6 +5,7 @@ import datetime as dt
 import importlib
 import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -93,7 +94,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, choices=STREAMS if parameter.name == "name" else None)
     else:
-        convert = {dt.date: dt.date.fromisoformat, int: int}.get(parameter.annotation, str)
+        kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+        convert = dt.date.fromisoformat if kind is dt.date else kind
         command.add_argument(option, type=convert, default=parameter.default, help="[%(default)s]")
 
 

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import MONEY
+from cardmart.operators.quantiles import exact_percentiles
 from cardmart.sources.scratch import stage
 
 # 2^14 registers: 16 kB per sketch at most, and a standard error of 0.8%.
@@ -16,6 +17,8 @@ CUSTOMER_SKETCH_PRECISION = 14
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 5_000
+# The sketch holds doubles, which keep fifteen digits. A group with more is ranked exactly.
+LARGEST_SKETCHED_AMOUNT = Decimal("9999999999999.99")
 
 # Counts are at most one part in this many of the year's rows too low, and never too high.
 HEAVY_HITTER_COUNTERS = 1_000
@@ -45,22 +48,25 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """Typical and extreme purchase sizes per category and channel."""
     amount = F.col("amount")
-    cents = (amount * 100).cast("bigint")
-    purchases = transactions.where(amount >= 0)
-    summary = purchases.groupBy("mcc", F.col("use_chip").alias("channel")).agg(
-        F.count("*").alias("purchase_count"),
-        F.min(amount).alias("min_amount"),
-        F.approx_percentile(cents, list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("cents"),
-        F.max(amount).alias("max_amount"),
+    group = F.struct("mcc", F.col("use_chip").alias("channel")).alias("group")
+    purchases = transactions.where(amount >= 0).select(group, amount)
+    sketched = F.least(amount, F.lit(LARGEST_SKETCHED_AMOUNT))
+    estimates = F.approx_percentile(sketched, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    summary = stage(
+        purchases.groupBy("group").agg(
+            F.count("*").alias("purchase_count"),
+            F.min(amount).alias("min_amount"),
+            *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)),
+            F.max(amount).alias("max_amount"),
+        )
     )
 
-    def estimate(place: int) -> Column:
-        # The sketch holds doubles, which can overshoot an amount of more than fifteen digits.
-        dollars = F.get("cents", place).cast("decimal(20,0)") / 100
-        return F.least(F.greatest(dollars, "min_amount"), "max_amount").cast(MONEY)
-
-    estimates = (estimate(place).alias(name) for place, name in enumerate(PERCENTILES))
-    return summary.select("mcc", "channel", "purchase_count", "min_amount", *estimates, "max_amount")
+    fits_sketch = F.col("max_amount") <= LARGEST_SKETCHED_AMOUNT
+    if not (oversized := summary.where(~fits_sketch).drop(*PERCENTILES)).isEmpty():
+        histogram = purchases.join(oversized, "group", "left_semi").groupBy("group", amount).count()
+        exact = exact_percentiles(histogram, ["group"], "amount", PERCENTILES)
+        summary = summary.where(fits_sketch).unionByName(oversized.join(exact, "group"))
+    return summary.select("group.*", *summary.columns[1:])
 
 
 def heavy_hitter_merchants(transactions: DataFrame) -> DataFrame:

@@ -42,10 +42,8 @@ def upsert(
             changes fall in are rewritten.
         keep: A change that fails this test deletes its key.
     """
+    table.create_if_missing(changes.schema)
     kept = changes if keep is None else changes.where(keep)
-    if not table.exists():
-        table.replace(kept, part, **notes)
-        return
     labels = list(table.parts()) if part is None else part_labels(changes, part)
     others = table.read(labels).join(changes.select(*keys), list(keys), "left_anti")
     table.replace_parts(others.unionByName(kept), part, labels, **notes)
@@ -53,16 +51,14 @@ def upsert(
 
 def append_rows(table: Table, rows: DataFrame, part: Column | None = None, **notes) -> None:
     """Append to a table that may not exist yet. A part that has become fragmented is rewritten."""
-    if not table.exists():
-        table.replace(rows, part, **notes)
-        return
+    table.create_if_missing(rows.schema)
     crowded = [label for label, folders in table.parts().items() if folders >= MAX_FOLDERS_PER_PART]
     table.replace_parts(table.read(crowded).unionByName(rows), part, crowded, **notes)
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose non-null keys the table does not hold yet."""
-    if not table.exists():
-        table.replace(rows)
+    if not (table.exists() and table.parts()):
+        append_rows(table, rows)
     elif not (new := absent_from(stage(rows), table.read(), keys)).isEmpty():
         append_rows(table, new)

@@ -15,6 +15,7 @@ DEMOGRAPHICS = (
 )
 CREDIT = "Credit"
 CARD_TYPES = {"credit_cards": CREDIT, "debit_cards": "Debit", "prepaid_cards": "Debit (Prepaid)"}
+FLAG_REASONS = ("Dark Web Card", "Transaction Error", "High Value Outlier")
 
 
 def customer_ltv(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
@@ -90,12 +91,8 @@ def spend_baselines(facts: DataFrame, key: str) -> DataFrame:
 
 def flag_reason(is_leaked: Column) -> Column:
     """The first rule of suspicion that a row with its customer's ``ceiling`` meets, else null."""
-    return (
-        F.when(is_leaked, "Dark Web Card")
-        .when(has_error(), "Transaction Error")
-        .when(F.col("amount") > F.col("ceiling"), "High Value Outlier")
-        .alias("flag_reason")
-    )
+    rules = (is_leaked, has_error(), F.col("amount") > F.col("ceiling"))
+    return F.coalesce(*map(F.when, rules, FLAG_REASONS)).alias("flag_reason")
 
 
 def suspicious_transactions(

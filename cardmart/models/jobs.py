@@ -5,7 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import tables
-from cardmart.models import anomalies, credit_limits, forecast, fraud, recommendations, segments
+from cardmart.models import (
+    anomalies,
+    credit_limits,
+    forecast,
+    fraud,
+    recommendations,
+    rule_review,
+    segments,
+)
 from cardmart.models.registry import load_model, save_model
 from cardmart.plans.workspace import Workspace
 from cardmart.sources.scratch import stage
@@ -71,3 +79,15 @@ def credit_limit_estimates(
     workspace = Workspace(spark, source_dir, warehouse_dir)
     cards = workspace.table(tables.DIM_CARD)
     return credit_limits.credit_limit_estimates(cards, workspace.customers)
+
+
+def suspicion_rule_review(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Judge the three fixed rules of suspicion against the verdicts on reviewed payments."""
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    mart = "marts.suspicious_transactions"
+    warehouse = workspace.stored(mart)
+    return rule_review.suspicion_rule_review(
+        warehouse.read(tables.FACT), warehouse.read(mart), workspace.sources.table("fraud_labels")
+    )

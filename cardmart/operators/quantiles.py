@@ -1,6 +1,10 @@
-"""Exact medians. Spark's own ``median`` gathers all distinct values of a group in one task."""
+"""Exact quantiles. Spark's own gather all distinct values of a group in one task.
 
-from collections.abc import Sequence
+A ``histogram`` has one row per group and ``value``, with the value's ``count``. Null values are not
+ranked, and null keys form groups of their own.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +17,27 @@ from cardmart.sources.scratch import stage
 def summarize_with_median(
     histogram: DataFrame, keys: Sequence[str], value: str, *aggregates: Column
 ) -> DataFrame:
-    """One row per group, with the ``aggregates`` and the ``median`` of its non-null values.
+    """Each group's ``aggregates``, and its ``median``: the middle value or the mean of two."""
+    is_middle = F.col("_size").between(2 * F.col("_below"), 2 * F.col("_upto"))
+    median = F.avg(F.when(is_middle, F.col(value))).cast("double").alias("median")
+    return _ranked(histogram, keys, value).groupBy(*keys).agg(*aggregates, median)
+
+
+def exact_percentiles(
+    histogram: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """For each group and named share, the lowest value that reaches that share of the group."""
+    percentiles = (
+        F.min(F.when(F.col("_upto") >= share * F.col("_size"), F.col(value))).alias(name)
+        for name, share in shares.items()
+    )
+    return _ranked(histogram, keys, value).groupBy(*keys).agg(*percentiles)
+
 
-    ``histogram`` has one row per group and ``value``, with the value's ``count``. For an even
-    number of values the median is the mean of the middle two. Null keys form groups of their own.
-    """
+def _ranked(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add how many of the group's values lie ``_below`` and ``_upto`` each, and its ``_size``."""
     weight = F.when(F.col(value).isNotNull(), F.col("count")).otherwise(0)
     counts = stage(histogram).withColumn("_keys", F.struct(*keys))
     sizes = counts.groupBy("_keys").agg(F.sum(weight).alias("_size"))
     placed = lookup(running(counts, keys, [value], sums={"_upto": weight}), sizes, "_keys")
-
-    is_middle = F.col("_size").between(2 * (F.col("_upto") - weight), 2 * F.col("_upto"))
-    median = F.avg(F.when(is_middle, F.col(value))).cast("double").alias("median")
-    return placed.groupBy(*keys).agg(*aggregates, median)
+    return placed.withColumn("_below", F.col("_upto") - weight)

@@ -1,15 +1,19 @@
 """Jobs that check the sources and the warehouse."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import tables
 from cardmart.cleaning import cards, categories, transactions, users
 from cardmart.operators.reshape import union_all
+from cardmart.plans.steps import DEFAULT_AS_OF
 from cardmart.plans.workspace import Workspace
-from cardmart.quality import accounting, integrity, raw_values
+from cardmart.quality import accounting, cleaning_effects, constraints, integrity, raw_values
 from cardmart.schemas import SOURCE_COLUMNS
 from cardmart.sources.deliveries import parse_records
+from cardmart.star.fact import Dimensions
 
 
 def raw_column_profile(
@@ -151,3 +155,33 @@ def card_usage_violations(
     workspace = Workspace(spark, source_dir, warehouse_dir)
     payments = workspace.payments("ts", "client_id", "card_id", "amount")
     return integrity.card_usage_violations(payments, workspace.table(tables.DIM_CARD))
+
+
+def star_constraint_check(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check the keys of the stored star: gapless, unique, and each reference resolving."""
+    warehouse = Workspace(spark, source_dir, warehouse_dir).stored(tables.FACT)
+    dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
+    return constraints.star_constraint_check(warehouse.read(tables.FACT), dimensions)
+
+
+def cleaning_impact(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Count, column by column, the values that cleaning keeps, rewrites, empties or fills."""
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    raw = map(workspace.raw, ("transactions", "users", "cards"))
+    return cleaning_effects.cleaning_impact(*raw, workspace.sources.aliases(), as_of)
+
+
+def spelling_suggestions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Propose a standard label for each spelling that the vocabulary lacks."""
+    aliases = Workspace(spark, source_dir, warehouse_dir).sources.aliases()
+    spellings = label_spellings(spark, source_dir, warehouse_dir)
+    return cleaning_effects.spelling_suggestions(spellings, aliases)

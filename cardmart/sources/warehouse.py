@@ -97,6 +97,11 @@ class Table:
         """The Parquet folders of the current version, for tools that read files directly."""
         return self._paths(self._current(), parts)
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self._versions.add({"schema": schema.jsonValue(), "parts": {}, "notes": {}}, None)
+
     def replace(self, df: DataFrame, part: Column | None = None, **notes) -> None:
         """Make ``df`` the whole table."""
         before = self._versions.latest()

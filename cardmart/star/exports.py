@@ -2,11 +2,14 @@
 
 import datetime as dt
 import hashlib
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.functions.calendar import month_start
 from cardmart.functions.money import total
+from cardmart.sources.warehouse import Table
 from cardmart.star.dimensions import LOCATION
 from cardmart.star.fact import DIMENSION_KEYS, Dimensions
 
@@ -29,18 +32,37 @@ def widen_facts(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return wide.select(*fact.columns, *(name for name in wide.columns if name not in fact.columns))
 
 
-def export_months(wide: DataFrame, folder: str) -> None:
-    """Write a new export with one ``year=/month=`` folder per month, and one for undated facts."""
-    wide.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS).parquet(folder)
+def update_export(export: Table, fact: Table, dimensions: Dimensions) -> None:
+    """Bring an export with one ``year=/month=`` folder per month in line with the fact table.
 
-
-def republish_month(wide: DataFrame, folder: str, month: dt.date) -> None:
-    """Replace one month of an export. The files of the other months are not touched."""
-    rows = wide.where((F.col("year") == month.year) & (F.col("month") == month.month))
-    writer = rows.hint("rebalance").write.partitionBy(*FOLDERS)
+    Keys shift when the fact table is rebuilt, so a new edition is exported whole, to a new folder.
+    Within an edition facts are only appended, and just the months that gained any are replaced.
+    """
+    facts, edition = fact.read(), fact.notes["edition"]
+    wide = widen_facts(facts, dimensions)
+    if export.notes.get("fact_edition") != edition:
+        folder = export.new_data_folder()
+        _monthly_writer(wide).parquet(folder)
+    else:
+        (folder,) = export.paths()
+        appended = wide.where(F.col("transaction_key") > export.notes["fact_count"])
+        months = appended.select(month_start(F.col("full_date"))).distinct().collect()
+        republish_months(wide, folder, [month for (month,) in months])
+    export.attach(folder, wide.schema, fact_edition=edition, fact_count=facts.count())
+
+
+def republish_months(wide: DataFrame, folder: str, months: Collection[dt.date | None]) -> None:
+    """Replace some months of an export, None being the undated facts. Other files are not touched."""
+    month = month_start(F.col("full_date"))
+    is_dated_month = month.isin([day.replace(day=1) for day in months if day])
+    writer = _monthly_writer(wide.where(is_dated_month | (month.isNull() & (None in months))))
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 
+def _monthly_writer(wide: DataFrame) -> DataFrameWriter:
+    return wide.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
+
+
 def describe_export(exported: DataFrame) -> DataFrame:
     """Control figures for each folder of an export that has been read back."""
     is_complete = F.array_size(F.array_compact(F.array(*DIMENSION_KEYS))) == len(DIMENSION_KEYS)

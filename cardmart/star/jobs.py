@@ -58,26 +58,23 @@ def fact_transactions(
 
 
 def export_facts_by_month(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    month: dt.date | None = None,
 ) -> DataFrame:
     """Publish the facts with their attributes as monthly folders, and return control figures.
 
-    Each edition of the fact table has an export of its own, since keys shift between editions. It
-    is written whole once. Every call then refreshes the latest month, which is still filling up.
+    Once the export is up to date, one ``month`` is published again alone: by default the latest.
     """
     warehouse = Workspace(spark, source_dir, warehouse_dir).stored(tables.FACT)
-    fact = warehouse.table(tables.FACT)
+    fact, export = warehouse.table(tables.FACT), warehouse.table("exports.facts_by_month")
     dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
-    wide = exports.widen_facts(fact.read(), dimensions)
+    exports.update_export(export, fact, dimensions)
 
-    export = warehouse.table("exports.facts_by_month")
-    if export.notes.get("of_edition") != fact.notes["edition"]:
-        folder = export.new_data_folder()
-        exports.export_months(wide, folder)
-        export.attach(folder, wide.schema, of_edition=fact.notes["edition"])
     (folder,) = export.paths()
-    if latest := dimensions.dates.agg(F.max("full_date")).first()[0]:
-        exports.republish_month(wide, folder, latest)
+    month = month or dimensions.dates.agg(F.max("full_date")).first()[0]
+    exports.republish_months(exports.widen_facts(fact.read(), dimensions), folder, [month])
     log.info("The monthly export is in %s", folder)
     return exports.describe_export(export.read())
 

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import has_error, timed_transactions
 from cardmart.incremental.change_feed import cleaned_upserts
-from cardmart.incremental.writes import month_part, upsert
+from cardmart.incremental.writes import month_part
 from cardmart.marts.customers import flag_reason
 from cardmart.marts.measures import rate
 from cardmart.operators.joins import lookup
 from cardmart.sources.warehouse import Table
 from cardmart.star.dimensions import leaked_card_ids
-from cardmart.streaming.runtime import append_to, apply_batches, first_copies
+from cardmart.streaming.runtime import append_to, first_copies, upsert_into
 
 ERROR_WINDOW = "3 hours"
 ERROR_WINDOW_STEP = "1 hour"
@@ -61,10 +61,6 @@ def watch_merchant_error_rates(
         "error_count",
         rate("error_count").alias("error_rate_pct"),
     )
-
-    def apply(changed: DataFrame, _: int) -> None:
-        is_alert = 2 * F.col("error_count") >= F.col("total_transactions")
-        part = month_part(F.col("window_start"))
-        upsert(table, changed, ["merchant_id", "window_start"], part, keep=is_alert)
-
-    return apply_batches(table, suspects, apply, every)
+    is_alert = 2 * F.col("error_count") >= F.col("total_transactions")
+    part = month_part(F.col("window_start"))
+    return upsert_into(table, suspects, ["merchant_id", "window_start"], every, part, keep=is_alert)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import has_error, timed_transactions
 from cardmart.functions.calendar import MINUTE, month_start, seconds, time_slot
-from cardmart.functions.money import total_or_zero
+from cardmart.functions.money import or_zero, total_or_zero
 from cardmart.incremental.writes import month_part, part_labels
 from cardmart.sources.warehouse import Table
 from cardmart.streaming.runtime import apply_batches
@@ -33,10 +33,12 @@ def detect_card_bursts(
         "card_id",
         F.col("ts").alias("first_ts"),
         F.col("ts").alias("last_ts"),
-        F.lit(1).alias("transaction_count"),
-        has_error().cast("int").alias("error_count"),
-        F.col("amount").alias("net_amount"),
+        F.lit(1).cast("bigint").alias("transaction_count"),
+        has_error().cast("bigint").alias("error_count"),
+        or_zero("amount").alias("net_amount"),
     )
+    table.create_if_missing(singles.schema)
+    spans.create_if_missing(singles.schema)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         if spans.notes.get("batch") != batch:
@@ -55,14 +57,9 @@ def _store_spans(spans: Table, arrived: DataFrame, batch: int) -> None:
     slot = time_slot(seconds(F.col("first_ts")), MAX_GAP_SECONDS)
     new = _combine(arrived.withColumn("slot", slot), ["card_id", "slot"])
 
-    def merged(rows: DataFrame) -> DataFrame:
-        return _merge_spans(rows.withColumn("month", month), ["card_id", "month"])
-
-    if spans.exists():
-        labels = [*part_labels(arrived, month), _NOTABLE]
-        spans.replace_parts(merged(spans.read(labels).unionByName(new)), part, labels, batch=batch)
-    else:
-        spans.replace(merged(new), part, batch=batch)
+    labels = [*part_labels(arrived, month), _NOTABLE]
+    touched = spans.read(labels).unionByName(new).withColumn("month", month)
+    spans.replace_parts(_merge_spans(touched, ["card_id", "month"]), part, labels, batch=batch)
 
 
 def _is_notable() -> Column:

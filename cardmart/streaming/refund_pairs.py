@@ -8,6 +8,7 @@ divided by month instead, and a batch reads only the months within reach of its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cardmart.cleaning.transactions import timed_transactions
 from cardmart.functions.calendar import DAY, month_start, seconds, time_slot
@@ -17,12 +18,19 @@ from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.streaming.runtime import apply_batches
 
+PAIR_SCHEMA = """
+    purchase_id bigint, refund_id bigint, card_id bigint, merchant_id bigint, amount decimal(18,2),
+    purchase_ts timestamp_ntz, refund_ts timestamp_ntz
+"""
+
 
 def pair_refunds(
     raw: DataFrame, table: Table, seen: Table, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of a purchase and a refund of its whole amount within 60 days, once."""
     payments = timed_transactions(raw).select(*ACCOUNT, "amount", "id", "ts").dropna()
+    seen.create_if_missing(payments.schema)
+    table.create_if_missing(StructType.fromDDL(PAIR_SCHEMA))
 
     def apply(arrived: DataFrame, batch: int) -> None:
         arrived = stage(arrived.distinct())

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardmart.incremental.writes import upsert
 from cardmart.schemas import SCHEMAS
 from cardmart.sources import scratch
 from cardmart.sources.warehouse import Table
@@ -49,15 +50,29 @@ def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFr
 
 def append_to(table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:
     """Append the stream's rows to the table exactly once, through Spark's file sink."""
-    if not table.exists():
+    table.create_if_missing(stream.schema)
+    if not table.paths():
         folder = table.new_data_folder()
-        table.folder.spark.createDataFrame([], stream.schema).write.parquet(folder)
+        table.read().write.parquet(folder)
         table.attach(folder, stream.schema)
     (folder,) = table.paths()
     writer = stream.writeStream.format("parquet").option("path", folder)
     return _start(writer, stream.sparkSession, table, every)
 
 
+def upsert_into(
+    table: Table,
+    stream: DataFrame,
+    keys: Sequence[str],
+    every: str | None,
+    part: Column | None = None,
+    keep: Column | None = None,
+) -> StreamingQuery:
+    """After each batch, ``upsert`` the groups of an aggregated stream that have changed."""
+    table.create_if_missing(stream.schema)
+    return apply_batches(table, stream, lambda rows, _: upsert(table, rows, keys, part, keep), every)
+
+
 def apply_batches(
     table: Table, stream: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:

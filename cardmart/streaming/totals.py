@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmart.cleaning.transactions import clean_transactions, has_error, is_refund
 from cardmart.functions.money import total_or_zero
 from cardmart.incremental.change_feed import plan_change, untouched
-from cardmart.incremental.writes import hash_part, upsert
+from cardmart.incremental.writes import append_rows, hash_part, upsert
 from cardmart.marts.finance import MONTH, finance_monthly_by_date
 from cardmart.operators.baselines import moment_sums, with_baseline
 from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.star.fact import natural_facts
-from cardmart.streaming.runtime import apply_batches
+from cardmart.streaming.runtime import apply_batches, upsert_into
 
 MERCHANT_COUNTS = ("total_transactions", "refund_count", "error_count")
 
@@ -24,7 +24,7 @@ def maintain_finance_monthly(
 ) -> StreamingQuery:
     """Keep ``table`` equal to ``finance_monthly`` over the raw transactions streamed so far."""
     months = finance_monthly_by_date(natural_facts(clean_transactions(raw), cards))
-    return apply_batches(table, months, lambda changed, _: upsert(table, changed, MONTH), every)
+    return upsert_into(table, months, MONTH, every)
 
 
 def maintain_customer_baselines(
@@ -52,11 +52,7 @@ def maintain_customer_baselines(
         "first_date",
         "last_date",
     )
-
-    def apply(changed: DataFrame, _: int) -> None:
-        upsert(table, changed, ["client_id"], hash_part("client_id", parts))
-
-    return apply_batches(table, customers, apply, every)
+    return upsert_into(table, customers, ["client_id"], every, hash_part("client_id", parts))
 
 
 def merchant_totals(transactions: DataFrame) -> DataFrame:
@@ -84,7 +80,7 @@ def maintain_merchant_totals(
     """
     part = hash_part("merchant_id", parts)
     if not table.exists():
-        corrections.replace(untouched(history).limit(0))
+        corrections.create_if_missing(untouched(history).schema)
         table.replace(merchant_totals(history), part)
 
     def apply(messages: DataFrame, batch: int) -> None:
@@ -96,7 +92,7 @@ def maintain_merchant_totals(
         if table.notes.get("batch") != batch:
             changed = _adjusted(table.read(), change.added, change.removed)
             upsert(table, changed, ["merchant_id"], part, F.col("total_transactions") > 0, batch=batch)
-        corrections.append(change.added)
+        append_rows(corrections, change.added)
 
     return apply_batches(table, updates, apply, every)
 

@@ -1,11 +1,14 @@
 """Comparing a DataFrame with the result of a SQL statement in DuckDB."""
 
+import collections
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from cardmart.definitions import self_contained
 from cardmart.schemas import SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -19,6 +22,13 @@ def connect(source_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, source_dir) -> list[tuple]:
+    """The named rows of a statement, which may select from any table that has a definition."""
+    with connect(source_dir) as connection:
+        result = connection.sql(self_contained(sql))
+        return list(map(collections.namedtuple("Row", result.columns)._make, result.fetchall()))
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
@@ -43,8 +53,13 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return repr(exact), [value for value in row if isinstance(value, float)]
+    """Sorts by the exact values first, so that rounding error cannot reorder rows."""
+    exact = [
+        f"{Decimal(value):.2f}" if isinstance(value, int | Decimal) else repr(value)
+        for value in row
+        if not isinstance(value, float)
+    ]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _same(got, wanted) -> bool:
