@@ -27,16 +27,17 @@ def category_association_rules(transactions: DataFrame, min_support_pct: int = 1
 
     # A rare code is in no frequent set. Dropping those first bounds the size of every basket.
     common = items.groupBy("mcc").count().where(F.col("count") >= min_count).select("mcc")
-    contents = lookup(items, common, "mcc").groupBy(*basket).agg(F.collect_list("mcc").alias("items"))
-    contents = stage(contents.select("items"))
+    contents = lookup(items, common, "mcc").groupBy(*basket)
+    contents = stage(contents.agg(F.collect_list("mcc").alias("items")).select("items"))
     # Aiming half a basket below the count keeps floating-point error from moving the threshold.
     min_support = (min_count - 0.5) / max(contents.count(), min_count)
     mined = FPGrowth(minSupport=min_support).fit(contents).freqItemsets
     frequent = stage(mined.select(F.sort_array("items").alias("codes"), "freq"))
 
     rules = (
-        frequent.where(F.size("codes") > 1)
-        .select("codes", F.explode("codes").alias("consequent"), F.col("freq").alias("basket_count"))
+        frequent.toDF("codes", "basket_count")
+        .where(F.size("codes") > 1)
+        .withColumn("consequent", F.explode("codes"))
         .withColumn("given", F.array_remove("codes", F.col("consequent")))
         .withColumn("implied", F.array("consequent"))
         .join(frequent.toDF("given", "given_count"), "given")

@@ -69,7 +69,7 @@ def active_cards_distribution(
     A card is active if it is not known to have expired and was used in the year up to ``as_of``.
     """
     today = F.lit(as_of)
-    recent = transactions.where((F.col("date") > F.add_months(today, -12)) & (F.col("date") <= today))
+    recent = transactions.where(F.col("date").between(F.add_months(today, -12) + 1, today))
     has_expired = (labelled_month(F.col("expires")) < month_start(today)).eqNullSafe(True)
     active = lookup(cards.where(~has_expired), recent.select("card_id").distinct(), "card_id")
     holdings = active.groupBy(F.col("client_id").alias("customer_id")).count()

@@ -18,7 +18,7 @@ BRIDGE_PARTS = (
 
 
 def finance_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue and distinct known customers by month, quarter, year and in total, per channel too."""
+    """Revenue and distinct known customers by month, quarter, year and in total, and by channel."""
     periods = [F.year("date"), F.quarter("date"), F.month("date")]
     # The grouping sets multiply their input by eight, so they start from customer months.
     customer_months = summarize(

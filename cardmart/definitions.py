@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return.
 
-Each package keeps them in its ``sql`` folder, written for DuckDB over the source tables. They favour
-clarity over speed and share no code with the Spark jobs, which the tests compare with them.
+Each package keeps them in its ``sql`` folder, written for DuckDB over the source tables. They
+favour clarity over speed and share no code with the Spark jobs, which the tests compare with them.
 """
 
 import functools

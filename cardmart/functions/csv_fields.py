@@ -22,7 +22,7 @@ def is_well_formed(record: Column, width: int) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a well-formed record, as an array of texts that are still quoted."""
-    body = F.rtrim(record, F.lit("\r"))
+    body = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     quote_aware = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(body, ","))
 

@@ -20,7 +20,8 @@ _NUMBER = r"(?U)^\s*+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+
 # A cast expands the exponent, so only modest ones reach it. Beyond them a number is either too
 # large for any column or rounds to zero.
 _CASTABLE = rf"(?U)^\s*+([+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?)\s*+\z"
-_VANISHING = rf"(?U)^\s*+[+-]?(?:(?=[0.]++[eE]){_MANTISSA}[eE]\+?[0-9]|{_MANTISSA}[eE]-0*+[0-9]{{5}})"
+_ZERO_WITH_EXPONENT = rf"(?=[0.]++[eE]){_MANTISSA}[eE]\+?[0-9]"
+_VANISHING = rf"(?U)^\s*+[+-]?(?:{_ZERO_WITH_EXPONENT}|{_MANTISSA}[eE]-0*+[0-9]{{5}})"
 _MAX_DIGITS = 28
 
 

@@ -46,7 +46,7 @@ def _invalid_reason() -> Column:
 
 
 def cleaned_upserts(updates: DataFrame) -> DataFrame:
-    """The readable upserts as cleaned rows with their ``seq`` and ``posted_at``, copies included."""
+    """The readable upserts as cleaned rows with ``seq`` and ``posted_at``, copies included."""
     upserts = updates.where(F.col("change_type") == UPSERT)
     return clean_transactions(upserts, keep=["seq", "posted_at"])
 
@@ -73,7 +73,8 @@ def untouched(transactions: DataFrame) -> DataFrame:
 def plan_change(rows: DataFrame, updates: DataFrame) -> Change:
     """What ``updates`` do to ``rows``, of which those with an id's highest ``last_seq`` count.
 
-    ``rows`` is scanned once, for the ids that the messages name.
+    ``rows`` is scanned once, for the ids that the messages name. Besides ``id`` and ``last_seq`` it
+    needs only the columns that the caller wants to see of the removed rows.
     """
     decided = stage(deciding_messages(updates))
     held = stage(rows.join(decided.select("id"), "id", "left_semi"))

@@ -37,7 +37,7 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
 
 
 def upsert_customers(dimension: Table, cleaned_updates: DataFrame) -> DataFrame:
-    """Give each customer their latest record, keeping existing keys and continuing them for new ones.
+    """Give each customer their latest record. Keys are kept, and continued for new customers.
 
     Returns the whole dimension, with each row's ``outcome``: ``inserted``, ``updated`` or
     ``unchanged``. The dimension holds no times, so pass the feed so far rather than a late part.
@@ -73,14 +73,16 @@ def customer_history(users: DataFrame, cleaned_updates: DataFrame) -> DataFrame:
     changes = keep_last(cleaned_updates.select(moment, "seq", *TRACKED), "moment", "seq")
     records = union_all([
         users.select(F.col("id").alias("customer_id"), *TRACKED),
-        changes.select("moment.customer_id", F.col("moment.changed_at").alias("valid_from"), *TRACKED),
+        changes.select("moment.*", *TRACKED).withColumnRenamed("changed_at", "valid_from"),
     ])
     compared = running(records, ["customer_id"], ["valid_from"], previous=TRACKED)
     opening = compared.where(~F.struct(*TRACKED).eqNullSafe(F.col("previous"))).drop("previous")
     versions = stage(number_rows(opening, "version", ["valid_from"], ["customer_id"]))
 
     endings = versions.select(
-        "customer_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+        "customer_id",
+        (F.col("version") - 1).alias("version"),
+        F.col("valid_from").alias("valid_to"),
     )
     return versions.join(endings, ["customer_id", "version"], "left").select(
         "customer_id",

@@ -1,7 +1,8 @@
 """The ledger: the cleaned transactions with the change feed merged in, stored by month.
 
-A merge rewrites only the months that lose or gain a row, and notes which they were. The monthly mart
-uses those notes to recompute just the months that have changed since it was last brought up to date.
+A merge rewrites only the months that lose or gain a row, and notes which they were. The monthly
+mart uses those notes to recompute just the months that have changed since it was last brought up to
+date.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from cardmart.functions.calendar import month_name
 from cardmart.incremental.change_feed import plan_change, untouched
 from cardmart.incremental.writes import month_part, part_labels, upsert
 from cardmart.marts.finance import MONTH, finance_monthly_by_date
+from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.star.fact import natural_facts
@@ -28,9 +30,9 @@ def current_rows(ledger: Table, months: list[str] | None = None) -> DataFrame:
 
 def merge_updates(ledger: Table, updates: DataFrame) -> None:
     """Apply a batch of messages. How messages are batched, ordered or repeated does not matter."""
-    change = plan_change(ledger.read(), updates)
+    change = plan_change(ledger.read().select("id", "last_seq", "date"), updates)
     part = month_part(F.col("date"))
-    if months := part_labels(change.removed.unionByName(change.added), part):
+    if months := part_labels(union_all([change.removed, change.added]), part):
         others = ledger.read(months).join(change.added.select("id"), "id", "left_anti")
         changed_in = ledger.notes["changed_in"] | dict.fromkeys(months, ledger.version + 1)
         ledger.replace_parts(others.unionByName(change.added), part, months, changed_in=changed_in)

@@ -35,7 +35,9 @@ MARTS = {
             (FACT, DIM_CUSTOMER, DIM_CARD, DIM_DATE),
             ("full_date",),
         ),
-        Mart(merchants.merchant_performance, (FACT, DIM_MERCHANT, DIM_MCC), ("total_transactions",)),
+        Mart(
+            merchants.merchant_performance, (FACT, DIM_MERCHANT, DIM_MCC), ("total_transactions",)
+        ),
         Mart(
             merchants.industry_growth,
             (FACT, DIM_MCC, DIM_DATE),

@@ -109,7 +109,8 @@ def suspicious_transactions(
     uncleared = cards.where(~F.col("card_on_dark_web").eqNullSafe(False)).select(
         "card_key", F.struct("card_on_dark_web").alias("uncleared")
     )
-    on_dark_web = F.when(F.isnull("uncleared"), False).otherwise(F.col("uncleared.card_on_dark_web"))
+    flag = F.col("uncleared.card_on_dark_web")
+    on_dark_web = F.when(F.isnull("uncleared"), False).otherwise(flag)
 
     carded = fact.where(F.col("card_key").isNotNull()).join(uncleared, "card_key", "left")
     tested = lookup(carded, baselines, "customer_key").join(dates, "date_key")

@@ -13,8 +13,8 @@ FLAG_ONE_IN = 100
 def transaction_anomaly_scores(payments: DataFrame) -> DataFrame:
     """Score every payment by how rare its traits are, and flag the highest hundredth.
 
-    This is the histogram-based outlier score (Goldstein and Dengel, 2012): the sum, over the traits,
-    of the negative logarithm of the share of payments that have the same value.
+    This is the histogram-based outlier score (Goldstein and Dengel, 2012): the sum, over the
+    traits, of the negative logarithm of the share of payments that have the same value.
     """
     rows = stage(as_categories(payment_traits(payments), TRAITS).select("transaction_id", *TRAITS))
     row_count = rows.count()

@@ -34,7 +34,8 @@ def payment_traits(payments: DataFrame) -> DataFrame:
     by_customer = running(measured, ["client_id"], order, sums={"count": counts, "sum": adds})
     usual = F.try_divide(F.col("sum") - adds, F.col("count") - counts)
     relative_size = F.when(F.isnotnull("client_id"), F.floor((magnitude - usual) / 1000))
-    compared = by_customer.withColumn("relative_size", relative_size).drop("count", "sum", "magnitude")
+    compared = by_customer.withColumn("relative_size", relative_size)
+    compared = compared.drop("count", "sum", "magnitude")
 
     gap = seconds(F.col("ts")) - seconds(F.col("previous.ts"))
     return running(compared, ["card_id"], order, previous=["ts"]).withColumns({

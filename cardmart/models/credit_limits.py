@@ -17,7 +17,8 @@ def credit_limit_estimates(cards: DataFrame, customers: DataFrame) -> DataFrame:
     """An estimated limit for every card, from a log-linear model of the card's type and its owner.
 
     ``split`` is ``missing`` for cards without a limit above zero. Of the others, a fifth is held
-    out as ``test`` so that the estimates can be judged, and the model learns from the ``train`` rest.
+    out as ``test`` so that the estimates can be judged, and the model learns from the ``train``
+    rest.
     """
     limit = F.col("credit_limit")
     split = (

@@ -12,7 +12,7 @@ MIN_HISTORY_MONTHS = 24
 def category_revenue_forecast(
     facts: DataFrame, categories: DataFrame, months_ahead: int = 6
 ) -> DataFrame:
-    """Extend each code's monthly net revenue by a straight trend plus a level per month of the year.
+    """Extend each code's monthly net revenue by a straight trend and a level per calendar month.
 
     The least-squares fit has a closed form: the slope comes from the variation within each month of
     the year, and the line then passes through that month's mean.

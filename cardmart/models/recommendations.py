@@ -24,7 +24,7 @@ PAIR = ["client_id", "merchant_id"]
 
 
 def merchant_recommendations(payments: DataFrame, before: dt.date, top: int = 10) -> DataFrame:
-    """The ``top`` merchants that each customer has not tried, learned from visits ``before`` a day."""
+    """Each customer's ``top`` untried merchants, learned from the visits ``before`` a day."""
     early = purchases(payments, *PAIR).where(F.col("ts").cast("date") < before)
     visits = stage(early.select(*PAIR, "use_chip", *LOCATION))
     online_visits = F.count_if(F.col("use_chip") == ONLINE).alias("online_visits")
@@ -46,7 +46,8 @@ def merchant_recommendations(payments: DataFrame, before: dt.date, top: int = 10
     # Spark cuts a window that is filtered by rank down to ``top`` rows per key before its shuffle.
     best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "merchant_id")
     ranked = candidates.withColumn("position", F.row_number().over(best_first))
-    return ranked.where(F.col("position") <= top).select("client_id", "position", "merchant_id", "score")
+    best = ranked.where(F.col("position") <= top)
+    return best.select("client_id", "position", "merchant_id", "score")
 
 
 def _peer_groups(visits: DataFrame, tried: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def _peer_groups(visits: DataFrame, tried: DataFrame) -> DataFrame:
     towns = most_frequent(visits.where(F.col("use_chip") == IN_STORE), "client_id", LOCATION)
 
     # As in tf-idf, a merchant is characteristic if the customer uses it often and few others do.
-    rarities = tried.groupBy("merchant_id").agg(F.log(clients.count() / F.count("*")).alias("rarity"))
+    rarity = F.log(clients.count() / F.count("*")).alias("rarity")
+    rarities = tried.groupBy("merchant_id").agg(rarity)
     weight = F.struct(F.col("online_visits") * F.col("rarity"), "merchant_id")
     favourites = (
         lookup(tried.where(F.col("online_visits") > 0), rarities, "merchant_id")

@@ -20,7 +20,8 @@ def suspicion_rule_review(fact: DataFrame, suspicious: DataFrame, labels: DataFr
     """
     reviewed = lookup(fact.select("transaction_id"), verdicts(labels), "transaction_id").distinct()
     precedence = F.array_position(F.lit(list(FLAG_REASONS)), F.col("flag_reason"))
-    flags = suspicious.groupBy("transaction_id").agg(F.min_by("flag_reason", precedence).alias("flag"))
+    first_flag = F.min_by("flag_reason", precedence).alias("flag")
+    flags = suspicious.groupBy("transaction_id").agg(first_flag)
     frauds = F.count_if("is_fraud")
     by_rule = (
         reviewed.join(flags, "transaction_id", "left")

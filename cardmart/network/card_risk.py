@@ -48,7 +48,9 @@ def merchant_risk_propagation(transactions: DataFrame, cards: DataFrame) -> Data
     nodes = nodes.toDF("node", "degree", "is_seed")
     base = F.when(F.col("is_seed"), 1 / max(nodes.where("is_seed").count(), 1)).otherwise(0.0)
     restart = base * (1 - DAMPING)
-    restarts = nodes.where("is_seed").select("node", restart.alias("earlier"), restart.alias("later"))
+    restarts = nodes.where("is_seed").select(
+        "node", restart.alias("earlier"), restart.alias("later")
+    )
 
     def spread(graph: Adjacency, scores: DataFrame, *extra: DataFrame) -> DataFrame:
         shares = {name: DAMPING * F.col(name) / F.col("degree") for name in ("earlier", "later")}

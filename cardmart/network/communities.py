@@ -18,19 +18,19 @@ def merchant_communities(transactions: DataFrame, sweeps: int = 5) -> DataFrame:
     """A ``community_id`` for every customer and merchant with a purchase."""
     edges = patronage(transactions)
     edge_count = edges.count()
-    customer_degrees, merchant_degrees = (
+    customers, merchants = (
         stage(edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree")))
         for side in edges.columns
     )
-    merchants = merchant_degrees.withColumn("community", F.col("node"))
     with (
-        Adjacency(edges.toDF("source", "target")) as to_merchants,
-        Adjacency(edges.toDF("target", "source")) as to_customers,
+        _towards(merchants, edges.toDF("source", "target")) as to_merchants,
+        _towards(customers, edges.toDF("target", "source")) as to_customers,
     ):
+        merchants = merchants.withColumn("community", F.col("node"))
         for sweep in range(sweeps):
-            customers = _move(_votes(to_customers, merchants), merchants, customer_degrees, edge_count)
+            customers = _move(_votes(to_customers, merchants), merchants, edge_count)
             votes = stage(_votes(to_merchants, customers))
-            merchants = _move(votes, customers, merchant_degrees, edge_count)
+            merchants = _move(votes, customers, edge_count)
             if 0 < sweep < sweeps - 1:
                 merchants = _merge_best_matches(votes, customers, merchants, edge_count)
 
@@ -42,10 +42,15 @@ def merchant_communities(transactions: DataFrame, sweeps: int = 5) -> DataFrame:
     )
 
 
+def _towards(nodes: DataFrame, edges: DataFrame) -> Adjacency:
+    """The edges that lead to ``nodes``, each carrying the ``degree`` of its target."""
+    return Adjacency(stage(edges.join(nodes.toDF("target", "degree"), "target")))
+
+
 def _votes(graph: Adjacency, voters: DataFrame) -> DataFrame:
     """How many ``links`` each node of the other side has into each community."""
     received = graph.send(voters.select("node", "community"))
-    return received.groupBy("node", "community").agg(F.count("*").alias("links"))
+    return received.groupBy("node", "degree", "community").agg(F.count("*").alias("links"))
 
 
 def _volumes(nodes: DataFrame) -> DataFrame:
@@ -53,10 +58,10 @@ def _volumes(nodes: DataFrame) -> DataFrame:
     return stage(nodes.groupBy("community").agg(F.sum("degree").cast("double").alias("volume")))
 
 
-def _move(votes: DataFrame, voters: DataFrame, degrees: DataFrame, edge_count: int) -> DataFrame:
+def _move(votes: DataFrame, voters: DataFrame, edge_count: int) -> DataFrame:
     """Put each node in the community where its links most exceed what chance would give it."""
     surplus = F.col("links") - F.col("degree") * F.col("volume") / edge_count
-    options = votes.join(_volumes(voters), "community").join(degrees, "node")
+    options = votes.join(_volumes(voters), "community")
     best = F.max_by("community", F.struct(surplus, "community")).alias("community")
     return stage(options.groupBy("node", "degree").agg(best))
 

@@ -14,7 +14,7 @@ from cardmart.sources.scratch import stage
 
 
 def households(customers: DataFrame) -> DataFrame:
-    """Each ``customer_id`` with its ``home`` and ``home_size``; both are null if nobody shares it."""
+    """Each ``customer_id`` with its ``home`` and ``home_size``, or nulls if nobody shares it."""
     place = ["address", "latitude", "longitude"]
     address = F.nullif(F.lower("address"), F.lit("")).alias("address")
     residents = stage(customers.select("customer_id", address, "latitude", "longitude"))

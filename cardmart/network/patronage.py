@@ -7,6 +7,6 @@ from cardmart.sources.scratch import stage
 
 
 def patronage(transactions: DataFrame) -> DataFrame:
-    """The distinct pairs of ``client_id`` and ``merchant_id`` with a purchase above zero, stored."""
+    """The distinct pairs of ``client_id`` and ``merchant_id`` with a purchase, stored."""
     purchases = transactions.where(F.col("amount") > 0)
     return stage(purchases.select("client_id", "merchant_id").dropna().distinct())

@@ -1,9 +1,9 @@
 """Merchants that share much of their customer base.
 
 This is an exact set-similarity join by prefix filtering (Xiao, Wang, Lin and Yu, 2008). Each
-merchant's customers are ranked from the most selective to the most widespread. Two similar merchants
-must already share customers near the top of both lists, so pairs are formed only there. A customer
-who buys everywhere comes last in every list and pairs nobody.
+merchant's customers are ranked from the most selective to the most widespread. Two similar
+merchants must already share customers near the top of both lists, so pairs are formed only there. A
+customer who buys everywhere comes last in every list and pairs nobody.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ EVIDENCE_DIVISOR = 6
 def similar_merchants(
     transactions: DataFrame, min_jaccard_pct: int = 30, min_customers: int = 10
 ) -> DataFrame:
-    """Every pair of merchants whose customer sets reach the Jaccard similarity, with exact counts."""
+    """Every pair of merchants whose customers reach the Jaccard similarity, with exact counts."""
     edges = patronage(transactions)
     sizes = edges.groupBy("merchant_id").agg(F.count("*").alias("size"))
     members = lookup(edges, sizes.where(F.col("size") >= min_customers), "merchant_id")
@@ -77,7 +77,8 @@ def _candidates(smaller: DataFrame, larger: DataFrame, pct: int) -> DataFrame:
     # Shared customers not met here follow the last one met, in the unread end of one of the lists.
     after_last_met = F.least(F.min("small_rest"), F.min("large_rest")) - 1
     at_most = F.count("*") + F.least(after_last_met, F.greatest(small_unread, large_unread))
-    bounded = meetings.groupBy("small", "large", small_size, large_size).agg(at_most.alias("at_most"))
+    pairs = meetings.groupBy("small", "large", small_size, large_size)
+    bounded = pairs.agg(at_most.alias("at_most"))
     return bounded.where(F.col("at_most") >= _overlap_needed(small_size + large_size, pct))
 
 

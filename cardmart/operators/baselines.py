@@ -93,7 +93,8 @@ def _ceiling() -> dict[str, Column]:
         return (lead > 0) & (_product(lead, lead, n - 1) > _product(DEVIATIONS**2 * n, spread))
 
     exactly = F.when(F.abs(nearest - limit) < 0.01, is_beyond(_product(n, nearest) - excess))
-    return {"_ceiling": F.col("_pivot") + nearest - F.coalesce(exactly, nearest > limit).cast("int")}
+    is_too_high = F.coalesce(exactly, nearest > limit)
+    return {"_ceiling": F.col("_pivot") + nearest - is_too_high.cast("int")}
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

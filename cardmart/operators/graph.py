@@ -47,11 +47,12 @@ class Adjacency:
         self._edges.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Each ``node``'s row, once per edge that leaves it, with the edge's target as its ``node``."""
+        """Each ``node``'s row once per edge that leaves it, with that edge's target as ``node``."""
         senders = values.withColumnRenamed("node", "source")
         if self._hubs is not None:
             shards = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
-            senders = senders.join(self._hubs, "source", "left").withColumn("_shard", F.explode(shards))
+            senders = senders.join(self._hubs, "source", "left")
+            senders = senders.withColumn("_shard", F.explode(shards))
         delivered = self._edges.join(senders, self._key).drop(*self._key, "_shards")
         return delivered.withColumnRenamed("target", "node")
 
@@ -82,7 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         ends = edges.join(replacement.toDF("source", "a"), "source")
         ends = ends.join(replacement.toDF("target", "b"), "target").where(F.col("a") != F.col("b"))
-        shrunk = ends.select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
+        shrunk = ends.select(F.least("a", "b"), F.greatest("a", "b")).toDF("source", "target")
         edges = stage(shrunk.distinct())
         if edges.isEmpty():
             break
@@ -97,8 +98,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that directed edges lead to from a source: the fewest ``hops`` from any.
 
-    ``sources`` has a ``node`` and its ``origin``; the result has the lowest origin at that distance.
-    The search is breadth-first, and only its frontier moves from one stage to the next.
+    ``sources`` has a ``node`` and its ``origin``; the result has the lowest origin at that
+    distance. The search is breadth-first, and only its frontier moves from one stage to the next.
     """
     nodes = union_all([edges.select(F.col("target").alias("node")), sources.select("node")])
     # A loop of length 0 lets a node keep its distance while its neighbours are being reached.

@@ -67,8 +67,10 @@ def running(
         if previous:
             last_row = F.struct(*groups.order, F.struct(*previous).alias("row"))
             carried["previous"] = _Accumulator(last_row, F.max, _own_or_last_row)
-        rows = rows.join(groups.earlier_slices(carried), ["_group", "_slice"], "left").withColumns(
-            {name: one.combine(F.col(name), F.col("_before")[name]) for name, one in carried.items()}
+        rows = rows.join(groups.earlier_slices(carried), ["_group", "_slice"], "left")
+        before = F.col("_before")
+        rows = rows.withColumns(
+            {name: one.combine(F.col(name), before[name]) for name, one in carried.items()}
         )
     return rows.select(*df.columns, *added)
 
@@ -107,7 +109,8 @@ def number_runs(
 
 def number_stored_rows(name: str, *scans: DataFrame) -> DataFrame:
     """The rows of some Parquet scans together, numbered 1..N by their place in the files."""
-    placed = union_all(scan.select("*", "_metadata.file_path", "_metadata.row_index") for scan in scans)
+    place = ("_metadata.file_path", "_metadata.row_index")
+    placed = union_all(scan.select("*", *place) for scan in scans)
     return number_runs(placed, name, "file_path", "row_index").drop("file_path", "row_index")
 
 
@@ -191,5 +194,6 @@ class _SlicedGroups:
         for bit in reversed(range(most_cuts.bit_length())):
             further = passed + 2**bit
             step = F.when(F.try_element_at("_cuts", further) <= point, further).otherwise(passed)
-            searched, passed = with_columns_once(searched, {f"_bit{bit}": step}), F.col(f"_bit{bit}")
+            searched = with_columns_once(searched, {f"_passed{bit}": step})
+            passed = F.col(f"_passed{bit}")
         return searched.select(*rows.columns, passed.alias("_slice")).drop("_cuts")

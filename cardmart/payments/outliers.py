@@ -70,7 +70,8 @@ def clipped_spend_baselines(payments: DataFrame) -> DataFrame:
         F.max(F.when(F.isnull("clip"), F.col("rest"))).alias("kept"),
     )
     limits = settled.select("client_id", F.col("kept.amount").alias("max_kept"))
-    removed = lookup(candidates, limits, "client_id").where(F.col("clip.amount") > F.col("max_kept"))
+    is_removed = F.col("clip.amount") > F.col("max_kept")
+    removed = lookup(candidates, limits, "client_id").where(is_removed).select("client_id", "clip")
 
     return settled.join(_count_passes(removed), "client_id", "left").select(
         "client_id",
@@ -86,11 +87,10 @@ def clipped_spend_baselines(payments: DataFrame) -> DataFrame:
 def _count_passes(removed: DataFrame) -> DataFrame:
     """Replay the clipping over each customer's removed amounts, from the largest down.
 
-    An amount that the last pass left standing is the largest of the next pass, and sets its ceiling.
+    An amount that the last pass left standing is the largest of the next pass, and sets its
+    ceiling.
     """
-    numbered = number_rows(
-        removed.select("client_id", "clip"), "place", [-F.col("clip.amount")], ["client_id"], after=-1
-    )
+    numbered = number_rows(removed, "place", [-F.col("clip.amount")], ["client_id"], after=-1)
     chunks = stage(
         numbered.groupBy("client_id", F.floor(F.col("place") / AMOUNTS_PER_CHUNK).alias("chunk"))
         .agg(F.sort_array(F.collect_list("clip"), asc=False).alias("clips"))
@@ -105,7 +105,8 @@ def _count_passes(removed: DataFrame) -> DataFrame:
 
     state = F.aggregate("clips", F.col("state"), step).alias("state")
     start = progress(F.lit(0), F.lit(None))
-    replayed = chunks.where(F.col("chunk") == 0).withColumn("state", start).select("client_id", state)
+    first_chunks = chunks.where(F.col("chunk") == 0)
+    replayed = first_chunks.withColumn("state", start).select("client_id", state)
     states = replayed
     for chunk in range(1, (chunks.agg(F.max("chunk")).first()[0] or 0) + 1):
         following = chunks.where(F.col("chunk") == chunk).join(replayed, "client_id")

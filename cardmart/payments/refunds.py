@@ -47,17 +47,17 @@ def refund_matching(payments: DataFrame) -> DataFrame:
     busy = stage(purchases.groupBy(*ACCOUNT).count().where(F.col("count") > MAX_DIRECT_PURCHASES))
     candidates = refunds.join(purchases.join(busy, ACCOUNT, "left_anti"), ACCOUNT, "left")
     if not busy.isEmpty():
-        searched = _search_blocks(*(df.join(busy, ACCOUNT, "left_semi") for df in (refunds, purchases)))
-        candidates = candidates.unionByName(searched)
+        of_busy = (side.join(busy, ACCOUNT, "left_semi") for side in (refunds, purchases))
+        candidates = candidates.unionByName(_search_blocks(*of_busy))
     return _choose(candidates)
 
 
 def _search_blocks(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
-    """A few dozen candidates per refund that include the best, without pairing it with each purchase.
+    """A few dozen candidates per refund that include the best, found without forming all pairs.
 
     The time up to a refund is covered by whole blocks: short ones near it and long ones further
-    back. Within a block, rows are taken from the largest amount down, so the latest purchase seen on
-    reaching a refund is the block's latest one that is large enough.
+    back. Within a block, rows are taken from the largest amount down, so the latest purchase seen
+    on reaching a refund is the block's latest one that is large enough.
     """
     offers = purchases.select(
         *ACCOUNT,
@@ -66,7 +66,9 @@ def _search_blocks(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
         "purchase",
     )
     probes = refunds.select(
-        "*", F.inline(_blocks_up_to(F.col("refund_second"))), (-F.col("refund_amount")).alias("rank")
+        "*",
+        F.inline(_blocks_up_to(F.col("refund_second"))),
+        (-F.col("refund_amount")).alias("rank"),
     )
     swept = running(
         union_all([offers, probes]),

@@ -53,7 +53,7 @@ def rapid_state_changes(payments: DataFrame) -> DataFrame:
 def _close_followers(
     payments: DataFrame, keys: Sequence[str], within_seconds: int, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The payments that come at most ``within_seconds`` after the ``previous`` one of their group."""
+    """The payments at most ``within_seconds`` after the ``previous`` one of their group."""
     order = ["ts", "transaction_id"]
     paired = running(payments.select(*keys, *order, *carry), keys, order, previous=[*order, *carry])
     return paired.withColumns({

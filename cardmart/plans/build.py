@@ -63,7 +63,8 @@ class Build:
         if settings is None:
             raise MissingTable(f"No build was begun in {warehouse_dir}")
         as_of = dt.date.fromisoformat(settings["as_of"])
-        return cls(SourceFolder(spark, settings["source_dir"]), warehouse, as_of, settings["strict"])
+        sources = SourceFolder(spark, settings["source_dir"])
+        return cls(sources, warehouse, as_of, settings["strict"])
 
     def run(self, targets: Iterable[str] | None = None, redo: Iterable[str] = ()) -> list[str]:
         """Bring ``targets`` (all tables by default) up to date, and return the tables written.

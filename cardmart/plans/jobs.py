@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from cardmart.plans.build import Build
 from cardmart.plans.reports import raw_layer_totals, table_totals
 from cardmart.plans.steps import DEFAULT_AS_OF
-from cardmart.sources.scratch import new_folder
 
 
-def load_raw_layer(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def load_raw_layer(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Load the four source files unchanged into all-text tables, replacing any earlier load."""
-    build = Build.begin(spark, source_dir, warehouse_dir or new_folder(spark))
+    build = Build.begin(spark, source_dir, warehouse_dir)
     build.run(["ingestion"])
     return raw_layer_totals(build.warehouse)
 
@@ -23,7 +20,7 @@ def load_raw_layer(
 def build_warehouse(
     spark: SparkSession,
     source_dir: str,
-    warehouse_dir: str | None = None,
+    warehouse_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     strict: bool = False,
 ) -> DataFrame:
@@ -31,7 +28,7 @@ def build_warehouse(
 
     Every table is replaced whole. Returns the row count and control total of each.
     """
-    build = Build.begin(spark, source_dir, warehouse_dir or new_folder(spark), as_of, strict)
+    build = Build.begin(spark, source_dir, warehouse_dir, as_of, strict)
     build.run()
     return _totals(build)
 

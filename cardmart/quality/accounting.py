@@ -73,9 +73,10 @@ def superseded_records(raw_users: DataFrame, raw_cards: DataFrame, raw_mcc: Data
     kept_ids = kept_cards.select("card_id", F.lit(False).alias("id_lost")).distinct()
     users = _records("users", usable_users(raw_users))
     categories = _records("mcc", usable_categories(raw_mcc))
+    discarded_cards = lookup(_discarded(cards, kept_cards), kept_ids, "card_id", "left")
 
     discarded = union_all([
-        lookup(_discarded(cards, kept_cards), kept_ids, "card_id", "left").fillna({"id_lost": True}),
+        discarded_cards.fillna({"id_lost": True}),
         _discarded(users, stage(keep_last(users, "key", "row_no"))),
         _discarded(categories, stage(keep_first(categories, "key", "row_no"))),
     ])
@@ -115,9 +116,8 @@ def mart_reconciliation(
         )
         for mart in MART_REQUIREMENTS
     )
-    balanced = (F.col("mart_transactions") + F.col("excluded_transactions") == F.col("all_facts")) & (
-        F.col("mart_net") + F.col("excluded_net") == F.col("all_net")
-    )
+    all_facts = F.col("mart_transactions") + F.col("excluded_transactions") == F.col("all_facts")
+    balanced = all_facts & (F.col("mart_net") + F.col("excluded_net") == F.col("all_net"))
     return held.join(_exclusions(fact, merchants), "mart").select(
         *held.columns, "excluded_transactions", "excluded_net", balanced.alias("balanced")
     )

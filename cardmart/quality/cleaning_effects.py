@@ -19,7 +19,7 @@ CHARACTERS_PER_EDIT = 3
 def cleaning_impact(
     transactions: DataFrame, users: DataFrame, cards: DataFrame, aliases: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """For each column of the usable raw rows: how many values cleaning keeps and how many it changes.
+    """For each column of the usable raw rows: how many values cleaning keeps, and changes.
 
     A value is ``rewritten`` if it reads differently afterwards, ``emptied`` if it becomes null, and
     ``filled`` if it was null and no longer is. A jump in any of these shows that a source changed.

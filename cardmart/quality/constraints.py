@@ -19,8 +19,9 @@ def star_constraint_check(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     }
     span = F.datediff(F.max("full_date"), F.min("full_date")) + 1
     wrong_flags = F.count_if(~F.col("is_refund").eqNullSafe(is_refund()))
+    missing_days = span - F.count_distinct("full_date")
     checks = [
-        _check("dim_date", "no day is missing", dimensions.dates, span - F.count_distinct("full_date")),
+        _check("dim_date", "no day is missing", dimensions.dates, missing_days),
         _check("fact_transactions", "is_refund follows the amount", fact, wrong_flags),
         _gapless("fact_transactions", fact, "transaction_key"),
     ]

@@ -48,7 +48,7 @@ def _ids(relation: str, table: DataFrame, column: str) -> DataFrame:
 
 
 def merchant_location_conflicts(transactions: DataFrame) -> DataFrame:
-    """For merchants seen in several places: the business done away from the place they are given."""
+    """For merchants seen in several places: the business done away from their usual one."""
     places = (
         transactions.where(F.col("merchant_id").isNotNull())
         .groupBy("merchant_id", *LOCATION)

@@ -67,7 +67,7 @@ def label_spellings(raw_users: DataFrame, raw_cards: DataFrame, aliases: DataFra
     field, raw_value = F.col("field"), F.col("raw_value")
     tidied = F.coalesce(*(F.when(field == name, tidy(raw_value)) for name, tidy in LABELS.items()))
     spellings = values.groupBy(field, raw_value).agg(F.count("*").alias("row_count"))
-    standard = aliases.select(field, F.col("label").alias("spelling"), F.lit(True).alias("is_label"))
+    standard = aliases.select(field, "label", F.lit(True)).toDF("field", "spelling", "is_label")
 
     status = (
         F.when(raw_value.isNull(), "missing")

@@ -4,10 +4,10 @@ from cardmart.sources.warehouse import Warehouse
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Give each layer a schema in the session's catalog, and each table a view on its current files.
+    """Give each layer a schema in the session's catalog, and each table a view on its files.
 
-    ``SELECT * FROM marts.finance_monthly`` then works, in every tool that shares the catalog. A view
-    keeps showing the same version until this is called again.
+    ``SELECT * FROM marts.finance_monthly`` then works, in every tool that shares the catalog. A
+    view keeps showing the same version until this is called again.
     """
     spark = warehouse.spark
     for name in warehouse.table_names():
@@ -18,6 +18,7 @@ def register_views(warehouse: Warehouse) -> None:
         location = str(warehouse.folder / layer).replace("'", "\\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
         scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in table.paths()]
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.read().dtypes)
+        columns = table.read().dtypes
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns)
         rows = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")

@@ -29,7 +29,7 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused scratch path. It lasts until the enclosing ``scoped`` block or the application ends."""
+    """An unused path, kept until the enclosing ``scoped`` block or else the application ends."""
     return str((_scope.get() or _application_area(spark)) / uuid.uuid4().hex)
 
 

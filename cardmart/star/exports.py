@@ -52,7 +52,7 @@ def update_export(export: Table, fact: Table, dimensions: Dimensions) -> None:
 
 
 def republish_months(wide: DataFrame, folder: str, months: Collection[dt.date | None]) -> None:
-    """Replace some months of an export, None being the undated facts. Other files are not touched."""
+    """Replace some months of an export and no others. None stands for the undated facts."""
     month = month_start(F.col("full_date"))
     is_dated_month = month.isin([day.replace(day=1) for day in months if day])
     writer = _monthly_writer(wide.where(is_dated_month | (month.isNull() & (None in months))))
@@ -100,7 +100,8 @@ def _hmac_sha256(spark: SparkSession, secret: bytes, message: Column) -> Column:
     block = hashlib.sha256().block_size
     key = (hashlib.sha256(secret).digest() if len(secret) > block else secret).ljust(block, b"\0")
     pads = [bytes(byte ^ pad for byte in key) for pad in (0x36, 0x5C)]
-    # As literals the pads would show in query plans and event logs; as the data of a row they don't.
+    # As literals the pads would show in query plans and event logs; as the data of a row they
+    # don't.
     row = spark.createDataFrame([(pads,)], "pads array<binary>").scalar()
     inner = F.unhex(F.sha2(F.concat(row[0], message.cast("binary")), 256))
     return F.sha2(F.concat(row[1], inner), 256)

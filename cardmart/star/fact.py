@@ -78,9 +78,9 @@ def natural_facts(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     show no surrogate key get the same figures from this, in a batch or a stream.
     """
     # Only the rare ids with several numbers change the count, so only they are joined.
-    repeated = cards.groupBy("card_id").count().where(F.col("count") > 1)
-    copies = repeated.select(F.explode(F.array_repeat("card_id", F.col("count").cast("int"))))
-    facts = lookup(transactions, copies.toDF("card_id"), "card_id", "left")
+    ids = stage(cards.select("card_id"))
+    repeated = ids.groupBy("card_id").count().where(F.col("count") > 1)
+    facts = lookup(transactions, ids.join(repeated, "card_id", "left_semi"), "card_id", "left")
     return facts.withColumn("is_refund", is_refund())
 
 

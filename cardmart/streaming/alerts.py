@@ -20,7 +20,11 @@ MIN_ERRORS = 3
 
 
 def raise_suspicious_alerts(
-    updates: DataFrame, cards: DataFrame, baselines: DataFrame, table: Table, every: str | None = None
+    updates: DataFrame,
+    cards: DataFrame,
+    baselines: DataFrame,
+    table: Table,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append an alert for each upsert that meets a rule of the ``suspicious_transactions`` mart.
 

@@ -1,8 +1,8 @@
 """Bursts of payments on one card.
 
 Spark's session windows can do without a watermark only by rewriting all sessions in every batch. So
-the sessions are kept in a table instead, as spans that are cut at the ends of months. A batch merges
-into just the months that it touches.
+the sessions are kept in a table instead, as spans that are cut at the ends of months. A batch
+merges into just the months that it touches.
 """
 
 from collections.abc import Sequence

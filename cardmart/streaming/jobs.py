@@ -1,4 +1,4 @@
-"""The streams, wired to the tables of a warehouse. Each maintains one table of the ``live`` layer."""
+"""The streams, wired to a warehouse. Each maintains one table of its ``live`` layer."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

@@ -1,8 +1,8 @@
 """Pairing full refunds with their purchases while both are in flight.
 
 Either side may arrive first, however late, so a stream-stream join would hold every purchase ever
-made in its state, and a busy key in one partition of it. The payments seen so far are kept in a table
-divided by month instead, and a batch reads only the months within reach of its own rows.
+made in its state, and a busy key in one partition of it. The payments seen so far are kept in a
+table divided by month instead, and a batch reads only the months within reach of its own rows.
 """
 
 from pyspark.sql import DataFrame

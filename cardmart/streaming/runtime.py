@@ -24,7 +24,7 @@ STATE_ON_DISK = {
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in ``folder``, as a stream with the declared schema of ``table``."""
+    """The Parquet files arriving in ``folder``, as a stream with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -70,7 +70,11 @@ def upsert_into(
 ) -> StreamingQuery:
     """After each batch, ``upsert`` the groups of an aggregated stream that have changed."""
     table.create_if_missing(stream.schema)
-    return apply_batches(table, stream, lambda rows, _: upsert(table, rows, keys, part, keep), every)
+
+    def apply(changed: DataFrame, _: int) -> None:
+        upsert(table, changed, keys, part, keep)
+
+    return apply_batches(table, stream, apply, every)
 
 
 def apply_batches(

@@ -75,24 +75,25 @@ def maintain_merchant_totals(
 ) -> StreamingQuery:
     """Keep the ``merchant_totals`` of a stored ``history`` right under its change feed.
 
-    The history is never rewritten. Rows that replace its rows are appended to ``corrections``, and a
-    message takes back whatever its id currently adds to the totals before adding its own row.
+    The history is never rewritten. Rows that replace its rows are appended to ``corrections``, and
+    a message takes back whatever its id currently adds to the totals before adding its own row.
     """
-    part = hash_part("merchant_id", parts)
+    part, has_rows = hash_part("merchant_id", parts), F.col("total_transactions") > 0
+    original = untouched(history.select("id", "merchant_id", "amount", "errors"))
     if not table.exists():
-        corrections.create_if_missing(untouched(history).schema)
-        table.replace(merchant_totals(history), part)
+        corrections.create_if_missing(original.schema)
+        table.replace(merchant_totals(original), part)
 
     def apply(messages: DataFrame, batch: int) -> None:
-        change = plan_change(untouched(history).unionByName(corrections.read()), messages)
+        change = plan_change(original.union(corrections.read()), messages)
         if change.added.isEmpty():
             return
         # The totals go first and note the batch. If the batch comes again because the corrections
         # were not stored, it yields the same change, and only they are still written.
         if table.notes.get("batch") != batch:
             changed = _adjusted(table.read(), change.added, change.removed)
-            upsert(table, changed, ["merchant_id"], part, F.col("total_transactions") > 0, batch=batch)
-        append_rows(corrections, change.added)
+            upsert(table, changed, ["merchant_id"], part, keep=has_rows, batch=batch)
+        append_rows(corrections, change.added.select(*original.columns))
 
     return apply_batches(table, updates, apply, every)
 

@@ -105,7 +105,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick(1, 1, 1, 1, 1, *(rng.randint(2, count) for _ in range(5)), None)
 
     def moment():
-        anchor = pick("2022-12-31 23:45", "2023-03-12 01:50", "2023-05-11 01:50", "2025-01-31 23:50")
+        anchor = pick(
+            "2022-12-31 23:45", "2023-03-12 01:50", "2023-05-11 01:50", "2025-01-31 23:50"
+        )
         days = pick(0, 0, 0, 0, 1, 26, 35, 52, 60, 70, 365, 366, rng.randint(0, 120))
         steps = pick(0, 1, 300, 301, 900, 901, 3600, 3601) * rng.randint(0, 3)
         return dt.datetime.fromisoformat(anchor) + dt.timedelta(days, steps)
@@ -170,7 +172,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"field": "employment_status", "spelling": "Studnt", "label": "Student"},
         ],
         "transaction_updates": with_copies([
-            {"seq": seq, "posted_at": moment(), "change_type": pick(*change_types)} | any_payment(400)
+            {"seq": seq, "posted_at": moment(), "change_type": pick(*change_types)}
+            | any_payment(400)
             for seq in rng.sample(range(1000), 300)
         ]),
         "user_updates": with_copies([

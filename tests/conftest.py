@@ -41,7 +41,7 @@ def source_dir(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def warehouse_dir(spark, source_dir, tmp_path_factory) -> str:
-    """A complete warehouse of ``source_dir``. Tests that use it must leave its contents as built."""
+    """A complete warehouse of ``source_dir``. Tests must leave its contents as built."""
     folder = str(tmp_path_factory.mktemp("warehouse"))
     Build.begin(spark, source_dir, folder).run()
     return folder

@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("tiny_slices")
 
 @pytest.fixture
 def lopsided(spark):
-    """Rows of which a third have one key and a third a null key, with nulls and ties in the order."""
+    """Rows of which a third have one key and a third a null key, with nulls and ties in order."""
     rng = random.Random(2)
     rows = [
         (rng.choice([0, None, rng.randint(1, 300)]), rng.choice([None, 5, rng.randint(0, 50)]), id,

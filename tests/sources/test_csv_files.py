@@ -70,8 +70,8 @@ def test_delivered_records_are_split_strictly(spark):
     good = [f'1,"",\\ {rest}\r', f'"a,""b""\n",,{rest}', f'"{"x" * 100_000}",,{rest}']
     bad = ["", "1,2", f"1,2,3,{rest}", f'"open,,{rest}', f'a"b,,{rest}', f"1,,{rest}\r\r"]
     lines = source_table(spark, "transaction_lines", delivered("f.csv", good + bad))
-    parsed = parse_records(lines).orderBy("line_no").select("well_formed", "id", "date", "client_id")
-    assert parsed.collect() == [
+    parsed = parse_records(lines).orderBy("line_no")
+    assert parsed.select("well_formed", "id", "date", "client_id").collect() == [
         (True, "1", "", "\\ "),
         (True, 'a,"b"\n', None, None),
         (True, "x" * 100_000, None, None),

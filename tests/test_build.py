@@ -70,7 +70,8 @@ def test_a_stopped_build_resumes_and_reruns_only_what_it_must(
     downstream = {"fact_transactions", *MARTS}
     assert written(jobs.resume_warehouse_build(spark, target)) == downstream
     assert written(jobs.resume_warehouse_build(spark, target)) == set()
-    assert written(jobs.resume_warehouse_build(spark, target, "dim_mcc")) == {"dim_mcc", *downstream}
+    rerun = jobs.resume_warehouse_build(spark, target, start_at="dim_mcc")
+    assert written(rerun) == {"dim_mcc", *downstream}
 
     resumed = Warehouse(spark, target)
     for name in resumed.table_names():
@@ -82,7 +83,8 @@ def test_tables_of_an_earlier_build_are_not_taken_for_finished(spark, tmp_path):
     sources, target = write_sources(tmp_path / "sources"), str(tmp_path / "warehouse")
     Build.begin(spark, sources, target).run(["dim_mcc"])
     Build.begin(spark, sources, target)
-    assert Build.reopen(spark, target).run(["dim_mcc"]) == ["ingestion.mcc", tables.MCC, tables.DIM_MCC]
+    rebuilt = Build.reopen(spark, target).run(["dim_mcc"])
+    assert rebuilt == ["ingestion.mcc", tables.MCC, tables.DIM_MCC]
 
 
 def test_a_strict_run_stops_before_the_table_is_replaced(spark, tmp_path):
@@ -100,7 +102,8 @@ def test_a_malformed_file_stops_only_its_own_load(spark, tmp_path):
     (tmp_path / "sources" / "mcc.csv").write_text("code,description,notes,updated_by\n1,short\n")
     with pytest.raises(MalformedRecord):
         jobs.load_raw_layer(spark, sources, target)
-    loaded = {s for s in SOURCE_COLUMNS if Warehouse(spark, target).table(f"ingestion.{s}").exists()}
+    warehouse = Warehouse(spark, target)
+    loaded = {name for name in SOURCE_COLUMNS if warehouse.table(f"ingestion.{name}").exists()}
     assert loaded == {"transactions", "users", "cards"}
 
 
@@ -109,5 +112,6 @@ def test_the_command_line_runs_jobs_and_sql(spark, built, csv_dir, tmp_path, cap
     cli.main(["clean_users", csv_dir, "--as-of", AS_OF.isoformat(), "--output", output])
     assert_same_rows(spark.read.parquet(output).collect(), built[0].read(tables.USERS).collect())
 
-    cli.main(["sql", str(built[0].folder), "SELECT concat(count(*), ' codes') FROM curated.dim_mcc"])
+    statement = "SELECT concat(count(*), ' codes') FROM curated.dim_mcc"
+    cli.main(["sql", str(built[0].folder), statement])
     assert "4 codes" in capsys.readouterr().out

@@ -18,7 +18,8 @@ RULES = {
         "online transaction": "Unknown", " Chip Transaction": "Unknown", None: "Unknown",
     },
     transactions.city: {
-        "Online": "N/A", " ONLINE": "ONLINE", "online\n": "online\n", " Reno\t ": "Reno\t", None: None
+        "Online": "N/A", " ONLINE": "ONLINE", "online\n": "online\n", " Reno\t ": "Reno\t",
+        None: None,
     },
     transactions.zip_code: {"89501.0": "89501", "501.0": "501", ".5": "", "": "", None: "N/A"},
     users.credit_score: {
@@ -28,7 +29,9 @@ RULES = {
     users.card_count: {"-1": 0, "x": 0, None: 0, "2.9": 2, "1e10": 0},
     cards.card_digits: {"9900000000000001.0": "9900000000000001", "0042": "42", "0": "0", "": None},
     cards.security_code: {"4": "004", "1234": "1234", "-5": "-05", None: None},
-    cards.month_or_unknown: {"Jan-68": "01/2068", "dec-69": "12/1969", "1/5": "Unknown", None: "Unknown"},
+    cards.month_or_unknown: {
+        "Jan-68": "01/2068", "dec-69": "12/1969", "1/5": "Unknown", None: "Unknown"
+    },
     categories.category_code: {
         '"42"': 42, "mcc 042": 42, 'M"CC42': 42, "NOTE": None, "42.0": None, "-12": None,
         "9" * 20: None, None: None,
@@ -75,7 +78,7 @@ def test_the_built_in_vocabulary(spark, field):
 
 
 def test_a_payment_is_kept_dropped_or_rejected(spark):
-    rows = [payment(1), payment(1), payment(None, "x"), payment(2, "", "5k"), payment(3, None, None)]
+    rows = [payment(1)] * 2 + [payment(None, "x"), payment(2, "", "5k"), payment(3, None, None)]
     raw = source_table(spark, "raw_transactions", rows)
     kept = transactions.clean_transactions(raw).select("id", "date", "amount").orderBy("id")
     assert kept.collect() == [(1, dt.date(2024, 1, 10), 10)] * 2 + [(3, None, None)]

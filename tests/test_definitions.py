@@ -49,7 +49,7 @@ def test_on_awkward_rows_with_busy_keys_split(spark, name, awkward, tiny_slices,
     assert_matches_sql(result, definition(name), sources)
 
 
-def test_facts_have_their_dimension_keys_and_gapless_keys(spark, source_dir, warehouse_dir, awkward):
+def test_facts_have_dimension_keys_and_gapless_keys(spark, source_dir, warehouse_dir, awkward):
     for sources, warehouse in [(source_dir, warehouse_dir), awkward]:
         fact = Warehouse(spark, warehouse).read("curated.fact_transactions")
         unkeyed = fact.drop("transaction_key")

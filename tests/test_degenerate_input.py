@@ -7,7 +7,6 @@ import pytest
 
 from cardmart.cli import batch_jobs
 from cardmart.plans.build import Build
-from cardmart.schemas import TRANSACTION_COLUMNS
 from tests.builders import card, delivered, message, payment, text_row, write_sources
 
 # The jobs of these packages make the tables of the build, which the fixture runs whole.
@@ -23,10 +22,10 @@ AMOUNTS = ("9999999999999999.99", "-9999999999999999.99", "0.01")
 DATES = ("1969-12-31 23:59:59", "1970-01-01", "2024-06-01")
 EXTREME_PAYMENTS = [
     payment(number, date, amount, client_id=id, card_id=id, merchant_id=id, mcc=id)
-    for number, (id, amount, date, _) in enumerate(itertools.product(IDS, AMOUNTS, DATES, range(40)))
+    for number, (id, amount, date) in enumerate(40 * [*itertools.product(IDS, AMOUNTS, DATES)])
 ]
 EXTREME = {
-    "raw_transactions": [*EXTREME_PAYMENTS, dict.fromkeys(TRANSACTION_COLUMNS), text_row(id=IDS[0])],
+    "raw_transactions": [*EXTREME_PAYMENTS, text_row(), text_row(id=IDS[0])],
     "raw_users": [
         text_row(id=id, birth_year=year, birth_month=1, yearly_income=amount)
         for id, year, amount in zip(IDS, (-(2**31), 2**31 - 1, 0), AMOUNTS)

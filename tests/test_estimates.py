@@ -51,7 +51,8 @@ def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, folder):
         for name, share in sketches.PERCENTILES.items():
             below, upto = bisect.bisect_left(amounts, row[name]), bisect.bisect(amounts, row[name])
             assert below < upto
-            assert below <= (share + 0.001) * len(amounts) and upto >= (share - 0.001) * len(amounts)
+            assert below <= (share + 0.001) * len(amounts)
+            assert upto >= (share - 0.001) * len(amounts)
 
 
 def test_percentiles_of_huge_amounts_still_occur_in_the_data(spark):
@@ -65,7 +66,8 @@ def test_percentiles_of_huge_amounts_still_occur_in_the_data(spark):
 def test_heavy_hitters_keep_their_bounds_in_any_order(spark, order):
     counts = {2**62 + 1: 20_000, -1: 300, 2: 239, 3: 270} | dict.fromkeys(range(10, 39_201), 1)
     ids = order([merchant for merchant, count in counts.items() for _ in range(count)])
-    rows = [(dt.date(2024, 1, 1), id) for id in [*ids, None]] + [(None, 2), (dt.date(2023, 1, 1), 2)]
+    rows = [(dt.date(2024, 1, 1), id) for id in [*ids, None]]
+    rows += [(None, 2), (dt.date(2023, 1, 1), 2)]
     found = sketches.heavy_hitter_merchants(frame(spark, "date date, merchant_id bigint", rows))
     by_merchant = {(row.year, row.merchant_id): row for row in found.collect()}
 
@@ -89,7 +91,8 @@ def test_the_audit_sample_takes_a_hundredth_of_every_stratum(spark, folder):
     for row in sample:
         stratum = row.month_start, row.channel
         assert strata[stratum][row.transaction_id] == row.amount
-        assert row.stratum_size == len(strata[stratum]) == pytest.approx(row.weight * drawn[stratum])
+        assert row.stratum_size == len(strata[stratum])
+        assert row.weight == row.stratum_size / drawn[stratum]
 
 
 def test_the_draw_is_fair_and_depends_only_on_the_seed(spark):

@@ -20,7 +20,8 @@ def test_a_merge_does_not_depend_on_batching_order_or_repeats(spark, tmp_path):
     table = workspace.warehouse.table("test.ledger")
     ledger.start_ledger(table, workspace.transactions)
 
-    messages = random.Random(0).sample(ROWS["transaction_updates"], len(ROWS["transaction_updates"]))
+    messages = list(ROWS["transaction_updates"])
+    random.Random(0).shuffle(messages)
     batches = [source_table(spark, "transaction_updates", messages[n::3]) for n in range(3)]
     for batch in batches:
         ledger.merge_updates(table, batch)
@@ -40,13 +41,14 @@ def test_restating_touches_only_the_months_that_changed(spark, tmp_path):
         message(4, id=4, date="never"),
         message(5, id=4, change_type="Delete"),
     ]
-    folder = write_sources(tmp_path / "sources", raw_transactions=history, transaction_updates=updates)
+    folder = write_sources(tmp_path, raw_transactions=history, transaction_updates=updates)
     target = str(tmp_path / "warehouse")
     with stopped_before_writing("marts.finance_monthly", after_writes=1):
         jobs.restate_finance_monthly(spark, folder, target)
 
     report = jobs.restate_finance_monthly(spark, folder, target)
-    assert sorted(report.select("month", "previous_net_revenue", "net_revenue", "status").collect()) == [
+    months = report.select("month", "previous_net_revenue", "net_revenue", "status")
+    assert sorted(months.collect()) == [
         (1, 10, None, "removed"), (2, 10, 7, "restated"), (3, 10, 10, "unchanged"),
         (4, 10, 10, "unchanged"), (5, None, 10, "new"),
     ]
@@ -54,9 +56,8 @@ def test_restating_touches_only_the_months_that_changed(spark, tmp_path):
     mart = warehouse.read("marts.finance_monthly")
     assert dict(mart.select("month", "net_revenue").collect()) == {2: 7, 3: 10, 4: 10, 5: 10}
     assert "2024-04" not in warehouse.table("transformation.ledger").notes["changed_in"]
-    assert sorted(warehouse.read("quarantine.transaction_updates").select("seq", "reason").collect()) == [
-        (4, "unreadable: date"), (5, "unknown_change_type")
-    ]
+    refused = warehouse.read("quarantine.transaction_updates").select("seq", "reason")
+    assert sorted(refused.collect()) == [(4, "unreadable: date"), (5, "unknown_change_type")]
     again = jobs.restate_finance_monthly(spark, folder, target)
     assert {row.status for row in again.collect()} == {"unchanged"}
 

@@ -31,7 +31,9 @@ SOURCES = {
         payment(3, "2021-03-05", "$120", card_id=11, errors="Timeout", **WACO),
         payment(4, "2020-01-25", "$50", errors="Declined", **ONLINE),
         payment(5, "2022-06-01", "$-10", client_id=2, card_id=20, errors="Timeout", **ONLINE),
-        payment(6, "2022-06-02", 50, client_id=9, card_id=99, merchant_id=9, mcc=9, use_chip="", **WACO),
+        payment(
+            6, "2022-06-02", 50, client_id=9, card_id=99, merchant_id=9, mcc=9, use_chip="", **WACO
+        ),
     ],
 }
 THIRD = Decimal("33.33")
@@ -79,7 +81,7 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("by_hand")
-    build = Build.begin(spark, write_csv_sources(folder / "sources", **SOURCES), folder / "warehouse")
+    build = Build.begin(spark, write_csv_sources(folder, **SOURCES), folder / "warehouse")
     build.run()
     return build.warehouse
 

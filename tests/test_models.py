@@ -27,7 +27,7 @@ def area_under_roc(scores: dict[int, float], source_dir) -> float:
 
 
 def test_fraud_scores_rank_later_frauds_first(spark, source_dir):
-    scores = {row.transaction_id: row.fraud_score for row in jobs.fraud_scores(spark, source_dir).collect()}
+    scores = dict(jobs.fraud_scores(spark, source_dir).drop("ts").collect())
     later = sql_rows(f"FROM dedup_transactions WHERE ts >= '{CUTOFF}'", source_dir)
     assert scores.keys() == {row.transaction_id for row in later}
     assert all(0 <= score <= 1 for score in scores.values())
@@ -88,10 +88,11 @@ def test_every_distinct_kind_of_customer_gets_a_segment(spark, tmp_path, kinds):
     amounts = [1] * 200 + list(range(1, kinds + 1))
     folder = write_sources(
         tmp_path,
-        raw_transactions=[payment(n, amount=amount, client_id=n) for n, amount in enumerate(amounts)],
+        raw_transactions=[payment(n, amount=paid, client_id=n) for n, paid in enumerate(amounts)],
         raw_users=[text_row(id=n) for n in range(len(amounts))],
     )
-    assert {row.segment for row in jobs.customer_segments(spark, folder).collect()} == {*range(kinds)}
+    segments = {row.segment for row in jobs.customer_segments(spark, folder).collect()}
+    assert segments == set(range(kinds))
 
 
 def visited_merchants(folder) -> tuple[dict, dict]:
@@ -133,13 +134,19 @@ def test_all_untried_merchants_are_recommended_when_few_exist(spark, tmp_path, t
     assert any(checked_recommendations(spark, folder, visited_merchants(folder)[0]).values())
 
 
-def test_limit_estimates_halve_the_error_and_ignore_the_test_limits(spark, warehouse_dir):
-    cards, customers = map(Warehouse(spark, warehouse_dir).read, (tables.DIM_CARD, tables.DIM_CUSTOMER))
+@pytest.fixture
+def cards_and_customers(spark, warehouse_dir):
+    return map(Warehouse(spark, warehouse_dir).read, (tables.DIM_CARD, tables.DIM_CUSTOMER))
+
+
+def test_limit_estimates_halve_the_error_and_ignore_the_test_limits(cards_and_customers):
+    cards, customers = cards_and_customers
     result = credit_limits.credit_limit_estimates(cards, customers).orderBy("card_key").toPandas()
     assert len(result) == cards.count()
     assert np.isfinite(result.estimated_limit).all() and (result.estimated_limit > 0).all()
 
-    train, test = (result[result.split == split].astype({"credit_limit": float}) for split in ("train", "test"))
+    splits = result.astype({"credit_limit": float}).groupby("split")
+    train, test = splits.get_group("train"), splits.get_group("test")
     error = np.log(test.estimated_limit / test.credit_limit).abs().mean()
     assert error <= np.log(train.credit_limit.median() / test.credit_limit).abs().mean() / 2
 
@@ -150,10 +157,11 @@ def test_limit_estimates_halve_the_error_and_ignore_the_test_limits(spark, wareh
 
 
 @pytest.mark.parametrize("known_limit", [None, 250])
-def test_limit_estimates_from_one_card_or_none(spark, warehouse_dir, known_limit):
-    cards, customers = map(Warehouse(spark, warehouse_dir).read, (tables.DIM_CARD, tables.DIM_CUSTOMER))
+def test_limit_estimates_from_one_card_or_none(cards_and_customers, known_limit):
+    cards, customers = cards_and_customers
     limit = F.when(F.col("card_key") == 1, known_limit).cast("decimal(18,2)")
-    result = credit_limits.credit_limit_estimates(cards.withColumn("credit_limit", limit), customers)
+    cards = cards.withColumn("credit_limit", limit)
+    result = credit_limits.credit_limit_estimates(cards, customers)
     (estimate,) = {row.estimated_limit for row in result.collect()}
     assert estimate == pytest.approx(known_limit)
 
@@ -167,7 +175,8 @@ def test_communities_are_modular_and_repeatable(spark, source_dir, settings):
         if row.client_id is not None and row.merchant_id is not None
     }
     degrees = collections.Counter(node for edge in edges for node in edge)
-    assert sorted(((row.node_type, row.node_id), row.degree) for row in result) == sorted(degrees.items())
+    assert len(result) == len(degrees)
+    assert {(row.node_type, row.node_id): row.degree for row in result} == degrees
 
     volumes = collections.Counter(community[node] for edge in edges for node in edge)
     inside = sum(community[a] == community[b] for a, b in edges) / len(edges)

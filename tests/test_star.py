@@ -20,7 +20,8 @@ SECRET = b"made-up secret"
 @pytest.mark.parametrize("secret", [SECRET, SECRET * 10])
 def test_masked_cards_show_four_digits_and_a_keyed_token(spark, tmp_path, secret):
     masks = {"9900000000001234": "************1234", "12345": "*2345", "1234": "****", None: None}
-    folder = write_sources(tmp_path, raw_cards=[card(n, card_number=x) for n, x in enumerate(masks)])
+    cards = [card(id, card_number=number) for id, number in enumerate(masks)]
+    folder = write_sources(tmp_path, raw_cards=cards)
     export = jobs.masked_card_export(spark, folder, secret=secret)
     assert not {"card_number", "cvv"} & set(export.columns)
     assert export.orderBy("card_id").select("masked_number", "card_token").collect() == [
@@ -51,7 +52,8 @@ def test_the_export_follows_a_delivery_and_leaves_other_months_alone(spark, tmp_
 
 def test_the_constraint_check_finds_damage_and_nothing_else(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
-    fact, dimensions = warehouse.read(tables.FACT), Dimensions(*map(warehouse.read, tables.DIMENSIONS))
+    fact = warehouse.read(tables.FACT)
+    dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
     damaged = dataclasses.replace(
         dimensions,
         dates=dimensions.dates.where("date_key <> 5"),

@@ -132,7 +132,7 @@ def test_suspicious_alerts(feed_all, workspace, folder):
         reasons = {
             "Dark Web Card": row.card_id in leaked,
             "Transaction Error": row.errors != "N/A",
-            "High Value Outlier": baseline and row.amount and row.amount * 100 > baseline.limit_cents,
+            "High Value Outlier": baseline and (row.amount or 0) * 100 > baseline.limit_cents,
         }
         for reason in [reason for reason, applies in reasons.items() if applies][:1]:
             mean = baseline and baseline.customer_avg_amount
@@ -153,7 +153,8 @@ def test_merchant_error_rates(feed_all, cleaned):
         if errors(rows) >= max(3, len(rows) / 2)
     ]
     assert expected
-    assert_same_rows(feed_all("merchant_error_rates", "live.merchant_error_rates").collect(), expected)
+    alerts = feed_all("merchant_error_rates", "live.merchant_error_rates")
+    assert_same_rows(alerts.collect(), expected)
 
 
 def test_late_successes_withdraw_an_alert(feed):
@@ -183,7 +184,8 @@ def test_card_bursts(feed_all, cleaned, stop_at):
 def test_full_refunds(feed_all, cleaned):
     dated = {row for row in cleaned if row.ts and row.card_id and row.merchant_id and row.amount}
     expected = {
-        (bought.id, refund.id, bought.card_id, bought.merchant_id, bought.amount, bought.ts, refund.ts)
+        (bought.id, refund.id, bought.card_id, bought.merchant_id, bought.amount)
+        + (bought.ts, refund.ts)
         for refund in dated
         if refund.amount < 0
         for bought in dated
