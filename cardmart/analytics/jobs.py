@@ -127,7 +127,7 @@ def category_association_rules(
 
 def _lifetime_values(workspace: Workspace) -> DataFrame:
     """The ``customer_ltv`` mart: the stored one, or else the same rows without building a star."""
-    if (mart := workspace.warehouse.table("marts.customer_ltv")).exists():
-        return mart.read()
+    if workspace.holds("marts.customer_ltv"):
+        return workspace.table("marts.customer_ltv")
     facts = workspace.facts.withColumnRenamed("client_id", "customer_id")
     return lifetime_value(facts, workspace.customers, on="customer_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmart.cleaning.labels import CARD_LABELS, UNKNOWN, standardize_labels
 from cardmart.cleaning.money_fields import read_credit_limit
-from cardmart.functions.binding import let
+from cardmart.functions.binding import built_once, let
 from cardmart.functions.calendar import month_label
 from cardmart.functions.parsing import read_rounded, read_short_month, read_truncated, read_yes_no
 from cardmart.operators.screening import StrictColumns
@@ -60,9 +60,9 @@ def rejected_cards(raw: DataFrame) -> DataFrame:
     return STRICT.rejected(read_keyed(raw))
 
 
-def standardize_cards(usable: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Type and standardise usable records one for one. Other columns pass through."""
-    typed = usable.withColumns({
+@built_once
+def _typed_values() -> dict[str, Column]:
+    return {
         "id": whole_id(F.col("id")),
         "client_id": F.col("typed.client_id"),
         "card_number": F.col("key"),
@@ -71,7 +71,12 @@ def standardize_cards(usable: DataFrame, aliases: DataFrame) -> DataFrame:
         **{c: month_or_unknown(F.col(c)) for c in MONTH_COLUMNS},
         **{c: read_yes_no(F.col(c)) for c in ("has_chip", "card_on_dark_web")},
         **{c: read_rounded(F.col(c)) for c in ("num_cards_issued", "year_pin_last_changed")},
-    })
+    }
+
+
+def standardize_cards(usable: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Type and standardise usable records one for one. Other columns pass through."""
+    typed = usable.withColumns(_typed_values())
     return standardize_labels(typed.drop("key", "typed"), aliases, *CARD_LABELS)
 
 

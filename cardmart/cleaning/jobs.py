@@ -10,7 +10,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import tables
-from cardmart.cleaning import payments
 from cardmart.cleaning.cards import usable_cards
 from cardmart.cleaning.categories import usable_categories
 from cardmart.plans.steps import DEFAULT_AS_OF
@@ -61,6 +60,9 @@ def clean_mcc(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 def dedup_transactions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Reduce the cleaned transactions to one row per id, with the time of day."""
+    """Reduce the cleaned transactions to one row per id, with the time of day.
+
+    Given a warehouse, the result is stored there, and the jobs on payments then start from it.
+    """
     workspace = Workspace(spark, source_dir, warehouse_dir)
-    return payments.dedup_transactions(workspace.timed_transactions)
+    return workspace.publish(tables.PAYMENTS) if warehouse_dir else workspace.table(tables.PAYMENTS)

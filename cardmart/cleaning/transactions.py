@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions.binding import built_once
 from cardmart.functions.parsing import read_amount, read_id, read_time
 from cardmart.operators.screening import StrictColumns
 from cardmart.schemas import TRANSACTION_COLUMNS
@@ -67,6 +68,7 @@ def read_keyed(raw: DataFrame) -> DataFrame:
     return STRICT.read(raw.where(F.col("id").isNotNull()))
 
 
+@built_once
 def cleaned_values() -> dict[str, Column]:
     """The twelve cleaned columns of a row that ``STRICT`` has read."""
     values = {name: F.col("typed")[name] for name in STRICT.readers} | {

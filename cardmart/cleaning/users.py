@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmart.cleaning.labels import USER_LABELS, standardize_labels
 from cardmart.cleaning.money_fields import read_income
+from cardmart.functions.binding import built_once
 from cardmart.functions.parsing import (
     is_between,
     read_decimal,
@@ -55,12 +56,9 @@ def rejected_users(raw: DataFrame) -> DataFrame:
     return STRICT.rejected(read_keyed(raw))
 
 
-def standardize_users(usable: DataFrame, aliases: DataFrame, as_of: dt.date) -> DataFrame:
-    """Type and standardise usable records one for one. Other columns pass through.
-
-    The stored age goes stale, so it is worked out afresh for the date ``as_of``.
-    """
-    typed = usable.withColumns({
+@built_once
+def _typed_values() -> dict[str, Column]:
+    return {
         "id": F.col("key"),
         "gender": strip(F.col("gender")),
         "address": soften_capitals(F.col("address")),
@@ -69,7 +67,15 @@ def standardize_users(usable: DataFrame, aliases: DataFrame, as_of: dt.date) ->
         **{c: read_rounded(F.col(c)) for c in ("retirement_age", "birth_year", "birth_month")},
         **{c: read_decimal(F.col(c)) for c in ("latitude", "longitude")},
         **{c: read_income(F.col(c))["value"] for c in MONEY_COLUMNS},
-    })
+    }
+
+
+def standardize_users(usable: DataFrame, aliases: DataFrame, as_of: dt.date) -> DataFrame:
+    """Type and standardise usable records one for one. Other columns pass through.
+
+    The stored age goes stale, so it is worked out afresh for the date ``as_of``.
+    """
+    typed = usable.withColumns(_typed_values())
     aged = typed.withColumn("current_age", age(F.col("birth_year"), F.col("birth_month"), as_of))
     return standardize_labels(aged.drop("key"), aliases, *USER_LABELS)
 

@@ -1,10 +1,15 @@
-"""Naming a value inside an expression."""
+"""Avoiding repeated work on expressions."""
 
+import functools
 from collections.abc import Callable
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Expressions = TypeVar("Expressions")
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is computed once however often ``body`` mentions it.
@@ -13,3 +18,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     card files, which together would make a method too large for the JVM to optimise.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def built_once(build: Callable[[], Expressions]) -> Callable[[], Expressions]:
+    """Keep a fixed set of expressions for as long as the Spark context lives.
+
+    Every node of an expression costs several calls into the JVM, and the rules of a source have
+    hundreds of nodes.
+    """
+    for_context = functools.lru_cache(maxsize=1)(lambda context: build())
+    return functools.wraps(build)(lambda: for_context(SparkContext.getOrCreate()))

@@ -39,7 +39,8 @@ def append_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         _extend(warehouse.table(tables.DIM_DATE), days, "full_date")
         _extend(warehouse.table(tables.DIM_MERCHANT), merchant_locations(new), "merchant_id")
         # The cleaned table gets the rows too, so that a later rebuild of the star keeps them.
-        append_new(warehouse.table(tables.TRANSACTIONS), new, ["id"])
+        cleaned = warehouse.table(tables.TRANSACTIONS)
+        cleaned.append(absent_from(new, cleaned.read(), ["id"]))
         dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
         fact.append(fact_transactions(new, dimensions, after=highest))
     return fact.read().where(F.col("transaction_key") > highest)

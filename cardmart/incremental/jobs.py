@@ -84,11 +84,13 @@ def transactions_with_profile(
 
 
 def _merged_ledger(workspace: Workspace) -> Table:
-    """The ledger with the feed applied. It starts afresh when the cleaned table is rebuilt."""
-    table = workspace.warehouse.table("transformation.ledger")
-    edition = workspace.warehouse.table(tables.TRANSACTIONS).notes.get("edition")
-    if not table.exists() or table.notes["started_from"] != edition:
-        ledger.start_ledger(table, workspace.transactions, started_from=edition)
+    """The ledger with all deliveries and the feed applied. A rebuild makes it start afresh."""
+    table, cleaned = map(workspace.warehouse.table, (tables.LEDGER, tables.TRANSACTIONS))
+    base = {"base_edition": cleaned.notes.get("edition"), "base_version": cleaned.version}
+    if not table.exists() or table.notes["base_edition"] != base["base_edition"]:
+        ledger.start_ledger(table, workspace.transactions, **base)
+    elif table.notes["base_version"] != cleaned.version:
+        ledger.add_delivered(table, cleaned.appended_since(table.notes["base_version"]), **base)
 
     updates = workspace.sources.table("transaction_updates")
     quarantine = workspace.warehouse.table("quarantine.transaction_updates")

@@ -5,13 +5,14 @@ mart uses those notes to recompute just the months that have changed since it wa
 date.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.calendar import month_name
 from cardmart.incremental.change_feed import plan_change, untouched
 from cardmart.incremental.writes import month_part, part_labels, upsert
 from cardmart.marts.finance import MONTH, finance_monthly_by_date
+from cardmart.operators.joins import absent_from
 from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
@@ -20,7 +21,13 @@ from cardmart.star.fact import natural_facts
 
 def start_ledger(ledger: Table, transactions: DataFrame, **notes) -> None:
     """Replace the ledger by the cleaned transactions."""
-    ledger.replace(untouched(transactions), month_part(F.col("date")), changed_in={}, **notes)
+    ledger.replace(untouched(transactions), _part(), changed_in={}, **notes)
+
+
+def add_delivered(ledger: Table, transactions: DataFrame, **notes) -> None:
+    """Add stored cleaned transactions. An id that the feed has already decided stays as it is."""
+    new = stage(untouched(absent_from(transactions, ledger.read(), ["id"])))
+    ledger.append(new, _part(), changed_in=_changed_now(ledger, part_labels(new, _part())), **notes)
 
 
 def current_rows(ledger: Table, months: list[str] | None = None) -> DataFrame:
@@ -31,11 +38,19 @@ def current_rows(ledger: Table, months: list[str] | None = None) -> DataFrame:
 def merge_updates(ledger: Table, updates: DataFrame) -> None:
     """Apply a batch of messages. How messages are batched, ordered or repeated does not matter."""
     change = plan_change(ledger.read().select("id", "last_seq", "date"), updates)
-    part = month_part(F.col("date"))
-    if months := part_labels(union_all([change.removed, change.added]), part):
+    if months := part_labels(union_all([change.removed, change.added]), _part()):
         others = ledger.read(months).join(change.added.select("id"), "id", "left_anti")
-        changed_in = ledger.notes["changed_in"] | dict.fromkeys(months, ledger.version + 1)
-        ledger.replace_parts(others.unionByName(change.added), part, months, changed_in=changed_in)
+        rows = others.unionByName(change.added)
+        ledger.replace_parts(rows, _part(), months, changed_in=_changed_now(ledger, months))
+
+
+def _part() -> Column:
+    return month_part(F.col("date"))
+
+
+def _changed_now(ledger: Table, months: list[str]) -> dict[str, int]:
+    """The version in which each month last changed, counting the coming write of ``months``."""
+    return ledger.notes["changed_in"] | dict.fromkeys(months, ledger.version + 1)
 
 
 def restate_months(mart: Table, ledger: Table, cards: DataFrame) -> DataFrame:

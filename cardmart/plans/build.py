@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 class Build:
-    """The latest build of a warehouse. Wherever tables are named, a layer stands for all of its."""
+    """The latest build of a warehouse. The name of a layer stands for all its tables."""
 
     def __init__(
         self,
@@ -67,12 +67,14 @@ class Build:
         return cls(sources, warehouse, as_of, settings["strict"])
 
     def run(self, targets: Iterable[str] | None = None, redo: Iterable[str] = ()) -> list[str]:
-        """Bring ``targets`` (all tables by default) up to date, and return the tables written.
+        """Bring ``targets`` (by default the whole warehouse) up to date; return what was written.
 
         Finished tables are left alone, unless they are named in ``redo`` or depend on one that is.
         Steps that do not depend on each other run side by side.
         """
-        wanted = self.steps if targets is None else self._with_inputs(self._resolve(targets))
+        if targets is None:
+            targets = [name for name, step in self.steps.items() if not step.on_request]
+        wanted = self._with_inputs(self._resolve(targets))
         outdated = self._outdated(self._resolve(redo))
         pending = [name for name in self.steps if name in wanted and name in outdated]
 
@@ -93,11 +95,18 @@ class Build:
             raise MissingTable(f"Cannot begin at {start}: {', '.join(sorted(missing))} not built")
         return self.run(redo=first)
 
+    def is_finished(self, name: str) -> bool:
+        """Whether this build has stored the table, from its inputs as they now are."""
+        notes = self.warehouse.table(name).notes
+        return notes.get("build") == self._number and notes["inputs"] == self._input_states(name)
+
     def _store(self, name: str, waits: list[Future]) -> None:
         for future in waits:
             future.result()
         step, table = self.steps[name], self.warehouse.table(name)
-        notes = {"build": self._number, "edition": uuid.uuid4().hex, "inputs": self._editions(name)}
+        notes = {
+            "build": self._number, "edition": uuid.uuid4().hex, "inputs": self._input_states(name)
+        }
         layer, source = name.split(".")
         with scratch.scoped(self.warehouse.spark):
             rows = step.compute(*map(self.warehouse.read, step.inputs))
@@ -111,16 +120,15 @@ class Build:
     def _outdated(self, redo: Collection[str] = ()) -> set[str]:
         outdated = set(redo)
         for name in self.steps:
-            if outdated.intersection(self._upstream(name)) or not self._is_finished(name):
+            if outdated.intersection(self._upstream(name)) or not self.is_finished(name):
                 outdated.add(name)
         return outdated
 
-    def _is_finished(self, name: str) -> bool:
-        notes = self.warehouse.table(name).notes
-        return notes.get("build") == self._number and notes["inputs"] == self._editions(name)
-
-    def _editions(self, name: str) -> dict[str, str | None]:
-        return {t: self.warehouse.table(t).notes.get("edition") for t in self._upstream(name)}
+    def _input_states(self, name: str) -> dict[str, int | str | None]:
+        upstream = {other: self.warehouse.table(other) for other in self._upstream(name)}
+        if self.steps[name].is_summary:
+            return {other: table.version for other, table in upstream.items()}
+        return {other: table.notes.get("edition") for other, table in upstream.items()}
 
     def _upstream(self, name: str) -> tuple[str, ...]:
         return self.steps[name].inputs + self.steps[name].follows

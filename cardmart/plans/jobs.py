@@ -47,5 +47,9 @@ def resume_warehouse_build(
 
 
 def _totals(build: Build) -> DataFrame:
-    published = (name for name in build.steps if not name.startswith("quarantine."))
+    published = (
+        name
+        for name, step in build.steps.items()
+        if not step.on_request and not name.startswith("quarantine.")
+    )
     return table_totals(build.warehouse, published)

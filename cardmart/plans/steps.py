@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from cardmart import tables
 from cardmart.cleaning.cards import clean_cards, rejected_cards
 from cardmart.cleaning.categories import clean_mcc
-from cardmart.cleaning.transactions import clean_transactions, rejected_transactions
+from cardmart.cleaning.payments import dedup_transactions
+from cardmart.cleaning.transactions import (
+    clean_transactions,
+    rejected_transactions,
+    timed_transactions,
+)
 from cardmart.cleaning.users import clean_users, rejected_users
 from cardmart.marts.catalog import MARTS
 from cardmart.schemas import SOURCE_COLUMNS
@@ -36,12 +41,17 @@ class Step:
 
     Attributes:
         compute: Takes the stored ``inputs``, in order, and returns the table's rows.
-        follows: Further tables that outdate this one when they are rebuilt.
+        follows: Further tables that count as inputs in deciding whether this one is outdated.
+        is_summary: Any change of an input outdates it. Other tables are outdated only when an input
+            is rebuilt, because the incremental jobs extend them together with their inputs.
+        on_request: A build of the whole warehouse leaves it out.
     """
 
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     follows: tuple[str, ...] = ()
+    is_summary: bool = False
+    on_request: bool = False
 
 
 def warehouse_steps(sources: SourceFolder, as_of: dt.date, strict: bool) -> dict[str, Step]:
@@ -65,6 +75,11 @@ def warehouse_steps(sources: SourceFolder, as_of: dt.date, strict: bool) -> dict
         tables.USERS: cleaning("users", lambda raw: clean_users(raw, sources.aliases(), as_of)),
         tables.CARDS: cleaning("cards", lambda raw: clean_cards(raw, sources.aliases())),
         tables.MCC: cleaning("mcc", clean_mcc),
+        tables.PAYMENTS: Step(
+            lambda raw: dedup_transactions(timed_transactions(raw)),
+            ("ingestion.transactions",),
+            on_request=True,
+        ),
         tables.DIM_DATE: Step(dimensions.dim_date, (tables.TRANSACTIONS,)),
         tables.DIM_CUSTOMER: Step(dimensions.dim_customer, (tables.USERS,)),
         tables.DIM_CARD: Step(dimensions.dim_card, (tables.CARDS,)),
@@ -75,7 +90,7 @@ def warehouse_steps(sources: SourceFolder, as_of: dt.date, strict: bool) -> dict
             (tables.TRANSACTIONS, *tables.DIMENSIONS),
         ),
         **{
-            f"marts.{name}": Step(mart.build, mart.inputs, follows=(tables.FACT,))
+            f"marts.{name}": Step(mart.build, mart.inputs, follows=(tables.FACT,), is_summary=True)
             for name, mart in MARTS.items()
         },
     }

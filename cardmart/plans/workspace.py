@@ -41,10 +41,14 @@ class Workspace:
         self.warehouse = Warehouse(spark, warehouse_dir or new_folder(spark))
         self._build = Build(self.sources, self.warehouse, as_of, strict)
 
+    def holds(self, name: str) -> bool:
+        """Whether the warehouse has the table, and it is not outdated."""
+        return self._build.is_finished(name)
+
     def table(self, name: str) -> DataFrame:
         """A raw, cleaned or dimension table: the stored one, or else a plan that derives it."""
-        if (stored := self.warehouse.table(name)).exists():
-            return stored.read()
+        if self.holds(name):
+            return self.warehouse.read(name)
         step = self._build.steps[name]
         return step.compute(*map(self.table, step.inputs))
 
@@ -67,13 +71,12 @@ class Workspace:
     def transactions(self) -> DataFrame:
         return self.table(tables.TRANSACTIONS)
 
-    @cached_property
-    def timed_transactions(self) -> DataFrame:
-        return timed_transactions(self.raw("transactions"))
-
     def payments(self, *columns: str) -> DataFrame:
         """One row per transaction id, with the named columns or all of them."""
-        return payments(self.timed_transactions, columns or PAYMENT_COLUMNS)
+        columns = columns or PAYMENT_COLUMNS
+        if self.holds(tables.PAYMENTS):
+            return self.warehouse.read(tables.PAYMENTS).select("transaction_id", *columns)
+        return payments(timed_transactions(self.raw("transactions")), columns)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -101,7 +104,7 @@ class Workspace:
         self, name: str, derive: Callable[[DataFrame], DataFrame], cleaned: str
     ) -> DataFrame:
         """A dimension without its surrogate key, which saves numbering one that is not stored."""
-        if (stored := self.warehouse.table(name)).exists():
-            rows = stored.read()
+        if self.holds(name):
+            rows = self.warehouse.read(name)
             return rows.drop(rows.columns[0])
         return derive(self.table(cleaned))

@@ -26,7 +26,7 @@ def orphan_keys(
         "relation",
         "missing_id",
     )
-    references = union_all([from_transactions, _ids("card_customer", cards, "client_id")])
+    uses = union_all([from_transactions, _ids("card_customer", cards, "client_id")])
     known = union_all([
         _ids("transaction_customer", customers, "customer_id"),
         _ids("transaction_card", cards, "card_id"),
@@ -34,7 +34,7 @@ def orphan_keys(
         _ids("card_customer", customers, "customer_id"),
     ])
     # Totalling first leaves one row per id to look up, however busy the id is.
-    referred = references.groupBy("relation", "missing_id").agg(
+    referred = uses.groupBy("relation", "missing_id").agg(
         F.count("*").alias("row_count"),
         total("amount").alias("net_amount"),
         F.min("date").alias("first_date"),

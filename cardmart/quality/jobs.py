@@ -91,8 +91,7 @@ def row_count_audit(
 ) -> DataFrame:
     """Count the rows that each source keeps at every stage, exposing lost and multiplied rows."""
     workspace = Workspace(spark, source_dir, warehouse_dir)
-    fact = workspace.warehouse.table(tables.FACT)
-    facts = fact.read() if fact.exists() else workspace.facts
+    facts = workspace.table(tables.FACT) if workspace.holds(tables.FACT) else workspace.facts
     stages = {
         "transactions": (transactions.clean_transactions, facts),
         "users": (users.usable_users, workspace.customers),
@@ -160,7 +159,7 @@ def card_usage_violations(
 def star_constraint_check(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check the keys of the stored star: gapless, unique, and each reference resolving."""
+    """Check the keys of the stored star: gapless, unique, and found in their dimensions."""
     warehouse = Workspace(spark, source_dir, warehouse_dir).stored(tables.FACT)
     dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
     return constraints.star_constraint_check(warehouse.read(tables.FACT), dimensions)

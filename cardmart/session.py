@@ -6,6 +6,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the partitions of busy keys in a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -46,7 +46,10 @@ class Journal:
         while stride := stride // 2:
             if self._file(number + stride).exists():
                 number += stride
-        return json.loads(self._file(number).read_text()) if number else None
+        return self.entry(number) if number else None
+
+    def entry(self, number: int) -> dict:
+        return json.loads(self._file(number).read_text())
 
     def add(self, entry: dict, after: dict | None) -> None:
         """Record the entry that follows ``after``. Fails if another has followed it meanwhile."""
@@ -83,11 +86,12 @@ class Table:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or the named ones. Later writes do not affect them."""
         current = self._current()
-        spark, schema = self.folder.spark, StructType.fromJson(current["schema"])
-        if paths := self._paths(current, parts):
-            return spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*nulls)
+        return self._scan(current, self._paths(current, parts))
+
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows in the folders that the table has gained since that version."""
+        current, earlier = self._current(), set(self._paths(self._versions.entry(version)))
+        return self._scan(current, [path for path in self._paths(current) if path not in earlier])
 
     def parts(self) -> dict[str, int]:
         """The label of each part, and how many folders it has."""
@@ -142,7 +146,14 @@ class Table:
             return current
         raise MissingTable(f"No table is stored at {self.folder}")
 
-    def _paths(self, version: dict, parts: Iterable[str] | None) -> list[str]:
+    def _scan(self, version: dict, paths: list[str]) -> DataFrame:
+        spark, schema = self.folder.spark, StructType.fromJson(version["schema"])
+        if paths:
+            return spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(0).select(*nulls)
+
+    def _paths(self, version: dict, parts: Iterable[str] | None = None) -> list[str]:
         stored = version["parts"]
         labels = stored if parts is None else dict.fromkeys(parts)
         paths = [f"{self.folder}/data/{path}" for label in labels for path in stored.get(label, ())]

@@ -4,6 +4,8 @@ TRANSACTIONS = "transformation.transactions"
 USERS = "transformation.users"
 CARDS = "transformation.cards"
 MCC = "transformation.mcc"
+PAYMENTS = "transformation.payments"
+LEDGER = "transformation.ledger"
 
 DIM_DATE = "curated.dim_date"
 DIM_CUSTOMER = "curated.dim_customer"

@@ -4,10 +4,20 @@ import random
 from cardmart import tables
 from cardmart.definitions import definition
 from cardmart.incremental import jobs, ledger
+from cardmart.marts.catalog import MARTS
+from cardmart.plans.build import Build
 from cardmart.plans.workspace import Workspace
 from cardmart.quality import jobs as quality
 from cardmart.sources.warehouse import Warehouse
-from tests.builders import awkward_tables, message, payment, source_table, text_row, write_sources
+from tests.builders import (
+    awkward_tables,
+    delivered,
+    message,
+    payment,
+    source_table,
+    text_row,
+    write_sources,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_before_writing
 
@@ -79,6 +89,24 @@ def test_a_delivery_is_appended_once_even_if_the_first_try_stops(spark, tmp_path
     assert quarantine.count() == quarantine.distinct().count() > 0
 
 
+def test_a_delivery_reaches_the_marts_and_the_ledger(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        raw_transactions=[payment(1), payment(2)],
+        transaction_updates=[message(1, id=2, amount=20), message(2, id=4, change_type="delete")],
+        transaction_lines=delivered("f.csv", [payment(3, amount=300), payment(4, amount=4000)]),
+    )
+    target = str(tmp_path / "warehouse")
+    build = Build.begin(spark, folder, target)
+    build.run()
+    assert jobs.restate_finance_monthly(spark, folder, target).first().net_revenue == 30
+
+    jobs.append_fact_delivery(spark, folder, target)
+    assert build.run() == [f"marts.{name}" for name in MARTS]
+    assert build.warehouse.read("marts.finance_monthly").first().net_revenue == 4320
+    assert jobs.restate_finance_monthly(spark, folder, target).first().net_revenue == 330
+
+
 def test_the_sample_delivery_is_appended(spark, source_dir):
     appended = jobs.append_fact_delivery(spark, source_dir).drop("transaction_key")
     assert assert_matches_sql(appended, definition("appended_facts_without_keys"), source_dir) > 0
