@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import tables
 from cardmart.analytics import baskets, cards, customers, merchants, revenue
 from cardmart.marts.customers import lifetime_value
-from cardmart.plans.steps import DEFAULT_AS_OF
 from cardmart.plans.workspace import Workspace
 
 
@@ -78,12 +77,12 @@ def active_cards_distribution(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Answer how many active cards a typical customer has."""
-    workspace = Workspace(spark, source_dir, warehouse_dir)
+    workspace = Workspace(spark, source_dir, warehouse_dir, as_of)
     return cards.active_cards_distribution(
-        workspace.transactions, workspace.customers, workspace.cards, as_of
+        workspace.transactions, workspace.customers, workspace.cards, workspace.as_of
     )
 
 
@@ -91,7 +90,7 @@ def demographic_spend_cube(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Compare customer value across age bands, employment and education."""
     workspace = Workspace(spark, source_dir, warehouse_dir, as_of)
@@ -102,11 +101,11 @@ def customer_rfm(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spending."""
     workspace = Workspace(spark, source_dir, warehouse_dir, as_of)
-    return customers.customer_rfm(_lifetime_values(workspace), as_of)
+    return customers.customer_rfm(_lifetime_values(workspace), workspace.as_of)
 
 
 def cohort_retention(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.functions.calendar import month_start
 from cardmart.functions.money import or_zero, total_or_zero
 from cardmart.marts.measures import summarize
 from cardmart.operators.joins import lookup
@@ -18,36 +19,63 @@ BRIDGE_PARTS = (
 
 
 def finance_rollup(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue and distinct known customers by month, quarter, year and in total, and by channel."""
-    periods = [F.year("date"), F.quarter("date"), F.month("date")]
-    # The grouping sets multiply their input by eight, so they start from customer months.
-    customer_months = summarize(
-        facts.where(F.col("date").isNotNull()),
-        *(period.alias(name) for name, period in zip(PERIODS, periods)),
-        F.col("use_chip").alias("channel"),
-        "client_id",
-    )
-    known = customers.select(F.col("customer_id").alias("client_id"), "customer_id")
-    sets = [
-        [*PERIODS[:depth], *channel, "customer_id"]
-        for depth in range(len(PERIODS) + 1)
-        for channel in (["channel"], [])
-    ]
+    """Revenue and distinct known customers by month, quarter, year and in total, and by channel.
+
+    A customer counts towards a period in their first month of it. That makes distinct customers a
+    plain sum like the other measures, so all levels are rolled up from one small monthly table.
+    """
     measures = [
         F.sum("total_transactions").alias("total_transactions"),
         F.sum("refund_count").alias("refund_count"),
         total_or_zero("gross_revenue").alias("gross_revenue"),
         total_or_zero("net_revenue").alias("net_revenue"),
     ]
-    per_customer = (
-        lookup(customer_months, known, "client_id", "left")
-        .groupingSets(sets, *PERIODS, "channel", "customer_id")
-        .agg(*measures)
+    start, previous = F.col("month_start"), F.col("previous_month")
+    is_first = {"total": previous.isNull()} | {
+        period: previous.isNull() | (previous < F.trunc(start, period)) for period in PERIODS
+    }
+    newcomers = (
+        F.count(F.when(first, F.col("customer_id"))).alias(f"first_in_{level}")
+        for level, first in is_first.items()
+    )
+    monthly = (
+        _customer_months(facts, customers)
+        .groupBy("channel", *(F.date_part(F.lit(p), start).alias(p) for p in PERIODS))
+        .agg(*measures, *newcomers)
+    )
+
+    sets = [["channel", *PERIODS[:depth]] for depth in range(len(PERIODS) + 1)]
+    rolled_up = monthly.groupingSets(sets, "channel", *PERIODS).agg(
+        F.struct(*measures).alias("measures"),
+        F.array(*(F.sum(f"first_in_{level}") for level in is_first)).alias("customers"),
     )
-    level = F.coalesce(*(F.when(F.isnotnull(p), p) for p in reversed(PERIODS)), F.lit("total"))
-    return per_customer.groupBy(
-        level.alias("level"), *PERIODS, F.coalesce("channel", F.lit(ALL_CHANNELS)).alias("channel")
-    ).agg(*measures, F.count("customer_id").alias("active_customers"))
+    depth = F.array_size(F.array_compact(F.array(*PERIODS)))
+    return rolled_up.select(
+        F.get(F.lit(list(is_first)), depth).alias("level"),
+        *PERIODS,
+        "channel",
+        "measures.*",
+        F.get("customers", depth).alias("active_customers"),
+    )
+
+
+def _customer_months(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each client's months per channel, and again under ``All``, with their ``previous_month``.
+
+    ``customer_id`` is null for clients that the dimension lacks.
+    """
+    summary = summarize(
+        facts.where(F.col("date").isNotNull()),
+        "client_id",
+        month_start(F.col("date")).alias("month_start"),
+        "use_chip",
+    )
+    known = customers.select(F.col("customer_id").alias("client_id"), "customer_id")
+    # One partitioning serves both the look-up and the window. The calendar bounds a client's rows.
+    months = lookup(summary.repartition("client_id"), known, "client_id", "left")
+    in_order = Window.partitionBy("client_id", "channel").orderBy("month_start")
+    doubled = months.withColumn("channel", F.explode(F.array("use_chip", F.lit(ALL_CHANNELS))))
+    return doubled.withColumn("previous_month", F.lag("month_start").over(in_order))
 
 
 def category_series(facts: DataFrame, categories: DataFrame, unit: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import tables
 from cardmart.cleaning.cards import usable_cards
 from cardmart.cleaning.categories import usable_categories
-from cardmart.plans.steps import DEFAULT_AS_OF
 from cardmart.plans.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,7 @@ def clean_users(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """De-duplicate, type and standardise the customer file."""

@@ -22,6 +22,7 @@ BATCH_PACKAGES = (
     "plans", "cleaning", "star", "marts", "quality", "incremental", "analytics", "payments",
     "estimates", "network", "models",
 )
+PREVIEW_ROWS = 60
 
 Job = Callable[..., DataFrame]
 
@@ -96,7 +97,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     else:
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
         convert = dt.date.fromisoformat if kind is dt.date else kind
-        command.add_argument(option, type=convert, default=parameter.default, help="[%(default)s]")
+        help_text = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=convert, default=parameter.default, help=help_text)
 
 
 def _file_bytes(path: str) -> bytes:
@@ -113,4 +115,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(60, truncate=False)
+        # What is printed ends up in logs, where card numbers and security codes do not belong.
+        result.drop("card_number", "cvv").show(PREVIEW_ROWS, truncate=False)

@@ -8,7 +8,6 @@ from cardmart import tables
 from cardmart.incremental import change_feed, customers, delivery, ledger
 from cardmart.incremental.writes import append_new
 from cardmart.marts.finance import finance_monthly_by_date
-from cardmart.plans.steps import DEFAULT_AS_OF
 from cardmart.plans.workspace import Workspace
 from cardmart.sources.warehouse import Table
 
@@ -52,7 +51,7 @@ def upsert_dim_customer(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Apply changed and new customer records to the stored dimension, keeping its keys."""
     workspace = Workspace(spark, source_dir, warehouse_dir, as_of)
@@ -60,7 +59,7 @@ def upsert_dim_customer(
     updates = workspace.sources.table("user_updates")
     quarantine = warehouse.table("quarantine.user_updates")
     append_new(quarantine, customers.unusable_updates(updates), ["seq"])
-    cleaned = customers.clean_updates(updates, workspace.sources.aliases(), as_of)
+    cleaned = customers.clean_updates(updates, workspace.sources.aliases(), workspace.as_of)
     return customers.upsert_customers(warehouse.table(tables.DIM_CUSTOMER), cleaned)
 
 
@@ -101,5 +100,5 @@ def _merged_ledger(workspace: Workspace) -> Table:
 
 def _history(workspace: Workspace) -> DataFrame:
     updates, aliases = workspace.sources.table("user_updates"), workspace.sources.aliases()
-    cleaned = customers.clean_updates(updates, aliases, DEFAULT_AS_OF)
+    cleaned = customers.clean_updates(updates, aliases, workspace.as_of)
     return customers.customer_history(workspace.table(tables.USERS), cleaned)

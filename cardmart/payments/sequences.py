@@ -91,8 +91,13 @@ def recurring_payments(payments: DataFrame, today: Column) -> DataFrame:
     """
     series = ["client_id", "merchant_id", "amount"]
     charges = purchases(payments, *series).where(~has_error())
-    # With one row per day, the calendar bounds the window of even the busiest series.
-    days = charges.select(*series, F.col("ts").cast("date").alias("day")).distinct()
+    # The calendar bounds the distinct days of even the busiest series, and most have too few.
+    days = (
+        charges.groupBy(*series)
+        .agg(F.collect_set(F.col("ts").cast("date")).alias("days"))
+        .where(F.size("days") >= MIN_CHARGES)
+        .select(*series, F.explode("days").alias("day"))
+    )
     in_order = Window.partitionBy(*series).orderBy("day")
     continues = F.datediff("day", F.lag("day").over(in_order)).between(*MONTHLY_GAP_DAYS)
     runs = (

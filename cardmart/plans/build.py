@@ -31,13 +31,15 @@ class Build:
         self,
         sources: SourceFolder,
         warehouse: Warehouse,
-        as_of: dt.date = DEFAULT_AS_OF,
+        as_of: dt.date | None = None,
         strict: bool = False,
     ):
+        begun = _builds(warehouse).latest() or {"number": 0, "as_of": DEFAULT_AS_OF.isoformat()}
         self.sources = sources
         self.warehouse = warehouse
-        self.steps = warehouse_steps(sources, as_of, strict)
-        self._number = (_builds(warehouse).latest() or {}).get("number", 0)
+        self.as_of = as_of or dt.date.fromisoformat(begun["as_of"])
+        self.steps = warehouse_steps(sources, self.as_of, strict)
+        self._number = begun["number"]
 
     @classmethod
     def begin(
@@ -49,11 +51,11 @@ class Build:
         strict: bool = False,
     ) -> Build:
         """Record a new build, in which no table is finished yet. Old tables stay readable."""
-        warehouse = Warehouse(spark, warehouse_dir)
+        sources, warehouse = SourceFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
         builds = _builds(warehouse)
-        settings = {"source_dir": str(source_dir), "as_of": as_of.isoformat(), "strict": strict}
+        settings = {"source_dir": str(sources.folder), "as_of": as_of.isoformat(), "strict": strict}
         builds.add(settings, builds.latest())
-        return cls(SourceFolder(spark, source_dir), warehouse, as_of, strict)
+        return cls(sources, warehouse, as_of, strict)
 
     @classmethod
     def reopen(cls, spark: SparkSession, warehouse_dir: str) -> Build:
@@ -62,9 +64,8 @@ class Build:
         settings = _builds(warehouse).latest()
         if settings is None:
             raise MissingTable(f"No build was begun in {warehouse_dir}")
-        as_of = dt.date.fromisoformat(settings["as_of"])
         sources = SourceFolder(spark, settings["source_dir"])
-        return cls(sources, warehouse, as_of, settings["strict"])
+        return cls(sources, warehouse, strict=settings["strict"])
 
     def run(self, targets: Iterable[str] | None = None, redo: Iterable[str] = ()) -> list[str]:
         """Bring ``targets`` (by default the whole warehouse) up to date; return what was written.

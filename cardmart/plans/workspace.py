@@ -11,7 +11,6 @@ from cardmart import tables
 from cardmart.cleaning.payments import PAYMENT_COLUMNS, payments
 from cardmart.cleaning.transactions import timed_transactions
 from cardmart.plans.build import Build
-from cardmart.plans.steps import DEFAULT_AS_OF
 from cardmart.sources.folder import SourceFolder
 from cardmart.sources.scratch import new_folder
 from cardmart.sources.warehouse import Warehouse
@@ -26,7 +25,8 @@ class Workspace:
 
     A table is read from the warehouse if it is stored there. Otherwise it is derived from the
     sources as part of the job's own plan, so that the job pays only for the columns it uses.
-    Without a ``warehouse_dir``, whatever a job stores lasts until the application ends.
+    Without a ``warehouse_dir``, whatever a job stores lasts until the application ends. The date
+    ``as_of`` defaults to that of the warehouse's latest build.
     """
 
     def __init__(
@@ -34,12 +34,13 @@ class Workspace:
         spark: SparkSession,
         source_dir: str,
         warehouse_dir: str | None = None,
-        as_of: dt.date = DEFAULT_AS_OF,
+        as_of: dt.date | None = None,
         strict: bool = False,
     ):
         self.sources = SourceFolder(spark, source_dir)
         self.warehouse = Warehouse(spark, warehouse_dir or new_folder(spark))
         self._build = Build(self.sources, self.warehouse, as_of, strict)
+        self.as_of = self._build.as_of
 
     def holds(self, name: str) -> bool:
         """Whether the warehouse has the table, and it is not outdated."""

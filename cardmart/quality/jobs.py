@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cardmart import tables
 from cardmart.cleaning import cards, categories, transactions, users
 from cardmart.operators.reshape import union_all
-from cardmart.plans.steps import DEFAULT_AS_OF
 from cardmart.plans.workspace import Workspace
 from cardmart.quality import accounting, cleaning_effects, constraints, integrity, raw_values
 from cardmart.schemas import SOURCE_COLUMNS
@@ -169,12 +168,12 @@ def cleaning_impact(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Count, column by column, the values that cleaning keeps, rewrites, empties or fills."""
-    workspace = Workspace(spark, source_dir, warehouse_dir)
+    workspace = Workspace(spark, source_dir, warehouse_dir, as_of)
     raw = map(workspace.raw, ("transactions", "users", "cards"))
-    return cleaning_effects.cleaning_impact(*raw, workspace.sources.aliases(), as_of)
+    return cleaning_effects.cleaning_impact(*raw, workspace.sources.aliases(), workspace.as_of)
 
 
 def spelling_suggestions(

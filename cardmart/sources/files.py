@@ -22,6 +22,13 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def absolute(self) -> Location:
+        """This location in a form that means the same to a process started in another folder."""
+        file_system, path = self._resolve()
+        if path.isAbsolute():
+            return self
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -18,7 +18,7 @@ class SourceFolder:
 
     def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
-        self.folder = Location(spark, folder)
+        self.folder = Location(spark, folder).absolute()
 
     def parquet_path(self, table: str) -> str:
         return str(self.folder / f"{table}.parquet")

@@ -88,6 +88,11 @@ class Table:
         current = self._current()
         return self._scan(current, self._paths(current, parts))
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of an earlier version, for as long as its folders are retained."""
+        entry = self._versions.entry(version)
+        return self._scan(entry, self._paths(entry))
+
     def appended_since(self, version: int) -> DataFrame:
         """The rows in the folders that the table has gained since that version."""
         current, earlier = self._current(), set(self._paths(self._versions.entry(version)))
@@ -177,7 +182,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
-        self.folder = Location(spark, folder)
+        self.folder = Location(spark, folder).absolute()
 
     def table(self, name: str) -> Table:
         layer, table = name.split(".")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import tables
-from cardmart.plans.steps import DEFAULT_AS_OF
 from cardmart.plans.workspace import Workspace
 from cardmart.star import exports
 from cardmart.star.fact import Dimensions
@@ -27,7 +26,7 @@ def dim_customer(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Build the customer dimension."""
     return Workspace(spark, source_dir, warehouse_dir, as_of).publish(tables.DIM_CUSTOMER)

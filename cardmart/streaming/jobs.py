@@ -37,7 +37,7 @@ def merchant_totals(
 ) -> DataFrame:
     """Keep merchant totals right while payments are added, corrected and deleted."""
     warehouse = workspace.stored(tables.TRANSACTIONS)
-    history = warehouse.read(tables.TRANSACTIONS)
+    history = warehouse.table(tables.TRANSACTIONS)
     table, corrections = map(warehouse.table, ("live.merchant_totals", "live.corrections"))
     query = totals.maintain_merchant_totals(updates, history, table, corrections, every)
     return _outcome(table, query)

@@ -67,7 +67,7 @@ def merchant_totals(transactions: DataFrame) -> DataFrame:
 
 def maintain_merchant_totals(
     updates: DataFrame,
-    history: DataFrame,
+    history: Table,
     table: Table,
     corrections: Table,
     every: str | None = None,
@@ -75,14 +75,17 @@ def maintain_merchant_totals(
 ) -> StreamingQuery:
     """Keep the ``merchant_totals`` of a stored ``history`` right under its change feed.
 
-    The history is never rewritten. Rows that replace its rows are appended to ``corrections``, and
-    a message takes back whatever its id currently adds to the totals before adding its own row.
+    The history counts as it stood at the first start, and is never rewritten. Rows that replace its
+    rows are appended to ``corrections``, and a message takes back whatever its id currently adds to
+    the totals before adding its own row.
     """
     part, has_rows = hash_part("merchant_id", parts), F.col("total_transactions") > 0
-    original = untouched(history.select("id", "merchant_id", "amount", "errors"))
+    version = table.notes.get("history_version", history.version)
+    started_from = history.read_version(version)
+    original = untouched(started_from.select("id", "merchant_id", "amount", "errors"))
     if not table.exists():
         corrections.create_if_missing(original.schema)
-        table.replace(merchant_totals(original), part)
+        table.replace(merchant_totals(original), part, history_version=version)
 
     def apply(messages: DataFrame, batch: int) -> None:
         change = plan_change(original.union(corrections.read()), messages)

@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+from collections.abc import Iterator
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_text(df: DataFrame, mode: str = "simple") -> str:
@@ -16,3 +18,17 @@ def executed_plan(df: DataFrame) -> str:
     """The plan as adaptive execution left it."""
     df.collect()
     return plan_text(df).partition("== Initial Plan ==")[0]
+
+
+@contextlib.contextmanager
+def plans_written(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the plan of every DataFrame written inside the block, staged ones included."""
+    kind, plans = type(spark.range(0)), []
+    real_write = kind.write.fget
+
+    def write(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real_write(df)
+
+    with mock.patch.object(kind, "write", property(write)):
+        yield plans

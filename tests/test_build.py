@@ -8,6 +8,7 @@ from cardmart import cli, tables
 from cardmart.marts.catalog import MARTS
 from cardmart.plans import jobs, steps
 from cardmart.plans.build import Build
+from cardmart.plans.workspace import Workspace
 from cardmart.schemas import SOURCE_COLUMNS
 from cardmart.sources.csv_files import MalformedRecord
 from cardmart.sources.warehouse import MissingTable, Warehouse
@@ -56,6 +57,10 @@ def test_a_second_build_replaces_all_25_tables_with_the_same_rows(spark, built,
     assert {again.table(name).version for name in again.table_names()} == {2}
 
 
+def test_later_jobs_use_the_date_of_the_build(spark, built, csv_dir):
+    assert Workspace(spark, csv_dir, str(built[0].folder)).as_of == AS_OF
+
+
 def test_a_stopped_build_resumes_and_reruns_only_what_it_must(
     spark, built, csv_dir, tmp_path, monkeypatch
 ):

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import itertools
+import re
 
 import pytest
 
 from cardmart.cli import batch_jobs
 from cardmart.plans.build import Build
 from tests.builders import card, delivered, message, payment, text_row, write_sources
+from tests.plans import plans_written
 
 # The jobs of these packages make the tables of the build, which the fixture runs whole.
 BUILD_PACKAGES = ("plans", "cleaning", "star", "marts")
@@ -50,5 +52,8 @@ def folders(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_the_job_completes(spark, name, folders):
-    JOBS[name](spark, *folders).write.format("noop").mode("overwrite").save()
+def test_the_job_completes_without_a_cross_join_or_a_row_udf(spark, name, folders):
+    with plans_written(spark) as plans:
+        JOBS[name](spark, *folders).write.format("noop").mode("overwrite").save()
+    assert plans
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))

@@ -8,13 +8,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cardmart.definitions import definition
 from cardmart.incremental.change_feed import cleaned_upserts
 from cardmart.plans.workspace import Workspace
 from cardmart.streaming import jobs
 from cardmart.streaming.runtime import STATE_ON_DISK, read_arrivals
-from tests.builders import arrow_table, awkward_tables, payment, write_sources
+from tests.builders import arrow_table, awkward_tables, message, payment, write_sources
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import stopped_before_writing
 
@@ -123,6 +124,17 @@ def test_merchant_totals(feed_all, folder, stop_at):
     assert_same_rows(feed_all("merchant_totals", stop_at).collect(), expected)
 
 
+def test_a_merchant_without_rows_goes_and_later_deliveries_do_not_count(feed, workspace):
+    def merchants(totals):
+        return {row.merchant_id for row in totals.collect()}
+
+    assert 77 in merchants(feed("merchant_totals", [message(1, id=8000, merchant_id=77)]))
+    history = workspace.warehouse.table("transformation.transactions")
+    history.append(history.read().withColumns({"id": F.lit(8001), "merchant_id": F.lit(1)}))
+    totals = feed("merchant_totals", [message(id, id, "delete") for id in (8000, 8001)])
+    assert 77 not in merchants(totals) and 1 in merchants(totals)
+
+
 def test_suspicious_alerts(feed_all, workspace, folder):
     leaked = {card.card_id for card in sql_rows("FROM dim_card WHERE card_on_dark_web", folder)}
     baselines = {row.customer_id: row for row in sql_rows("FROM customer_baselines", folder)}
