@@ -17,36 +17,22 @@ def month_part(moment: Column) -> Column:
     return F.coalesce(F.left(moment.cast("date").cast("string"), F.lit(7)), F.lit("undated"))
 
 
-def hash_part(key: str, parts: int) -> Column:
-    """The label of a row's part in a table divided by key. ``parts`` must not change later."""
-    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("string")
-
-
 def part_labels(df: DataFrame, part: Column) -> list[str]:
     """The labels of the parts that the rows fall in."""
     return sorted(label for (label,) in df.select(part).distinct().collect())
 
 
 def upsert(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    part: Column | None = None,
-    keep: Column | None = None,
-    **notes,
+    table: Table, changes: DataFrame, keys: Sequence[str], keep: Column | None = None, **notes
 ) -> None:
-    """Put the stored rows ``changes`` in place of the table's rows with the same keys, in one step.
+    """Rewrite the table with the stored rows ``changes`` in place of those with the same keys.
 
-    Args:
-        part: How the table is divided; it must depend on the keys alone. Only the parts that the
-            changes fall in are rewritten.
-        keep: A change that fails this test deletes its key.
+    A change that fails ``keep`` deletes its key. Unlike ``Table.patch``, this leaves plain files,
+    which suits a table that is read far more often than it is changed.
     """
-    table.create_if_missing(changes.schema)
     kept = changes if keep is None else changes.where(keep)
-    labels = list(table.parts()) if part is None else part_labels(changes, part)
-    others = table.read(labels).join(changes.select(*keys), list(keys), "left_anti")
-    table.replace_parts(others.unionByName(kept), part, labels, **notes)
+    others = table.read().join(changes.select(*keys), list(keys), "left_anti")
+    table.replace_parts(others.unionByName(kept), None, table.parts(), **notes)
 
 
 def append_rows(table: Table, rows: DataFrame, part: Column | None = None, **notes) -> None:

@@ -4,7 +4,8 @@ import uuid
 
 from pyspark.ml import PipelineModel
 
-from cardmart.sources.warehouse import Journal, Warehouse
+from cardmart.sources.journal import Journal
+from cardmart.sources.warehouse import Warehouse
 
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:

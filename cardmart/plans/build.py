@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 from cardmart.plans.steps import DEFAULT_AS_OF, warehouse_steps
 from cardmart.sources import scratch
 from cardmart.sources.folder import SourceFolder
-from cardmart.sources.warehouse import Journal, MissingTable, Warehouse
+from cardmart.sources.journal import Journal
+from cardmart.sources.warehouse import MissingTable, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -116,8 +116,8 @@ def mart_reconciliation(
         )
         for mart in MART_REQUIREMENTS
     )
-    all_facts = F.col("mart_transactions") + F.col("excluded_transactions") == F.col("all_facts")
-    balanced = all_facts & (F.col("mart_net") + F.col("excluded_net") == F.col("all_net"))
+    counts_agree = F.col("mart_transactions") + F.col("excluded_transactions") == F.col("all_facts")
+    balanced = counts_agree & (F.col("mart_net") + F.col("excluded_net") == F.col("all_net"))
     return held.join(_exclusions(fact, merchants), "mart").select(
         *held.columns, "excluded_transactions", "excluded_net", balanced.alias("balanced")
     )

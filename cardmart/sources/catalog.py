@@ -1,6 +1,6 @@
 """Making the stored tables available to SQL."""
 
-from cardmart.sources.warehouse import Warehouse
+from cardmart.sources.warehouse import Table, Warehouse
 
 
 def register_views(warehouse: Warehouse) -> None:
@@ -9,16 +9,23 @@ def register_views(warehouse: Warehouse) -> None:
     ``SELECT * FROM marts.finance_monthly`` then works, in every tool that shares the catalog. A
     view keeps showing the same version until this is called again.
     """
-    spark = warehouse.spark
     for name in warehouse.table_names():
-        table = warehouse.table(name)
-        if not table.exists():
-            continue
-        layer = name.partition(".")[0]
-        location = str(warehouse.folder / layer).replace("'", "\\'")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
-        scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in table.paths()]
-        columns = table.read().dtypes
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns)
-        rows = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+        if (table := warehouse.table(name)).exists():
+            layer = name.partition(".")[0]
+            location = str(warehouse.folder / layer).replace("'", "\\'")
+            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows(table)}")
+
+
+def _current_rows(table: Table) -> str:
+    columns = dict(table.read().dtypes)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
+    rows = _scan(table.paths()) or f"SELECT {nulls} WHERE false"
+    if patches := table.patches():
+        return patches.sql(list(columns), f"({rows})", f"({_scan(patches.paths)})")
+    return rows
+
+
+def _scan(paths: list[str]) -> str:
+    quoted = (path.replace("`", "``") for path in paths)
+    return " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in quoted)

@@ -1,6 +1,6 @@
 """Lossless, parallel loading of CSV files whose values may contain line breaks.
 
-Spark's ``multiLine`` mode gives each file to a single task, and the payment history comes as one
+Spark's ``multiLine`` mode gives each file to a single task, and the payment history may come as one
 file. So files are split by line instead. Nearly every line is a whole record and goes straight
 through. The few others are set aside with their line numbers and put together by counting quotes.
 """
@@ -20,7 +20,7 @@ MAX_RECORD_LINES = 1_000_000
 
 
 class MalformedRecord(ValueError):
-    """A record has the wrong number of fields or broken quoting."""
+    """A record has the wrong number of fields, broken quoting or another encoding than UTF-8."""
 
 
 def read_raw_csv(
@@ -68,10 +68,14 @@ def _scan_lines(spark: SparkSession, paths: Sequence[str], width: int) -> DataFr
         F.monotonically_increasing_id().alias("index"),
         text.alias("text"),
         # Asking for a digit sets the usual header aside without knowing which line is the first.
-        (text.rlike("[0-9]") & is_well_formed(text, width)).alias("is_ordinary"),
+        (text.rlike("[0-9]") & _is_record(text, width)).alias("is_ordinary"),
     )
 
 
+def _is_record(text: Column, width: int) -> Column:
+    return F.is_valid_utf8(text) & is_well_formed(text, width)
+
+
 def _with_line_numbers(stored: DataFrame) -> DataFrame:
     return number_runs(stored, "line_no", "split", "index", keys=["file"])
 
@@ -118,7 +122,7 @@ def _join_pieces(pieces: DataFrame, width: int) -> DataFrame:
     )
     is_header = F.col("line_no") == 1
     is_plain_header = is_header & ~F.col("text").contains("\n")
-    _refuse(records.where(~is_plain_header & ~is_well_formed(F.col("text"), width)))
+    _refuse(records.where(~is_plain_header & ~_is_record(F.col("text"), width)))
     return records.where(~is_header)
 
 

@@ -15,13 +15,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmart.sources.files import Location
+from cardmart.sources.journal import Journal
+from cardmart.sources.patches import Patches, as_patch
+
+MAX_PATCHES = 100
 
 _PART = "part"
 _WHOLE = "all"
@@ -31,35 +35,6 @@ class MissingTable(LookupError):
     """A table that a job needs has not been stored."""
 
 
-class Journal:
-    """Numbered JSON entries in a folder, of which the highest counts. It has one writer."""
-
-    def __init__(self, folder: Location):
-        self._folder = folder
-
-    def latest(self) -> dict | None:
-        """The newest entry with its ``number``, or None if there is none."""
-        # Numbers have no gaps, so doubling and halving a stride finds the last without a listing.
-        number, stride = 0, 1
-        while self._file(number + stride).exists():
-            number, stride = number + stride, stride * 2
-        while stride := stride // 2:
-            if self._file(number + stride).exists():
-                number += stride
-        return self.entry(number) if number else None
-
-    def entry(self, number: int) -> dict:
-        return json.loads(self._file(number).read_text())
-
-    def add(self, entry: dict, after: dict | None) -> None:
-        """Record the entry that follows ``after``. Fails if another has followed it meanwhile."""
-        number = after["number"] + 1 if after else 1
-        self._file(number).create_text(json.dumps({**entry, "number": number}))
-
-    def _file(self, number: int) -> Location:
-        return self._folder / f"{number:08d}.json"
-
-
 class Table:
     """One stored table, optionally divided into labelled parts that can be replaced singly.
 
@@ -85,18 +60,17 @@ class Table:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or the named ones. Later writes do not affect them."""
-        current = self._current()
-        return self._scan(current, self._paths(current, parts))
+        return self._rows(self._current(), parts)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of an earlier version, for as long as its folders are retained."""
-        entry = self._versions.entry(version)
-        return self._scan(entry, self._paths(entry))
+        return self._rows(self._versions.entry(version))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows in the folders that the table has gained since that version."""
         current, earlier = self._current(), set(self._paths(self._versions.entry(version)))
-        return self._scan(current, [path for path in self._paths(current) if path not in earlier])
+        added = [path for path in self._paths(current) if path not in earlier]
+        return self._scan(StructType.fromJson(current["schema"]), added)
 
     def parts(self) -> dict[str, int]:
         """The label of each part, and how many folders it has."""
@@ -106,6 +80,10 @@ class Table:
         """The Parquet folders of the current version, for tools that read files directly."""
         return self._paths(self._current(), parts)
 
+    def patches(self) -> Patches | None:
+        """The changes that a reader of ``paths`` still has to apply, if there are any."""
+        return self._patches(self._current())
+
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
@@ -117,9 +95,13 @@ class Table:
         entry = {"schema": df.schema.jsonValue(), "parts": self._write(df, part), "notes": notes}
         self._versions.add(entry, before)
 
-    def replace_parts(self, df: DataFrame, part: Column, labels: Iterable[str], **notes) -> None:
+    def replace_parts(
+        self, df: DataFrame, part: Column | None, labels: Iterable[str], **notes
+    ) -> None:
         """Drop the parts named by ``labels`` and add ``df``. Other parts keep their files."""
         before, dropped = self._current(), set(labels)
+        if before.get("patches"):
+            raise ValueError(f"{self.folder} has patches, so it can only be patched or replaced")
         parts = {label: paths for label, paths in before["parts"].items() if label not in dropped}
         rows = df.to(StructType.fromJson(before["schema"]).toNullable())
         for label, paths in self._write(rows, part).items():
@@ -130,6 +112,22 @@ class Table:
         """Add ``df`` to the rows already stored."""
         self.replace_parts(df, part, (), **notes)
 
+    def patch(
+        self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None, **notes
+    ) -> None:
+        """Upsert rows by their non-null ``keys``; one that fails ``keep`` deletes its key.
+
+        Only the changes are written, and readers lay them over the stored rows. The table is
+        rewritten once in ``MAX_PATCHES`` times, which suits small and frequent changes.
+        """
+        before = self._current()
+        written = self._write(as_patch(changes, before["number"], keep), None)[_WHOLE]
+        patches = before.get("patches", []) + written
+        entry = {**before, "keys": keys, "patches": patches, "notes": before["notes"] | notes}
+        self._versions.add(entry, before)
+        if len(patches) >= MAX_PATCHES:
+            self.replace(self.read(), **self.notes)
+
     def attach(self, path: str, schema: StructType, **notes) -> None:
         """Make the table stand for Parquet files that something else writes, without a copy."""
         entry = {"schema": schema.jsonValue(), "parts": {}, "attached": path, "notes": notes}
@@ -138,9 +136,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, including any write now in progress."""
         data = self.folder / "data"
-        paths = self.paths() if self.exists() else ()
-        used = {name for path in paths for name in path.split("/")}
-        return [str(data / name) for name in data.names() if name not in used]
+        current = json.dumps(self._versions.latest())
+        return [str(data / write_id) for write_id in data.names() if write_id not in current]
 
     def new_data_folder(self) -> str:
         """A path under this table that nothing has been written to."""
@@ -151,8 +148,19 @@ class Table:
             return current
         raise MissingTable(f"No table is stored at {self.folder}")
 
-    def _scan(self, version: dict, paths: list[str]) -> DataFrame:
-        spark, schema = self.folder.spark, StructType.fromJson(version["schema"])
+    def _rows(self, version: dict, parts: Iterable[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        rows = self._scan(schema, self._paths(version, parts))
+        if patches := self._patches(version):
+            return patches.apply(rows)
+        return rows
+
+    def _patches(self, version: dict) -> Patches | None:
+        paths = [f"{self.folder}/data/{path}" for path in version.get("patches", ())]
+        return Patches(paths, version["keys"]) if paths else None
+
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        spark = self.folder.spark
         if paths:
             return spark.read.schema(schema).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

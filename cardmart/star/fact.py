@@ -9,6 +9,7 @@ from cardmart.cleaning.transactions import is_refund
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import number_stored_rows
 from cardmart.sources.scratch import stage
+from cardmart.star.dimensions import LOCATION
 
 DIMENSION_KEYS = ("date_key", "customer_key", "card_key", "merchant_key", "mcc_key")
 
@@ -34,6 +35,7 @@ def fact_transactions(transactions: DataFrame, dimensions: Dimensions, after: in
     the same keys. Only the rare further facts, of card ids with several numbers, are staged to get
     a place of their own.
     """
+    transactions = transactions.drop(*LOCATION)
     cards = dimensions.cards.select("card_id", "card_key")
     further_cards = stage(_further_cards(cards))
     further = stage(transactions.join(further_cards.toDF("card_id", "further_key"), "card_id"))

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import has_error, timed_transactions
 from cardmart.incremental.change_feed import cleaned_upserts
-from cardmart.incremental.writes import month_part
 from cardmart.marts.customers import flag_reason
 from cardmart.marts.measures import rate
 from cardmart.operators.joins import lookup
@@ -66,5 +65,4 @@ def watch_merchant_error_rates(
         rate("error_count").alias("error_rate_pct"),
     )
     is_alert = 2 * F.col("error_count") >= F.col("total_transactions")
-    part = month_part(F.col("window_start"))
-    return upsert_into(table, suspects, ["merchant_id", "window_start"], every, part, keep=is_alert)
+    return upsert_into(table, suspects, ["merchant_id", "window_start"], every, keep=is_alert)

@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardmart.incremental.writes import upsert
 from cardmart.schemas import SCHEMAS
 from cardmart.sources import scratch
 from cardmart.sources.warehouse import Table
@@ -65,16 +64,16 @@ def upsert_into(
     stream: DataFrame,
     keys: Sequence[str],
     every: str | None,
-    part: Column | None = None,
     keep: Column | None = None,
 ) -> StreamingQuery:
-    """After each batch, ``upsert`` the groups of an aggregated stream that have changed."""
-    table.create_if_missing(stream.schema)
-
-    def apply(changed: DataFrame, _: int) -> None:
-        upsert(table, changed, keys, part, keep)
+    """After each batch, upsert the changed groups of an aggregated stream, or delete them.
 
-    return apply_batches(table, stream, apply, every)
+    The rows hold whole totals rather than increments, so a batch that comes again does no harm.
+    """
+    table.create_if_missing(stream.schema)
+    writer = stream.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda changed, _: table.patch(changed, keys, keep))
+    return _start(writer, stream.sparkSession, table, every)
 
 
 def apply_batches(

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmart.cleaning.transactions import clean_transactions, has_error, is_refund
 from cardmart.functions.money import total_or_zero
 from cardmart.incremental.change_feed import plan_change, untouched
-from cardmart.incremental.writes import append_rows, hash_part, upsert
+from cardmart.incremental.writes import append_rows
 from cardmart.marts.finance import MONTH, finance_monthly_by_date
 from cardmart.operators.baselines import moment_sums, with_baseline
-from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.star.fact import natural_facts
@@ -28,9 +27,9 @@ def maintain_finance_monthly(
 
 
 def maintain_customer_baselines(
-    raw: DataFrame, table: Table, every: str | None = None, parts: int = 8
+    raw: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each customer's spend, baseline and span of activity current, in ``parts`` parts."""
+    """Keep each customer's spend, baseline and span of activity current."""
     amount = F.col("amount")
     purchase = F.when(amount >= 0, amount)
     sums = clean_transactions(raw).where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
@@ -52,7 +51,7 @@ def maintain_customer_baselines(
         "first_date",
         "last_date",
     )
-    return upsert_into(table, customers, ["client_id"], every, hash_part("client_id", parts))
+    return upsert_into(table, customers, ["client_id"], every)
 
 
 def merchant_totals(transactions: DataFrame) -> DataFrame:
@@ -71,7 +70,6 @@ def maintain_merchant_totals(
     table: Table,
     corrections: Table,
     every: str | None = None,
-    parts: int = 8,
 ) -> StreamingQuery:
     """Keep the ``merchant_totals`` of a stored ``history`` right under its change feed.
 
@@ -79,13 +77,13 @@ def maintain_merchant_totals(
     rows are appended to ``corrections``, and a message takes back whatever its id currently adds to
     the totals before adding its own row.
     """
-    part, has_rows = hash_part("merchant_id", parts), F.col("total_transactions") > 0
+    has_rows = F.col("total_transactions") > 0
     version = table.notes.get("history_version", history.version)
     started_from = history.read_version(version)
     original = untouched(started_from.select("id", "merchant_id", "amount", "errors"))
     if not table.exists():
         corrections.create_if_missing(original.schema)
-        table.replace(merchant_totals(original), part, history_version=version)
+        table.replace(merchant_totals(original), history_version=version)
 
     def apply(messages: DataFrame, batch: int) -> None:
         change = plan_change(original.union(corrections.read()), messages)
@@ -95,7 +93,7 @@ def maintain_merchant_totals(
         # were not stored, it yields the same change, and only they are still written.
         if table.notes.get("batch") != batch:
             changed = _adjusted(table.read(), change.added, change.removed)
-            upsert(table, changed, ["merchant_id"], part, keep=has_rows, batch=batch)
+            table.patch(changed, ["merchant_id"], keep=has_rows, batch=batch)
         append_rows(corrections, change.added.select(*original.columns))
 
     return apply_batches(table, updates, apply, every)
@@ -107,9 +105,7 @@ def _adjusted(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFr
     taken_back = merchant_totals(removed).withColumns({name: -F.col(name) for name in measures})
     differences = stage(merchant_totals(added).unionByName(taken_back))
     before = totals.join(differences, "merchant_id", "left_semi")
-    return stage(
-        union_all([before, differences]).groupBy("merchant_id").agg(
-            *(F.sum(name).alias(name) for name in MERCHANT_COUNTS),
-            total_or_zero("net_revenue").alias("net_revenue"),
-        )
+    return before.unionByName(differences).groupBy("merchant_id").agg(
+        *(F.sum(name).alias(name) for name in MERCHANT_COUNTS),
+        total_or_zero("net_revenue").alias("net_revenue"),
     )

@@ -139,7 +139,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             longitude=2,
             yearly_income=pick("$1,000", "1k", "junk", rng.randint(1, 3), None),
             credit_score=pick(299, 700, None),
-            employment_status=pick("Studnt", " Student", "Other", None),
+            employment_status=pick("Studnt", " Student", "studint", None),
         )
 
     def any_card():
@@ -149,18 +149,25 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             card_number=pick(*[9900 + rng.randint(0, 20)] * 8, "", None, "x"),
             card_type=pick("CC", "Credit", "Debit", None),
             credit_limit=pick("$50", "0.1k", "n/a", None),
-            card_on_dark_web=pick("Yes", "no", "no", "no", "no", None),
+            card_on_dark_web=pick("Yes", " yes", "no", "no", "no", None),
             expires=pick("Mar-23", "Jun-25", "May-25", None),
             acct_open_date=pick("Jan-23", "Jan-99", "soon"),
             issuer_bank_name=pick("A", "B", None),
         )
 
+    def subscription(first_id):
+        day = dt.date(2023, 1, 1)
+        for id in range(first_id, first_id + 45):
+            day += dt.timedelta(pick(0, 25, 26, 26, 30, 30, 30, 35, 35, 36))
+            yield payment(id, day, first_id / 100, errors=pick(*[None] * 9, "Late"))
+
     def with_copies(rows):
         return rows + rng.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 4)
 
     change_types = ["upsert"] * 6 + ["delete", "delete", "UPSERT", None]
+    history = [*(any_payment(5800) for _ in range(2000)), *subscription(5801), *subscription(5901)]
     return {
-        "raw_transactions": with_copies([any_payment(6000) for _ in range(2000)]),
+        "raw_transactions": with_copies(history),
         "raw_users": [any_user() for _ in range(60)],
         "raw_cards": [any_card() for _ in range(30)],
         "raw_mcc": [
@@ -186,4 +193,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             *delivered("c.csv", [payment(9001, "2020-01-01"), payment(9002, "2027-01-01")]),
             *delivered("header only.csv", []),
         ],
+        "fraud_labels": with_copies([
+            {
+                "transaction_id": pick(*[f"0{rng.randint(1, 500)}"] * 9, "x"),
+                "reviewed_at": moment(),
+                "is_fraud": pick(True, False, None),
+            }
+            for _ in range(600)
+        ]),
     }

@@ -1,6 +1,9 @@
 """The malformed texts here are made up to probe the edges of each format."""
 
 import datetime as dt
+import decimal
+import random
+import re
 from decimal import Decimal
 
 from cardmart.functions import parsing
@@ -14,7 +17,7 @@ def check(spark, rule, readable: dict, unreadable: list) -> None:
 
 def test_ids_are_whole_numbers_within_64_bits(spark):
     readable = {"007": 7, " 7 ": 7, "+7": 7, "-7": -7, "9223372036854775807": 2**63 - 1}
-    unreadable = ["7.0", "1e2", "\t7", "7\n", "9223372036854775808", "٧", "7 7", "-"]
+    unreadable = ["7.0", "1e2", "\t7", "7\n", "9223372036854775808", "1٧1", "7 7", "1_0", "-"]
     check(spark, parsing.read_id, readable, unreadable)
 
 
@@ -36,7 +39,7 @@ def test_amounts_round_half_away_from_zero(spark):
     readable = {
         "$1,234.50": "1234.50", "$-7.00": "-7", "-$7.00": "-7", "1.005": "1.01", "-1.005": "-1.01",
         "1.00499999999999999999999999999999999999999999": "1", ".5": "0.5", "5.": "5", "1e2": "100",
-        " $ 3\t": "3", "9999999999999999.99": "9999999999999999.99", "0e99": "0",
+        "\u00a0$ 3\t": "3", "9999999999999999.99": "9999999999999999.99", "0e99": "0",
         "1e-999999999999": "0", "1e-00002": "0.01", "0" * 60 + "1": "1",
     }
     unreadable = ["5k", "5d", "NaN", "inf", "$", ".", "1e", "1e16", "1e999999999", "1.2.3", "€5"]
@@ -72,3 +75,27 @@ def test_two_digit_years_turn_at_69(spark):
     }
     unreadable = ["January-05", "Jan-5", "Jan-2005", " Jan-05", "Foo-05"]
     check(spark, parsing.read_short_month, readable, unreadable)
+
+
+def test_random_texts_read_as_they_do_in_python(spark):
+    rng = random.Random(6)
+    pieces = [*"0015599..-+eE \t\u00a0\x7fd", "00000", "99999999", "4999999999"]
+    texts = {"".join(rng.choices(pieces, k=rng.randint(1, 7))) for _ in range(30_000)}
+    texts = [text for text in texts if not re.search("[eE][+-]?[0-9]{4}", text)]
+
+    def as_id(text):
+        fits = re.fullmatch(" *[+-]?[0-9]+ *", text) and -(2**63) <= int(text) < 2**63
+        return int(text) if fits else None
+
+    def as_number(text, step, rounding, limit):
+        with decimal.localcontext(decimal.Context(prec=60, rounding=rounding, traps=[])):
+            value = Decimal(text).quantize(Decimal(step))
+            return value if value.is_finite() and abs(value) < limit else None
+
+    expectations = {
+        parsing.read_id: as_id,
+        parsing.read_decimal: lambda text: as_number(text, "0.01", decimal.ROUND_HALF_UP, 10**16),
+        parsing.read_truncated: lambda text: as_number(text, "1", decimal.ROUND_DOWN, 10**28),
+    }
+    for rule, expected in expectations.items():
+        assert apply_rule(spark, rule, texts) == {text: expected(text) for text in texts}

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from cardmart.functions import text
 from tests.builders import apply_rule
 
-TEXTS = st.lists(st.text("abZYéÉñ5'-( \t\n  ", max_size=12), min_size=40, max_size=60)
+TEXTS = st.lists(st.text("abZYéÉñ5'-( \t\n\u00a0\u2003", max_size=12), min_size=40, max_size=60)
 few_examples = settings(max_examples=4, deadline=None, database=None, derandomize=True)
 
 

@@ -45,7 +45,7 @@ def test_records_are_numbered_in_file_order(spark, tmp_path, settings):
     assert sorted(loaded.collect()) == [(int(row[0]), *row) for row in rows]
 
 
-@pytest.mark.parametrize("header", [["c1", "c2", "c3"], ["only one"], ["﻿a", "b\nb", "c"]])
+@pytest.mark.parametrize("header", [["c1", "c2", "c3"], ["only one"], ["\ufeffa", "b\nb", "c"]])
 def test_the_header_is_skipped_whatever_it_says(spark, tmp_path, header):
     rows = [("1", "2", "3"), ("a", "b", "c")]
     loaded = read(spark, tmp_path, one=as_csv(rows, header=header), none=as_csv([]), empty="")
@@ -65,6 +65,13 @@ def test_a_malformed_record_stops_the_load_and_is_named(spark, tmp_path, bad):
         read(spark, tmp_path, one=f"a,b,c\n1,2,3\n{bad}\n4,5,6\n")
 
 
+def test_a_file_in_another_encoding_stops_the_load(spark, tmp_path):
+    path = tmp_path / "one.csv"
+    path.write_bytes(as_csv([("1", "café", None)]).encode("latin-1"))
+    with pytest.raises(MalformedRecord, match="line 2"):
+        read_raw_csv(spark, [str(path)], COLUMNS)
+
+
 def test_delivered_records_are_split_strictly(spark):
     rest = "," * 9
     good = [f'1,"",\\ {rest}\r', f'"a,""b""\n",,{rest}', f'"{"x" * 100_000}",,{rest}']

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cardmart.incremental import writes
 from cardmart.sources import scratch
-from cardmart.sources.warehouse import Journal, MissingTable, Warehouse
+from cardmart.sources.catalog import register_views
+from cardmart.sources.journal import Journal
+from cardmart.sources.warehouse import MissingTable, Warehouse
+from tests.builders import frame
 
 
 @pytest.fixture
@@ -65,6 +68,24 @@ def test_many_appends_are_compacted(spark, table, monkeypatch):
     assert max(table.parts().values()) <= 2
 
 
+def test_patches_apply_in_order_in_dataframes_and_in_sql(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardmart.sources.warehouse.MAX_PATCHES", 3)
+    warehouse = Warehouse(spark, tmp_path)
+    table, expected = warehouse.table("patched.totals"), {1: 10, 2: 20}
+    table.replace(frame(spark, "key int, total int", expected.items()), owner="test")
+    original_files = table.paths()
+
+    for number, changes in enumerate([{1: 0, 3: 30}, {1: 11, 3: 0}, {2: 21}, {2: 0}], 1):
+        rows = frame(spark, "key int, total int", changes.items())
+        table.patch(rows, ["key"], keep=F.col("total") > 0)
+        expected = {key: total for key, total in (expected | changes).items() if total}
+        register_views(warehouse)
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert sorted(spark.table("patched.totals").collect()) == sorted(expected.items())
+        assert (table.paths() == original_files) == (number < 3)
+    assert table.notes == {"owner": "test"} and len(table.unused_folders()) == 4
+
+
 def test_a_second_writer_of_one_version_is_refused(table):
     journal = Journal(table.folder / "entries")
     journal.add({"writer": "first"}, after=None)

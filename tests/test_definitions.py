@@ -46,7 +46,7 @@ def test_on_awkward_rows_with_busy_keys_split(spark, name, awkward, tiny_slices,
     monkeypatch.setattr(outliers, "AMOUNTS_PER_CHUNK", 20)
     sources, warehouse = awkward
     result = JOBS[name](spark, sources, None if name in CHANGE_THE_BUILD else warehouse)
-    assert_matches_sql(result, definition(name), sources)
+    assert assert_matches_sql(result, definition(name), sources) > 0
 
 
 def test_facts_have_dimension_keys_and_gapless_keys(spark, source_dir, warehouse_dir, awkward):
