@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import tables
 from cardmart.incremental import change_feed, customers, delivery, ledger
 from cardmart.incremental.writes import append_new
+from cardmart.marts.catalog import MARTS
 from cardmart.marts.finance import finance_monthly_by_date
+from cardmart.plans.reports import table_totals
 from cardmart.plans.workspace import Workspace
 from cardmart.sources.warehouse import Table
 
@@ -30,6 +32,20 @@ def restate_finance_monthly(
     return ledger.restate_months(mart, _merged_ledger(workspace), workspace.cards)
 
 
+def rebuild_with_updates(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge the feed, then rebuild the star and all marts from the corrected payments.
+
+    Returns the control figures of the fact table and the marts. Surrogate keys may shift.
+    """
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    cleaned = workspace.stored(tables.TRANSACTIONS).table(tables.TRANSACTIONS)
+    ledger.replace_cleaned(cleaned, _merged_ledger(workspace))
+    rebuilt = [tables.FACT, *(f"marts.{name}" for name in MARTS)]
+    return table_totals(workspace.stored(*rebuilt), rebuilt)
+
+
 def late_arrival_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -83,13 +99,9 @@ def transactions_with_profile(
 
 
 def _merged_ledger(workspace: Workspace) -> Table:
-    """The ledger with all deliveries and the feed applied. A rebuild makes it start afresh."""
+    """The ledger with all deliveries and the feed applied."""
     table, cleaned = map(workspace.warehouse.table, (tables.LEDGER, tables.TRANSACTIONS))
-    base = {"base_edition": cleaned.notes.get("edition"), "base_version": cleaned.version}
-    if not table.exists() or table.notes["base_edition"] != base["base_edition"]:
-        ledger.start_ledger(table, workspace.transactions, **base)
-    elif table.notes["base_version"] != cleaned.version:
-        ledger.add_delivered(table, cleaned.appended_since(table.notes["base_version"]), **base)
+    ledger.follow_cleaned(table, cleaned, workspace.transactions)
 
     updates = workspace.sources.table("transaction_updates")
     quarantine = workspace.warehouse.table("quarantine.transaction_updates")

@@ -5,6 +5,8 @@ mart uses those notes to recompute just the months that have changed since it wa
 date.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,37 @@ def start_ledger(ledger: Table, transactions: DataFrame, **notes) -> None:
     ledger.replace(untouched(transactions), _part(), changed_in={}, **notes)
 
 
-def add_delivered(ledger: Table, transactions: DataFrame, **notes) -> None:
-    """Add stored cleaned transactions. An id that the feed has already decided stays as it is."""
-    new = stage(untouched(absent_from(transactions, ledger.read(), ["id"])))
-    ledger.append(new, _part(), changed_in=_changed_now(ledger, part_labels(new, _part())), **notes)
+def follow_cleaned(ledger: Table, cleaned: Table, transactions: DataFrame) -> None:
+    """Keep the ledger in step with the cleaned table, whose rows are ``transactions``.
+
+    A rebuild from the sources makes it start afresh. Delivered rows are added, unless the feed has
+    already decided their id.
+    """
+    # The origin is the last edition of the cleaned table that was made from the sources.
+    origin = cleaned.notes.get("origin", cleaned.notes.get("edition"))
+    if not ledger.exists() or ledger.notes["origin"] != origin:
+        start_ledger(ledger, transactions, origin=origin, seen=cleaned.version)
+        return
+    # Up to this version of the cleaned table, the ledger has read its rows or supplied them.
+    seen = max(ledger.notes["seen"], cleaned.notes.get("from_ledger", 0))
+    if seen < cleaned.version:
+        new = stage(untouched(absent_from(cleaned.appended_since(seen), ledger.read(), ["id"])))
+        changed_in = _changed_now(ledger, part_labels(new, _part()))
+        ledger.append(new, _part(), changed_in=changed_in, seen=cleaned.version)
+
+
+def replace_cleaned(cleaned: Table, ledger: Table) -> None:
+    """Make the ledger's rows a new edition of the cleaned table, which outdates the star.
+
+    The ledger lives on, as only it knows which messages have been applied.
+    """
+    if cleaned.notes.get("ledger_version") != ledger.version:
+        notes = {"origin": cleaned.notes["edition"]} | cleaned.notes | {
+            "edition": uuid.uuid4().hex,
+            "from_ledger": cleaned.version + 1,
+            "ledger_version": ledger.version,
+        }
+        cleaned.replace(current_rows(ledger).drop("last_seq"), **notes)
 
 
 def current_rows(ledger: Table, months: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,14 @@ from cardmart import tables
 from cardmart.cleaning import cards, categories, transactions, users
 from cardmart.operators.reshape import union_all
 from cardmart.plans.workspace import Workspace
-from cardmart.quality import accounting, cleaning_effects, constraints, integrity, raw_values
+from cardmart.quality import (
+    accounting,
+    cleaning_effects,
+    completeness,
+    constraints,
+    integrity,
+    raw_values,
+)
 from cardmart.schemas import SOURCE_COLUMNS
 from cardmart.sources.deliveries import parse_records
 from cardmart.star.fact import Dimensions
@@ -183,3 +190,11 @@ def spelling_suggestions(
     aliases = Workspace(spark, source_dir, warehouse_dir).sources.aliases()
     spellings = label_spellings(spark, source_dir, warehouse_dir)
     return cleaning_effects.spelling_suggestions(spellings, aliases)
+
+
+def daily_volume_check(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find days whose payments seem to be missing or loaded twice."""
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    return completeness.daily_volume_check(workspace.transactions)

@@ -169,7 +169,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "raw_transactions": with_copies(history),
         "raw_users": [any_user() for _ in range(60)],
-        "raw_cards": [any_card() for _ in range(30)],
+        "raw_cards": [
+            *(any_card() for _ in range(30)),
+            *(card(id, client_id=2, card_on_dark_web="YES") for id in (2, 4, 6)),
+        ],
         "raw_mcc": [
             text_row(code=code, description=pick("ALPHA", "beta's shop", None))
             for code in (1, '"2"', "MCC3", "03", 4, "NOTE", None)

@@ -2,7 +2,7 @@ import datetime as dt
 import random
 
 from cardmart import tables
-from cardmart.definitions import definition
+from cardmart.definitions import definition, self_contained
 from cardmart.incremental import jobs, ledger
 from cardmart.marts.catalog import MARTS
 from cardmart.plans.build import Build
@@ -107,6 +107,38 @@ def test_a_delivery_reaches_the_marts_and_the_ledger(spark, tmp_path):
     assert jobs.restate_finance_monthly(spark, folder, target).first().net_revenue == 330
 
 
+def test_corrections_reach_all_marts_and_old_messages_stay_old(spark, tmp_path):
+    target = str(tmp_path / "warehouse")
+
+    def revenues_after(batch, *messages):
+        history = [payment(1), payment(2), payment(3)]
+        folder = write_sources(
+            tmp_path / batch, raw_transactions=history, transaction_updates=messages
+        )
+        report = jobs.rebuild_with_updates(spark, folder, target)
+        return {row.control_total for row in report.collect()} - {None}
+
+    assert revenues_after("a", message(5, id=1, amount=100), message(6, 2, "delete")) == {110}
+    assert revenues_after("b", message(4, id=2), message(7, id=9, amount=1000)) == {1110}
+
+    fact = Warehouse(spark, target).table(tables.FACT)
+    version = fact.version
+    assert revenues_after("c", message(3, id=1)) == {1110}
+    assert fact.version == version
+
+
+def test_a_rebuild_with_updates_agrees_with_restating(spark, tmp_path):
+    folder, target = write_sources(tmp_path, **ROWS), str(tmp_path / "warehouse")
+    with stopped_before_writing(tables.FACT):
+        jobs.rebuild_with_updates(spark, folder, target)
+    jobs.rebuild_with_updates(spark, folder, target)
+    restated = self_contained("""
+        SELECT * EXCLUDE (previous_net_revenue, status)
+        FROM restate_finance_monthly WHERE status <> 'removed'
+    """)
+    assert_matches_sql(Warehouse(spark, target).read("marts.finance_monthly"), restated, folder)
+
+
 def test_the_sample_delivery_is_appended(spark, source_dir):
     appended = jobs.append_fact_delivery(spark, source_dir).drop("transaction_key")
     assert assert_matches_sql(appended, definition("appended_facts_without_keys"), source_dir) > 0
