@@ -3,8 +3,15 @@ import random
 
 import pytest
 
-from cardmart.operators.graph import both_directions, connected_components, nearest_sources
+from cardmart.operators.graph import (
+    Adjacency,
+    both_directions,
+    connected_components,
+    nearest_sources,
+)
+from cardmart.sources.scratch import stage
 from tests.builders import frame
+from tests.plans import executed_plan
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -51,3 +58,13 @@ def test_each_node_finds_its_nearest_and_lowest_source(spark, edges):
     )
     expected = [(node, *nearest) for node, nearest in search(edges, sources).items()]
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_sending_shuffles_the_values_but_not_the_edges(spark, edges, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with Adjacency(stage(frame(spark, "source bigint, target bigint", edges))) as graph:
+        received = graph.send(spark.range(600).toDF("node"))
+        plan = executed_plan(received)
+        assert sorted(node for (node,) in received.collect()) == sorted(b for _, b in edges)
+    above_the_edges, cached, _ = plan.partition("InMemoryTableScan")
+    assert cached and "_shard" in above_the_edges and "Exchange" not in above_the_edges

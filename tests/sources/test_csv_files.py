@@ -1,5 +1,6 @@
 """The broken and oddly quoted records here are made up to probe the reader."""
 
+import bz2
 import gzip
 import random
 
@@ -52,11 +53,13 @@ def test_the_header_is_skipped_whatever_it_says(spark, tmp_path, header):
     assert sorted(loaded.collect()) == rows
 
 
-def test_compressed_files_are_read(spark, tmp_path):
-    rows = [("1", "two\nlines", None)]
-    path = tmp_path / "one.csv.gz"
-    path.write_bytes(gzip.compress(as_csv(rows).encode()))
-    assert read_raw_csv(spark, [str(path)], COLUMNS).collect() == rows
+@pytest.mark.parametrize("suffix, codec", [("gz", gzip), ("bz2", bz2)])
+def test_compressed_files_are_read(spark, tmp_path, settings, suffix, codec):
+    settings({"spark.sql.files.maxPartitionBytes": 20_000})
+    rows = [(n, str(n), "two\nlines" if n % 2 else "one", None) for n in range(1, 30_000)]
+    path = tmp_path / f"one.csv.{suffix}"
+    path.write_bytes(codec.compress(as_csv(row[1:] for row in rows).encode(), compresslevel=1))
+    assert sorted(read_raw_csv(spark, [str(path)], COLUMNS, numbered=True).collect()) == rows
 
 
 @pytest.mark.parametrize("bad", ["1,2", "1,2,3,4", "", '1,2,"open', '1,2"x",3', '1,"2"x,3'])

@@ -15,6 +15,7 @@ from cardmart.incremental.change_feed import cleaned_upserts
 from cardmart.plans.workspace import Workspace
 from cardmart.streaming import jobs
 from cardmart.streaming.runtime import STATE_ON_DISK, read_arrivals
+from cardmart.streaming.totals import maintain_customer_baselines
 from tests.builders import arrow_table, awkward_tables, message, payment, write_sources
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import stopped_before_writing
@@ -211,3 +212,22 @@ def test_full_refunds(feed_all, cleaned):
 @pytest.mark.parametrize("name", jobs.STREAMS)
 def test_a_stream_can_start_before_anything_has_arrived(feed, name):
     assert feed(name).isEmpty() == (name != "merchant_totals")
+
+
+def test_a_running_stream_picks_up_new_files(spark, workspace, tmp_path):
+    arrivals = tmp_path / "live"
+    arrivals.mkdir()
+    raw = read_arrivals(spark, str(arrivals), "raw_transactions")
+    table = workspace.warehouse.table("live.customers")
+    query = maintain_customer_baselines(raw, table, every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            draft = tmp_path / "draft.parquet"
+            pq.write_table(arrow_table("raw_transactions", [payment(count)]), draft)
+            draft.rename(arrivals / f"{count}.parquet")
+            # The first call may return on a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert table.read().first().total_transactions == count
+    finally:
+        query.stop()
