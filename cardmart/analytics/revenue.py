@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.calendar import month_start
+from cardmart.functions.calendar import month_start, months_spanned
 from cardmart.functions.money import or_zero, total_or_zero
 from cardmart.marts.measures import summarize
 from cardmart.operators.joins import lookup
@@ -88,8 +88,8 @@ def category_series(facts: DataFrame, categories: DataFrame, unit: str) -> DataF
     summary = summarize(dated, F.col("mcc").alias("mcc_code"), period)
     active = stage(summary.select("mcc_code", "date", "total_transactions", "net_revenue"))
 
-    step = F.expr(f"INTERVAL 1 {unit}")
-    calendar = date_bounds(active).select(F.sequence("first_date", "last_date", step)).scalar()
+    spanned = F.sequence if unit == "day" else months_spanned
+    calendar = date_bounds(active).select(spanned(F.col("first_date"), F.col("last_date"))).scalar()
     grid = categories.join(active, "mcc_code", "left_semi").withColumn("dates", calendar)
     return (
         grid.select("mcc_code", F.explode("dates").alias("date"))

@@ -7,7 +7,6 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,7 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).partition("\n")[0]
         command = commands.add_parser(job.__name__, help=summary, description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_argument(command, parameter)
+            # Secrets are keyword-only, and stay out of process lists and shell histories.
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_argument(command, parameter)
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.set_defaults(job=job)
     return parser
@@ -85,12 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = "--" + parameter.name.replace("_", "-")
-    if parameter.annotation is bytes:
-        # Secrets are read from files, which keeps them out of process lists and shell histories.
-        command.add_argument(
-            f"{option}-file", dest=parameter.name, required=True, type=_file_bytes, metavar="FILE"
-        )
-    elif parameter.annotation is bool:
+    if parameter.annotation is bool:
         command.add_argument(option, action="store_true")
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, choices=STREAMS if parameter.name == "name" else None)
@@ -101,10 +97,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=convert, default=parameter.default, help=help_text)
 
 
-def _file_bytes(path: str) -> bytes:
-    return Path(path).read_bytes()
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")

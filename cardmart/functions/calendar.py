@@ -36,6 +36,12 @@ def month_number(moment: Column) -> Column:
     return F.year(moment) * 12 + F.month(moment) - 1
 
 
+def months_spanned(first: Column, last: Column) -> Column:
+    """An array with the first day of each month from that of ``first`` to that of ``last``."""
+    offsets = F.sequence(F.lit(0), month_number(last) - month_number(first))
+    return F.transform(offsets, lambda offset: F.add_months(month_start(first), offset))
+
+
 def month_label(day: Column) -> Column:
     """A date's month as ``MM/YYYY``."""
     return F.concat(F.lpad(F.month(day).cast("string"), 2, "0"), F.lit("/"), F.year(day))

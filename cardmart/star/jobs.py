@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from cardmart.plans.workspace import Workspace
 from cardmart.star import exports
 from cardmart.star.fact import Dimensions
 
+SECRET_VARIABLE = "CARDMART_TOKEN_SECRET"
+
 log = logging.getLogger(__name__)
 
 
@@ -79,10 +82,20 @@ def export_facts_by_month(
 
 
 def masked_card_export(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, secret: bytes
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    secret: str | None = None,
 ) -> DataFrame:
-    """Publish the card dimension without its card numbers and security codes."""
+    """Publish the card dimension without its card numbers and security codes.
+
+    Tokens are keyed by ``secret``, or else by the environment variable ``CARDMART_TOKEN_SECRET``.
+    """
+    secret = secret or os.environ.get(SECRET_VARIABLE)
+    if not secret:
+        raise ValueError(f"Card tokens need a secret: pass one, or set {SECRET_VARIABLE}")
     workspace = Workspace(spark, source_dir, warehouse_dir)
     export = workspace.warehouse.table("exports.masked_cards")
-    export.replace(exports.mask_cards(workspace.table(tables.DIM_CARD), secret))
+    export.replace(exports.mask_cards(workspace.table(tables.DIM_CARD), secret.encode()))
     return export.read()

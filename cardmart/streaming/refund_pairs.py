@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardmart.cleaning.transactions import timed_transactions
-from cardmart.functions.calendar import DAY, month_start, seconds, time_slot
+from cardmart.functions.calendar import DAY, months_spanned, seconds, time_slot
 from cardmart.incremental.writes import append_new, append_rows, month_part, part_labels
 from cardmart.payments.refunds import ACCOUNT, REFUND_SECONDS
 from cardmart.sources.scratch import stage
@@ -47,8 +47,8 @@ def _months_within_reach(payments: DataFrame) -> list[str]:
     """The months that can hold a partner: those after a purchase, and those before a refund."""
     days = payments.select(F.col("ts").cast("date").alias("day"), F.sign("amount").alias("sign"))
     furthest = F.date_add("day", (F.col("sign") * (REFUND_SECONDS // DAY)).cast("int"))
-    first, last = month_start(F.least("day", furthest)), F.greatest("day", furthest)
-    months = days.distinct().select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    reach = months_spanned(F.least("day", furthest), F.greatest("day", furthest))
+    months = days.distinct().select(F.explode(reach))
     return part_labels(months.toDF("month"), month_part(F.col("month")))
 
 

@@ -102,6 +102,18 @@ def test_a_strict_run_stops_before_the_table_is_replaced(spark, tmp_path):
     assert Warehouse(spark, target).read(tables.TRANSACTIONS).select("id").collect() == [(1,)]
 
 
+@pytest.mark.parametrize("source", ["users", "cards"])
+def test_an_unreadable_record_is_refused_or_quarantined(spark, tmp_path, source):
+    folder, target = write_sources(tmp_path, **ROWS), str(tmp_path / "warehouse")
+    clean, warehouse = cli.batch_jobs()[f"clean_{source}"], Warehouse(spark, target)
+    with pytest.raises(steps.RejectedRows, match=source):
+        clean(spark, folder, target, strict=True)
+    assert not warehouse.table(f"transformation.{source}").exists()
+
+    assert clean(spark, folder, target).count() > 0
+    assert warehouse.read(f"quarantine.{source}").where("reason IS NOT NULL").count() > 0
+
+
 def test_a_malformed_file_stops_only_its_own_load(spark, tmp_path):
     sources, target = write_csv_sources(tmp_path / "sources"), str(tmp_path / "warehouse")
     (tmp_path / "sources" / "mcc.csv").write_text("code,description,notes,updated_by\n1,short\n")

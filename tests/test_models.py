@@ -13,7 +13,7 @@ from cardmart import tables
 from cardmart.models import credit_limits, jobs
 from cardmart.network.jobs import merchant_communities
 from cardmart.sources.warehouse import Warehouse
-from tests.builders import awkward_tables, payment, text_row, write_sources
+from tests.builders import awkward_tables, card, payment, text_row, write_sources
 from tests.comparison import sql_rows
 
 CUTOFF = dt.datetime.combine(jobs.DEFAULT_CUTOFF, dt.time())
@@ -70,6 +70,21 @@ def test_anomaly_scores_find_fraud_and_flag_exactly_a_hundredth(spark, source_di
     assert area_under_roc({row[0]: row[1] for row in rows}, source_dir) >= 0.75
 
 
+def test_an_odd_payment_scores_highest_and_ties_go_to_the_lowest_id(spark, tmp_path):
+    usual = [payment(id, client_id=id, card_id=id) for id in range(1, 300)]
+    at_night = payment(500, "2024-01-10 03:00", "$9,000", client_id=500, card_id=500, errors="Late")
+    odd = [at_night, text_row(id=501)]
+
+    def scores(name, rows):
+        folder = write_sources(tmp_path / name, raw_transactions=rows)
+        return sorted(jobs.transaction_anomaly_scores(spark, folder).collect())
+
+    once = scores("once", [*usual, *odd, payment(None)])
+    assert len(once) == 301
+    assert [row.transaction_id for row in once if row.is_flagged] == [1, 2, 500, 501]
+    assert scores("repeated", odd * 200 + usual) == once
+
+
 def test_segments_are_tight_and_stable(spark, source_dir):
     customers = jobs.customer_segments(spark, source_dir).toPandas()
     points = np.log(customers[["purchase_count", "mean_amount"]]).join(customers.online_share)
@@ -156,6 +171,29 @@ def test_limit_estimates_halve_the_error_and_ignore_the_test_limits(cards_and_cu
     assert np.allclose(again.estimated_limit, result.estimated_limit, rtol=1e-9)
 
 
+def test_limit_estimates_recover_a_simple_rule(spark, tmp_path):
+    incomes = {id: 1000 * id for id in range(1, 61)} | {61: "junk", 62: "-5k", 63: "1e15"}
+    factors = {"Credit": 2, "Debit": 5}
+    cards = [
+        card(10 * id + factor, id, card_type=kind, credit_limit=100 * id * factor)
+        for id in range(1, 61)
+        for kind, factor in factors.items()
+    ]
+    unknown = [card(1000 + id, id, card_type="Debit") for id in (30, 61, 62, 63, 99)]
+    users = [text_row(id=id, yearly_income=income) for id, income in incomes.items()]
+    folder = write_sources(tmp_path, raw_cards=cards + unknown, raw_users=users)
+
+    rows = jobs.credit_limit_estimates(spark, folder).orderBy("card_key").collect()
+    highest_seen = max(row.credit_limit for row in rows if row.split == "train")
+    for row in rows[: len(cards)]:
+        expected = float(min(row.credit_limit, highest_seen))
+        assert row.split == ("test" if row.card_key % 5 == 0 else "train")
+        assert row.estimated_limit == pytest.approx(expected, rel=0.01)
+    missing = [row.estimated_limit for row in rows if row.split == "missing"]
+    assert missing[0] == pytest.approx(15_000, rel=0.01)
+    assert len(missing) == 5 and all(199 < estimate < 30_001 for estimate in missing)
+
+
 @pytest.mark.parametrize("known_limit", [None, 250])
 def test_limit_estimates_from_one_card_or_none(cards_and_customers, known_limit):
     cards, customers = cards_and_customers
@@ -185,3 +223,15 @@ def test_communities_are_modular_and_repeatable(spark, source_dir, settings):
 
     settings({"spark.sql.shuffle.partitions": 3})
     assert sorted(merchant_communities(spark, source_dir).collect()) == sorted(result)
+
+
+def test_towns_that_share_only_a_chain_are_separate_communities(spark, tmp_path, tiny_slices):
+    towns = [range(start, start + 8) for start in (10, 20, 30)]
+    visits = [(client, shop) for town in towns for client in town for shop in (*town[:5], 99)]
+    odd = [payment(1, client_id=None), payment(2, amount="-$5", client_id=77), payment(3, "x")]
+    rows = [payment(4, client_id=client, merchant_id=shop) for client, shop in visits * 2] + odd
+    result = merchant_communities(spark, write_sources(tmp_path, raw_transactions=rows)).collect()
+
+    assert len(result) == 3 * (8 + 5) + 1
+    assignments = {(row.node_id // 10, row.community_id) for row in result if row.node_id != 99}
+    assert len(assignments) == len({community for _, community in assignments}) == 3

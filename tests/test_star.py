@@ -22,7 +22,7 @@ def test_masked_cards_show_four_digits_and_a_keyed_token(spark, tmp_path, secret
     masks = {"9900000000001234": "************1234", "12345": "*2345", "1234": "****", None: None}
     cards = [card(id, card_number=number) for id, number in enumerate(masks)]
     folder = write_sources(tmp_path, raw_cards=cards)
-    export = jobs.masked_card_export(spark, folder, secret=secret)
+    export = jobs.masked_card_export(spark, folder, secret=secret.decode())
     assert not {"card_number", "cvv"} & set(export.columns)
     assert export.orderBy("card_id").select("masked_number", "card_token").collect() == [
         (mask, number and hmac.new(secret, number.encode(), "sha256").hexdigest())
@@ -30,6 +30,12 @@ def test_masked_cards_show_four_digits_and_a_keyed_token(spark, tmp_path, secret
     ]
 
 
+def test_there_is_no_default_secret(spark, source_dir, monkeypatch):
+    monkeypatch.delenv(jobs.SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match=jobs.SECRET_VARIABLE):
+        jobs.masked_card_export(spark, source_dir)
+
+
 def test_the_key_does_not_show_in_the_plan(spark, warehouse_dir):
     masked = exports.mask_cards(Warehouse(spark, warehouse_dir).read(tables.DIM_CARD), SECRET)
     plan = plan_text(masked, "extended").lower()
