@@ -21,17 +21,21 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> D
     held = F.struct("valid_from", "valid_to", *values).alias("_held")
     versions = stage(versions.select(F.col(key).alias("_key"), held))
     busy = stage(versions.groupBy("_key").count().where(F.col("count") > MAX_DIRECT_VERSIONS))
-    busy = busy.select("_key")
 
     keyed = rows.withColumn("_key", F.when(F.isnotnull(moment), F.col(key)))
     if busy.isEmpty():
         joined = _compare(keyed, versions, moment)
     else:
-        sides = stage(keyed), versions
-        joined = union_all([
-            _compare(*(side.join(busy, "_key", "left_anti") for side in sides), moment),
-            _sweep(*(side.join(busy, "_key", "left_semi") for side in sides), moment),
-        ])
+        # In place of its versions a busy key has one marker, which is open at both ends.
+        markers = busy.select("_key", F.lit(True).alias("_is_busy"))
+        few = stage(union_all([versions.join(busy, "_key", "left_anti"), markers]))
+        compared = stage(_compare(keyed, few, moment))
+        swept = _sweep(
+            compared.where("_is_busy").select(*keyed.columns),
+            versions.join(busy, "_key", "left_semi"),
+            moment,
+        )
+        joined = union_all([compared.where(F.isnull("_is_busy")), swept])
     return joined.select(*rows.columns, *(f"_held.{name}" for name in values))
 
 

@@ -45,11 +45,11 @@ def refund_matching(payments: DataFrame) -> DataFrame:
     )
 
     busy = stage(purchases.groupBy(*ACCOUNT).count().where(F.col("count") > MAX_DIRECT_PURCHASES))
-    candidates = refunds.join(purchases.join(busy, ACCOUNT, "left_anti"), ACCOUNT, "left")
-    if not busy.isEmpty():
-        of_busy = (side.join(busy, ACCOUNT, "left_semi") for side in (refunds, purchases))
-        candidates = candidates.unionByName(_search_blocks(*of_busy))
-    return _choose(candidates)
+    if busy.isEmpty():
+        return _choose(refunds.join(purchases, ACCOUNT, "left"))
+    direct = lookup(refunds, purchases.join(busy, ACCOUNT, "left_anti"), ACCOUNT, "left")
+    of_busy = (side.join(busy, ACCOUNT, "left_semi") for side in (refunds, purchases))
+    return _choose(direct.unionByName(_search_blocks(*of_busy)))
 
 
 def _search_blocks(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
