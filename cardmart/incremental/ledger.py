@@ -18,7 +18,7 @@ from cardmart.operators.joins import absent_from
 from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
-from cardmart.star.fact import natural_facts
+from cardmart.star.fact import natural_facts, repeated_card_ids
 
 
 def start_ledger(ledger: Table, transactions: DataFrame, **notes) -> None:
@@ -90,7 +90,8 @@ def restate_months(mart: Table, ledger: Table, cards: DataFrame) -> DataFrame:
     """
     seen = mart.notes.get("ledger_version", 0)
     months = [month for month, version in ledger.notes["changed_in"].items() if version > seen]
-    recomputed = finance_monthly_by_date(natural_facts(current_rows(ledger, months), cards))
+    facts = natural_facts(current_rows(ledger, months), repeated_card_ids(cards))
+    recomputed = finance_monthly_by_date(facts)
 
     stored = mart.read()
     measures = F.struct(*(name for name in stored.columns if name not in (*MONTH, "month_name")))

@@ -25,7 +25,7 @@ def part_labels(df: DataFrame, part: Column) -> list[str]:
 def upsert(
     table: Table, changes: DataFrame, keys: Sequence[str], keep: Column | None = None, **notes
 ) -> None:
-    """Rewrite the table with the stored rows ``changes`` in place of those with the same keys.
+    """Rewrite the table with ``changes`` in place of the rows that have the same keys.
 
     A change that fails ``keep`` deletes its key. Unlike ``Table.patch``, this leaves plain files,
     which suits a table that is read far more often than it is changed.

@@ -24,13 +24,18 @@ def finance_monthly(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def finance_monthly_by_date(facts: DataFrame) -> DataFrame:
-    """``finance_monthly`` from facts that still carry their ``date``, in a batch or a stream."""
+    """``finance_monthly`` from facts that still carry their ``date``."""
     dated = facts.where(F.col("date").isNotNull())
     return _monthly_report(
         summarize(dated, F.year("date").alias("year"), F.month("date").alias("month"))
     )
 
 
+def sum_monthly_reports(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``finance_monthly`` over two sets of facts, from that of each."""
+    return _monthly_report(roll_up(first.unionByName(second), *MONTH))
+
+
 def _monthly_report(summary: DataFrame) -> DataFrame:
     return summary.select(
         *MONTH,

@@ -33,9 +33,10 @@ def summarize(facts: DataFrame, *keys: Column | str, **extra: Column) -> DataFra
 
 
 def roll_up(summary: DataFrame, *keys: Column | str) -> DataFrame:
-    """Add summaries up to a coarser grain."""
+    """Add up, at a coarser grain, whichever of the ``COUNTS`` and ``SUMS`` a summary has."""
     return summary.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in COUNTS), *(total(name).alias(name) for name in SUMS)
+        *(F.sum(name).alias(name) for name in summary.columns if name in COUNTS),
+        *(total(name).alias(name) for name in summary.columns if name in SUMS),
     )
 
 

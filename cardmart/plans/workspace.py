@@ -15,7 +15,7 @@ from cardmart.sources.folder import SourceFolder
 from cardmart.sources.scratch import new_folder
 from cardmart.sources.warehouse import Warehouse
 from cardmart.star import dimensions
-from cardmart.star.fact import natural_facts
+from cardmart.star.fact import natural_facts, repeated_card_ids
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,7 @@ class Workspace:
     @cached_property
     def facts(self) -> DataFrame:
         """The rows of the fact table, with natural keys in place of surrogate ones."""
-        return natural_facts(self.transactions, self.cards)
+        return natural_facts(self.transactions, repeated_card_ids(self.cards))
 
     def _dimension(
         self, name: str, derive: Callable[[DataFrame], DataFrame], cleaned: str

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.cleaning.transactions import is_refund
-from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import number_stored_rows
 from cardmart.sources.scratch import stage
 from cardmart.star.dimensions import LOCATION
@@ -73,17 +72,20 @@ def lookup_dimension_keys(transactions: DataFrame, dimensions: Dimensions) -> Da
     return transactions
 
 
-def natural_facts(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+def natural_facts(transactions: DataFrame, repeated: DataFrame) -> DataFrame:
     """Cleaned transactions counted as the fact table counts them, keeping their natural keys.
 
-    A row appears once for each card with its ``card_id``, or once if there is none. Reports that
-    show no surrogate key get the same figures from this, in a batch or a stream.
+    A row appears once for each card with its ``card_id``, or once if there is none, so only the
+    ``repeated_card_ids`` matter. Reports that show no surrogate key get the same figures from this.
     """
-    # Only the rare ids with several numbers change the count, so only they are joined.
+    return transactions.join(repeated, "card_id", "left").withColumn("is_refund", is_refund())
+
+
+def repeated_card_ids(cards: DataFrame) -> DataFrame:
+    """The ``card_id`` of every card that shares its id with another, stored."""
     ids = stage(cards.select("card_id"))
-    repeated = ids.groupBy("card_id").count().where(F.col("count") > 1)
-    facts = lookup(transactions, ids.join(repeated, "card_id", "left_semi"), "card_id", "left")
-    return facts.withColumn("is_refund", is_refund())
+    shared = ids.groupBy("card_id").count().where(F.col("count") > 1)
+    return stage(ids.join(shared, "card_id", "left_semi"))
 
 
 def _further_cards(cards: DataFrame) -> DataFrame:

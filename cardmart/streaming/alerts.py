@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import has_error, timed_transactions
 from cardmart.incremental.change_feed import cleaned_upserts
+from cardmart.incremental.writes import append_new
 from cardmart.marts.customers import flag_reason
 from cardmart.marts.measures import rate
-from cardmart.operators.joins import lookup
+from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.star.dimensions import leaked_card_ids
-from cardmart.streaming.runtime import append_to, first_copies, upsert_into
+from cardmart.streaming.runtime import apply_batches, upsert_into
 
 ERROR_WINDOW = "3 hours"
 ERROR_WINDOW_STEP = "1 hour"
@@ -28,12 +29,27 @@ def raise_suspicious_alerts(
     """Append an alert for each upsert that meets a rule of the ``suspicious_transactions`` mart.
 
     ``baselines`` are the customers' ``spend_baselines`` by ``client_id``. They and the cards are
-    taken as they stand when the query starts. Only flagged messages are remembered.
+    taken as they stand when the query starts. A join on the stream would shuffle all of them for
+    every batch and could not split a busy key, so each batch picks out the few that it needs.
     """
-    leaked = leaked_card_ids(cards).where("is_leaked")
-    messages = lookup(cleaned_upserts(updates), leaked, "card_id", "left")
-    tested = lookup(messages, baselines.select("client_id", "mean", "ceiling"), "client_id", "left")
-    alerts = tested.select(
+    messages = cleaned_upserts(updates)
+    leaked = stage(leaked_card_ids(cards).where("is_leaked"))
+    limits = stage(baselines.select("client_id", "mean", "ceiling"))
+    table.create_if_missing(_alerts(messages, leaked, limits).schema)
+
+    def apply(arrived: DataFrame, _: int) -> None:
+        needed = (
+            stage(static.join(arrived.select(key).distinct(), key, "left_semi"))
+            for static, key in ((leaked, "card_id"), (limits, "client_id"))
+        )
+        append_new(table, _alerts(arrived, *needed).distinct(), ["seq"])
+
+    return apply_batches(table, messages, apply, every)
+
+
+def _alerts(messages: DataFrame, leaked: DataFrame, limits: DataFrame) -> DataFrame:
+    tested = messages.join(leaked, "card_id", "left").join(limits, "client_id", "left")
+    return tested.select(
         "seq",
         F.col("id").alias("transaction_id"),
         "client_id",
@@ -42,7 +58,6 @@ def raise_suspicious_alerts(
         F.col("mean").alias("customer_avg_amount"),
         flag_reason(F.col("is_leaked")),
     ).where(F.col("flag_reason").isNotNull())
-    return append_to(table, first_copies(alerts, ["seq"]), every)
 
 
 def watch_merchant_error_rates(

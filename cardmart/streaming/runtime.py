@@ -30,8 +30,8 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Each distinct row, or one row per ``keys``, however far apart its copies arrive.
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive.
 
     Streaming de-duplication has no partial step, so all copies of a row would go to one task. They
     are therefore thinned out where they are read, one Arrow batch at a time.
@@ -43,8 +43,7 @@ def first_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFr
             grouped = pa.table(batch).group_by(columns, use_threads=False)
             yield from grouped.aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(thin_out, stream.schema.toNullable())
-    return thinned.dropDuplicates(list(keys or columns))
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
 
 
 def append_to(table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmart.cleaning.transactions import clean_transactions, has_error, is_refund
 from cardmart.functions.money import total_or_zero
 from cardmart.incremental.change_feed import plan_change, untouched
-from cardmart.incremental.writes import append_rows
-from cardmart.marts.finance import MONTH, finance_monthly_by_date
+from cardmart.incremental.writes import append_rows, upsert
+from cardmart.marts.finance import MONTH, finance_monthly_by_date, sum_monthly_reports
 from cardmart.operators.baselines import moment_sums, with_baseline
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
-from cardmart.star.fact import natural_facts
+from cardmart.star.fact import natural_facts, repeated_card_ids
 from cardmart.streaming.runtime import apply_batches, upsert_into
 
 MERCHANT_COUNTS = ("total_transactions", "refund_count", "error_count")
@@ -21,9 +21,22 @@ MERCHANT_COUNTS = ("total_transactions", "refund_count", "error_count")
 def maintain_finance_monthly(
     raw: DataFrame, cards: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to ``finance_monthly`` over the raw transactions streamed so far."""
-    months = finance_monthly_by_date(natural_facts(clean_transactions(raw), cards))
-    return upsert_into(table, months, MONTH, every)
+    """Keep ``table`` equal to ``finance_monthly`` over the raw transactions streamed so far.
+
+    The cards are joined inside each batch, because a join on the stream cannot split a busy card.
+    The table itself holds the running totals, and notes the last batch that it has added.
+    """
+    rows = clean_transactions(raw).select("date", "card_id", "amount")
+    repeated = repeated_card_ids(cards)
+    table.create_if_missing(finance_monthly_by_date(natural_facts(rows, repeated)).schema)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        if table.notes.get("batch") != batch:
+            added = stage(finance_monthly_by_date(natural_facts(arrived, repeated)))
+            before = table.read().join(added, list(MONTH), "left_semi")
+            upsert(table, sum_monthly_reports(before, added), MONTH, batch=batch)
+
+    return apply_batches(table, rows, apply, every)
 
 
 def maintain_customer_baselines(

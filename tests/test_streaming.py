@@ -97,10 +97,9 @@ def test_file_ingest(feed_all, workspace, folder):
     assert_same_rows(quarantine.dropna().select("file_name", "line_no").collect(), refused)
 
 
-def test_finance_monthly(spark, feed_all, folder):
+def test_finance_monthly(feed_all, folder):
     result = feed_all("finance_monthly", stop_at="live.finance_monthly")
     assert_matches_sql(result, definition("finance_monthly"), folder)
-    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
 
 
 def test_customer_baselines(feed_all, cleaned):
@@ -214,6 +213,19 @@ def test_a_stream_can_start_before_anything_has_arrived(feed, name):
     assert feed(name).isEmpty() == (name != "merchant_totals")
 
 
+@pytest.mark.parametrize("name", jobs.STREAMS)
+def test_a_batch_that_comes_again_changes_nothing(spark, feed, tmp_path, name):
+    rows = ROWS[jobs.STREAMS[name].consumes]
+    before = feed(name, rows[::2], rows[1::2]).collect()
+    # Without its commit record, a batch counts as stopped after its writes and is run again.
+    records = list(tmp_path.glob("warehouse/*/*/progress/commits/*1*"))
+    assert records
+    for record in records:
+        record.unlink()
+    assert_same_rows(feed(name).collect(), before)
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+
+
 def test_a_running_stream_picks_up_new_files(spark, workspace, tmp_path):
     arrivals = tmp_path / "live"
     arrivals.mkdir()
