@@ -42,7 +42,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     row = F.struct("*")
     best = F.max_by(row, F.struct(content, F.to_json(row))).alias("row")
     settled = rows.join(repeated, key, "left_semi").groupBy(key).agg(best).select("row.*")
-    return rows.limit(0).unionByName(rows.join(repeated, key, "left_anti")).unionByName(settled)
+    return settled.unionByName(rows.join(repeated, key, "left_anti"))
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
@@ -66,3 +66,11 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
     ids = broadcast_if_small(store(rejected.select("doc_id")))
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def per_document(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Every ``doc_id`` once, with the sorted array of its findings, which may be empty."""
+    fields = [column for column in findings.columns if column != "doc_id"]
+    found = findings.select("doc_id", F.struct(*fields).alias(name))
+    everyone = documents.select("doc_id").dropna().unionByName(found, allowMissingColumns=True)
+    return everyone.groupBy("doc_id").agg(F.sort_array(F.collect_list(name)).alias(name))
