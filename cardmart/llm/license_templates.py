@@ -1,5 +1,6 @@
 """A starter catalogue of license wordings: standard notices, and the clauses that set one apart."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -88,6 +89,4 @@ def default_templates(spark: SparkSession) -> DataFrame:
         *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
         *((spdx_id, f"under {name}") for spdx_id, names in NAMES.items() for name in names),
     ]
-    values = ", ".join(["(?, ?)"] * len(rows))
-    arguments = [value for row in rows for value in row]
-    return spark.sql(f"SELECT * FROM VALUES {values} AS templates(license, text)", arguments)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["license", "text"]))

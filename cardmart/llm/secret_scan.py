@@ -19,7 +19,7 @@ from cardmart.llm.forest import fit_forest
 from cardmart.operators.joins import broadcast_if_small
 
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
-_ASSIGNED_VALUE = r"""(?<=[:=] ?["']?)(?!//)[^\s"',;]{6,}+"""
+_ASSIGNED_VALUE = r"""(?<=[:=] ?["']?)(?![a-z]{0,16}+:?//)[^\s"',;]{6,}+"""
 _LONG_TOKEN = rf"(?={_TOKEN_CHAR}{{16}})(?![A-Za-z][a-z]*+(?!{_TOKEN_CHAR})){_TOKEN_CHAR}++=?=?"
 CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 # A word inside camelCase, snake_case or CAPITALS.
@@ -156,7 +156,8 @@ def _features() -> dict[str, Column]:
 
 def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each row as the struct ``finding``, with its features."""
-    counted = findings.groupBy(F.struct("*").alias("finding")).agg(F.count("*").alias("copies"))
+    packed = findings.select(F.struct("*").alias("finding"))
+    counted = packed.groupBy("finding").agg(F.count("*").alias("copies"))
     piece = F.explode_outer(F.regexp_extract_all("finding.value", F.lit(WORD_PIECE), 0))
     return (
         counted.withColumn("piece", piece)
