@@ -89,11 +89,12 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     """Bring all but ``LANDING_DOCUMENTS`` chances to 0 or 1, keeping each one's expectation.
 
     Three documents have one direction that changes neither total. They move along it, forwards or
-    backwards, until one is decided. All disjoint trios move at once.
+    backwards, until one is decided. All disjoint trios move at once. The last few documents are
+    saved for the landing.
     """
     chances, undecided = chances.copy(), np.arange(len(chances))
     while len(undecided) > LANDING_DOCUMENTS:
-        count = min(len(undecided) // 3, len(undecided) - LANDING_DOCUMENTS)
+        count = (len(undecided) - LANDING_DOCUMENTS + 2) // 3
         trios = undecided[: 3 * count].reshape(count, 3)
         direction = np.cross(sizes[trios], np.ones(3))
         direction[~direction.any(axis=1)] = (1, -1, 0)
@@ -152,8 +153,9 @@ def _fly_groups(undecided: DataFrame, reach: int, is_last: bool, seed: int) -> D
     columns = undecided.columns
 
     def fly_group(group: pa.Table) -> pa.Table:
-        # Documents of like size meet first, which balances the spread of sizes too.
-        group = group.sort_by([("size", "descending"), ("lot", "ascending")])
+        # Documents of like size meet first, which balances the spread of sizes too. The largest
+        # land together, since only they can make up for each other.
+        group = group.sort_by([("size", "ascending"), ("lot", "ascending")])
         sizes = group["size"].to_numpy().astype(float)
         random = np.random.default_rng(group["lot"][0].as_py() % 2**64)
         chances = fly(group["chance"].to_numpy(), sizes, random)
