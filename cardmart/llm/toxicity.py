@@ -30,6 +30,8 @@ from cardmart.operators.joins import broadcast_if_small
 
 # The places of the words in a feature: single words, adjacent pairs, and pairs that skip one word.
 PATTERNS = ((0,), (0, 1), (0, 2))
+# Words also count cut to these lengths, so that their inflected forms share what is learned.
+STEM_BYTES = (4, 6)
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Spaces and punctuation beyond ASCII.
 WIDE_SEPARATORS = r"[\xA0\xA1\xAB\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3002}]"
@@ -126,6 +128,8 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         whole = words.following >= pattern[-1]
         features.append(words.sequences(pattern)[whole].view(np.int64))
         rows.append(words.row[whole])
+    features += [words.stems(length).view(np.int64) for length in STEM_BYTES]
+    rows += [words.row] * len(STEM_BYTES)
     return np.concatenate(features), np.concatenate(rows)
 
 

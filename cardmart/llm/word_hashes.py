@@ -14,9 +14,16 @@ WHITE_SPACE = string.whitespace.encode()
 
 
 class Words(NamedTuple):
-    """All words of some texts, in order."""
+    """All words of some texts, in order.
+
+    Attributes:
+        heads: A word's first eight bytes, the first of them lowest, filled up with zeros.
+        row: The text that a word is in.
+        following: How many words of that text come after it.
+    """
 
     hashes: np.ndarray
+    heads: np.ndarray
     row: np.ndarray
     following: np.ndarray
 
@@ -29,6 +36,10 @@ class Words(NamedTuple):
             combined = combined * np.uint64(0x9E3779B97F4A7C15) + word + np.uint64(offset)
         return scramble(combined)
 
+    def stems(self, length: int) -> np.ndarray:
+        """At each word, a hash of its first ``length`` bytes, up to seven."""
+        return scramble((self.heads << np.uint64(64 - 8 * length)) + np.uint64(length))
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map in which every bit affects every other."""
@@ -58,7 +69,7 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     words_so_far = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]))
     row = np.repeat(np.arange(len(encoded)), np.diff(words_so_far, prepend=0))
     following = words_so_far[row] - np.arange(1, len(row) + 1)
-    return Words(_hash_spans(data, starts, ends), row, following)
+    return Words(*_hash_spans(data, starts, ends), row, following)
 
 
 def distinct_per_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +82,13 @@ def distinct_per_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, n
     return values[is_new], row[is_new]
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash each span as the sum over its eight-byte pieces, each tied to its place in the span."""
+def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each span's hash, a sum over its eight-byte pieces and their places, and its first piece."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     pieces = (ends - starts + 7) >> 3
     first_piece = np.cumsum(pieces) - pieces
     position = np.repeat(starts - 8 * first_piece, pieces) + 8 * np.arange(pieces.sum())
     bytes_left = (np.repeat(ends, pieces) - position).view(np.uint64)
-    piece = eight_bytes_at[position] << (64 - 8 * np.minimum(bytes_left, 8))
-    return np.add.reduceat(scramble(scramble(piece) + bytes_left), first_piece)
+    spare_bits = 64 - 8 * np.minimum(bytes_left, 8)
+    piece = (eight_bytes_at[position] << spare_bits) >> spare_bits
+    return np.add.reduceat(scramble(scramble(piece) + bytes_left), first_piece), piece[first_piece]
