@@ -75,7 +75,9 @@ class ChatFormat:
 
     def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
         if tokenizer_path is None:
-            tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+            tokenizer = Tokenizer.from_file(
+                os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+            )
         else:
             tokenizer = Tokenizer.from_str(Location(spark, tokenizer_path).read_text())
         for token in tokenizer.get_added_tokens_decoder().values():
@@ -92,19 +94,22 @@ class ChatFormat:
     ) -> DataFrame:
         """Turn rows (``conv_id``, ``turn``, ``role``, ``text``) into the examples of ``EXAMPLES``.
 
-        Rows are taken by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated
-        turns. A null role or text is empty, and the rows without a ``conv_id`` are one conversation.
+        Rows are taken by ``turn``, nulls last, and ties by role and text. Repeated rows are
+        repeated turns. A null role or text is empty, and the rows without a ``conv_id`` are one
+        conversation.
 
         Args:
             train_on_end: Put the end marker of the assistant's turns under the mask too.
             part_chars: A conversation longer than this, which no model's context could hold, comes
-                as several rows of whole turns. In the order of ``part``, they add up to exactly what
-                one row would be.
+                as several rows of whole turns. In the order of ``part``, they add up to exactly
+                what one row would be.
         """
         shared = self._tokenizer
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            examples = (row | _example(row["turns"], shared.value, train_on_end) for row in _rows(batches))
+            examples = (
+                row | _example(row["turns"], shared.value, train_on_end) for row in _rows(batches)
+            )
             yield from _batches(examples, EXAMPLES)
 
         entry = F.struct(
@@ -157,9 +162,15 @@ def _with_parts(entries: DataFrame, part_chars: int) -> DataFrame:
     if too_long.isEmpty():
         return entries.withColumn("part", F.lit(0).cast("long"))
 
-    too_long, is_listed = broadcast_if_small(too_long), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    measured = running(entries.join(too_long, is_listed, "left_semi"), ["conv_id"], ["entry"], {"end": chars})
-    cut = measured.select("conv_id", "entry", F.floor((F.col("end") - chars) / part_chars).alias("part"))
+    too_long, is_listed = broadcast_if_small(too_long), F.col("conv_id").eqNullSafe(
+        F.col("long_id")
+    )
+    measured = running(
+        entries.join(too_long, is_listed, "left_semi"), ["conv_id"], ["entry"], {"end": chars}
+    )
+    cut = measured.select(
+        "conv_id", "entry", F.floor((F.col("end") - chars) / part_chars).alias("part")
+    )
     return cut.union(entries.join(too_long, is_listed, "left_anti").withColumn("part", F.lit(0)))
 
 

@@ -56,7 +56,9 @@ def with_details(texts: DataFrame, details: DataFrame, name: str, how: str = "in
     While a count shows them to be few, the details go to the texts and the texts stay in place.
     """
     fields = [column for column in details.columns if column != "doc_id"]
-    lists = details.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+    lists = details.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
+    )
     if details.count() <= MAX_BROADCAST_ROWS:
         lists = F.broadcast(lists)
     return texts.join(lists, "doc_id", how)

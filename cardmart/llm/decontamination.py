@@ -21,7 +21,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column | str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(
+        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
@@ -118,7 +120,9 @@ def _matches(texts: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         .select("doc_id", (F.col("position") - F.col("offset")).alias("start"), "length")
         .where("start >= 0")
     )
-    extended = with_details(texts, places, "places").withColumn("places", F.array_distinct("places"))
+    extended = with_details(texts, places, "places").withColumn(
+        "places", F.array_distinct("places")
+    )
     return (
         extended.select("doc_id", F.inline(let(words_of("text"), phrases)))
         .join(broadcast_if_small(windows.select("phrase", "item_id")), "phrase")

@@ -32,7 +32,8 @@ from cardmart.llm.corpus import one_row_per_id, store
 from cardmart.operators.joins import broadcast_if_small
 
 # Rotated unit vectors are rounded to this many steps per unit. Their distances are then whole
-# numbers below 2**24, exact in single precision, so all tasks agree on the blocks a pair is near in.
+# numbers below 2**24, exact in single precision, so all tasks agree on the blocks a pair is near
+# in.
 STEPS = 1024
 TILE_ROWS, TILE_COLUMNS = 256, 4096
 
@@ -55,7 +56,9 @@ def near_duplicate_vectors(
     two), how many of them the grid covers, and the vector components that a shard may hold.
     """
     if block_dims.bit_count() != 1 or not 0 < grid_dims < block_dims:
-        raise ValueError("block_dims must be a power of two, and grid_dims between 0 and block_dims.")
+        raise ValueError(
+            "block_dims must be a power of two, and grid_dims between 0 and block_dims."
+        )
     blocks = _Blocks(threshold, block_dims, grid_dims)
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     rows = one_row_per_id(rows, "vec_id", "embedding")
@@ -74,9 +77,15 @@ def near_duplicate_vectors(
         .groupBy("dims", "block", "corner", "low", "high")
         .applyInArrow(join_shards, "source long, neighbours long, target long")
     )
-    labels = components(store(found.where("source != target").select("source", "target").distinct()))
-    counts = found.groupBy(F.col("source").alias("point")).agg(F.sum("neighbours").alias("neighbours"))
-    linked = points.join(counts, "point", "left").join(labels.toDF("point", "label"), "point", "left")
+    labels = components(
+        store(found.where("source != target").select("source", "target").distinct())
+    )
+    counts = found.groupBy(F.col("source").alias("point")).agg(
+        F.sum("neighbours").alias("neighbours")
+    )
+    linked = points.join(counts, "point", "left").join(
+        labels.toDF("point", "label"), "point", "left"
+    )
 
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("neighbours", F.lit(0))
     component = F.coalesce("label", "point", "vec_id")
@@ -94,7 +103,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _boxes(points: DataFrame, blocks: _Blocks) -> DataFrame:
-    """Each point in all its boxes. Bit i of ``shift`` says that it is in the upper cell of axis i."""
+    """Each point in all its boxes. Bit i of ``shift`` is set in the upper cell of axis i."""
 
     @F.pandas_udf("array<int>")
     def cells(vectors: pd.Series) -> pd.Series:
@@ -103,10 +112,14 @@ def _boxes(points: DataFrame, blocks: _Blocks) -> DataFrame:
         return pd.concat(found).sort_index()
 
     axes = blocks.grid_dims
-    corner = (F.col("cells")[F.col("block") * axes + i] - F.getbit("shift", F.lit(i)) for i in range(axes))
+    corner = (
+        F.col("cells")[F.col("block") * axes + i] - F.getbit("shift", F.lit(i)) for i in range(axes)
+    )
     return (
         store(points.withColumns({"cells": cells("embedding"), "dims": F.size("embedding")}))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), (F.size("cells") / axes).cast("int") - 1)))
+        .withColumn(
+            "block", F.explode(F.sequence(F.lit(0), (F.size("cells") / axes).cast("int") - 1))
+        )
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(2**axes - 1))))
         .withColumn("corner", F.xxhash64(*corner))
         .drop("cells")
@@ -114,7 +127,7 @@ def _boxes(points: DataFrame, blocks: _Blocks) -> DataFrame:
 
 
 def _shard_pairs(boxes: DataFrame, shard_values: int) -> DataFrame:
-    """Deal each box into shards, and send a point to every pair (``low``, ``high``) with its own."""
+    """Deal each box into shards, and send a point to each pair (``low``, ``high``) with its own."""
     box = ["dims", "block", "corner"]
     sizes = boxes.groupBy(box).agg(F.ceil(F.sum("dims") / shard_values).alias("shards"))
     shards = F.coalesce("shards", F.lit(1))
@@ -152,7 +165,9 @@ class _Blocks:
 
     def radius(self, block_count: int) -> float:
         """The root of a block's budget in steps, widened by all that rounding can add."""
-        return STEPS * math.sqrt((2 - 2 * self.threshold) / block_count) + math.sqrt(self.dims) + 0.01
+        return STEPS * math.sqrt(
+            (2 - 2 * self.threshold) / block_count
+        ) + math.sqrt(self.dims) + 0.01
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its cell on every axis of every block's grid."""

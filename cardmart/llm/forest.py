@@ -31,9 +31,11 @@ def fit_forest(
         node = nodes[tree, node_id]
         if node.leftChild < 0:
             return f"{1 - node.impurityStats[0] / (sum(node.impurityStats) or 1):.4f}D"
-        test = f"{features[node.split.featureIndex]} <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+        (threshold,) = node.split.leftCategoriesOrThreshold
+        test = f"{features[node.split.featureIndex]} <= {threshold!r}D"
         return f"if({test}, {branch(tree, node.leftChild)}, {branch(tree, node.rightChild)})"
 
-    # Spark does not compile an aggregate's array, which would make one method too large to optimise.
+    # Spark does not compile an aggregate's array, which would make one method too large to
+    # optimise.
     votes = ", ".join(branch(tree, 0) for tree in range(trees))
     return f"aggregate(array({votes}), 0D, (total, vote) -> total + vote) / {trees}"

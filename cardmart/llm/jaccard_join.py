@@ -4,7 +4,8 @@ With all shingles ordered from rare to common, two similar sets must have two sh
 among their first few: their prefixes. Small sets find each other by enumerating the two-shingle
 subsets of their prefixes, which are far more selective than single shingles. A large set has too
 many subsets, and scans the inverted lists of its shingles instead. The size that divides the two is
-the one with the lowest estimated cost on the data at hand. Every candidate is checked on whole sets.
+the one with the lowest estimated cost on the data at hand. Every candidate is checked on whole
+sets.
 
 Shingles are compared by 64-bit hashes. Equal sets are joined once, through their lowest id.
 """
@@ -63,7 +64,9 @@ def similar_pairs(
 def near_duplicate_groups(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``: the lowest id that ``similar_pairs`` lead to.
+    """``doc_id``, ``n_shingles`` and ``component_id``: the lowest id that similar pairs lead to.
+
+    Arguments and odd rows are as in ``similar_pairs``.
 
     A crowd of near copies has quadratically many links, of which few are needed to connect it. So
     crowds are first tied to their most typical member, and the join then skips the pairs that are
@@ -105,9 +108,11 @@ class _Join:
         self.prefixes = store(self._prefixes()).withColumn("component_id", F.col("set_id"))
 
     def crowd_ties(self) -> DataFrame:
-        """At most one link for each set in a long list: to the most typical set that it meets there."""
+        """At most one link for each set in a long list: to the most typical set there."""
         standing = F.struct("typicality", "set_id")
-        crowds = self.prefixes.groupBy("shingle").agg(F.max(standing).alias("leader"), F.count("*").alias("entries"))
+        crowds = self.prefixes.groupBy("shingle").agg(
+            F.max(standing).alias("leader"), F.count("*").alias("entries")
+        )
         leaders = store(crowds.where(F.col("entries") > CROWD).drop("entries"))
         chosen = (
             self.prefixes.join(broadcast_if_small(leaders), "shingle")
@@ -181,7 +186,14 @@ class _Join:
         Only outsiders go looking, so the pairs within a list's largest component are never formed.
         A long list is dealt into shards, and each outsider visits them all.
         """
-        entry = F.struct("set_id", "size", "remaining", "component_id", "is_outsider", is_scanning.alias("is_scanning"))
+        entry = F.struct(
+            "set_id",
+            "size",
+            "remaining",
+            "component_id",
+            "is_outsider",
+            is_scanning.alias("is_scanning"),
+        )
         shards = F.ceil(F.col("entries") / SHARD_ENTRIES)
         # Scanning sets are listed apart, so that the others can visit them alone.
         hosts = entries.select(
@@ -190,16 +202,25 @@ class _Join:
             is_scanning.alias("side"),
             entry.alias("b"),
         )
-        sides = F.when(is_scanning, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+        sides = F.when(
+            is_scanning, F.array(F.lit(True), F.lit(False))
+        ).otherwise(F.array(F.lit(True)))
         visitors = (
             entries.where("is_outsider")
             .withColumn("side", F.explode(sides))
-            .select("key", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), "side", entry.alias("a"))
+            .select(
+                "key",
+                F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+                "side",
+                entry.alias("a"),
+            )
         )
 
         a, b = F.col("a"), F.col("b")
         sizes = a["size"] + b["size"]
-        most_common = F.least(F.least(a["remaining"], b["remaining"]) + (OVERLAP - 1), a["size"], b["size"])
+        most_common = F.least(
+            F.least(a["remaining"], b["remaining"]) + (OVERLAP - 1), a["size"], b["size"]
+        )
         return (
             visitors.join(hosts, ["key", "shard", "side"])
             .where(a["component_id"] != b["component_id"])
@@ -254,5 +275,7 @@ def _subsets(entries: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = rows.join(broadcast_if_small(labels.toDF("set_id", "component_id")), "set_id", "left")
+    labelled = rows.join(
+        broadcast_if_small(labels.toDF("set_id", "component_id")), "set_id", "left"
+    )
     return labelled.withColumn("component_id", F.coalesce("component_id", "set_id"))

@@ -33,7 +33,9 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Tell for each document how much of it repeats ten words in a row of a benchmark item."""
-    found = contamination(*(read_table(spark, corpus_dir, name) for name in ("documents", "benchmark")))
+    found = contamination(
+        *(read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    )
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -47,13 +49,17 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Return each document's text without the blocks of lines that earlier documents hold."""
-    cut = remove_repeated_blocks(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeated_blocks(
+        read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    )
     return cut.select("document.*", "n_lines_removed")
 
 
 def near_duplicate_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Group the documents that share 85% or more of their four-word shingles."""
-    return near_duplicate_groups(read_table(spark, corpus_dir, "documents"), width=4, threshold=0.85)
+    return near_duplicate_groups(
+        read_table(spark, corpus_dir, "documents"), width=4, threshold=0.85
+    )
 
 
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -66,7 +72,9 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """List for each document the licenses that it states, and where."""
     documents = read_table(spark, corpus_dir, "documents")
-    listed = per_document(documents, license_matches(documents, default_templates(spark)), "matches")
+    listed = per_document(
+        documents, license_matches(documents, default_templates(spark)), "matches"
+    )
     return listed.select("doc_id", F.col("matches.license").alias("licenses"), "matches")
 
 

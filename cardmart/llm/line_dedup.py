@@ -60,7 +60,9 @@ def remove_repeated_blocks(documents: DataFrame, min_chars: int = 50, rare: int
     )
 
 
-def common_blocks(later: list[Line], earlier: list[Line], min_chars: int) -> Iterator[tuple[int, int]]:
+def common_blocks(
+    later: list[Line], earlier: list[Line], min_chars: int
+) -> Iterator[tuple[int, int]]:
     """The first and last line of each block that ``later`` has in common with ``earlier``.
 
     A diff cannot match a block that was moved or repeated. So a line that it leaves over follows
@@ -124,15 +126,19 @@ def _blocks(texts: DataFrame, min_chars: int, rare: int) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    return pairs.mapInArrow(align_pairs, "doc_id long, first_line int, last_line int, earlier_id long")
+    return pairs.mapInArrow(
+        align_pairs, "doc_id long, first_line int, last_line int, earlier_id long"
+    )
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Each line that is not blank: its ``number``, its ``rank`` among those, ``hash`` and ``chars``."""
+    """Each non-blank line: its ``number``, its ``rank`` among those, ``hash`` and ``chars``."""
 
     def measured(line: Column, number: Column) -> Column:
         bare = F.btrim(line, F.lit(" \t\r\f\v"))
-        return F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars"))
+        return F.struct(
+            number.alias("number"), F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars")
+        )
 
     filled = F.filter(F.transform(F.split("text", "\n"), measured), lambda line: line["chars"] > 0)
     ranked = texts.select(F.col("doc_id").cast("long"), F.posexplode(filled).alias("rank", "line"))

@@ -1,11 +1,11 @@
 """Mixing sources to target weights by balanced sampling: the cube method (Deville and Tille, 2004).
 
-A source that must give 2.3 times its words gives each document twice, and a third time with a chance
-of 0.3. Independent draws would miss the target by the luck of a few long documents. Instead the
-chances take a random walk that keeps both the expected words and the expected number of documents
-fixed, and each step brings a chance to 0 or 1. This flight runs in groups of bounded size. What the
-groups leave undecided is pooled and flown again, until a handful of documents per source remain.
-Those are landed by trying every way to round them.
+A source that must give 2.3 times its words gives each document twice, and a third time with a
+chance of 0.3. Independent draws would miss the target by the luck of a few long documents. Instead
+the chances take a random walk that keeps both the expected words and the expected number of
+documents fixed, and each step brings a chance to 0 or 1. This flight runs in groups of bounded
+size. What the groups leave undecided is pooled and flown again, until a handful of documents per
+source remain. Those are landed by trying every way to round them.
 """
 
 import math
@@ -82,7 +82,9 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     documents = one_row_per_id(documents).drop("copy")
     taken = broadcast_if_small(store(plan.where("copies > 0").select("doc_id", "copies")))
     copy = F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy")
-    return documents.join(taken, documents["doc_id"] == taken["doc_id"]).select(documents["*"], copy)
+    return documents.join(
+        taken, documents["doc_id"] == taken["doc_id"]
+    ).select(documents["*"], copy)
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -101,7 +103,9 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
         now = chances[trios]
         forwards, backwards = _room(now, direction), _room(now, -direction)
-        step = np.where(random.random(count) * (forwards + backwards) < backwards, forwards, -backwards)
+        step = np.where(
+            random.random(count) * (forwards + backwards) < backwards, forwards, -backwards
+        )
         moved = now + step[:, None] * direction
         chances[trios] = np.where(np.abs(moved - moved.round()) < ROUNDING, moved.round(), moved)
         undecided = undecided[(chances[undecided] > 0) & (chances[undecided] < 1)]
@@ -174,7 +178,7 @@ def _fly_groups(undecided: DataFrame, reach: int, is_last: bool, seed: int) -> D
 def _with_targets(
     sized: DataFrame, weights: DataFrame, budget: float, max_repeats: int
 ) -> DataFrame:
-    """Share the budget by weight, raising the share until the sources at their cap stay the same."""
+    """Share the budget by weight, raising the share until no further source reaches its cap."""
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_documents")
     )

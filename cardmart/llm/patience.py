@@ -25,7 +25,9 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> dict[int, int]
         if not here or not there:
             continue
         ours, theirs = _single_places(left, here), _single_places(right, there)
-        if anchors := _longest_rise([(at, theirs[item]) for item, at in ours.items() if item in theirs]):
+        if anchors := _longest_rise(
+            [(at, theirs[item]) for item, at in ours.items() if item in theirs]
+        ):
             matched.update(anchors)
             fences = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]
             for (i, j), (next_i, next_j) in itertools.pairwise(fences):

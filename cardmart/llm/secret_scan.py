@@ -28,9 +28,13 @@ CONTEXT_CHARS = 48
 
 # Words that speak for a credential, and words that speak for a harmless look-alike.
 SECRET_WORDS = "passw|passphrase|pwd|secret|token|credential|bearer|auth|key"
-HARMLESS_WORDS = "checksum|commit|digest|etag|hash|md5|revision|sha[0-9]|uuid|version|(?<![a-z])id(?![a-z])"
+HARMLESS_WORDS = (
+    "checksum|commit|digest|etag|hash|md5|revision|sha[0-9]|uuid|version|(?<![a-z])id(?![a-z])"
+)
 SAMPLE_WORDS = "changeme|dummy|example|fake|placeholder|redacted|sample|xxxx|your"
-SAMPLE_PATHS = r"(^|[/_.-])(docs?|examples?|fixtures?|readme|samples?|tests?)([/_.-]|$)|\.(lock|md|sum)$"
+SAMPLE_PATHS = (
+    r"(^|[/_.-])(docs?|examples?|fixtures?|readme|samples?|tests?)([/_.-]|$)|\.(lock|md|sum)$"
+)
 CONFIG_PATHS = r"config|credential|secret|settings|\.(cfg|env|ini|pem|properties|tf|toml|ya?ml)$"
 
 
@@ -42,7 +46,7 @@ class SecretScanner:
     dictionary: DataFrame
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """Add to findings (``value``, ``before``, ``after``, ``path``) the ``score`` of being real."""
+        """Add to findings (``value``, ``before``, ``after``, ``path``) their ``score``."""
         featured = _with_features(findings.drop("score"), self.dictionary)
         return featured.select("finding.*", F.expr(self.forest).alias("score"))
 
@@ -72,7 +76,9 @@ def train_scanner(
     stored table with one lower-case ``word`` per row.
     """
     label = F.col("is_secret").cast("int").alias("label")
-    labelled = findings.select("value", "before", "after", "path", label).dropna(subset=["value", "label"])
+    labelled = findings.select(
+        "value", "before", "after", "path", label
+    ).dropna(subset=["value", "label"])
     sample = store(labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings))
     if sample.isEmpty():
         return SecretScanner("1D", dictionary)
@@ -90,7 +96,7 @@ def corpus_dictionary(documents: DataFrame, size: int = 50_000) -> DataFrame:
 
 
 def candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Each match of ``CANDIDATE``: ``doc_id``, ``start``, ``value``, ``before``, ``after``, ``path``."""
+    """Each ``CANDIDATE``: ``doc_id``, ``start``, ``value``, ``before``, ``after``, ``path``."""
     located = documents.select("doc_id", "text", (F.col(path) if path else F.lit("")).alias("path"))
 
     def in_context(values: Column, gaps: Column) -> Column:
@@ -116,7 +122,9 @@ def candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     return (
         one_row_per_id(located)
         .select("doc_id", "path", found)
-        .select("doc_id", (end - F.length("value")).alias("start"), "value", "before", "after", "path")
+        .select(
+            "doc_id", (end - F.length("value")).alias("start"), "value", "before", "after", "path"
+        )
     )
 
 
@@ -161,7 +169,9 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     piece = F.explode_outer(F.regexp_extract_all("finding.value", F.lit(WORD_PIECE), 0))
     return (
         counted.withColumn("piece", piece)
-        .join(broadcast_if_small(dictionary.select("word")), F.lower("piece") == F.col("word"), "left")
+        .join(
+            broadcast_if_small(dictionary.select("word")), F.lower("piece") == F.col("word"), "left"
+        )
         .groupBy("finding", "copies")
         .agg(F.coalesce(F.sum(F.length("word")), F.lit(0)).alias("covered"))
         .withColumns(_features())

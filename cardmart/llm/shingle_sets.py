@@ -87,7 +87,9 @@ class ShingleSets:
         )
 
         def whole(sets: _Sets) -> list:
-            return [sets.doc_ids, pa.ListArray.from_arrays(sets.offsets, sets.shingles.view(np.int64))]
+            return [
+                sets.doc_ids, pa.ListArray.from_arrays(sets.offsets, sets.shingles.view(np.int64))
+            ]
 
         texts = self._texts.join(broadcast_if_small(ids), "doc_id", "left_semi")
         return store(self._map(texts, "set_id long, shingles array<long>", whole))

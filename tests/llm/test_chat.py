@@ -71,6 +71,8 @@ def test_the_parts_of_an_overlong_conversation_add_up_to_the_whole(spark, chat,
 def test_the_end_marker_can_be_trained_on(spark, chat):
     turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], SCHEMA)
     example = chat.format(turns, train_on_end=True).first()
-    assert example.formatted.startswith("<|im_start|>user<|im_sep|>a<|im_end|><|im_start|>assistant")
+    assert example.formatted.startswith(
+        "<|im_start|>user<|im_sep|>a<|im_end|><|im_start|>assistant"
+    )
     assert example.loss_mask == [False] * (len(example.token_ids) - 2) + [True, True]
     assert chat.audit(chat.format(turns.limit(0))).isEmpty()

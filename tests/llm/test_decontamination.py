@@ -39,13 +39,21 @@ def test_equals_brute_force(spark, gram):
     ]
     texts = [
         None, "", "la " * 9, "La, " * 30, "été Été ÉTÉ", "x Été-été",
-        *(f"{prose(i % 7, i)} {' '.join(passage[i : i + 9 + i % 3])} {prose(i % 4, -i)}" for i in range(30)),
-        *(f"{prose(length % 3, 0)} {prose(length, f'short {length}').upper()}" for length in range(1, 12)),
+        *(
+            f"{prose(i % 7, i)} {' '.join(passage[i : i + 9 + i % 3])} {prose(i % 4, -i)}"
+            for i in range(30)
+        ),
+        *(
+            f"{prose(length % 3, 0)} {prose(length, f'short {length}').upper()}"
+            for length in range(1, 12)
+        ),
         *(" ".join(words(300, f"binary {i}", vocabulary=2)) for i in range(5)),
         f"{prose(60_000, 'long')} {'; '.join(passage[-10:])}",
     ]
     found = contamination(documents(spark, texts), spark.createDataFrame(items, ITEMS), gram=gram)
-    assert sorted(found.collect()) == [(i, *brute_force(text, items)) for i, text in enumerate(texts)]
+    assert sorted(found.collect()) == [
+        (i, *brute_force(text, items)) for i, text in enumerate(texts)
+    ]
     assert not runs_python(found)
 
 

@@ -41,7 +41,9 @@ def test_links_equal_brute_force(spark, dims, threshold, options):
 
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [(20, [1e-300, 0.0]), (21, [1e300, 1e299]), (21, [1e300, 1e299]), (22, [1.0, 0.0, 0.0])]
+    usable = [
+        (20, [1e-300, 0.0]), (21, [1e300, 1e299]), (21, [1e300, 1e299]), (22, [1.0, 0.0, 0.0])
+    ]
     rows = spark.createDataFrame([*enumerate(unusable), *usable, (None, [1.0, 0.0])], SCHEMA)
     assert sorted(near_duplicate_vectors(rows).collect()) == [
         *((i, 0, i, True) for i in range(12)),

@@ -5,10 +5,12 @@ from hypothesis import strategies as st
 from cardmart.llm.html_text import article_text, main_text
 
 # These pages are made up for the tests.
-FIRST = "The river rose overnight, flooding the lower fields, the mill and two lanes of the old road."
+FIRST = "The river rose overnight, flooding the lower fields, the mill and the old road."
 SECOND = "By noon, the water had begun to fall, and the ferry, much delayed, was running again."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-LINKS = "".join(f'<li><a href="/{i}">Another long headline, number {i}, to follow</a>' for i in range(20))
+LINKS = "".join(
+    f'<li><a href="/{i}">Another long headline, number {i}, to follow</a>' for i in range(20)
+)
 FURNITURE = [
     "<header><h1>The Daily Site</h1></header>",
     f"<nav><ul>{LINKS}</ul></nav>",
@@ -37,8 +39,11 @@ def test_siblings_that_continue_the_article_are_kept_in_order():
 
 def test_an_article_keeps_its_short_and_nested_blocks():
     page = f"""<article><h1>Flood</h1><section>{BODY}</section><div class="ad">Buy</div>
-        <section><h2>Next</h2><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></section></article>"""
-    assert article_text(page).split("\n") == ["Flood", FIRST, SECOND, "Next", "one", "two", "a", "b"]
+        <section><h2>Next</h2><ul><li>one<li>two</ul>
+        <table><tr><td>a<td>b</table></section></article>"""
+    assert article_text(page).split("\n") == [
+        "Flood", FIRST, SECOND, "Next", "one", "two", "a", "b"
+    ]
 
 
 @pytest.mark.parametrize(
@@ -46,7 +51,10 @@ def test_an_article_keeps_its_short_and_nested_blocks():
     [
         ("<p>a&nbsp;&amp;\n\t b &lt;p&gt; &#233;&#x41; &amp;amp;", "a & b <p> éA &amp;"),
         ("<P><B>un<i>closed<br><p title='a>b'>1 < 2", "unclosed\n1 < 2"),
-        ('<p>see <a href="/x">this</a> page<span class="ad">x<span>y</span>z</span>.', "see this page."),
+        (
+            '<p>see <a href="/x">this</a> page<span class="ad">x<span>y</span>z</span>.',
+            "see this page.",
+        ),
         (f'<form><div class="content">{FIRST}</div></form>', FIRST),
         (f'<div class="has-sidebar"><p>{FIRST}</div>', FIRST),
         ("plain text", "plain text"),
@@ -58,7 +66,13 @@ def test_text_is_decoded_and_broken_markup_is_read(page, text):
     assert article_text(page) == text
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p>", "</p>", "<li>", "<a href", "<nav>", '="', "x ", "&"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<", ">", "</", "<p>", "</p>", "<li>", "<a href", "<nav>", '="', "x ", "&"]
+        )
+    )
+)
 def test_any_markup_gives_trimmed_lines(pieces):
     text = article_text("".join(pieces))
     assert text == "\n".join(" ".join(line.split()) for line in text.split("\n") if line)

@@ -16,7 +16,10 @@ def pairs(text):
 
 def test_every_wording_of_the_catalogue_finds_its_own_license_alone(spark):
     catalogue = default_templates(spark).collect()
-    texts = [f"{prose(i % 8, i)}\n{row.text.upper()} {prose(i % 3, -i)}" for i, row in enumerate(catalogue)]
+    texts = [
+        f"{prose(i % 8, i)}\n{row.text.upper()} {prose(i % 3, -i)}"
+        for i, row in enumerate(catalogue)
+    ]
     found = license_matches(documents(spark, texts), default_templates(spark))
     expected = [(i, row.license, 1.0, i % 8) for i, row in enumerate(catalogue)]
     assert sorted(found.drop("end").collect()) == expected
@@ -55,9 +58,13 @@ def test_odd_rows_long_texts_and_scattered_words(spark):
     ]
 
 
-@pytest.mark.parametrize("texts, templates", [([], [("A", "a b c")]), (["a b c"], [(None, "a b c"), ("B", "a")])])
+@pytest.mark.parametrize(
+    "texts, templates", [([], [("A", "a b c")]), (["a b c"], [(None, "a b c"), ("B", "a")])]
+)
 def test_nothing_to_match(spark, texts, templates):
-    assert license_matches(documents(spark, texts), spark.createDataFrame(templates, TEMPLATES)).isEmpty()
+    assert license_matches(
+        documents(spark, texts), spark.createDataFrame(templates, TEMPLATES)
+    ).isEmpty()
 
 
 @pytest.mark.parametrize("recall", [0.9, 0.999, 0.999999])

@@ -31,14 +31,18 @@ def test_the_flight_keeps_both_totals_and_every_expectation():
 
 
 def test_the_landing_takes_the_best_balance():
-    landed = land(np.array([1, 0.5, 0.5, 0.5, 0]), np.array([9, 10, 3, 6, 9]), 0, np.random.default_rng(0))
+    landed = land(
+        np.array([1, 0.5, 0.5, 0.5, 0]), np.array([9, 10, 3, 6, 9]), 0, np.random.default_rng(0)
+    )
     assert landed.tolist() in ([1, 1, 0, 0, 0], [1, 0, 1, 1, 0])
 
 
 def test_excess_is_reshared_until_no_target_is_above_its_cap(spark):
     sizes = {"A": 10, "a": 80, "b": 410, "é": 0, None: 500}
     rows = [(i, "w " * size or None, source) for i, (source, size) in enumerate(sizes.items())]
-    corpus = with_clashing_columns(spark.createDataFrame([*rows, rows[0], (None, "w", "b")], SCHEMA))
+    corpus = with_clashing_columns(
+        spark.createDataFrame([*rows, rows[0], (None, "w", "b")], SCHEMA)
+    )
     weights = cycled_weights(corpus, (5, 2, 1))
     assert dict(weights.collect()) == {"A": 5, "a": 2, "b": 1, "é": 5, None: 2}
     targets = {row.source: row.target for row in by_id(plan_mix(corpus, weights)).values()}
@@ -48,7 +52,9 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap(spark):
 def test_words_and_documents_are_balanced_across_groups_and_reruns_agree(spark, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP_DOCUMENTS", 100)
     draw = random.Random(0)
-    rows = [(i, "w " * int(draw.lognormvariate(3, 1.2)), draw.choice("aaaabc")) for i in range(3000)]
+    rows = [
+        (i, "w " * int(draw.lognormvariate(3, 1.2)), draw.choice("aaaabc")) for i in range(3000)
+    ]
     corpus = spark.createDataFrame(rows, SCHEMA)
     weights = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], WEIGHTS)
     plan = plan_mix(corpus, weights)
@@ -64,4 +70,6 @@ def test_words_and_documents_are_balanced_across_groups_and_reruns_agree(spark,
 def test_the_mix_repeats_documents_and_omits_unweighted_sources(spark):
     corpus = spark.createDataFrame([(1, "a b", "kept"), (2, "c d", "other")], SCHEMA)
     plan = plan_mix(corpus, spark.createDataFrame([("kept", 1)], WEIGHTS))
-    assert sorted(apply_mix(corpus, plan).collect()) == [(1, "a b", "kept", 1), (1, "a b", "kept", 2)]
+    assert sorted(apply_mix(corpus, plan).collect()) == [
+        (1, "a b", "kept", 1), (1, "a b", "kept", 2)
+    ]

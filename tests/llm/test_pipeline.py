@@ -29,7 +29,9 @@ def corpus_dir(spark, tmp_path_factory):
         "documents": with_clashing_columns(
             spark.createDataFrame([*rows, rows[1], (None, "no id", None, None, None)], SCHEMA)
         ),
-        "labels": spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int"),
+        "labels": spark.createDataFrame(
+            [(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int"
+        ),
         "benchmark": spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
     }
     for name, table in tables.items():
@@ -69,5 +71,7 @@ def test_a_stage_takes_an_empty_table(spark, docs, corpus_dir, stage):
 def test_the_mix_holds_only_what_all_stages_kept(spark, corpus_dir):
     mixed = corpus_pipeline.run(spark, corpus_dir).collect()
     assert {row.doc_id for row in mixed}.isdisjoint([*range(0, 200, 4), 202, 204, 205])
-    taken = [sum(len(row.text.split()) for row in mixed if row.source == s) for s in ("a", "b", None)]
+    taken = [
+        sum(len(row.text.split()) for row in mixed if row.source == s) for s in ("a", "b", None)
+    ]
     assert [count / sum(taken) for count in taken] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.01)

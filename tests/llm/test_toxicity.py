@@ -43,13 +43,17 @@ def test_held_out_texts_are_classified_by_few_weights(examples, corpus_and_model
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, examples, corpus_and_model):
-    assert trained(spark, examples, partitions=7)[1].weights.tolist() == corpus_and_model[1].weights.tolist()
+    assert trained(
+        spark, examples, partitions=7
+    )[1].weights.tolist() == corpus_and_model[1].weights.tolist()
 
 
 def test_odd_texts_and_an_insult_at_the_end_of_a_long_one(spark, corpus_and_model):
     long_text = prose(300_000, "long")
     texts = [None, "", long_text, f"{long_text} «GROBNIK»"]
-    scores = [row.score for row in sorted(corpus_and_model[1].score(documents(spark, texts)).collect())]
+    scores = [
+        row.score for row in sorted(corpus_and_model[1].score(documents(spark, texts)).collect())
+    ]
     assert 0 < scores[0] == scores[1] < 0.3
     assert scores[2] < 0.3 < scores[3] <= 1
 
