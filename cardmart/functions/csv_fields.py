@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
-def is_well_formed(record: Column, width: int) -> Column:
-    """Whether the record has exactly ``width`` fields, ignoring one final carriage return.
+def is_well_formed(record: Column, width: int | None = None) -> Column:
+    """Whether the record is ``width`` fields (or any number), ignoring one final carriage return.
 
     A field is either free of quotes and line breaks, or wholly quoted with inner quotes doubled.
     """
-    return record.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\r?\z")
+    further = "*+" if width is None else f"{{{width - 1}}}"
+    return record.rlike(rf"^{_FIELD}(?:,{_FIELD}){further}\r?\z")
 
 
 def split_fields(record: Column) -> Column:

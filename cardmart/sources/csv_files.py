@@ -15,9 +15,6 @@ from cardmart.operators.evaluation import with_columns_once
 from cardmart.operators.ordering import number_rows, number_runs, running
 from cardmart.sources.scratch import stage
 
-# A quote still open after this many lines is reported as unclosed.
-MAX_RECORD_LINES = 1_000_000
-
 
 class MalformedRecord(ValueError):
     """A record has the wrong number of fields, broken quoting or another encoding than UTF-8."""
@@ -30,19 +27,24 @@ def read_raw_csv(
 
     An unquoted empty field is null and a quoted one is empty text; padding and case are kept. With
     ``numbered``, a first column ``row_no`` counts the records in order of file name and position.
+    Lines end in a line feed, with or without a carriage return before it. Values may be any length.
 
     Raises:
         MalformedRecord: Naming the first bad record, before any row is returned.
     """
     lines = _scan_lines(spark, paths, len(columns))
     pieces = _unusual_lines(lines)
+    _check_spans(pieces, len(columns))
     hidden = _hidden_pieces(pieces)
+    has_hidden = not hidden.isEmpty()
 
     ordinary = lines.where("is_ordinary")
-    if numbered or not hidden.isEmpty():
+    if numbered or has_hidden:
         ordinary = _with_line_numbers(stage(lines)).where("is_ordinary")
+    if has_hidden:
         pieces = pieces.union(ordinary.join(hidden, ["file", "line_no"]).select(*pieces.columns))
         ordinary = ordinary.join(hidden, ["file", "line_no"], "left_anti")
+        _check_spans(pieces, len(columns))
 
     kept = ["file", "line_no", "text"] if numbered else ["text"]
     records = ordinary.select(*kept).union(_join_pieces(pieces, len(columns)).select(*kept))
@@ -81,7 +83,7 @@ def _with_line_numbers(stored: DataFrame) -> DataFrame:
 
 
 def _unusual_lines(lines: DataFrame) -> DataFrame:
-    """The lines set aside, each with its ``line_no`` and a label for its ``record``.
+    """The lines set aside: ``line_no``, a label for the ``record``, and where a quote is open.
 
     Of the ordinary lines only the first and last of each split remain, without text. They are
     enough to number the others.
@@ -95,9 +97,28 @@ def _unusual_lines(lines: DataFrame) -> DataFrame:
     # A line with an odd number of quotes opens a record that goes on, or closes one.
     flips = F.coalesce(F.regexp_count("text", F.lit('"')) % 2, F.lit(0))
     counted = running(_with_line_numbers(stage(outline)), ["file"], ["line_no"], {"flips": flips})
-    spans_lines = (flips == 1) | (F.col("flips") % 2 == 1)
-    record = F.when(spans_lines, -F.ceil(F.col("flips") / 2)).otherwise(F.col("line_no"))
-    return stage(counted.select("file", "line_no", record.alias("record"), "text"))
+    starts_open, ends_open = (F.col("flips") - flips) % 2 == 1, F.col("flips") % 2 == 1
+    record = F.when(
+        starts_open | ends_open, -F.ceil(F.col("flips") / 2)
+    ).otherwise(F.col("line_no"))
+    labels = {"record": record, "starts_open": starts_open, "ends_open": ends_open}
+    return stage(counted.withColumns(labels).select("file", "line_no", *labels, "text"))
+
+
+def _check_spans(pieces: DataFrame, width: int) -> None:
+    """Check the records of several lines one line at a time, before any of them is gathered.
+
+    A stray quote can make a span as long as the file, which must not be sent to one task.
+    """
+    quotes = (F.when(F.col(side), '"').otherwise("") for side in ("starts_open", "ends_open"))
+    balanced = F.concat(next(quotes), "text", next(quotes))
+    spans = pieces.where("record < 0 AND text IS NOT NULL").groupBy("file", "record").agg(
+        F.min("line_no").alias("line_no"),
+        F.bool_and("ends_open").alias("is_unclosed"),
+        F.bool_and(is_well_formed(balanced)).alias("is_quoted_well"),
+        (F.sum(F.size(split_fields(balanced)) - 1) + 1).alias("fields"),
+    )
+    _refuse(spans.where(f"is_unclosed OR NOT is_quoted_well OR fields != {width}"))
 
 
 def _hidden_pieces(pieces: DataFrame) -> DataFrame:
@@ -105,9 +126,13 @@ def _hidden_pieces(pieces: DataFrame) -> DataFrame:
     spans = pieces.groupBy("file", "record").agg(
         F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line")
     )
-    _refuse(spans.where(F.col("last_line") - F.col("line_no") >= MAX_RECORD_LINES))
-    covered = spans.where((F.col("record") < 0) | (F.col("line_no") == 1)).select(
-        "file", "record", F.explode(F.sequence("line_no", "last_line")).alias("line_no")
+    is_inside = F.col("record") < 0
+    covered = spans.where(is_inside | (F.col("line_no") == 1)).select(
+        "file",
+        "record",
+        F.explode(F.sequence("line_no", "last_line")).alias("line_no"),
+        is_inside.alias("starts_open"),
+        is_inside.alias("ends_open"),
     )
     return covered.join(pieces.where(F.col("text").isNotNull()), ["file", "line_no"], "left_anti")
 
@@ -121,7 +146,8 @@ def _join_pieces(pieces: DataFrame, width: int) -> DataFrame:
         .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
     )
     is_header = F.col("line_no") == 1
-    is_plain_header = is_header & ~F.col("text").contains("\n")
+    # A header may say anything on one line. With bare carriage returns, it would be the whole file.
+    is_plain_header = is_header & ~F.col("text").rlike(r"\n|\r(?!\z)")
     _refuse(records.where(~is_plain_header & ~_is_record(F.col("text"), width)))
     return records.where(~is_header)
 

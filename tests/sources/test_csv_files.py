@@ -87,3 +87,23 @@ def test_delivered_records_are_split_strictly(spark):
         (True, "x" * 100_000, None, None),
         *[(False, None, None, None)] * len(bad),
     ]
+
+
+def test_a_value_may_have_over_a_million_line_breaks(spark, tmp_path):
+    rows = [("1", "\n" * 1_000_001, "3"), ("4", "5", "6")]
+    assert sorted(read(spark, tmp_path, one=as_csv(rows)).collect()) == rows
+
+
+@pytest.mark.parametrize("last", ["7,8,9", '7,8",9', '7",8,9', '7,"8",9\n"'])
+def test_a_span_of_stray_quotes_is_refused_without_being_gathered(
+    spark, tmp_path, monkeypatch, last
+):
+    monkeypatch.delattr("cardmart.sources.csv_files._join_pieces")
+    with pytest.raises(MalformedRecord, match="line 2 "):
+        read(spark, tmp_path, one='a,b,c\n1,2,"3\n' + "4,5,6\n" * 50 + f"{last}\n")
+
+
+@pytest.mark.parametrize("text", ["a,b,c\r1,2,3\r4,5,6\r", 'a,b,"c\n1,2,3\n'])
+def test_a_header_cannot_swallow_the_file(spark, tmp_path, text):
+    with pytest.raises(MalformedRecord, match="line 1 "):
+        read(spark, tmp_path, one=text)
