@@ -3,7 +3,9 @@
 Documents that share a rare line are paired, each pair is aligned by patience diff, and the common
 blocks go from the later one. A line with many holders would give too many pairs, so it pairs each
 holder with the earliest one alone; that is enough to find a passage however often it was copied.
-Pairs carry only the hashes of shared lines, and no text moves until the blocks are cut.
+Pairs carry only the hashes of shared lines, and no text moves until the blocks are cut. A very
+long document is aligned section by section, so that it does not travel whole to each of its
+partners.
 """
 
 from collections.abc import Iterator
@@ -11,11 +13,17 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardmart.functions.binding import let
 from cardmart.llm.corpus import one_row_per_id, store, with_details
 from cardmart.llm.patience import align
 
+SECTION_LINES = 200
+BLOCKS = pa.schema(
+    {"doc_id": "int64", "first_line": "int32", "last_line": "int32", "earlier_id": "int64"}
+)
+
 Line = dict[str, int]
 
 
@@ -96,38 +104,48 @@ def common_blocks(
 
 
 def _blocks(texts: DataFrame, min_chars: int, rare: int) -> DataFrame:
-    lines = store(_lines(texts))
-    holdings = lines.select("hash", "doc_id").distinct()
+    lines = store(_lines(texts)).withColumn(
+        "section", _section(F.floor(F.col("rank") / SECTION_LINES))
+    )
+    holdings = lines.groupBy("hash", "doc_id").agg(F.min("section.number").alias("number"))
     spread = holdings.groupBy("hash").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("earliest")
+        F.count("*").alias("holders"), F.min(_section(F.col("number"))).alias("earliest")
     )
     shared = store(lines.join(store(spread.where("holders > 1")), "hash"))
 
-    line = F.struct("number", "rank", "hash", "chars")
-    outlines = store(shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(line))))
-    pairs = (
-        _overlapping_documents(shared, rare)
-        .join(outlines.toDF("doc_id", "later"), "doc_id")
-        .join(outlines.toDF("earlier_id", "earlier"), "earlier_id")
+    # This many lines always make a block, so a wider margin could decide nothing more.
+    outlines = store(_outlines(shared, margin=min_chars))
+    return (
+        _overlapping_sections(shared, rare)
+        .join(outlines.toDF("later", "later_lines"), "later")
+        .join(outlines.toDF("earlier", "earlier_lines"), "earlier")
         # The earliest holder of a common line is in very many pairs, which must not share a task.
-        .repartition("doc_id", "earlier_id")
-    )
-    schema = pa.schema(
-        {"doc_id": "int64", "first_line": "int32", "last_line": "int32", "earlier_id": "int64"}
+        .repartition("later", "earlier")
+        .mapInArrow(lambda batches: _align_pairs(batches, min_chars), from_arrow_schema(BLOCKS))
     )
 
-    def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                dict(zip(schema.names, (pair["doc_id"], *block, pair["earlier_id"])))
-                for row in batch.to_struct_array()
-                for pair in [row.as_py()]
-                for block in common_blocks(pair["later"], pair["earlier"], min_chars)
-            ]
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    return pairs.mapInArrow(
-        align_pairs, "doc_id long, first_line int, last_line int, earlier_id long"
+
+def _align_pairs(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for pair in (row.as_py() for row in batch.to_struct_array()):
+            for block in common_blocks(pair["later_lines"], pair["earlier_lines"], min_chars):
+                values = pair["later"]["doc_id"], *block, pair["earlier"]["doc_id"]
+                found.append(dict(zip(BLOCKS.names, values)))
+        yield pa.RecordBatch.from_pylist(found, BLOCKS)
+
+
+def _section(number: Column) -> Column:
+    return F.struct("doc_id", number.alias("number"))
+
+
+def _outlines(shared: DataFrame, margin: int) -> DataFrame:
+    """Each section with its shared lines in order, and those within ``margin`` lines of it."""
+    first, last = (F.floor((F.col("rank") + reach) / SECTION_LINES) for reach in (-margin, margin))
+    placed = shared.withColumn("near", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
+    line = F.struct("number", "rank", "hash", "chars")
+    return placed.groupBy(_section(F.col("near")).alias("section")).agg(
+        F.sort_array(F.collect_list(line)).alias("lines")
     )
 
 
@@ -145,11 +163,11 @@ def _lines(texts: DataFrame) -> DataFrame:
     return ranked.select("doc_id", "rank", "line.*")
 
 
-def _overlapping_documents(shared: DataFrame, rare: int) -> DataFrame:
-    """The pairs of ``doc_id`` and ``earlier_id`` to align: under ``rare`` for each shared line."""
+def _overlapping_sections(shared: DataFrame, rare: int) -> DataFrame:
+    """The ``later`` and ``earlier`` sections to align: under ``rare`` pairs per shared line."""
     is_rare = F.col("holders") <= rare
-    rare_lines = shared.where(is_rare).select("hash", "doc_id")
-    by_rare_line = rare_lines.join(rare_lines.toDF("hash", "earlier_id").distinct(), "hash")
-    by_common_line = shared.where(~is_rare).select("doc_id", F.col("earliest").alias("earlier_id"))
-    pairs = by_common_line.unionByName(by_rare_line.drop("hash"))
-    return pairs.where("earlier_id < doc_id").distinct()
+    rare_lines = shared.where(is_rare)
+    holdings = rare_lines.groupBy("hash", "doc_id").agg(F.min("section").alias("earlier"))
+    by_rare_line = rare_lines.join(holdings, "hash").select("section", "earlier")
+    pairs = by_rare_line.union(shared.where(~is_rare).select("section", "earliest"))
+    return pairs.toDF("later", "earlier").where("earlier.doc_id < later.doc_id").distinct()

@@ -64,3 +64,12 @@ def test_blocks_name_their_origin_and_a_repeated_row_is_no_copy_of_itself(spark)
     line = prose(20, 0)
     rows = [(5, line), (5, line), (9, f"x\n{line}"), (None, line)]
     assert repeated_blocks(spark.createDataFrame(rows, DOCUMENTS)).collect() == [(9, 1, 1, 5)]
+
+
+def test_a_block_of_short_lines_is_found_across_the_edges_of_sections(spark):
+    verse = [f"verse {i}" for i in range(8)]
+    first, second = (
+        [f"{name} {i}" for i in range(size)] for name, size in (("a", 397), ("b", 195))
+    )
+    texts = ["\n".join(first + verse), "\n".join(second + verse)]
+    assert cut(spark, texts) == [texts[0], "\n".join(second)]
