@@ -30,9 +30,12 @@ OVERLAP = 2
 # How many entries of an inverted list can be scanned for the cost of shuffling one subset.
 SUBSET_COST = 20
 SIZE_STEP = 1.25
+# A list with more entries than this may be a crowd of near copies.
 CROWD = 16
 SHARD_ENTRIES = 500
 
+ENTRY = ("set_id", "size", "remaining", "component_id")
+
 
 class SimilarPairs(NamedTuple):
     """The result of a join, without the pairs that copies would multiply.
@@ -186,14 +189,7 @@ class _Join:
         Only outsiders go looking, so the pairs within a list's largest component are never formed.
         A long list is dealt into shards, and each outsider visits them all.
         """
-        entry = F.struct(
-            "set_id",
-            "size",
-            "remaining",
-            "component_id",
-            "is_outsider",
-            is_scanning.alias("is_scanning"),
-        )
+        entry = F.struct(*ENTRY, "is_outsider")
         shards = F.ceil(F.col("entries") / SHARD_ENTRIES)
         # Scanning sets are listed apart, so that the others can visit them alone.
         hosts = entries.select(
@@ -202,9 +198,7 @@ class _Join:
             is_scanning.alias("side"),
             entry.alias("b"),
         )
-        sides = F.when(
-            is_scanning, F.array(F.lit(True), F.lit(False))
-        ).otherwise(F.array(F.lit(True)))
+        sides = F.when(is_scanning, F.lit([True, False])).otherwise(F.lit([True]))
         visitors = (
             entries.where("is_outsider")
             .withColumn("side", F.explode(sides))
@@ -260,9 +254,7 @@ def _with_list_statistics(entries: DataFrame) -> DataFrame:
     is_outsider = F.col("component_id") != F.col("largest.component_id")
     rivals = F.col("entries") - F.when(is_outsider, 1).otherwise(F.col("largest.count"))
     return entries.join(contested, "key").select(
-        *("key", "set_id", "size", "remaining", "component_id", "entries"),
-        is_outsider.alias("is_outsider"),
-        rivals.alias("rivals"),
+        "key", *ENTRY, "entries", is_outsider.alias("is_outsider"), rivals.alias("rivals")
     )
 
 
@@ -271,7 +263,7 @@ def _subsets(entries: DataFrame) -> DataFrame:
     earlier = entries.selectExpr("set_id", "key AS earlier_key", "remaining AS earlier_remaining")
     pairs = entries.join(earlier, "set_id").where("earlier_remaining > remaining")
     key = F.xxhash64("earlier_key", "key").alias("key")
-    return pairs.select(key, "set_id", "size", "remaining", "component_id")
+    return pairs.select(key, *ENTRY)
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
