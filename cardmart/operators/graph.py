@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.ordering import SLICES_PER_PARTITION, rows_per_slice
 from cardmart.operators.reshape import union_all
-from cardmart.sources.scratch import stage
+from cardmart.sources.scratch import rounds, stage
 
 HOPS_PER_STAGE = 6
 
@@ -72,21 +72,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component.
     """
     replacements = []
-    edges = stage(edges.select("source", "target"))
-    for salt in itertools.count():
-        choices = both_directions(edges).select(
-            F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("choice")
-        )
-        chosen = F.min_by("choice", F.xxhash64(F.lit(salt), "choice")).alias("component")
-        replacement = stage(choices.groupBy("node").agg(chosen))
-        replacements.append(replacement)
-
-        ends = edges.join(replacement.toDF("source", "a"), "source")
-        ends = ends.join(replacement.toDF("target", "b"), "target").where(F.col("a") != F.col("b"))
-        shrunk = ends.select(F.least("a", "b"), F.greatest("a", "b")).toDF("source", "target")
-        edges = stage(shrunk.distinct())
-        if edges.isEmpty():
-            break
+    with rounds(edges.sparkSession) as run:
+        edges = run(stage, edges.select("source", "target"))
+        for salt in itertools.count():
+            replacements.append(stage(_lowest_neighbours(edges, salt)))
+            edges = run(stage, _contracted(edges, replacements[-1]))
+            if edges.isEmpty():
+                break
 
     labels = replacements.pop()
     for earlier in reversed(replacements):
@@ -95,6 +87,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stage(labels)
 
 
+def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+    choices = both_directions(edges).select(
+        F.col("source").alias("node"), F.explode(F.array("source", "target")).alias("choice")
+    )
+    chosen = F.min_by("choice", F.xxhash64(F.lit(salt), "choice")).alias("component")
+    return choices.groupBy("node").agg(chosen)
+
+
+def _contracted(edges: DataFrame, replacement: DataFrame) -> DataFrame:
+    ends = edges.join(replacement.toDF("source", "a"), "source")
+    ends = ends.join(replacement.toDF("target", "b"), "target").where(F.col("a") != F.col("b"))
+    return ends.select(F.least("a", "b"), F.greatest("a", "b")).toDF("source", "target").distinct()
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that directed edges lead to from a source: the fewest ``hops`` from any.
 

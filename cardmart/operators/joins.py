@@ -1,13 +1,15 @@
-"""Joins that hold up when one key has most of the rows."""
+"""Joins that hold up when one key has most of the rows, or one side is far the larger."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.sources.scratch import stage
 
 MAX_BROADCAST_ROWS = 1_000_000
+KEY_RANGES = 16
+TILE_ROWS = 2000
 
 
 def lookup(
@@ -23,13 +25,73 @@ def lookup(
     return rows.join(stage(table), on if isinstance(on, str) else list(on), how)
 
 
+def in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A filter on the integer ``key`` that all its values in the stored ``rows`` pass.
+
+    It is a few ranges, so that Parquet can skip the files and pages that lie between them. That
+    saves the more, the better a table is clustered by the key.
+    """
+    shares = [(step + 1) / KEY_RANGES for step in range(KEY_RANGES)]
+    edges = rows.agg(F.percentile_approx(key, shares, 100)).first()[0]
+    if edges is None:
+        return F.lit(False)
+    place = F.expr(" + ".join(f"int({key} > {edge})" for edge in edges))
+    ranges = rows.dropna(subset=[key]).groupBy(place).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for _, low, high in ranges))
+
+
+def rows_matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` that have the keys of a few stored ``rows``, stored.
+
+    The first key must be an integer, and only its ranges in ``rows`` are read. The keys are made
+    distinct before the join and nothing follows it, which leaves Spark free to split a busy one.
+    """
+    wanted = stage(rows.select(*keys).distinct())
+    near = table.where(in_ranges_of(wanted, keys[0]))
+    return stage(near.join(wanted, list(keys), "left_semi").select(*table.columns))
+
+
 def absent_from(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored ``rows`` whose keys a much larger ``table`` lacks.
 
-    A plain anti-join would shuffle the large side. Here it is only scanned for the few keys.
+    A plain anti-join would shuffle the large side. Here it is only searched for the few keys.
     """
-    held = table.select(*keys).join(rows.select(*keys), list(keys), "left_semi").distinct()
-    return lookup(rows, held, keys, "left_anti").select(*rows.columns)
+    held = rows_matching(table.select(*keys), rows, keys)
+    return lookup(rows, held.distinct(), keys, "left_anti").select(*rows.columns)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is cut into tiles.
+
+    Adaptive execution splits by the size of a task's input, and so misses a key whose output is
+    the problem. Here about ``TILE_ROWS`` of each side meet in one tile. Both sides are read twice.
+    """
+    keys = list(keys)
+    sides = left.select(
+        *keys, F.lit(True).alias("is_left")
+    ).union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(keys).agg(
+        F.ceil(F.count_if("is_left") / TILE_ROWS).alias("_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("_columns"),
+    )
+    grids = stage(grids.where("_rows * _columns > 1"))
+    if grids.isEmpty():
+        return left.join(right, keys)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        count, other_count = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+        return side.join(broadcast_if_small(grids), keys, "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), count).alias(own),
+            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
+        )
+
+    tile = [*keys, "_row", "_column"]
+    # A stated number of partitions keeps adaptive execution from merging the small tiles again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = (dealt(left, "_row", "_column"), dealt(right, "_column", "_row"))
+    left, right = (side.repartition(partitions, *tile) for side in tiles)
+    return left.join(right, tile).drop("_row", "_column")
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ def running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     previous: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that look back along each group.
 
@@ -50,12 +51,14 @@ def running(
         maxima: New column names and the values whose maximum so far is wanted; nulls are skipped.
         previous: Columns of the preceding row to add as the struct ``previous``, which is null on
             a group's first row.
+        stored: A stored table with the same rows as ``df`` in all the columns named here. The cuts
+            and carries are then taken from it, and ``df`` is read once and never copied.
     """
     accumulators = {
         **{name: _Accumulator(value, F.sum, _add) for name, value in (sums or {}).items()},
         **{name: _Accumulator(value, F.max, F.greatest) for name, value in (maxima or {}).items()},
     }
-    groups = _SlicedGroups(df, keys, order)
+    groups = _SlicedGroups(df, keys, order, stored)
     so_far = groups.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {name: one.aggregate(one.value).over(so_far) for name, one in accumulators.items()}
     if previous:
@@ -127,13 +130,13 @@ def rows_per_slice(spark: SparkSession, row_count: int) -> int:
 
 
 class _SlicedGroups:
-    """A staged copy of a table in which every row knows its ``_group`` and its ``_slice``.
+    """A table in which every row knows its ``_group`` and its ``_slice``.
 
     There are about ``SLICES_PER_PARTITION`` cuts per shuffle partition at most, whatever the size
     of the table. That bounds both the cut points and the carried values, so they are broadcast.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order, stored: DataFrame | None):
         terms = {f"_order{i}": term for i, term in enumerate(order)}
         self.order = [term if isinstance(term, str) else name for name, term in terms.items()]
         extra = {name: term for name, term in terms.items() if not isinstance(term, str)}
@@ -141,15 +144,18 @@ class _SlicedGroups:
             keys, extra["_all"] = ["_all"], F.lit(0)
         self._keys = keys
 
-        rows = stage(df.withColumns(extra)).withColumn("_group", F.struct(*keys))
-        cuts = self._find_cuts(rows)
+        if stored is None:
+            df = stored = stage(df.withColumns(extra))
+        else:
+            df, stored = df.withColumns(extra), stored.withColumns(extra)
+        self.rows, stored = (rows.withColumn("_group", F.struct(*keys)) for rows in (df, stored))
+        cuts = self._find_cuts(stored)
         most_cuts = 0 if cuts is None else cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
         self.is_cut = most_cuts > 0
-        self.rows = rows
         if self.is_cut:
             self.rows, self._rows_of_cut_groups = (
                 self._place_among_cuts(rows.join(F.broadcast(cuts), "_group", how), most_cuts)
-                for how in ("left", "inner")
+                for rows, how in ((self.rows, "left"), (stored, "inner"))
             )
 
     @property

@@ -24,14 +24,18 @@ def summarize_with_median(
 
 
 def exact_percentiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    *aggregates: Column,
 ) -> DataFrame:
-    """For each group and named share, the lowest value that reaches that share of the group."""
+    """Each group's ``aggregates``, and for each named share the lowest value that reaches it."""
     percentiles = (
         F.min(F.when(F.col("_upto") >= share * F.col("_size"), F.col(value))).alias(name)
         for name, share in shares.items()
     )
-    return _ranked(histogram, keys, value).groupBy(*keys).agg(*percentiles)
+    return _ranked(histogram, keys, value).groupBy(*keys).agg(*aggregates, *percentiles)
 
 
 def _ranked(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -39,5 +43,5 @@ def _ranked(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     weight = F.when(F.col(value).isNotNull(), F.col("count")).otherwise(0)
     counts = stage(histogram).withColumn("_keys", F.struct(*keys))
     sizes = counts.groupBy("_keys").agg(F.sum(weight).alias("_size"))
-    placed = lookup(running(counts, keys, [value], sums={"_upto": weight}), sizes, "_keys")
-    return placed.withColumn("_below", F.col("_upto") - weight)
+    placed = running(counts, keys, [value], sums={"_upto": weight}, stored=counts)
+    return lookup(placed, sizes, "_keys").withColumn("_below", F.col("_upto") - weight)

@@ -38,6 +38,19 @@ class Location:
         file_system, path = (self / pattern)._resolve()
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
+    def file_stamps(self) -> list[tuple[str, int, int]]:
+        """The path, size and time of last change of this file, or of every file in this folder."""
+        file_system, path = self._resolve()
+        stamps, listing = [], file_system.listStatusIterator(path)
+        while listing.hasNext():
+            entry = listing.next()
+            name = entry.getPath().toString()
+            if entry.isDirectory():
+                stamps += Location(self.spark, name).file_stamps()
+            else:
+                stamps.append((name, entry.getLen(), entry.getModificationTime()))
+        return sorted(stamps)
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)

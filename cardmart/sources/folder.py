@@ -1,5 +1,7 @@
 """A folder of source data."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.schemas import ALIAS_COLUMNS, SCHEMAS, SOURCE_COLUMNS
@@ -27,6 +29,16 @@ class SourceFolder:
         names = self.folder.names(f"{source}*.{{csv,csv.gz,csv.bz2}}")
         return [str(self.folder / name) for name in names]
 
+    def fingerprint(self, source: str) -> str | None:
+        """A digest of the names, sizes and times of a source's files; None if it has none."""
+        table = self.parquet_path(f"raw_{source}" if source in SOURCE_COLUMNS else source)
+        places = [Location(self.spark, path) for path in self.csv_paths(source) or [table]]
+        stamps = [place.file_stamps() for place in places if place.exists()]
+        if not stamps and source not in SOURCE_COLUMNS:
+            # Beside files to clean, the lack of a vocabulary is a choice of the built-in one.
+            return self.fingerprint("users") and "built-in"
+        return hashlib.sha256(repr(stamps).encode()).hexdigest() if stamps else None
+
     def table(self, name: str) -> DataFrame:
         """A Parquet table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.parquet_path(name))

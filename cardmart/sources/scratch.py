@@ -3,9 +3,11 @@
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
+from typing import TypeVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.sources.files import Location
@@ -14,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _areas: dict[tuple[str, str], str] = {}
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held_in_memory", default=None)
+
+State = TypeVar("State")
 
 
 def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -22,6 +27,9 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     This cuts lineage and lets several consumers share one computation. Unlike ``checkpoint()``, the
     copy has a true size for Spark to choose joins by, and a reader pays only for its own columns.
     """
+    if (held := _held.get()) is not None:
+        held.append(df.persist(StorageLevel.MEMORY_ONLY))
+        return df.toDF(*df.columns)
     spark = spark or df.sparkSession
     path = new_folder(spark)
     df.write.parquet(path)
@@ -36,12 +44,50 @@ def new_folder(spark: SparkSession) -> str:
 @contextlib.contextmanager
 def scoped(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside this block at its end, so that long runs do not pile it up."""
-    with _application_area(spark).temporary_child() as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    with _application_area(spark).temporary_child() as folder, _staging_in(folder):
+        yield
+
+
+@contextlib.contextmanager
+def rounds(spark: SparkSession) -> Iterator[Callable[..., State]]:
+    """Give an iterative job a function that runs one round: ``run(step, *arguments)``.
+
+    What a round stages is removed as soon as the next has finished, or else at the end of the
+    block.
+    """
+    with contextlib.ExitStack() as latest:
+
+        def run(step: Callable[..., State], *arguments) -> State:
+            with latest.pop_all():
+                folder = latest.enter_context(_application_area(spark).temporary_child())
+                with _staging_in(folder):
+                    return step(*arguments)
+
+        yield run
+
+
+@contextlib.contextmanager
+def in_memory() -> Iterator[None]:
+    """Have ``stage`` cache instead of write inside this block, for data that must leave no file.
+
+    What does not fit in memory, or is lost with an executor, is computed again.
+    """
+    token = _held.set(held := [])
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for df in reversed(held):
+            df.unpersist()
+
+
+@contextlib.contextmanager
+def _staging_in(folder: Location) -> Iterator[None]:
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
 
 
 def _application_area(spark: SparkSession) -> Location:

@@ -40,6 +40,8 @@ class Table:
 
     A ``part`` argument is an expression giving each row's label: short, non-null text that is safe
     in a folder name. ``notes`` are facts about a write, recorded in the same step as its rows.
+    The note ``sorted_by`` names columns by which this and later writes sort each file, so that a
+    reader who asks for a few of their values skips most of it.
     """
 
     def __init__(self, folder: Location):
@@ -66,11 +68,11 @@ class Table:
         """The rows of an earlier version, for as long as its folders are retained."""
         return self._rows(self._versions.entry(version))
 
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows in the folders that the table has gained since that version."""
-        current, earlier = self._current(), set(self._paths(self._versions.entry(version)))
-        added = [path for path in self._paths(current) if path not in earlier]
-        return self._scan(StructType.fromJson(current["schema"]), added)
+    def appended_in(self, version: int) -> DataFrame:
+        """The rows in the folders that the table gained with that version."""
+        entry, earlier = self._versions.entry(version), self._versions.entry(version - 1)
+        added = sorted(set(self._paths(entry)) - set(self._paths(earlier)))
+        return self._scan(StructType.fromJson(entry["schema"]), added)
 
     def parts(self) -> dict[str, int]:
         """The label of each part, and how many folders it has."""
@@ -84,32 +86,34 @@ class Table:
         """The changes that a reader of ``paths`` still has to apply, if there are any."""
         return self._patches(self._current())
 
-    def create_if_missing(self, schema: StructType) -> None:
+    def create_if_missing(self, schema: StructType, **notes) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._versions.add({"schema": schema.jsonValue(), "parts": {}, "notes": {}}, None)
+            self._versions.add({"schema": schema.jsonValue(), "parts": {}, "notes": notes}, None)
 
     def replace(self, df: DataFrame, part: Column | None = None, **notes) -> None:
         """Make ``df`` the whole table."""
         before = self._versions.latest()
-        entry = {"schema": df.schema.jsonValue(), "parts": self._write(df, part), "notes": notes}
-        self._versions.add(entry, before)
+        parts = self._write(df, part, notes)
+        self._versions.add(
+            {"schema": df.schema.jsonValue(), "parts": parts, "notes": notes}, before
+        )
 
     def replace_parts(
         self, df: DataFrame, part: Column | None, labels: Iterable[str], **notes
     ) -> None:
         """Drop the parts named by ``labels`` and add ``df``. Other parts keep their files."""
         before, dropped = self._current(), set(labels)
-        if before.get("patches"):
-            raise ValueError(f"{self.folder} has patches, so it can only be patched or replaced")
+        if dropped and before.get("patches"):
+            raise ValueError(f"{self.folder} has patches, so its parts cannot be replaced singly")
         parts = {label: paths for label, paths in before["parts"].items() if label not in dropped}
         rows = df.to(StructType.fromJson(before["schema"]).toNullable())
-        for label, paths in self._write(rows, part).items():
+        for label, paths in self._write(rows, part, before["notes"]).items():
             parts[label] = parts.get(label, []) + paths
         self._versions.add({**before, "parts": parts, "notes": before["notes"] | notes}, before)
 
     def append(self, df: DataFrame, part: Column | None = None, **notes) -> None:
-        """Add ``df`` to the rows already stored."""
+        """Add ``df`` to the rows already stored. It must not hold a key that has been patched."""
         self.replace_parts(df, part, (), **notes)
 
     def patch(
@@ -121,8 +125,8 @@ class Table:
         rewritten once in ``MAX_PATCHES`` times, which suits small and frequent changes.
         """
         before = self._current()
-        written = self._write(as_patch(changes, before["number"], keep), None)[_WHOLE]
-        patches = before.get("patches", []) + written
+        written = self._write(as_patch(changes, before["number"], keep), None, before["notes"])
+        patches = before.get("patches", []) + written[_WHOLE]
         entry = {**before, "keys": keys, "patches": patches, "notes": before["notes"] | notes}
         self._versions.add(entry, before)
         if len(patches) >= MAX_PATCHES:
@@ -172,15 +176,15 @@ class Table:
         paths = [f"{self.folder}/data/{path}" for label in labels for path in stored.get(label, ())]
         return [version["attached"], *paths] if "attached" in version else paths
 
-    def _write(self, df: DataFrame, part: Column | None) -> dict[str, list[str]]:
-        write_id = uuid.uuid4().hex
+    def _write(self, df: DataFrame, part: Column | None, notes: dict) -> dict[str, list[str]]:
+        write_id, order = uuid.uuid4().hex, notes.get("sorted_by", ())
         target = self.folder / "data" / write_id
         if part is None:
-            df.write.parquet(str(target))
+            (df.sortWithinPartitions(*order) if order else df).write.parquet(str(target))
             return {_WHOLE: [write_id]}
         # Rebalancing gathers each part into few files, yet splits one that is too large for a task.
         labelled = df.withColumn(_PART, part).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(str(target))
+        labelled.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(str(target))
         names = target.names(f"{_PART}=*")
         return {name.partition("=")[2]: [f"{write_id}/{name}"] for name in names}
 

@@ -74,6 +74,12 @@ def write_sources(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def replace_tables(folder: str, **tables) -> None:
+    """Replace some tables of a source folder, and leave the files of the others untouched."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), Path(folder) / f"{name}.parquet")
+
+
 def write_csv_sources(folder: Path, **tables) -> str:
     """The four sources as CSV files."""
     folder.mkdir(exist_ok=True)

@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from cardmart.definitions import self_contained
-from cardmart.schemas import SCHEMAS
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -17,8 +16,8 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 def connect(source_dir) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each source table of the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(str(Path(source_dir) / f"{table}.parquet")).create_view(table)
+    for table in Path(source_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

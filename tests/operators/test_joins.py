@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cardmart.operators import joins
@@ -6,15 +7,39 @@ from tests.builders import frame
 from tests.plans import executed_plan
 
 
-def test_a_busy_key_is_split_when_the_table_is_too_large_to_broadcast(spark, settings):
+@pytest.fixture
+def rows(spark, settings):
+    """A third of these rows have one key, in a session that cannot broadcast."""
     settings({
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     })
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(200_000, numPartitions=8).withColumn("key", key)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.floor(F.col("id") / 3000))
+    return spark.range(300_000, numPartitions=8).withColumn("key", key)
+
+
+def test_a_search_for_a_much_repeated_key_is_split(spark, rows, monkeypatch):
+    staged, stage = [], joins.stage
+    monkeypatch.setattr(joins, "stage", lambda df: staged.append(executed_plan(df)) or stage(df))
+    absent = joins.absent_from(spark.range(-1, 100).toDF("key"), rows, ["key"])
+    assert absent.collect() == [(-1,)]
+    assert any("skew=true" in plan for plan in staged)
+
+
+def test_tiles_give_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 7)
+    left, right = (
+        spark.range(size).selectExpr("if(id % 2 = 0, 0, id) AS key", f"id AS {name}")
+        for size, name in ((50, "a"), (80, "b"))
+    )
+    assert sorted(
+        joins.tiled_join(left, right, ["key"]).collect()
+    ) == sorted(left.join(right, "key").collect())
+
+
+def test_a_busy_key_is_split_when_the_table_is_too_large_to_broadcast(rows):
     joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
     assert "skew=true" in executed_plan(joined.select(F.sum(F.col("id") * F.col("count"))))
 

@@ -5,6 +5,7 @@ import io
 from collections.abc import Iterator
 from unittest import mock
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +33,26 @@ def plans_written(spark: SparkSession) -> Iterator[list[str]]:
 
     with mock.patch.object(kind, "write", property(write)):
         yield plans
+
+
+@contextlib.contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block: how many rows its stages ``read`` from files, ``shuffled`` and ``wrote``."""
+    context, totals = spark.sparkContext._jsc.sc(), {}
+
+    def latest_stage() -> int:
+        return spark.sparkContext.parallelize([0], 1).map(
+            lambda _: TaskContext.get().stageId()
+        ).sum()
+
+    first = latest_stage()
+    yield totals
+    numbers = range(first + 1, latest_stage())
+    context.listenerBus().waitUntilEmpty()
+    # Spark soon forgets the stages that it skipped.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    stages = map(context.statusStore().lastStageAttempt, known)
+    counts = [
+        (one.inputRecords(), one.shuffleWriteRecords(), one.outputRecords()) for one in stages
+    ]
+    totals.update(zip(("read", "shuffled", "wrote"), map(sum, zip(*counts))))

@@ -103,6 +103,17 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_round_is_removed_once_the_next_has_finished(spark):
+    rows, files = spark.range(3), []
+    with scratch.rounds(spark) as run:
+        for _ in range(3):
+            rows = run(scratch.stage, rows.selectExpr("id + 1 AS id"))
+            files.append(Path(urlparse(rows.inputFiles()[0]).path))
+        assert ids(rows) == [3, 4, 5]
+        assert [file.exists() for file in files] == [False, False, True]
+    assert not files[-1].exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
