@@ -20,7 +20,7 @@ def dedup_transactions(timed: DataFrame) -> DataFrame:
     payments = timed.groupBy(F.col("id").alias("transaction_id")).agg(
         F.min(row).alias("row"),
         F.count("*").alias("copies"),
-        (F.min(row) != F.max(row)).alias("conflicting"),
+        (F.min(F.xxhash64(row)) != F.max(F.xxhash64(row))).alias("conflicting"),
     )
     values = (f"row.{name}" for name in PAYMENT_COLUMNS)
     return payments.select("transaction_id", *values, "copies", "conflicting")

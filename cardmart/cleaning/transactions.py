@@ -90,9 +90,14 @@ def clean_transactions(raw: DataFrame, keep: Sequence[Column | str] = ()) -> Dat
     return STRICT.accepted(read_keyed(raw)).select(*cleaned_values().values(), *keep)
 
 
+def time_of_day() -> Column:
+    """The column ``ts`` of a row that ``STRICT`` has read: its date together with the time."""
+    return F.col("typed.date").alias("ts")
+
+
 def timed_transactions(raw: DataFrame) -> DataFrame:
     """The cleaned rows with the time of day kept, in a further column ``ts``."""
-    return clean_transactions(raw, keep=[F.col("typed.date").alias("ts")])
+    return clean_transactions(raw, keep=[time_of_day()])
 
 
 def rejected_transactions(raw: DataFrame) -> DataFrame:
@@ -114,13 +119,14 @@ def screen_delivery(lines: DataFrame) -> DataFrame:
         unusable.when(STRICT.is_rejected(), "unreadable").otherwise("accepted").alias("outcome"),
         unusable.otherwise(STRICT.reason()).alias("reason"),
         *cleaned_values().values(),
+        time_of_day(),
     )
 
 
 def accepted_records(screened: DataFrame) -> DataFrame:
     """The accepted records of a screened delivery, cleaned, with the place they came from."""
     accepted = screened.where(F.col("outcome") == "accepted")
-    return accepted.select(*TRANSACTION_COLUMNS, "file_name", "line_no")
+    return accepted.select(*TRANSACTION_COLUMNS, "ts", "file_name", "line_no")
 
 
 def quarantined_records(screened: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.cleaning.transactions import STRICT, clean_transactions, cleaned_values
+from cardmart.cleaning.transactions import STRICT, clean_transactions, cleaned_values, time_of_day
 from cardmart.functions.calendar import month_start
 from cardmart.functions.money import total, total_or_zero
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import lookup, rows_matching
 from cardmart.operators.quantiles import summarize_with_median
 from cardmart.operators.survivors import keep_last
 from cardmart.sources.scratch import stage
@@ -51,16 +51,21 @@ def cleaned_upserts(updates: DataFrame) -> DataFrame:
     return clean_transactions(upserts, keep=["seq", "posted_at"])
 
 
-def deciding_messages(updates: DataFrame) -> DataFrame:
-    """For each id, the row that its newest valid message makes of it."""
+def valid_messages(updates: DataFrame) -> DataFrame:
+    """The messages that can have an effect, cleaned. One that ``is_deleted`` has only its id."""
     is_deleted = F.col("change_type") == DELETE
     values = [
         value if name == "id" else F.when(~is_deleted, value).alias(name)
-        for name, value in cleaned_values().items()
+        for name, value in {**cleaned_values(), "ts": time_of_day()}.items()
     ]
     valid = STRICT.read(updates).where(_invalid_reason().isNull())
-    rows = valid.select(*values, F.col("seq").alias("last_seq"), is_deleted.alias("is_deleted"))
-    return keep_last(rows, "id", "last_seq")
+    return valid.select(*values, "seq", "posted_at", is_deleted.alias("is_deleted"))
+
+
+def deciding_messages(updates: DataFrame) -> DataFrame:
+    """For each id, the row that its newest valid message makes of it."""
+    messages = valid_messages(updates).drop("posted_at").withColumnRenamed("seq", "last_seq")
+    return keep_last(messages, "id", "last_seq")
 
 
 def untouched(transactions: DataFrame) -> DataFrame:
@@ -73,11 +78,11 @@ def untouched(transactions: DataFrame) -> DataFrame:
 def plan_change(rows: DataFrame, updates: DataFrame) -> Change:
     """What ``updates`` do to ``rows``, of which those with an id's highest ``last_seq`` count.
 
-    ``rows`` is scanned once, for the ids that the messages name. Besides ``id`` and ``last_seq`` it
+    ``rows`` is searched only for the ids that the messages name. Besides ``id`` and ``last_seq`` it
     needs only the columns that the caller wants to see of the removed rows.
     """
     decided = stage(deciding_messages(updates))
-    held = stage(rows.join(decided.select("id"), "id", "left_semi"))
+    held = rows_matching(rows, decided, ["id"])
     applied = held.groupBy("id").agg(F.max("last_seq").alias("applied_seq"))
     is_newer = F.isnull("applied_seq") | (F.col("last_seq") > F.col("applied_seq"))
     added = stage(lookup(decided, applied, "id", "left").where(is_newer))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardmart.cleaning.users import STRICT, standardize_users, usable_users
 from cardmart.incremental.writes import upsert
 from cardmart.operators.as_of import join_as_of
+from cardmart.operators.joins import rows_matching
 from cardmart.operators.ordering import number_rows, running
 from cardmart.operators.reshape import union_all
 from cardmart.operators.survivors import keep_last
@@ -36,15 +37,16 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).distinct()
 
 
-def upsert_customers(dimension: Table, cleaned_updates: DataFrame) -> DataFrame:
+def upsert_customers(dimension: Table, applied: Table, cleaned_updates: DataFrame) -> DataFrame:
     """Give each customer their latest record. Keys are kept, and continued for new customers.
 
     Returns the whole dimension, with each row's ``outcome``: ``inserted``, ``updated`` or
-    ``unchanged``. The dimension holds no times, so pass the feed so far rather than a late part.
+    ``unchanged``. ``applied`` keeps the time and number of each customer's record, so that the
+    feed may come in any parts and any order.
     """
     stored = dimension.read()
     attributes, outcome = F.struct(*CUSTOMER_ATTRIBUTES), F.col("outcome")
-    latest = keep_last(cleaned_updates, "customer_id", F.struct("changed_at", "seq"))
+    latest = _newest_records(applied, cleaned_updates, dimension.notes.get("edition"))
     before = stored.select("customer_key", "customer_id", attributes.alias("before"))
     differing = stage(
         latest.join(before, "customer_id", "left")
@@ -64,6 +66,24 @@ def upsert_customers(dimension: Table, cleaned_updates: DataFrame) -> DataFrame:
     return final.select(*stored.columns, F.coalesce(outcome, F.lit("unchanged")).alias("outcome"))
 
 
+def _newest_records(applied: Table, cleaned_updates: DataFrame, edition: str | None) -> DataFrame:
+    """Each customer's latest record unless a later one was applied, after noting it as applied.
+
+    A record that is noted already still counts, so a run that stopped after this can be repeated.
+    """
+    key, recency = ["customer_id"], F.struct("changed_at", "seq")
+    latest = stage(keep_last(cleaned_updates, "customer_id", recency))
+    marks = [*key, recency.alias("applied")]
+    if not applied.exists() or applied.notes["edition"] != edition:
+        applied.replace(latest.select(*marks), edition=edition, sorted_by=key)
+        return latest
+    compared = latest.join(rows_matching(applied.read(), latest, key), key, "left")
+    newest = compared.where(F.isnull("applied") | (recency >= F.col("applied")))
+    if not (newer := newest.where(~recency.eqNullSafe(F.col("applied")))).isEmpty():
+        applied.patch(newer.select(*marks), key)
+    return newest.drop("applied")
+
+
 def customer_history(users: DataFrame, cleaned_updates: DataFrame) -> DataFrame:
     """Every version of each customer's profile, with the period in which it held.
 

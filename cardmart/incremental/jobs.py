@@ -5,31 +5,48 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import tables
-from cardmart.incremental import change_feed, customers, delivery, ledger
+from cardmart.cleaning.payments import PAYMENT_COLUMNS
+from cardmart.cleaning.transactions import accepted_records, quarantined_records, screen_delivery
+from cardmart.incremental import change_feed, customers, followers
+from cardmart.incremental.restatement import restate_months
 from cardmart.incremental.writes import append_new
 from cardmart.marts.catalog import MARTS
 from cardmart.marts.finance import finance_monthly_by_date
 from cardmart.plans.reports import table_totals
 from cardmart.plans.workspace import Workspace
-from cardmart.sources.warehouse import Table
+from cardmart.sources.scratch import stage
 
 
 def merge_transaction_updates(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed of new, corrected and removed payments into the stored transactions."""
-    return ledger.current_rows(_merged_ledger(Workspace(spark, source_dir, warehouse_dir)))
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    _apply_feed(workspace, tables.TRANSACTIONS)
+    return workspace.changes.with_last_seq(workspace.transactions, "id")
 
 
 def restate_finance_monthly(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed, bring the stored monthly mart up to date, and show which months changed."""
-    workspace = Workspace(spark, source_dir, warehouse_dir)
-    mart = workspace.warehouse.table("marts.finance_monthly")
+    workspace, name = Workspace(spark, source_dir, warehouse_dir), "marts.finance_monthly"
+    mart, cleaned = map(workspace.stored(tables.TRANSACTIONS).table, (name, tables.TRANSACTIONS))
     if not mart.exists():
-        mart.replace(finance_monthly_by_date(workspace.facts))
-    return ledger.restate_months(mart, _merged_ledger(workspace), workspace.cards)
+        first = finance_monthly_by_date(workspace.facts)
+        mart.replace(first, settings=workspace.settings(name), basis=cleaned.notes["basis"])
+    _apply_feed(workspace, tables.TRANSACTIONS)
+    return restate_months(mart, cleaned, workspace.cards, workspace.settings(name))
+
+
+def apply_updates_to_star(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Carry the feed through to the stored facts and all marts, keeping existing keys."""
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    _apply_feed(workspace, tables.FACT)
+    facts = workspace.stored("marts").read(tables.FACT)
+    return workspace.changes.with_last_seq(facts, "transaction_id")
 
 
 def rebuild_with_updates(
@@ -37,13 +54,29 @@ def rebuild_with_updates(
 ) -> DataFrame:
     """Merge the feed, then rebuild the star and all marts from the corrected payments.
 
-    Returns the control figures of the fact table and the marts. Surrogate keys may shift.
+    Returns the control figures of the fact table and the marts. Keys are given out afresh, which
+    closes the gaps that removed payments left, and merchants are placed anew.
     """
     workspace = Workspace(spark, source_dir, warehouse_dir)
-    cleaned = workspace.stored(tables.TRANSACTIONS).table(tables.TRANSACTIONS)
-    ledger.replace_cleaned(cleaned, _merged_ledger(workspace))
+    _apply_feed(workspace, tables.TRANSACTIONS)
+    is_fresh = workspace.holds(tables.FACT) and not workspace.warehouse.table(tables.FACT).patches()
+    redo = () if is_fresh else (tables.DIM_DATE, tables.DIM_MERCHANT)
     rebuilt = [tables.FACT, *(f"marts.{name}" for name in MARTS)]
-    return table_totals(workspace.stored(*rebuilt), rebuilt)
+    return table_totals(workspace.stored(*rebuilt, redo=redo), rebuilt)
+
+
+def current_payment_history(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the delivery and the feed, and return the one history that analyses of payments read.
+
+    Each row's ``origin`` is ``history``, ``delivery`` or ``update``.
+    """
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    workspace.stored(tables.FACT, tables.PAYMENTS, "quarantine")
+    for load in append_fact_delivery, apply_updates_to_star:
+        load(spark, source_dir, str(workspace.warehouse.folder))
+    return workspace.payments(*PAYMENT_COLUMNS, "origin")
 
 
 def late_arrival_report(
@@ -57,10 +90,21 @@ def late_arrival_report(
 def append_fact_delivery(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Add the delivered payment files to the stored star, keeping all existing keys."""
+    """Add the delivered payment files to the stored star, keeping all existing keys.
+
+    Returns the facts appended.
+    """
     workspace = Workspace(spark, source_dir, warehouse_dir)
-    lines = workspace.sources.table("transaction_lines")
-    return delivery.append_delivery(workspace.stored(tables.FACT), lines)
+    fact = workspace.warehouse.table(tables.FACT)
+    # After a stop, the facts that are still to come count as appended by this run.
+    workspace.stored(tables.TRANSACTIONS if workspace.is_built(tables.FACT) else tables.FACT)
+    highest = followers.highest_fact_key(fact)
+
+    screened = stage(screen_delivery(workspace.sources.table("transaction_lines")))
+    quarantine = workspace.warehouse.table("quarantine.deliveries")
+    append_new(quarantine, quarantined_records(screened), ["line_no", "file_name"])
+    workspace.changes.add_delivery(accepted_records(screened), workspace.transactions)
+    return workspace.stored(tables.FACT).read(tables.FACT).where(f"transaction_key > {highest}")
 
 
 def upsert_dim_customer(
@@ -76,7 +120,8 @@ def upsert_dim_customer(
     quarantine = warehouse.table("quarantine.user_updates")
     append_new(quarantine, customers.unusable_updates(updates), ["seq"])
     cleaned = customers.clean_updates(updates, workspace.sources.aliases(), workspace.as_of)
-    return customers.upsert_customers(warehouse.table(tables.DIM_CUSTOMER), cleaned)
+    applied = warehouse.table("transformation.applied_user_updates")
+    return customers.upsert_customers(warehouse.table(tables.DIM_CUSTOMER), applied, cleaned)
 
 
 def customer_history(
@@ -98,16 +143,13 @@ def transactions_with_profile(
     return customers.transactions_with_profile(payments, _history(workspace))
 
 
-def _merged_ledger(workspace: Workspace) -> Table:
-    """The ledger with all deliveries and the feed applied."""
-    table, cleaned = map(workspace.warehouse.table, (tables.LEDGER, tables.TRANSACTIONS))
-    ledger.follow_cleaned(table, cleaned, workspace.transactions)
-
+def _apply_feed(workspace: Workspace, target: str) -> None:
+    """Log what the feed changes, and bring ``target`` and the tables before it up to date."""
+    quarantine = workspace.stored(target).table("quarantine.transaction_updates")
     updates = workspace.sources.table("transaction_updates")
-    quarantine = workspace.warehouse.table("quarantine.transaction_updates")
     append_new(quarantine, change_feed.invalid_messages(updates), ["seq"])
-    ledger.merge_updates(table, updates)
-    return table
+    workspace.changes.add_messages(updates)
+    workspace.stored(target)
 
 
 def _history(workspace: Workspace) -> DataFrame:

@@ -10,11 +10,12 @@ from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 
 MAX_FOLDERS_PER_PART = 200
+UNDATED = "undated"
 
 
 def month_part(moment: Column) -> Column:
     """The label of a row's part in a table divided by month."""
-    return F.coalesce(F.left(moment.cast("date").cast("string"), F.lit(7)), F.lit("undated"))
+    return F.coalesce(F.left(moment.cast("date").cast("string"), F.lit(7)), F.lit(UNDATED))
 
 
 def part_labels(df: DataFrame, part: Column) -> list[str]:
@@ -42,9 +43,16 @@ def append_rows(table: Table, rows: DataFrame, part: Column | None = None, **not
     table.replace_parts(table.read(crowded).unionByName(rows), part, crowded, **notes)
 
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose non-null keys the table does not hold yet."""
-    if not (table.exists() and table.parts()):
-        append_rows(table, rows)
-    elif not (new := absent_from(stage(rows), table.read(), keys)).isEmpty():
-        append_rows(table, new)
+def append_new(
+    table: Table, rows: DataFrame, keys: Sequence[str], part: Column | None = None
+) -> None:
+    """Append the rows whose non-null keys the table does not hold yet. The first is an integer."""
+    if table.exists() and table.parts():
+        rows = stage(rows)
+        if rows.isEmpty():
+            return
+        held = table.read(None if part is None else part_labels(rows, part))
+        rows = absent_from(rows, held, keys)
+        if rows.isEmpty():
+            return
+    append_rows(table, rows, part)

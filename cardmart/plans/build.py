@@ -1,30 +1,42 @@
 """Building the warehouse, and picking a build up again.
 
-Each stored table notes the build it belongs to and which edition of every input it was made from.
-That is all a new process needs to tell finished tables from missing and outdated ones. Surrogate
-keys can shift whenever a dimension is rebuilt, so this is what keeps stale keys out of the fact.
+Each stored table notes the build it belongs to, the source files and date that it was made from,
+the edition of every input, and how far it has followed the log of changes. That is all a new
+process needs to tell finished tables from missing and outdated ones. Surrogate keys can shift
+whenever a dimension is rebuilt, so this is what keeps stale keys out of the fact.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
+import os
 import uuid
 from collections.abc import Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.plans.steps import DEFAULT_AS_OF, warehouse_steps
+from cardmart.incremental.change_log import ChangeLog
+from cardmart.plans.steps import AS_OF, warehouse_steps
 from cardmart.sources import scratch
 from cardmart.sources.folder import SourceFolder
 from cardmart.sources.journal import Journal
-from cardmart.sources.warehouse import MissingTable, Warehouse
+from cardmart.sources.warehouse import MissingTable, Table, Warehouse
+
+AS_OF_VARIABLE = "CARDMART_AS_OF"
 
 log = logging.getLogger(__name__)
 
 
+def today() -> dt.date:
+    """The day that ages and recency count from. A scheduler can pin it in ``CARDMART_AS_OF``."""
+    pinned = os.environ.get(AS_OF_VARIABLE)
+    return dt.date.fromisoformat(pinned) if pinned else dt.date.today()
+
+
 class Build:
     """The latest build of a warehouse. The name of a layer stands for all its tables."""
 
@@ -35,12 +47,14 @@ class Build:
         as_of: dt.date | None = None,
         strict: bool = False,
     ):
-        begun = _builds(warehouse).latest() or {"number": 0, "as_of": DEFAULT_AS_OF.isoformat()}
+        latest = _builds(warehouse).latest() or {"build": 0, "as_of": today().isoformat()}
         self.sources = sources
         self.warehouse = warehouse
-        self.as_of = as_of or dt.date.fromisoformat(begun["as_of"])
+        self.changes = ChangeLog(warehouse)
+        self.as_of = as_of or dt.date.fromisoformat(latest["as_of"])
         self.steps = warehouse_steps(sources, self.as_of, strict)
-        self._number = begun["number"]
+        self._number, self._strict = latest["build"], strict
+        self._fingerprint = functools.cache(sources.fingerprint)
 
     @classmethod
     def begin(
@@ -48,19 +62,19 @@ class Build:
         spark: SparkSession,
         source_dir: str,
         warehouse_dir: str,
-        as_of: dt.date = DEFAULT_AS_OF,
+        as_of: dt.date | None = None,
         strict: bool = False,
     ) -> Build:
         """Record a new build, in which no table is finished yet. Old tables stay readable."""
         sources, warehouse = SourceFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-        builds = _builds(warehouse)
-        settings = {"source_dir": str(sources.folder), "as_of": as_of.isoformat(), "strict": strict}
-        builds.add(settings, builds.latest())
-        return cls(sources, warehouse, as_of, strict)
+        build = cls(sources, warehouse, as_of or today(), strict)
+        build._number += 1
+        build._record(strict=strict)
+        return build
 
     @classmethod
     def reopen(cls, spark: SparkSession, warehouse_dir: str) -> Build:
-        """The build last begun in this warehouse, with the settings that it was given."""
+        """The build last begun in this warehouse, with the settings that it was last given."""
         warehouse = Warehouse(spark, warehouse_dir)
         settings = _builds(warehouse).latest()
         if settings is None:
@@ -76,55 +90,106 @@ class Build:
         """
         if targets is None:
             targets = [name for name, step in self.steps.items() if not step.on_request]
-        wanted = self._with_inputs(self._resolve(targets))
-        outdated = self._outdated(self._resolve(redo))
-        pending = [name for name in self.steps if name in wanted and name in outdated]
+        self._record()
+        self._fingerprint.cache_clear()
+        wanted = self._with_inputs(self.resolve(targets))
+        outdated, behind = self.stale(wanted, self.resolve(redo))
+        pending = [name for name in self.steps if name in wanted and name in outdated | behind]
 
         started: dict[str, Future] = {}
         with ThreadPoolExecutor(max_workers=len(self.steps)) as pool:
             for name in pending:
                 waits = [started[other] for other in self._upstream(name) if other in started]
-                store = inheritable_thread_target(self.warehouse.spark)(self._store)
-                started[name] = pool.submit(store, name, waits)
+                update = inheritable_thread_target(self.warehouse.spark)(self._update)
+                started[name] = pool.submit(update, name, name in outdated, waits)
         for future in started.values():
             future.result()
         return pending
 
     def rerun_from(self, start: str) -> list[str]:
         """Rebuild ``start`` and all that depends on it. Its inputs must be finished."""
-        first = self._resolve([start])
-        if missing := (self._with_inputs(first) - first) & self._outdated():
+        first = self.resolve([start])
+        inputs = self._with_inputs(first) - first
+        if missing := inputs & self.stale(inputs)[0]:
             raise MissingTable(f"Cannot begin at {start}: {', '.join(sorted(missing))} not built")
         return self.run(redo=first)
 
-    def is_finished(self, name: str) -> bool:
-        """Whether this build has stored the table, from its inputs as they now are."""
-        notes = self.warehouse.table(name).notes
-        return notes.get("build") == self._number and notes["inputs"] == self._input_states(name)
+    def stale(
+        self, names: Collection[str], redo: Collection[str] = ()
+    ) -> tuple[set[str], set[str]]:
+        """Of these tables and all before them: those to rebuild, and those behind the log."""
+        outdated, behind, logged = set(redo), set(), self.changes.position
+        concerned = self._with_inputs(names, followed=True)
+        for name in filter(concerned.__contains__, self.steps):
+            step = self.steps[name]
+            moving = outdated | behind if step.is_summary else outdated
+            if moving.intersection(self._upstream(name)) or not (notes := self._valid_notes(name)):
+                outdated.add(name)
+            elif step.absorb and notes["basis"]["position"] < logged:
+                behind.add(name)
+        return outdated, behind
+
+    def settings(self, name: str) -> dict[str, str]:
+        """The state of the source files, and the month, that a table depends on in the end.
+
+        A source whose files have been taken away is left out, so that its last load stands.
+        """
+        names = {one for table in self._with_inputs([name]) for one in self.steps[table].settings}
+        found = {
+            one: f"{self.as_of:%Y-%m}" if one == AS_OF else self._fingerprint(one) for one in names
+        }
+        return {one: state for one, state in found.items() if state}
 
-    def _store(self, name: str, waits: list[Future]) -> None:
+    def _valid_notes(self, name: str) -> dict | None:
+        """The table's notes, if this build made it from the sources and inputs as they now are."""
+        notes = self.warehouse.table(name).notes
+        is_valid = (
+            notes.get("build") == self._number
+            and notes["settings"].items() >= self.settings(name).items()
+            and notes["inputs"] == self._input_states(name)
+        )
+        return notes if is_valid else None
+
+    def _record(self, **changed) -> None:
+        """Keep the folder and date for later jobs that are given none."""
+        builds = _builds(self.warehouse)
+        latest = builds.latest()
+        given = {"source_dir": str(self.sources.folder), "as_of": self.as_of.isoformat()}
+        entry = (latest or {"strict": self._strict}) | given | {"build": self._number} | changed
+        if entry != latest:
+            builds.add(entry, latest)
+
+    def _update(self, name: str, rebuild: bool, waits: list[Future]) -> None:
         for future in waits:
             future.result()
         step, table = self.steps[name], self.warehouse.table(name)
+        if rebuild:
+            with scratch.scoped(self.warehouse.spark):
+                self._rebuild(name)
+        for batch in self.changes.after(table.notes["basis"]) if step.absorb else ():
+            with scratch.scoped(self.warehouse.spark):
+                step.absorb(table, batch, *map(self.warehouse.read, step.inputs[1:]))
+        log.info("Stored %s", name)
+
+    def _rebuild(self, name: str) -> None:
+        step, table, edition = self.steps[name], self.warehouse.table(name), uuid.uuid4().hex
+        inputs = [self.warehouse.table(other) for other in step.inputs]
         notes = {
-            "build": self._number, "edition": uuid.uuid4().hex, "inputs": self._input_states(name)
+            "build": self._number,
+            "edition": edition,
+            "settings": self.settings(name),
+            "inputs": self._input_states(name),
+            "basis": inputs[0].notes["basis"] if inputs else {"load": edition, "position": 0},
+            "sorted_by": step.sorted_by,
         }
+        read = _plain_files if step.reads_files else Table.read
+        rows = step.compute(*map(read, inputs))
         layer, source = name.split(".")
-        with scratch.scoped(self.warehouse.spark):
-            rows = step.compute(*map(self.warehouse.read, step.inputs))
-            if layer == "ingestion" and not self.sources.csv_paths(source):
-                # A source that is Parquet already is used where it lies.
-                table.attach(self.sources.parquet_path(f"raw_{source}"), rows.schema, **notes)
-            else:
-                table.replace(rows, **notes)
-        log.info("Stored %s", name)
-
-    def _outdated(self, redo: Collection[str] = ()) -> set[str]:
-        outdated = set(redo)
-        for name in self.steps:
-            if outdated.intersection(self._upstream(name)) or not self.is_finished(name):
-                outdated.add(name)
-        return outdated
+        if layer == "ingestion" and not self.sources.csv_paths(source):
+            # A source that is Parquet already is used where it lies.
+            table.attach(self.sources.parquet_path(f"raw_{source}"), rows.schema, **notes)
+        else:
+            table.replace(rows, **notes)
 
     def _input_states(self, name: str) -> dict[str, int | str | None]:
         upstream = {other: self.warehouse.table(other) for other in self._upstream(name)}
@@ -135,14 +200,14 @@ class Build:
     def _upstream(self, name: str) -> tuple[str, ...]:
         return self.steps[name].inputs + self.steps[name].follows
 
-    def _with_inputs(self, names: Collection[str]) -> set[str]:
+    def _with_inputs(self, names: Collection[str], followed: bool = False) -> set[str]:
         needed = set(names)
         for name in reversed(self.steps):
             if name in needed:
-                needed.update(self.steps[name].inputs)
+                needed.update(self._upstream(name) if followed else self.steps[name].inputs)
         return needed
 
-    def _resolve(self, wanted: Iterable[str]) -> set[str]:
+    def resolve(self, wanted: Iterable[str]) -> set[str]:
         """Full table names for names such as ``curated.dim_card``, ``dim_card`` or ``marts``."""
         names = set()
         for word in wanted:
@@ -153,5 +218,9 @@ class Build:
         return names
 
 
+def _plain_files(table: Table) -> DataFrame:
+    return scratch.stage(table.read()) if table.patches() else table.read()
+
+
 def _builds(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.folder / "_builds")

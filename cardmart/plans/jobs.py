@@ -5,28 +5,51 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.plans.build import Build
+from cardmart.plans.build import Build, today
 from cardmart.plans.reports import raw_layer_totals, table_totals
-from cardmart.plans.steps import DEFAULT_AS_OF
+from cardmart.plans.workspace import Workspace
+from cardmart.sources.folder import SourceFolder
+from cardmart.sources.warehouse import Warehouse
 
 
 def load_raw_layer(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """Load the four source files unchanged into all-text tables, replacing any earlier load."""
-    build = Build.begin(spark, source_dir, warehouse_dir)
-    build.run(["ingestion"])
-    return raw_layer_totals(build.warehouse)
+    workspace = Workspace(spark, source_dir, warehouse_dir)
+    return raw_layer_totals(workspace.stored("ingestion", redo=["ingestion"]))
+
+
+def refresh_table(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    table: str,
+    as_of: dt.date | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Serve any one table, after reloading and rebuilding whatever it needs that has gone stale.
+
+    Changed source files are noticed by their size and time. The date is today unless given.
+    """
+    sources, warehouse = SourceFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
+    build = Build(sources, warehouse, as_of or today(), strict)
+    name, *others = sorted(build.resolve([table]))
+    if others:
+        raise ValueError(f"{table} could be any of {name}, {', '.join(others)}")
+    build.run([name])
+    return warehouse.read(name)
 
 
 def build_warehouse(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Turn the four source files into the raw, cleaned, star and mart tables.
 
-    Every table is replaced whole. Returns the row count and control total of each.
+    Every table is replaced whole, and the date is today unless given. Returns the row count and
+    control total of each table.
     """
     build = Build.begin(spark, source_dir, warehouse_dir, as_of, strict)
     build.run()

@@ -19,14 +19,15 @@ from cardmart.cleaning.transactions import (
     timed_transactions,
 )
 from cardmart.cleaning.users import clean_users, rejected_users
+from cardmart.incremental import followers
 from cardmart.marts.catalog import MARTS
 from cardmart.schemas import SOURCE_COLUMNS
 from cardmart.sources.folder import SourceFolder
 from cardmart.star import dimensions
 from cardmart.star.fact import Dimensions, fact_transactions
 
-# Ages and recency are worked out for a stated day rather than today, so that reruns agree.
-DEFAULT_AS_OF = dt.date(2025, 6, 15)
+AS_OF = "as_of"
+ALIASES = "label_aliases"
 
 REJECTS = {"transactions": rejected_transactions, "users": rejected_users, "cards": rejected_cards}
 
@@ -41,53 +42,79 @@ class Step:
 
     Attributes:
         compute: Takes the stored ``inputs``, in order, and returns the table's rows.
+        settings: What else the rows depend on: the files of a source, or the date ``AS_OF``.
+        absorb: Takes the table, a batch of logged changes and the other inputs, and applies the
+            batch. Such a table is rebuilt only when an input is.
         follows: Further tables that count as inputs in deciding whether this one is outdated.
-        is_summary: Any change of an input outdates it. Other tables are outdated only when an input
-            is rebuilt, because the incremental jobs extend them together with their inputs.
+        is_summary: Any change of an input outdates it.
+        reads_files: Its inputs must be plain scans, so a patched one is copied first.
+        sorted_by: The columns by which each of its files is sorted.
         on_request: A build of the whole warehouse leaves it out.
     """
 
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
+    absorb: Callable[..., None] | None = None
     follows: tuple[str, ...] = ()
     is_summary: bool = False
+    reads_files: bool = False
+    sorted_by: tuple[str, ...] = ()
     on_request: bool = False
 
 
 def warehouse_steps(sources: SourceFolder, as_of: dt.date, strict: bool) -> dict[str, Step]:
     """All steps by table name, each after the steps that it depends on."""
 
-    def cleaning(source: str, clean: Callable[[DataFrame], DataFrame]) -> Step:
+    def cleaning(source: str, clean: Callable[[DataFrame], DataFrame], **options) -> Step:
         def compute(raw: DataFrame) -> DataFrame:
             if strict and source in REJECTS:
                 _refuse_rejects(source, raw)
             return clean(raw)
 
-        return Step(compute, (f"ingestion.{source}",))
+        return Step(compute, (f"ingestion.{source}",), **options)
 
     return {
-        **{f"ingestion.{source}": Step(partial(sources.raw, source)) for source in SOURCE_COLUMNS},
+        **{
+            f"ingestion.{source}": Step(partial(sources.raw, source), settings=(source,))
+            for source in SOURCE_COLUMNS
+        },
         **{
             f"quarantine.{source}": Step(rejects, (f"ingestion.{source}",))
             for source, rejects in REJECTS.items()
         },
-        tables.TRANSACTIONS: cleaning("transactions", clean_transactions),
-        tables.USERS: cleaning("users", lambda raw: clean_users(raw, sources.aliases(), as_of)),
-        tables.CARDS: cleaning("cards", lambda raw: clean_cards(raw, sources.aliases())),
+        tables.TRANSACTIONS: cleaning(
+            "transactions", clean_transactions, absorb=followers.update_transactions
+        ),
+        tables.USERS: cleaning(
+            "users", lambda raw: clean_users(
+                raw, sources.aliases(), as_of
+            ), settings=(ALIASES, AS_OF)
+        ),
+        tables.CARDS: cleaning(
+            "cards", lambda raw: clean_cards(raw, sources.aliases()), settings=(ALIASES,)
+        ),
         tables.MCC: cleaning("mcc", clean_mcc),
         tables.PAYMENTS: Step(
             lambda raw: dedup_transactions(timed_transactions(raw)),
             ("ingestion.transactions",),
             on_request=True,
         ),
-        tables.DIM_DATE: Step(dimensions.dim_date, (tables.TRANSACTIONS,)),
+        tables.DIM_DATE: Step(
+            dimensions.dim_date, (tables.TRANSACTIONS,), absorb=followers.extend_calendar
+        ),
         tables.DIM_CUSTOMER: Step(dimensions.dim_customer, (tables.USERS,)),
         tables.DIM_CARD: Step(dimensions.dim_card, (tables.CARDS,)),
-        tables.DIM_MERCHANT: Step(dimensions.dim_merchant, (tables.TRANSACTIONS,)),
+        tables.DIM_MERCHANT: Step(
+            dimensions.dim_merchant, (tables.TRANSACTIONS,), absorb=followers.extend_merchants
+        ),
         tables.DIM_MCC: Step(dimensions.dim_mcc, (tables.MCC,)),
         tables.FACT: Step(
             lambda transactions, *stored: fact_transactions(transactions, Dimensions(*stored)),
             (tables.TRANSACTIONS, *tables.DIMENSIONS),
+            absorb=followers.update_facts,
+            reads_files=True,
+            sorted_by=("date_key",),
         ),
         **{
             f"marts.{name}": Step(mart.build, mart.inputs, follows=(tables.FACT,), is_summary=True)

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmart import tables
 from cardmart.cleaning.payments import PAYMENT_COLUMNS, payments
@@ -23,10 +24,10 @@ log = logging.getLogger(__name__)
 class Workspace:
     """A source folder together with the warehouse built from it.
 
-    A table is read from the warehouse if it is stored there. Otherwise it is derived from the
-    sources as part of the job's own plan, so that the job pays only for the columns it uses.
-    Without a ``warehouse_dir``, whatever a job stores lasts until the application ends. The date
-    ``as_of`` defaults to that of the warehouse's latest build.
+    A table is read from the warehouse if it is stored there and up to date. Otherwise it is derived
+    from the sources as part of the job's own plan, so that the job pays only for the columns it
+    uses. Without a ``warehouse_dir``, whatever a job stores lasts until the application ends. The
+    date ``as_of`` defaults to the one that the warehouse was last given, or else to today.
     """
 
     def __init__(
@@ -41,21 +42,29 @@ class Workspace:
         self.warehouse = Warehouse(spark, warehouse_dir or new_folder(spark))
         self._build = Build(self.sources, self.warehouse, as_of, strict)
         self.as_of = self._build.as_of
+        self.changes = self._build.changes
+        self.settings = self._build.settings
 
     def holds(self, name: str) -> bool:
-        """Whether the warehouse has the table, and it is not outdated."""
-        return self._build.is_finished(name)
+        """Whether the warehouse has the table, and nothing that it depends on has changed."""
+        return not any(name in stale for stale in self._build.stale([name]))
+
+    def is_built(self, name: str) -> bool:
+        """Whether the warehouse has the table, and it lacks at most some logged changes."""
+        return name not in self._build.stale([name])[0]
 
     def table(self, name: str) -> DataFrame:
         """A raw, cleaned or dimension table: the stored one, or else a plan that derives it."""
         if self.holds(name):
             return self.warehouse.read(name)
         step = self._build.steps[name]
+        if step.absorb and self._has_changes():
+            return self.stored(name).read(name)
         return step.compute(*map(self.table, step.inputs))
 
-    def stored(self, *names: str) -> Warehouse:
-        """The warehouse, after building whichever of the named tables it lacks."""
-        self._build.run(names)
+    def stored(self, *names: str, redo: Iterable[str] = ()) -> Warehouse:
+        """The warehouse, after bringing the named tables up to date."""
+        self._build.run(names, redo)
         return self.warehouse
 
     def publish(self, name: str, *companions: str) -> DataFrame:
@@ -68,16 +77,23 @@ class Workspace:
     def raw(self, source: str) -> DataFrame:
         return self.table(f"ingestion.{source}")
 
-    @cached_property
+    @property
     def transactions(self) -> DataFrame:
         return self.table(tables.TRANSACTIONS)
 
     def payments(self, *columns: str) -> DataFrame:
-        """One row per transaction id, with the named columns or all of them."""
+        """One row per transaction id, deliveries and corrections included.
+
+        It has the named columns, by default all but ``origin``: history, delivery or update.
+        """
         columns = columns or PAYMENT_COLUMNS
         if self.holds(tables.PAYMENTS):
-            return self.warehouse.read(tables.PAYMENTS).select("transaction_id", *columns)
-        return payments(timed_transactions(self.raw("transactions")), columns)
+            loaded = self.warehouse.read(tables.PAYMENTS)
+        else:
+            values = [name for name in columns if name != "origin"]
+            loaded = payments(timed_transactions(self.raw("transactions")), values)
+        loaded = loaded.withColumn("origin", F.lit("history")).select("transaction_id", *columns)
+        return self.changes.laid_over(loaded) if self._has_changes() else loaded
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -101,11 +117,14 @@ class Workspace:
         """The rows of the fact table, with natural keys in place of surrogate ones."""
         return natural_facts(self.transactions, repeated_card_ids(self.cards))
 
+    def _has_changes(self) -> bool:
+        return self.changes.position > 0 and self.holds(tables.RAW_TRANSACTIONS)
+
     def _dimension(
         self, name: str, derive: Callable[[DataFrame], DataFrame], cleaned: str
     ) -> DataFrame:
         """A dimension without its surrogate key, which saves numbering one that is not stored."""
-        if self.holds(name):
-            rows = self.warehouse.read(name)
+        if self.is_built(name):
+            rows = self.table(name)
             return rows.drop(rows.columns[0])
         return derive(self.table(cleaned))

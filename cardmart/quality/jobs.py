@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardmart import tables
 from cardmart.cleaning import cards, categories, transactions, users
 from cardmart.operators.reshape import union_all
+from cardmart.incremental.writes import part_labels
 from cardmart.plans.workspace import Workspace
 from cardmart.quality import (
     accounting,
@@ -81,15 +82,27 @@ def parse_transaction_csv(
 def validate_transaction_files(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store delivered records as accepted or quarantined, and account for those of each file."""
+    """Store delivered records as accepted or quarantined, and account for those of each file.
+
+    Only the records of these files are replaced; those of files validated earlier stay.
+    """
     workspace = Workspace(spark, source_dir, warehouse_dir)
     lines = workspace.sources.table("transaction_lines")
     screened = transactions.screen_delivery(lines)
-    accepted = workspace.warehouse.table("deliveries.accepted")
-    quarantined = workspace.warehouse.table("quarantine.deliveries")
-    accepted.replace(transactions.accepted_records(screened))
-    quarantined.replace(transactions.quarantined_records(screened))
-    return accounting.file_outcomes(lines, accepted.read(), quarantined.read())
+    part = F.sha1("file_name")
+    files = part_labels(lines, part)
+
+    def store(name: str, records: DataFrame) -> DataFrame:
+        table = workspace.warehouse.table(name)
+        table.create_if_missing(records.schema)
+        table.replace_parts(records, part, files)
+        return table.read(files)
+
+    return accounting.file_outcomes(
+        lines,
+        store("deliveries.accepted", transactions.accepted_records(screened)),
+        store("quarantine.validated_files", transactions.quarantined_records(screened)),
+    )
 
 
 def row_count_audit(

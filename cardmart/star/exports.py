@@ -1,14 +1,15 @@
 """Copies of the star for people and tools outside the warehouse. Neither holds a card number."""
 
-import datetime as dt
 import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.calendar import month_start
 from cardmart.functions.money import total
+from cardmart.incremental.followers import months_changed
+from cardmart.incremental.writes import UNDATED, month_part, part_labels
+from cardmart.operators.joins import in_ranges_of
 from cardmart.sources.warehouse import Table
 from cardmart.star.dimensions import LOCATION
 from cardmart.star.fact import DIMENSION_KEYS, Dimensions
@@ -32,30 +33,38 @@ def widen_facts(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return wide.select(*fact.columns, *(name for name in wide.columns if name not in fact.columns))
 
 
-def update_export(export: Table, fact: Table, dimensions: Dimensions) -> None:
+def update_export(export: Table, fact: Table, cleaned: Table, dimensions: Dimensions) -> None:
     """Bring an export with one ``year=/month=`` folder per month in line with the fact table.
 
-    Keys shift when the fact table is rebuilt, so a new edition is exported whole, to a new folder.
-    Within an edition facts are only appended, and just the months that gained any are replaced.
+    Just the months that deliveries and corrections have changed are replaced. If the fact table
+    was rebuilt, so that keys have shifted, or a month has lost all its facts, the whole export is
+    written to a new folder.
     """
     facts, edition = fact.read(), fact.notes["edition"]
     wide = widen_facts(facts, dimensions)
-    if export.notes.get("fact_edition") != edition:
-        folder = export.new_data_folder()
+    can_follow = export.notes.get("fact_edition") == edition
+    if can_follow and (months := months_changed(cleaned, export.notes["basis"])):
+        days = facts_of_months(facts, dimensions, months).join(dimensions.dates, "date_key", "left")
+        if can_follow := part_labels(days, month_part(F.col("full_date"))) == months:
+            republish_months(facts, dimensions, *export.paths(), months)
+    (folder,) = export.paths() if can_follow else [export.new_data_folder()]
+    if not can_follow:
         _monthly_writer(wide).parquet(folder)
-    else:
-        (folder,) = export.paths()
-        appended = wide.where(F.col("transaction_key") > export.notes["fact_count"])
-        months = appended.select(month_start(F.col("full_date"))).distinct().collect()
-        republish_months(wide, folder, [month for (month,) in months])
-    export.attach(folder, wide.schema, fact_edition=edition, fact_count=facts.count())
-
-
-def republish_months(wide: DataFrame, folder: str, months: Collection[dt.date | None]) -> None:
-    """Replace some months of an export and no others. None stands for the undated facts."""
-    month = month_start(F.col("full_date"))
-    is_dated_month = month.isin([day.replace(day=1) for day in months if day])
-    writer = _monthly_writer(wide.where(is_dated_month | (month.isNull() & (None in months))))
+    export.attach(folder, wide.schema, fact_edition=edition, basis=fact.notes["basis"])
+
+
+def facts_of_months(facts: DataFrame, dimensions: Dimensions, months: Collection[str]) -> DataFrame:
+    """The facts of months such as ``2024-01`` or ``undated``. The rest of the table is not read."""
+    days = dimensions.dates.where(month_part(F.col("full_date")).isin(months)).select("date_key")
+    dated = facts.where(in_ranges_of(days, "date_key")).join(days, "date_key", "left_semi")
+    return facts.where(F.isnull("date_key") & (UNDATED in months)).unionByName(dated)
+
+
+def republish_months(
+    facts: DataFrame, dimensions: Dimensions, folder: str, months: Collection[str]
+) -> None:
+    """Replace some months of an export and no others."""
+    writer = _monthly_writer(widen_facts(facts_of_months(facts, dimensions, months), dimensions))
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import tables
+from cardmart.incremental.writes import UNDATED
 from cardmart.plans.workspace import Workspace
+from cardmart.sources import scratch
 from cardmart.star import exports
 from cardmart.star.fact import Dimensions
 
@@ -72,11 +74,12 @@ def export_facts_by_month(
     warehouse = Workspace(spark, source_dir, warehouse_dir).stored(tables.FACT)
     fact, export = warehouse.table(tables.FACT), warehouse.table("exports.facts_by_month")
     dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
-    exports.update_export(export, fact, dimensions)
+    exports.update_export(export, fact, warehouse.table(tables.TRANSACTIONS), dimensions)
 
     (folder,) = export.paths()
     month = month or dimensions.dates.agg(F.max("full_date")).first()[0]
-    exports.republish_months(exports.widen_facts(fact.read(), dimensions), folder, [month])
+    label = month.isoformat()[:7] if month else UNDATED
+    exports.republish_months(fact.read(), dimensions, folder, [label])
     log.info("The monthly export is in %s", folder)
     return exports.describe_export(export.read())
 
@@ -91,11 +94,13 @@ def masked_card_export(
     """Publish the card dimension without its card numbers and security codes.
 
     Tokens are keyed by ``secret``, or else by the environment variable ``CARDMART_TOKEN_SECRET``.
+    If the dimension has to be derived first, that happens without intermediate files.
     """
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"Card tokens need a secret: pass one, or set {SECRET_VARIABLE}")
     workspace = Workspace(spark, source_dir, warehouse_dir)
     export = workspace.warehouse.table("exports.masked_cards")
-    export.replace(exports.mask_cards(workspace.table(tables.DIM_CARD), secret.encode()))
+    with scratch.in_memory():
+        export.replace(exports.mask_cards(workspace.table(tables.DIM_CARD), secret.encode()))
     return export.read()

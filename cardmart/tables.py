@@ -1,11 +1,13 @@
 """Names of the warehouse tables that several jobs read."""
 
+RAW_TRANSACTIONS = "ingestion.transactions"
+
 TRANSACTIONS = "transformation.transactions"
 USERS = "transformation.users"
 CARDS = "transformation.cards"
 MCC = "transformation.mcc"
 PAYMENTS = "transformation.payments"
-LEDGER = "transformation.ledger"
+CHANGES = "transformation.changes"
 
 DIM_DATE = "curated.dim_date"
 DIM_CUSTOMER = "curated.dim_customer"

@@ -5,11 +5,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardmart.operators import ordering
-from cardmart.plans.build import Build
+from cardmart.plans.build import AS_OF_VARIABLE, Build
 from cardmart.sources.scratch import CHECKPOINT_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The day for which the SQL definitions state ages and recency.
+os.environ[AS_OF_VARIABLE] = "2025-06-15"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

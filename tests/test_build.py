@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 from cardmart import cli, tables
 from cardmart.marts.catalog import MARTS
 from cardmart.plans import jobs, steps
-from cardmart.plans.build import Build
+from cardmart.plans.build import AS_OF_VARIABLE, Build
 from cardmart.plans.workspace import Workspace
 from cardmart.schemas import SOURCE_COLUMNS
 from cardmart.sources.csv_files import MalformedRecord
 from cardmart.sources.warehouse import MissingTable, Warehouse
-from tests.builders import awkward_tables, payment, source_table, write_csv_sources, write_sources
+from tests.builders import (
+    awkward_tables,
+    payment,
+    replace_tables,
+    source_table,
+    text_row,
+    write_csv_sources,
+    write_sources,
+)
 from tests.comparison import assert_same_rows, rows_of
 
 ROWS = awkward_tables(seed=2)
@@ -132,3 +140,43 @@ def test_the_command_line_runs_jobs_and_sql(spark, built, csv_dir, tmp_path, cap
     statement = "SELECT concat(count(*), ' codes') FROM curated.dim_mcc"
     cli.main(["sql", str(built[0].folder), statement])
     assert "4 codes" in capsys.readouterr().out
+
+
+def test_a_changed_file_or_date_rebuilds_just_what_depends_on_it(spark, tmp_path):
+    born = text_row(id=1, birth_year=1990, birth_month=3)
+    folder = write_sources(tmp_path, raw_users=[born], raw_transactions=[payment(1)])
+    target = str(tmp_path / "warehouse")
+
+    def ages(as_of):
+        mart = jobs.refresh_table(spark, folder, target, "customer_ltv", as_of)
+        return mart.select("customer_id", "current_age").collect()
+
+    assert ages(dt.date(2025, 6, 1)) == ages(dt.date(2025, 6, 30)) == [(1, 35)]
+    # A lower id shifts the customer's key, so stale facts would go to the wrong customer.
+    replace_tables(folder, raw_users=[born, text_row(id=0)])
+    assert not Workspace(spark, folder, target).holds(tables.FACT)
+    assert ages(dt.date(2025, 6, 30)) == [(1, 35)]
+    assert ages(dt.date(2040, 6, 1)) == [(1, 50)]
+
+    table = Warehouse(spark, target).table
+    names = ("ingestion.users", tables.FACT, tables.TRANSACTIONS, tables.DIM_CARD)
+    assert [table(name).version for name in names] == [2, 3, 1, 1]
+    assert Workspace(spark, folder, target).holds("marts.customer_ltv")
+
+
+def test_a_job_given_another_source_reads_that_one(spark, tmp_path):
+    clean, target = cli.batch_jobs()["clean_transactions"], str(tmp_path / "warehouse")
+    clean(spark, write_sources(tmp_path / "old", raw_transactions=[payment(1)]), target)
+    new = write_sources(tmp_path / "new", raw_transactions=[payment(2), payment(3, "x")])
+    with pytest.raises(steps.RejectedRows):
+        clean(spark, new, target, strict=True)
+    assert clean(spark, new, target).select("id").collect() == [(2,)]
+
+
+def test_the_date_is_today_unless_given_and_a_reload_keeps_it(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    folder, target = write_sources(tmp_path), str(tmp_path / "warehouse")
+    assert Workspace(spark, folder, target).as_of == dt.date.today()
+    Build.begin(spark, folder, target, AS_OF)
+    jobs.load_raw_layer(spark, folder, target)
+    assert Workspace(spark, folder, target).as_of == AS_OF

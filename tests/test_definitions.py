@@ -17,11 +17,26 @@ JOBS = {name: job for name, job in batch_jobs().items() if has_definition(name)}
 # These replace or change tables of the build, so they get a warehouse of their own.
 CHANGE_THE_BUILD = [
     *(name for name in JOBS if name.startswith(("clean_", "dim_"))),
+    "current_payment_history",
+    "merge_transaction_updates",
     "restate_finance_monthly",
     "upsert_dim_customer",
 ]
 # These store a star first if they are given none. All others derive what they need on the fly.
 NEED_THE_STAR = [*MARTS, "export_facts_by_month", "mart_reconciliation", "suspicion_rule_review"]
+SORT_COLUMNS = {
+    "finance_monthly": ["year", "month"],
+    "finance_by_state": ["net_revenue"],
+    "finance_by_category": ["net_revenue"],
+    "customer_ltv": ["lifetime_spend"],
+    "customer_channel": ["online_pct"],
+    "customer_cards": ["total_cards"],
+    "suspicious_transactions": ["full_date"],
+    "merchant_performance": ["total_transactions"],
+    "industry_growth": ["yoy_growth_pct"],
+    "merchant_errors": ["error_rate_pct"],
+    "revenue_by_geography": ["net_revenue"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +76,7 @@ def test_facts_have_dimension_keys_and_gapless_keys(spark, source_dir, warehouse
 @pytest.mark.parametrize("name", MARTS)
 def test_marts_come_in_their_order_of_presentation(spark, name, warehouse_dir):
     mart = read_mart(Warehouse(spark, warehouse_dir), name)
-    keys = [tuple(row) for row in mart.select(*MARTS[name].sort_by).collect()]
+    keys = [tuple(row) for row in mart.select(SORT_COLUMNS[name]).collect()]
     nulls = [key for key in keys if None in key]
     values = sorted((key for key in keys if None not in key), reverse=name != "finance_monthly")
     assert keys == (values + nulls if name == "industry_growth" else nulls + values)

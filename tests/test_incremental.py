@@ -1,25 +1,31 @@
 import datetime as dt
 import random
 
+import pytest
+
 from cardmart import tables
 from cardmart.definitions import definition, self_contained
-from cardmart.incremental import jobs, ledger
+from cardmart.incremental import jobs
 from cardmart.marts.catalog import MARTS
+from cardmart.payments.jobs import refund_matching
 from cardmart.plans.build import Build
 from cardmart.plans.workspace import Workspace
 from cardmart.quality import jobs as quality
 from cardmart.sources.warehouse import Warehouse
 from tests.builders import (
     awkward_tables,
+    card,
     delivered,
     message,
     payment,
+    replace_tables,
     source_table,
     text_row,
     write_sources,
 )
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_before_writing
+from tests.plans import rows_moved
 
 ROWS = awkward_tables(seed=3)
 
@@ -27,19 +33,19 @@ ROWS = awkward_tables(seed=3)
 def test_a_merge_does_not_depend_on_batching_order_or_repeats(spark, tmp_path):
     folder = write_sources(tmp_path, **ROWS)
     workspace = Workspace(spark, folder)
-    table = workspace.warehouse.table("test.ledger")
-    ledger.start_ledger(table, workspace.transactions)
+    table = workspace.stored(tables.TRANSACTIONS).table(tables.TRANSACTIONS)
 
     messages = list(ROWS["transaction_updates"])
     random.Random(0).shuffle(messages)
     batches = [source_table(spark, "transaction_updates", messages[n::3]) for n in range(3)]
     for batch in batches:
-        ledger.merge_updates(table, batch)
+        workspace.changes.add_messages(batch)
+    merged = workspace.changes.with_last_seq(workspace.transactions, "id")
     version = table.version
-    ledger.merge_updates(table, batches[0])
+    workspace.changes.add_messages(batches[0])
 
-    assert table.version == version
-    assert_matches_sql(ledger.current_rows(table), definition("merge_transaction_updates"), folder)
+    assert workspace.holds(tables.TRANSACTIONS) and table.version == version
+    assert_matches_sql(merged, definition("merge_transaction_updates"), folder)
 
 
 def test_restating_touches_only_the_months_that_changed(spark, tmp_path):
@@ -65,7 +71,7 @@ def test_restating_touches_only_the_months_that_changed(spark, tmp_path):
     warehouse = Warehouse(spark, target)
     mart = warehouse.read("marts.finance_monthly")
     assert dict(mart.select("month", "net_revenue").collect()) == {2: 7, 3: 10, 4: 10, 5: 10}
-    assert "2024-04" not in warehouse.table("transformation.ledger").notes["changed_in"]
+    assert "2024-04" not in warehouse.table(tables.TRANSACTIONS).notes["changed_in"]
     refused = warehouse.read("quarantine.transaction_updates").select("seq", "reason")
     assert sorted(refused.collect()) == [(4, "unreadable: date"), (5, "unknown_change_type")]
     again = jobs.restate_finance_monthly(spark, folder, target)
@@ -89,7 +95,7 @@ def test_a_delivery_is_appended_once_even_if_the_first_try_stops(spark, tmp_path
     assert quarantine.count() == quarantine.distinct().count() > 0
 
 
-def test_a_delivery_reaches_the_marts_and_the_ledger(spark, tmp_path):
+def test_a_delivery_reaches_the_marts_but_revives_no_deleted_id(spark, tmp_path):
     folder = write_sources(
         tmp_path,
         raw_transactions=[payment(1), payment(2)],
@@ -103,27 +109,25 @@ def test_a_delivery_reaches_the_marts_and_the_ledger(spark, tmp_path):
 
     jobs.append_fact_delivery(spark, folder, target)
     assert build.run() == [f"marts.{name}" for name in MARTS]
-    assert build.warehouse.read("marts.finance_monthly").first().net_revenue == 4320
+    assert build.warehouse.read("marts.finance_monthly").first().net_revenue == 330
     assert jobs.restate_finance_monthly(spark, folder, target).first().net_revenue == 330
 
 
 def test_corrections_reach_all_marts_and_old_messages_stay_old(spark, tmp_path):
+    folder = write_sources(tmp_path, raw_transactions=[payment(1), payment(2), payment(3)])
     target = str(tmp_path / "warehouse")
 
-    def revenues_after(batch, *messages):
-        history = [payment(1), payment(2), payment(3)]
-        folder = write_sources(
-            tmp_path / batch, raw_transactions=history, transaction_updates=messages
-        )
+    def revenues_after(*messages):
+        replace_tables(folder, transaction_updates=messages)
         report = jobs.rebuild_with_updates(spark, folder, target)
         return {row.control_total for row in report.collect()} - {None}
 
-    assert revenues_after("a", message(5, id=1, amount=100), message(6, 2, "delete")) == {110}
-    assert revenues_after("b", message(4, id=2), message(7, id=9, amount=1000)) == {1110}
+    assert revenues_after(message(5, id=1, amount=100), message(6, 2, "delete")) == {110}
+    assert revenues_after(message(4, id=2), message(7, id=9, amount=1000)) == {1110}
 
     fact = Warehouse(spark, target).table(tables.FACT)
     version = fact.version
-    assert revenues_after("c", message(3, id=1)) == {1110}
+    assert revenues_after(message(3, id=1)) == {1110}
     assert fact.version == version
 
 
@@ -170,3 +174,99 @@ def test_customer_updates_keep_keys_and_can_be_applied_again(spark, tmp_path):
     assert sorted(warehouse.read("quarantine.user_updates").select("seq", "reason").collect()) == [
         (4, "missing_time"), (5, "unreadable: id")
     ]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_customer_updates_may_come_in_any_parts_and_order(spark, tmp_path, order):
+    records = [
+        {"seq": seq, "changed_at": dt.datetime(year, 1, 1)} | text_row(id=5, credit_score=score)
+        for seq, year, score in [(2, 2025, 800), (3, 2022, 600), (1, 2025, 700)]
+    ]
+    folder, target = write_sources(
+        tmp_path, raw_users=[text_row(id=5)]
+    ), str(tmp_path / "warehouse")
+    for place in order:
+        replace_tables(folder, user_updates=[records[place]])
+        dimension = jobs.upsert_dim_customer(spark, folder, target)
+    assert dimension.first().credit_score == 800
+
+
+def test_restating_takes_in_a_delivery_to_a_month_that_the_feed_leaves_alone(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        raw_transactions=[payment(1, "2024-01-10")],
+        transaction_lines=delivered("f.csv", [payment(2, amount=300), payment(3, amount=-100)]),
+        transaction_updates=[message(1, id=4, date="2024-02-01")],
+    )
+    target = str(tmp_path / "warehouse")
+    Build.begin(spark, folder, target).run(["finance_monthly"])
+    jobs.append_fact_delivery(spark, folder, target)
+    months = jobs.restate_finance_monthly(spark, folder, target).select(
+        "month", "net_revenue", "status"
+    )
+    assert sorted(months.collect()) == [(1, 210, "restated"), (2, 10, "new")]
+
+
+def test_updates_reach_the_star_once_and_keep_its_keys(spark, tmp_path):
+    folder, target = write_sources(tmp_path, **ROWS), str(tmp_path / "warehouse")
+    warehouse = Workspace(spark, folder, target).stored(tables.FACT)
+    before = warehouse.read(tables.FACT).collect()
+    with stopped_before_writing(tables.FACT):
+        jobs.apply_updates_to_star(spark, folder, target)
+
+    facts = jobs.apply_updates_to_star(spark, folder, target)
+    assert_matches_sql(
+        facts.drop("transaction_key"), definition("updated_facts_without_keys"), folder
+    )
+    after = facts.collect()
+    assert {row[:-1] for row in after if row.last_seq is None} <= set(before)
+    for id in {row.transaction_id for row in after if row.last_seq is not None}:
+        old, new = (sorted(row[0] for row in rows if row[1] == id) for rows in (before, after))
+        assert new[: len(old)] == old[: len(new)]
+    further = sorted(row.transaction_key for row in after if row.transaction_key > len(before))
+    assert further and further == list(range(len(before) + 1, len(before) + len(further) + 1))
+    assert all(row.balanced for row in quality.mart_reconciliation(spark, folder, target).collect())
+
+    versions = {name: warehouse.table(name).version for name in warehouse.table_names()}
+    jobs.apply_updates_to_star(spark, folder, target)
+    assert versions == {name: warehouse.table(name).version for name in warehouse.table_names()}
+
+
+def test_analyses_and_a_rebuilt_star_see_deliveries_and_corrections(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        raw_transactions=[payment(1), payment(2, "2024-01-11", -10), payment(5), payment(5)],
+        raw_cards=[card(10)],
+        transaction_lines=delivered(
+            "f.csv", [payment(1, amount=9), payment(3, "2024-01-12 08:30", -10)]
+        ),
+        transaction_updates=[message(1, 2, "delete"), message(2, 5, date="2024-03-01 07:15")],
+    )
+    target = str(tmp_path / "warehouse")
+    history = jobs.current_payment_history(spark, folder, target)
+    assert sorted(history.selectExpr("transaction_id", "string(ts)", "origin").collect()) == [
+        (1, "2024-01-10 12:00:00", "history"),
+        (3, "2024-01-12 08:30:00", "delivery"),
+        (5, "2024-03-01 07:15:00", "update"),
+    ]
+    replace_tables(folder, transaction_lines=[], transaction_updates=[])
+    assert refund_matching(spark, folder, target).select(
+        "refund_id", "purchase_id"
+    ).collect() == [(3, 1)]
+    rebuilt = Workspace(spark, folder, target).stored(tables.FACT, redo=["transformation"])
+    assert sorted(
+        rebuilt.read(tables.FACT).select("transaction_id").collect()
+    ) == [(1,), (3,), (5,)]
+
+
+def test_a_small_feed_reads_and_writes_little_of_a_large_history(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        raw_transactions=[payment(id) for id in range(200_000)],
+        transaction_updates=[message(id, id, amount=1) for id in range(70_000, 70_010)],
+    )
+    target = str(tmp_path / "warehouse")
+    Workspace(spark, folder, target).stored(tables.TRANSACTIONS)
+    with rows_moved(spark) as moved:
+        jobs.merge_transaction_updates(spark, folder, target)
+    assert moved["wrote"] <= 100 and moved["read"] <= 25_000

@@ -1,17 +1,29 @@
 import dataclasses
 import hmac
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardmart import tables
-from cardmart.incremental.jobs import append_fact_delivery
+from cardmart.incremental.jobs import append_fact_delivery, merge_transaction_updates
+from cardmart.plans.workspace import Workspace
 from cardmart.quality.constraints import star_constraint_check
+from cardmart.sources import scratch
+from cardmart.sources.files import Location
 from cardmart.sources.warehouse import Warehouse
 from cardmart.star import exports, jobs
 from cardmart.star.fact import Dimensions
-from tests.builders import card, delivered, payment, write_sources
-from tests.plans import plan_text
+from tests.builders import (
+    card,
+    delivered,
+    message,
+    payment,
+    replace_tables,
+    write_csv_sources,
+    write_sources,
+)
+from tests.plans import plan_text, rows_moved
 
 # The secret and the card numbers are made up for the tests.
 SECRET = b"made-up secret"
@@ -30,6 +42,24 @@ def test_masked_cards_show_four_digits_and_a_keyed_token(spark, tmp_path, secret
     ]
 
 
+@pytest.mark.parametrize("write", [write_sources, write_csv_sources])
+def test_no_file_that_the_export_writes_holds_card_data(spark, tmp_path, monkeypatch, write):
+    number, code, written = "9900000000001234", "987654321", tmp_path / "written"
+    folder = write(tmp_path / "sources", raw_cards=[card(1, card_number=number, cvv=code), card(1)])
+    monkeypatch.setattr(scratch, "_application_area", lambda spark: Location(spark, written))
+    export = jobs.masked_card_export(spark, folder, str(written), secret=SECRET.decode())
+    assert sorted(
+        export.select("card_key", "masked_number").collect()
+    ) == [(1, "*" * 12 + "1234"), (2, "*9001")]
+
+    files = [path for path in written.rglob("*") if path.is_file()]
+    contents = str(
+        [pq.read_table(f).to_pylist() if f.suffix == ".parquet" else f.read_bytes() for f in files]
+    )
+    assert "*1234" in contents
+    assert not any(value in contents for value in (number, code, SECRET.decode()))
+
+
 def test_there_is_no_default_secret(spark, source_dir, monkeypatch):
     monkeypatch.delenv(jobs.SECRET_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=jobs.SECRET_VARIABLE):
@@ -55,6 +85,25 @@ def test_the_export_follows_a_delivery_and_leaves_other_months_alone(spark, tmp_
     assert dict(report.select("month", "row_count").collect()) == {1: 1, 2: 2, 3: 1, None: 1}
     assert january and january == set(target.glob("exports/**/month=1/*.parquet"))
 
+    for seq, moved, months in [(1, 4, {1: 1, 2: 1, 3: 2, None: 1}), (2, 2, {1: 1, 3: 3, None: 1})]:
+        replace_tables(folder, transaction_updates=[message(seq, moved, date="2024-03-09")])
+        merge_transaction_updates(spark, folder, str(target))
+        report = jobs.export_facts_by_month(spark, folder, str(target))
+        assert dict(report.select("month", "row_count").collect()) == months
+
+
+def test_one_month_is_read_without_the_others(spark, tmp_path):
+    history = [payment(id, f"2024-{id % 10 + 1:02d}-05") for id in range(200_000)]
+    warehouse = Workspace(
+        spark, write_sources(tmp_path, raw_transactions=history)
+    ).stored(tables.FACT)
+    dimensions = Dimensions(*map(warehouse.read, tables.DIMENSIONS))
+    with rows_moved(spark) as moved:
+        assert exports.facts_of_months(
+            warehouse.read(tables.FACT), dimensions, ["2024-04"]
+        ).count() == 20_000
+    assert moved["read"] < 45_000
+
 
 def test_the_constraint_check_finds_damage_and_nothing_else(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
