@@ -4,6 +4,7 @@ Each function takes a streaming DataFrame and the table to maintain, and returns
 With ``every`` (such as ``"1 minute"``) the query keeps running; without, it works off what has
 arrived and stops. A query's progress is kept with its table, so starting it again resumes it.
 
-No row is ever too late, which rules out watermarks: results do not depend on batch boundaries,
-arrival order or restarts. The price is state that grows with the stream, and so is kept on disk.
+Except in the daily close, no row is ever too late, which rules out watermarks: results do not
+depend on batch boundaries, arrival order or restarts. The price is state that grows with the
+stream. It is kept on disk, sorted so that a batch reads only the stretches that concern it.
 """

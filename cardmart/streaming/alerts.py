@@ -9,6 +9,7 @@ from cardmart.incremental.change_feed import cleaned_upserts
 from cardmart.incremental.writes import append_new
 from cardmart.marts.customers import flag_reason
 from cardmart.marts.measures import rate
+from cardmart.operators.joins import rows_matching
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.star.dimensions import leaked_card_ids
@@ -30,17 +31,17 @@ def raise_suspicious_alerts(
 
     ``baselines`` are the customers' ``spend_baselines`` by ``client_id``. They and the cards are
     taken as they stand when the query starts. A join on the stream would shuffle all of them for
-    every batch and could not split a busy key, so each batch picks out the few that it needs.
+    every batch and could not split a busy key, so they are stored in the order of their ids, and
+    each batch reads the stretches that it needs. Earlier alerts are searched by ``seq`` likewise.
     """
     messages = cleaned_upserts(updates)
-    leaked = stage(leaked_card_ids(cards).where("is_leaked"))
-    limits = stage(baselines.select("client_id", "mean", "ceiling"))
-    table.create_if_missing(_alerts(messages, leaked, limits).schema)
+    leaked = stage(stage(leaked_card_ids(cards).where("is_leaked")).orderBy("card_id"))
+    limits = stage(stage(baselines.select("client_id", "mean", "ceiling")).orderBy("client_id"))
+    table.create_if_missing(_alerts(messages, leaked, limits).schema, sorted_by=["seq"])
 
     def apply(arrived: DataFrame, _: int) -> None:
-        needed = (
-            stage(static.join(arrived.select(key).distinct(), key, "left_semi"))
-            for static, key in ((leaked, "card_id"), (limits, "client_id"))
+        needed = rows_matching(leaked, arrived, ["card_id"]), rows_matching(
+            limits, arrived, ["client_id"]
         )
         append_new(table, _alerts(arrived, *needed).distinct(), ["seq"])
 

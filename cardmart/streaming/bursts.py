@@ -1,8 +1,8 @@
 """Bursts of payments on one card.
 
 Spark's session windows can do without a watermark only by rewriting all sessions in every batch. So
-the sessions are kept in a table instead, as spans that are cut at the ends of months. A batch
-merges into just the months that it touches.
+what has arrived is appended to a table instead, as totals per card and quarter of an hour. A batch
+reads just its own cards' totals and bursts near its own times, and patches the bursts that change.
 """
 
 from collections.abc import Sequence
@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import has_error, timed_transactions
-from cardmart.functions.calendar import MINUTE, month_start, seconds, time_slot
+from cardmart.functions.calendar import MINUTE, seconds, time_slot
 from cardmart.functions.money import or_zero, total_or_zero
-from cardmart.incremental.writes import month_part, part_labels
+from cardmart.incremental.writes import append_rows, month_part, part_labels
+from cardmart.operators.joins import rows_matching
+from cardmart.operators.reshape import union_all
+from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.streaming.runtime import apply_batches
 
 MAX_GAP_SECONDS = 15 * MINUTE
 MIN_BURST_ROWS = 4
 
-# The part that holds the few spans which are a burst, or may be one together with the next month's.
-_NOTABLE = "notable"
+BURST_KEY = ("card_id", "first_ts")
 
 
 def detect_card_bursts(
-    raw: DataFrame, table: Table, spans: Table, every: str | None = None
+    raw: DataFrame, table: Table, slots: Table, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` holding every run of four or more closely spaced payments on one card."""
     singles = timed_transactions(raw).dropna(subset=["ts", "card_id"]).select(
@@ -37,35 +39,65 @@ def detect_card_bursts(
         has_error().cast("bigint").alias("error_count"),
         or_zero("amount").alias("net_amount"),
     )
-    table.create_if_missing(singles.schema)
-    spans.create_if_missing(singles.schema)
+    table.create_if_missing(singles.schema, sorted_by=["last_ts"])
+    slots.create_if_missing(_by_slot(singles).schema, sorted_by=["slot"])
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        if spans.notes.get("batch") != batch:
-            _store_spans(spans, arrived, batch)
-        bursts = _merge_spans(spans.read([_NOTABLE]), ["card_id"])
-        table.replace(bursts.where(F.col("transaction_count") >= MIN_BURST_ROWS))
+        new = stage(_by_slot(arrived))
+        # The bursts go first, so that the slots read for them never hold this batch.
+        if table.notes.get("batch") != batch and not new.isEmpty():
+            changes = _changed_bursts(new, _slots_near(slots, new), _bursts_near(table, new))
+            table.patch(changes, BURST_KEY, keep=F.isnotnull("last_ts"), batch=batch)
+        if slots.notes.get("batch") != batch:
+            append_rows(slots, new, month_part(F.col("first_ts")), batch=batch)
 
     return apply_batches(table, singles, apply, every)
 
 
-def _store_spans(spans: Table, arrived: DataFrame, batch: int) -> None:
-    month = month_part(F.col("first_ts"))
-    part = F.when(_is_notable(), _NOTABLE).otherwise(month)
-    # Rows in one slot no longer than the gap always belong together. Combining them first bounds
-    # the spans of a card by the calendar, however many payments it makes.
+def _by_slot(spans: DataFrame) -> DataFrame:
+    """Combine what lies in one ``slot``, which is no longer than the gap and so belongs together.
+
+    That bounds the spans of a card by the calendar, however many payments it makes.
+    """
     slot = time_slot(seconds(F.col("first_ts")), MAX_GAP_SECONDS)
-    new = _combine(arrived.withColumn("slot", slot), ["card_id", "slot"])
+    return _combine(spans.withColumn("slot", slot), ["card_id", "slot"]).withColumn("slot", slot)
+
 
-    labels = [*part_labels(arrived, month), _NOTABLE]
-    touched = spans.read(labels).unionByName(new).withColumn("month", month)
-    spans.replace_parts(_merge_spans(touched, ["card_id", "month"]), part, labels, batch=batch)
+def _gaps(count: Column | int) -> Column:
+    return F.make_dt_interval(secs=F.lit(MAX_GAP_SECONDS)) * count
 
 
-def _is_notable() -> Column:
-    gap = F.make_dt_interval(secs=F.lit(MAX_GAP_SECONDS))
-    near_other_month = month_start(F.col("first_ts") - gap) != month_start(F.col("last_ts") + gap)
-    return near_other_month | (F.col("transaction_count") >= MIN_BURST_ROWS)
+def _slots_near(slots: Table, new: DataFrame) -> DataFrame:
+    """The earlier slots that a run too short to be a burst could reach from the new ones."""
+    steps = F.explode(F.sequence(F.lit(1 - MIN_BURST_ROWS), F.lit(MIN_BURST_ROWS - 1)))
+    moment = F.col("first_ts") + _gaps(F.col("steps"))
+    near = new.withColumn("steps", steps).withColumn(
+        "slot", time_slot(seconds(moment), MAX_GAP_SECONDS)
+    )
+    stored = slots.read(part_labels(near, month_part(moment)))
+    return _by_slot(rows_matching(stored, near, ["slot", "card_id"]))
+
+
+def _bursts_near(table: Table, new: DataFrame) -> DataFrame:
+    """The stored bursts of the new slots' cards, as far around their times as ``_slots_near``."""
+    reach = _gaps(MIN_BURST_ROWS)
+    bounds = (F.min("first_ts") - reach, F.max("last_ts") + reach)
+    texts = new.agg(*(bound.cast("string") for bound in bounds)).first()
+    earliest, latest = (F.lit(text).cast("timestamp_ntz") for text in texts)
+    timely = table.read().where((F.col("last_ts") >= earliest) & (F.col("first_ts") <= latest))
+    return rows_matching(timely, new, ["card_id"])
+
+
+def _changed_bursts(new: DataFrame, slots: DataFrame, bursts: DataFrame) -> DataFrame:
+    """The bursts that are new or have grown, and the bare keys of those that others swallowed."""
+    earlier = union_all([bursts.withColumn("burst_end", F.col("last_ts")), slots])
+    covered_until = F.max("burst_end").over(Window.partitionBy("card_id").orderBy("first_ts"))
+    is_in_burst = F.isnull("burst_end") & (F.col("first_ts") <= covered_until)
+    counted_once = earlier.withColumn("is_in_burst", is_in_burst).where("is_in_burst IS NOT TRUE")
+    merged = _merge_spans(union_all([counted_once, new]), ["card_id"])
+    now = stage(merged.where(F.col("transaction_count") >= MIN_BURST_ROWS))
+    gone = bursts.select(*BURST_KEY).join(now, list(BURST_KEY), "left_anti")
+    return union_all([now.join(bursts, now.columns, "left_anti"), gone])
 
 
 def _merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,21 +1,33 @@
 """Continuous ingestion of delivered payment files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardmart.cleaning.transactions import accepted_records, quarantined_records, screen_delivery
+from cardmart.cleaning.transactions import quarantined_records, screen_delivery
+from cardmart.incremental.writes import append_rows
 from cardmart.schemas import TRANSACTION_COLUMNS
 from cardmart.sources.warehouse import Table
-from cardmart.streaming.runtime import append_to, first_copies
+from cardmart.streaming.runtime import apply_batches, first_copies
 
 
 def ingest_files(
     lines: DataFrame, table: Table, quarantine: Table, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each distinct cleaned row to ``table`` once, and refused records to ``quarantine``."""
     screened = screen_delivery(lines)
-    cleaned = accepted_records(screened).select(*TRANSACTION_COLUMNS)
-    return [
-        append_to(table, first_copies(cleaned), every),
-        append_to(quarantine, quarantined_records(screened), every),
-    ]
+    is_accepted = F.col("outcome") == "accepted"
+    records = screened.select(
+        F.when(is_accepted, F.struct(*TRANSACTION_COLUMNS)).alias("accepted"),
+        F.when(~is_accepted, F.struct(*quarantined_records(screened).columns)).alias("refused"),
+    )
+    outputs = {"accepted": table, "refused": quarantine}
+    for kind, output in outputs.items():
+        output.create_if_missing(records.select(f"{kind}.*").schema)
+
+    def apply(new: DataFrame, batch: int) -> None:
+        for kind, output in outputs.items():
+            if output.notes.get("batch") != batch:
+                append_rows(output, new.where(F.isnotnull(kind)).select(f"{kind}.*"), batch=batch)
+
+    return apply_batches(table, first_copies(records), apply, every)

@@ -6,18 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardmart import tables
 from cardmart.marts.customers import spend_baselines
 from cardmart.plans.workspace import Workspace
 from cardmart.sources.warehouse import Table
-from cardmart.streaming import alerts, bursts, ingest, refund_pairs, totals
+from cardmart.streaming import alerts, bursts, closing, ingest, refund_pairs, totals
 
 
 def file_ingest(workspace: Workspace, lines: DataFrame, every: str | None = None) -> DataFrame:
     """Ingest payment files as they arrive, cleaning them and dropping records sent twice."""
     table = workspace.warehouse.table("live.transactions")
     quarantine = workspace.warehouse.table("quarantine.live_transactions")
-    return _outcome(table, *ingest.ingest_files(lines, table, quarantine, every))
+    return _outcome(table, ingest.ingest_files(lines, table, quarantine, every))
 
 
 def finance_monthly(workspace: Workspace, raw: DataFrame, every: str | None = None) -> DataFrame:
@@ -36,11 +35,17 @@ def merchant_totals(
     workspace: Workspace, updates: DataFrame, every: str | None = None
 ) -> DataFrame:
     """Keep merchant totals right while payments are added, corrected and deleted."""
-    warehouse = workspace.stored(tables.TRANSACTIONS)
-    history = warehouse.table(tables.TRANSACTIONS)
-    table, corrections = map(warehouse.table, ("live.merchant_totals", "live.corrections"))
-    query = totals.maintain_merchant_totals(updates, history, table, corrections, every)
-    return _outcome(table, query)
+    history = workspace.changes.with_last_seq(workspace.transactions, "id")
+    names = ("live.merchant_totals", "live.starting_rows", "live.corrections")
+    table, *state = map(workspace.warehouse.table, names)
+    return _outcome(table, totals.maintain_merchant_totals(updates, history, table, *state, every))
+
+
+def daily_close(workspace: Workspace, updates: DataFrame, every: str | None = None) -> DataFrame:
+    """Close each day's merchant revenue after a day of grace, and set late payments aside."""
+    names = ("live.daily_close", "live.open_days", "quarantine.late_payments")
+    table, open_days, late = map(workspace.warehouse.table, names)
+    return _outcome(table, closing.close_days(updates, table, open_days, late, every))
 
 
 def suspicious_alerts(
@@ -64,8 +69,8 @@ def merchant_error_rates(
 
 def card_bursts(workspace: Workspace, raw: DataFrame, every: str | None = None) -> DataFrame:
     """Detect bursts of payments on one card, as in card testing and fraud sprees."""
-    table, spans = map(workspace.warehouse.table, ("live.card_bursts", "live.card_spans"))
-    return _outcome(table, bursts.detect_card_bursts(raw, table, spans, every))
+    table, slots = map(workspace.warehouse.table, ("live.card_bursts", "live.card_slots"))
+    return _outcome(table, bursts.detect_card_bursts(raw, table, slots, every))
 
 
 def full_refunds(workspace: Workspace, raw: DataFrame, every: str | None = None) -> DataFrame:
@@ -74,14 +79,12 @@ def full_refunds(workspace: Workspace, raw: DataFrame, every: str | None = None)
     return _outcome(table, refund_pairs.pair_refunds(raw, table, seen, every))
 
 
-def _outcome(table: Table, *queries: StreamingQuery) -> DataFrame:
-    """The table once all queries have ended. If one of them fails, the others are stopped."""
+def _outcome(table: Table, query: StreamingQuery) -> DataFrame:
+    """The table once the query has ended."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     return table.read()
 
 
@@ -104,5 +107,6 @@ STREAMS = {
         Stream(merchant_error_rates, "raw_transactions"),
         Stream(card_bursts, "raw_transactions"),
         Stream(full_refunds, "raw_transactions"),
+        Stream(daily_close, "transaction_updates"),
     )
 }

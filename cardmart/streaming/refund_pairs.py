@@ -2,10 +2,11 @@
 
 Either side may arrive first, however late, so a stream-stream join would hold every purchase ever
 made in its state, and a busy key in one partition of it. The payments seen so far are kept in a
-table divided by month instead, and a batch reads only the months within reach of its own rows.
+table instead, divided by side and month and sorted by card. A batch reads only the other side of
+the months within reach of its rows, and there only the stretches with its own cards.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from cardmart.cleaning.transactions import timed_transactions
 from cardmart.functions.calendar import DAY, months_spanned, seconds, time_slot
 from cardmart.incremental.writes import append_new, append_rows, month_part, part_labels
+from cardmart.operators.joins import in_ranges_of
 from cardmart.payments.refunds import ACCOUNT, REFUND_SECONDS
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
@@ -29,27 +31,36 @@ def pair_refunds(
 ) -> StreamingQuery:
     """Append each pair of a purchase and a refund of its whole amount within 60 days, once."""
     payments = timed_transactions(raw).select(*ACCOUNT, "amount", "id", "ts").dropna()
-    seen.create_if_missing(payments.schema)
-    table.create_if_missing(StructType.fromDDL(PAIR_SCHEMA))
+    seen.create_if_missing(payments.schema, sorted_by=["card_id"])
+    table.create_if_missing(StructType.fromDDL(PAIR_SCHEMA), sorted_by=["purchase_id"])
+
+    def partners_of(rows: DataFrame) -> DataFrame:
+        return seen.read(_parts_within_reach(rows)).where(in_ranges_of(rows, "card_id"))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        arrived = stage(arrived.distinct())
+        arrived = stage(arrived.where("amount != 0").distinct())
         if seen.notes.get("batch") != batch:
-            append_rows(seen, arrived, month_part(F.col("ts")), batch=batch)
-        near = seen.read(_months_within_reach(arrived))
-        pairs = _pairs(arrived, near).union(_pairs(near, arrived)).distinct()
-        append_new(table, pairs, pairs.columns)
+            append_rows(seen, arrived, _part(F.col("amount"), F.col("ts")), batch=batch)
+        purchases, refunds = arrived.where("amount > 0"), arrived.where("amount < 0")
+        pairs = _pairs(purchases, partners_of(purchases)).union(
+            _pairs(partners_of(refunds), refunds)
+        )
+        append_new(table, pairs.distinct(), pairs.columns, month_part(F.col("refund_ts")))
 
     return apply_batches(table, payments, apply, every)
 
 
-def _months_within_reach(payments: DataFrame) -> list[str]:
-    """The months that can hold a partner: those after a purchase, and those before a refund."""
+def _part(amount: Column, moment: Column) -> Column:
+    return F.concat(F.when(amount > 0, "purchases-").otherwise("refunds-"), month_part(moment))
+
+
+def _parts_within_reach(payments: DataFrame) -> list[str]:
+    """The parts that can hold a partner: refunds after a purchase, purchases before a refund."""
     days = payments.select(F.col("ts").cast("date").alias("day"), F.sign("amount").alias("sign"))
     furthest = F.date_add("day", (F.col("sign") * (REFUND_SECONDS // DAY)).cast("int"))
     reach = months_spanned(F.least("day", furthest), F.greatest("day", furthest))
-    months = days.distinct().select(F.explode(reach))
-    return part_labels(months.toDF("month"), month_part(F.col("month")))
+    months = days.distinct().withColumn("month", F.explode(reach))
+    return part_labels(months, _part(-F.col("sign"), F.col("month")))
 
 
 def _pairs(with_purchases: DataFrame, with_refunds: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Reading, de-duplicating and writing streams."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardmart.schemas import SCHEMAS
@@ -33,29 +33,15 @@ def read_arrivals(
 def first_copies(stream: DataFrame) -> DataFrame:
     """Each distinct row once, however far apart its copies arrive.
 
-    Streaming de-duplication has no partial step, so all copies of a row would go to one task. They
-    are therefore thinned out where they are read, one Arrow batch at a time.
+    Streaming de-duplication has no partial step, so all copies of a row would go to one task. An
+    aggregation has one. A row is new if the first and the last batch that held it are the same.
     """
-    columns = stream.columns
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(columns, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
-
-
-def append_to(table: Table, stream: DataFrame, every: str | None) -> StreamingQuery:
-    """Append the stream's rows to the table exactly once, through Spark's file sink."""
-    table.create_if_missing(stream.schema)
-    if not table.paths():
-        folder = table.new_data_folder()
-        table.read().write.parquet(folder)
-        table.attach(folder, stream.schema)
-    (folder,) = table.paths()
-    writer = stream.writeStream.format("parquet").option("path", folder)
-    return _start(writer, stream.sparkSession, table, every)
+    # In a stream this is the time of the batch, which stays the same if the batch is run again.
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(
+        (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    )
+    return seen.where("_is_new").drop("_is_new")
 
 
 def upsert_into(

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import clean_transactions, has_error, is_refund
 from cardmart.functions.money import total_or_zero
-from cardmart.incremental.change_feed import plan_change, untouched
+from cardmart.incremental.change_feed import plan_change
 from cardmart.incremental.writes import append_rows, upsert
 from cardmart.marts.finance import MONTH, finance_monthly_by_date, sum_monthly_reports
 from cardmart.operators.baselines import moment_sums, with_baseline
+from cardmart.operators.joins import rows_matching
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
 from cardmart.star.fact import natural_facts, repeated_card_ids
@@ -79,24 +80,25 @@ def merchant_totals(transactions: DataFrame) -> DataFrame:
 
 def maintain_merchant_totals(
     updates: DataFrame,
-    history: Table,
+    history: DataFrame,
     table: Table,
+    start: Table,
     corrections: Table,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``merchant_totals`` of a stored ``history`` right under its change feed.
+    """Keep the ``merchant_totals`` of a ``history`` (with ``last_seq``) right under its feed.
 
-    The history counts as it stood at the first start, and is never rewritten. Rows that replace its
-    rows are appended to ``corrections``, and a message takes back whatever its id currently adds to
-    the totals before adding its own row.
+    The first run stores in ``start`` what each row adds to the totals, in the order of the ids, so
+    that a batch reads only the stretches with its own ids. Rows that replace these are appended to
+    ``corrections``. A message takes back whatever its id adds so far, and then adds its own row.
     """
     has_rows = F.col("total_transactions") > 0
-    version = table.notes.get("history_version", history.version)
-    started_from = history.read_version(version)
-    original = untouched(started_from.select("id", "merchant_id", "amount", "errors"))
     if not table.exists():
-        corrections.create_if_missing(original.schema)
-        table.replace(merchant_totals(original), history_version=version)
+        contributions = history.select("id", "merchant_id", "amount", "errors", "last_seq")
+        start.replace(contributions.orderBy("id"))
+        corrections.create_if_missing(contributions.schema, sorted_by=["id"])
+        table.replace(merchant_totals(start.read()), sorted_by=["merchant_id"])
+    original = start.read()
 
     def apply(messages: DataFrame, batch: int) -> None:
         change = plan_change(original.union(corrections.read()), messages)
@@ -117,7 +119,7 @@ def _adjusted(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFr
     measures = (*MERCHANT_COUNTS, "net_revenue")
     taken_back = merchant_totals(removed).withColumns({name: -F.col(name) for name in measures})
     differences = stage(merchant_totals(added).unionByName(taken_back))
-    before = totals.join(differences, "merchant_id", "left_semi")
+    before = rows_matching(totals, differences, ["merchant_id"])
     return before.unionByName(differences).groupBy("merchant_id").agg(
         *(F.sum(name).alias(name) for name in MERCHANT_COUNTS),
         total_or_zero("net_revenue").alias("net_revenue"),

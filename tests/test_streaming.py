@@ -1,10 +1,12 @@
 """Each stream is fed shuffled rows, stopped and resumed, and compared with a plain Python count."""
 
 import collections
+import contextlib
 import datetime as dt
 import random
 import statistics
 from decimal import ROUND_HALF_UP, Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +15,15 @@ from pyspark.sql import functions as F
 from cardmart.definitions import definition
 from cardmart.incremental.change_feed import cleaned_upserts
 from cardmart.plans.workspace import Workspace
+from cardmart.sources import scratch
 from cardmart.streaming import jobs
 from cardmart.streaming.runtime import STATE_ON_DISK, read_arrivals
 from cardmart.streaming.totals import maintain_customer_baselines
-from tests.builders import arrow_table, awkward_tables, message, payment, write_sources
+from cardmart.tables import TRANSACTIONS
+from tests.builders import arrow_table, awkward_tables, message, payment, text_row, write_sources
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import stopped_before_writing
+from tests.plans import rows_moved
 
 ROWS = awkward_tables(seed=4)
 
@@ -129,7 +134,7 @@ def test_a_merchant_without_rows_goes_and_later_deliveries_do_not_count(feed, wo
         return {row.merchant_id for row in totals.collect()}
 
     assert 77 in merchants(feed("merchant_totals", [message(1, id=8000, merchant_id=77)]))
-    history = workspace.warehouse.table("transformation.transactions")
+    history = workspace.stored(TRANSACTIONS).table(TRANSACTIONS)
     history.append(history.read().withColumns({"id": F.lit(8001), "merchant_id": F.lit(1)}))
     totals = feed("merchant_totals", [message(id, id, "delete") for id in (8000, 8001)])
     assert 77 not in merchants(totals) and 1 in merchants(totals)
@@ -175,7 +180,7 @@ def test_late_successes_withdraw_an_alert(feed):
     assert [row.window_start for row in cleared.collect()] == [dt.datetime(2024, 1, 10, 10)]
 
 
-@pytest.mark.parametrize("stop_at", ["live.card_spans", "live.card_bursts"])
+@pytest.mark.parametrize("stop_at", ["live.card_slots", "live.card_bursts"])
 def test_card_bursts(feed_all, cleaned, stop_at):
     bursts = []
     for rows in grouped([row for row in cleaned if row.ts], "card_id").values():
@@ -193,6 +198,93 @@ def test_card_bursts(feed_all, cleaned, stop_at):
     assert_same_rows(feed_all("card_bursts", stop_at).collect(), expected)
 
 
+def test_one_late_payment_joins_a_burst_and_a_short_run_at_the_furthest_reach(feed):
+    def at(*minutes):
+        return [payment(1, dt.datetime(2024, 1, 31, 23) + dt.timedelta(minutes=m)) for m in minutes]
+
+    assert feed("card_bursts", at(14, 29, 44, 74, 75), at(89, 104)).count() == 1
+    bursts = feed("card_bursts", at(59))
+    assert bursts.selectExpr("minute(first_ts)", "transaction_count").collect() == [(14, 8)]
+
+
+@pytest.mark.parametrize("stop_at", ["live.daily_close", "live.open_days"])
+def test_daily_close(feed, folder, stop_at):
+    rows = sorted(ROWS["transaction_updates"], key=lambda row: (row["posted_at"], -row["seq"]))
+    feed("daily_close", rows[:130])
+    with stopped_before_writing(stop_at, after_writes=stop_at == "live.open_days"):
+        feed("daily_close", rows[100:260])
+    assert assert_matches_sql(
+        feed("daily_close", rows[260:] + rows[:50]), definition("closed_days"), folder
+    )
+
+
+def test_a_day_closes_at_its_closing_time_for_good_and_leaves_no_state(feed, workspace):
+    def posted(seq, id, when, **values):
+        return message(
+            seq, id, posted_at=dt.datetime.fromisoformat(when), date="2025-06-01", **values
+        )
+
+    last_moment, closing = "2025-06-02 23:59:59", "2025-06-03 00:00"
+    in_time = [
+        posted(1, 1, "2025-06-01"), posted(2, 2, "2025-06-01"), posted(
+            3, 3, last_moment, amount=-4
+        ),
+        posted(4, 2, last_moment, change_type="delete"),
+    ]
+    assert feed("daily_close", in_time).isEmpty()
+    closed = [(dt.date(2025, 6, 1), 7, 2, 1, 6)]
+    assert feed("daily_close", [posted(5, 1, closing, amount=99)]).collect() == closed
+    assert feed("daily_close", [*in_time, posted(6, "x", "2025-06-05")]).collect() == closed
+    assert workspace.warehouse.read("quarantine.late_payments").select("seq").collect() == [(5,)]
+    assert workspace.warehouse.read("live.open_days").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name", ["card_bursts", "full_refunds", "merchant_totals", "suspicious_alerts"]
+)
+def test_a_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, settings, name):
+    settings({"parquet.page.row.count.limit": 100})
+    stream, costs = jobs.STREAMS[name], []
+
+    def row(id, **values):
+        values = {
+            "client_id": id // 5, "card_id": id // 5, "merchant_id": id // 5, "errors": "Late"
+        } | values
+        return message(id, id, date=dt.datetime(2024, 1, 1) + dt.timedelta(minutes=id), **values)
+
+    for size in (2_000, 20_000):
+        history, arrivals = [row(id) for id in range(size)], tmp_path / f"arrivals{size}"
+        users = [text_row(id=id) for id in range(size // 5)]
+        workspace = Workspace(
+            spark, write_sources(tmp_path / str(size), raw_transactions=history, raw_users=users)
+        )
+        arrivals.mkdir()
+        for number, batch in enumerate(
+            [history, [row(id, amount=-10) | {"seq": 10**6 + id} for id in range(900, 920)]]
+        ):
+            pq.write_table(arrow_table(stream.consumes, batch), arrivals / f"{number}.parquet")
+        with batch_costs(spark) as batches:
+            stream.run(workspace, read_arrivals(spark, str(arrivals), stream.consumes, 1))
+        costs.append(batches[-1])
+    assert costs[1]["wrote"] == costs[0]["wrote"] < 500
+    assert costs[1]["read"] <= 1.2 * costs[0]["read"]
+
+
+@contextlib.contextmanager
+def batch_costs(spark):
+    """The ``rows_moved`` by each batch, which runs in a scratch scope of its own."""
+    costs, scoped = [], scratch.scoped
+
+    @contextlib.contextmanager
+    def measured(session):
+        with rows_moved(spark) as moved, scoped(session):
+            yield
+        costs.append(moved)
+
+    with mock.patch.object(scratch, "scoped", measured):
+        yield costs
+
+
 def test_full_refunds(feed_all, cleaned):
     dated = {row for row in cleaned if row.ts and row.card_id and row.merchant_id and row.amount}
     expected = {
