@@ -19,7 +19,7 @@ def approx_active_customers(
 def approx_amount_percentiles(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate typical and extreme purchase sizes per category and channel."""
+    """Give typical and extreme purchase sizes per category and channel."""
     return sketches.amount_percentiles(Workspace(spark, source_dir, warehouse_dir).transactions)
 
 

@@ -1,13 +1,9 @@
 """Distinct customers, percentiles and heavy hitters."""
 
-from collections import Counter
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.operators.joins import lookup
 from cardmart.operators.quantiles import exact_percentiles
 from cardmart.sources.scratch import stage
 
@@ -15,14 +11,7 @@ from cardmart.sources.scratch import stage
 CUSTOMER_SKETCH_PRECISION = 14
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimate's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 5_000
-# The sketch holds doubles, which keep fifteen digits. A group with more is ranked exactly.
-LARGEST_SKETCHED_AMOUNT = Decimal("9999999999999.99")
-
-# Counts are at most one part in this many of the year's rows too low, and never too high.
-HEAVY_HITTER_COUNTERS = 1_000
-HEAVY_HITTER_PER_MILLE = 4
+HEAVY_HITTER_PER_MILLE = 5
 
 
 def monthly_customer_sketches(transactions: DataFrame) -> DataFrame:
@@ -46,61 +35,29 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
-    """Typical and extreme purchase sizes per category and channel."""
-    amount = F.col("amount")
-    group = F.struct("mcc", F.col("use_chip").alias("channel")).alias("group")
-    purchases = transactions.where(amount >= 0).select(group, amount)
-    sketched = F.least(amount, F.lit(LARGEST_SKETCHED_AMOUNT))
-    estimates = F.approx_percentile(sketched, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    summary = stage(
-        purchases.groupBy("group").agg(
-            F.count("*").alias("purchase_count"),
-            F.min(amount).alias("min_amount"),
-            *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)),
-            F.max(amount).alias("max_amount"),
-        )
-    )
+    """Typical and extreme purchase sizes per category and channel.
 
-    fits_sketch = F.col("max_amount") <= LARGEST_SKETCHED_AMOUNT
-    if not (oversized := summary.where(~fits_sketch).drop(*PERCENTILES)).isEmpty():
-        histogram = purchases.join(oversized, "group", "left_semi").groupBy("group", amount).count()
-        exact = exact_percentiles(histogram, ["group"], "amount", PERCENTILES)
-        summary = summary.where(fits_sketch).unionByName(oversized.join(exact, "group"))
-    return summary.select("group.*", *summary.columns[1:])
+    Amounts are whole cents, so their histogram is far smaller than the rows, and gives exact ranks.
+    """
+    keys = ["mcc", "channel"]
+    purchases = transactions.where("amount >= 0").withColumnRenamed("use_chip", "channel")
+    shares = {"min_amount": 0, **PERCENTILES, "max_amount": 1}
+    count = F.sum("count").alias("purchase_count")
+    return exact_percentiles(
+        purchases.groupBy(*keys, "amount").count(), keys, "amount", shares, count
+    )
 
 
 def heavy_hitter_merchants(transactions: DataFrame) -> DataFrame:
-    """The merchants with a large share of a year's transactions.
+    """The merchants with at least 0.5% of a year's transactions.
 
-    Every merchant with 0.5% is reported, and none with less than 0.4%. Each task reduces its rows
-    to a Misra-Gries summary, so what is shuffled does not grow with the number of merchants.
+    Each task counts its own rows before the shuffle, so exact counts cost no more than a sketch.
     """
-    counters = HEAVY_HITTER_COUNTERS
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[int, pd.Series] = {}
-        rows: Counter[int] = Counter()
-        for batch in batches:
-            for year, merchants in batch.groupby("year")["merchant_id"]:
-                both = pd.concat([counts.get(year), merchants.value_counts()])
-                merged = both.groupby(level=0).sum()
-                if len(merged) > counters:
-                    merged -= merged.nlargest(counters + 1).iloc[-1]
-                counts[year] = merged[merged > 0]
-                rows[year] += len(merchants)
-        for year, kept in counts.items():
-            # What no counter holds goes to a null merchant, so that the year's total stays exact.
-            yield pd.DataFrame({
-                "year": year,
-                "merchant_id": pd.array([*kept.index, None], dtype="Int64"),
-                "rows": [*kept, rows[year] - kept.sum()],
-            })
-
     visits = transactions.select(F.year("date").alias("year"), "merchant_id").dropna()
-    summaries = stage(visits.mapInPandas(summarize, "year int, merchant_id bigint, rows bigint"))
-    years = summaries.groupBy("year").agg(F.sum("rows").alias("year_transactions"))
-    estimate = F.sum("rows").alias("approx_transactions")
-    merchants = summaries.dropna().groupBy("year", "merchant_id").agg(estimate).join(years, "year")
-    return merchants.where(
-        F.col("approx_transactions") * 1000 >= F.col("year_transactions") * HEAVY_HITTER_PER_MILLE
-    ).select("year", "merchant_id", "year_transactions", "approx_transactions")
+    counts = stage(visits.groupBy("year", "merchant_id").count())
+    years = counts.groupBy("year").agg(F.sum("count").alias("year_transactions"))
+    return (
+        lookup(counts, years, "year")
+        .where(F.col("count") * 1000 >= F.col("year_transactions") * HEAVY_HITTER_PER_MILLE)
+        .selectExpr("year", "merchant_id", "year_transactions", "count AS approx_transactions")
+    )

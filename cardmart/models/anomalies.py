@@ -27,7 +27,7 @@ def transaction_anomaly_scores(payments: DataFrame) -> DataFrame:
         rarities = histograms.where(F.col("trait") == trait).drop("trait")
         rows = rows.join(rarities.toDF(trait, f"{trait}_rarity"), trait)
     total = sum(F.col(f"{trait}_rarity") for trait in TRAITS)
-    scores = stage(rows.select("transaction_id", total.alias("anomaly_score")))
+    scores = rows.select("transaction_id", total.alias("anomaly_score"))
     return scores.withColumn("is_flagged", _is_among_highest(scores, -(-row_count // FLAG_ONE_IN)))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardmart.cleaning.transactions import has_error
 from cardmart.functions.calendar import seconds
 from cardmart.operators.ordering import running
+from cardmart.sources.scratch import stage
 
 # Each is a category with a few dozen values at most; null is one of them.
 TRAITS = ("hour", "channel", "failed", "size", "relative_size", "pace")
@@ -29,16 +30,19 @@ def payment_traits(payments: DataFrame) -> DataFrame:
         (F.sign(amount) * F.ceil(F.log1p(F.abs(amount)))).cast("int").alias("size"),
         F.floor(F.log1p(F.abs(amount)) * 1000).alias("magnitude"),
     )
+    # The only copy: both passes below find their busy customers and cards in it.
+    measured = stage(measured)
     counts = (magnitude.isNotNull() & F.isnotnull("ts")).cast("int")
     adds = F.coalesce(magnitude * counts, F.lit(0))
-    by_customer = running(measured, ["client_id"], order, sums={"count": counts, "sum": adds})
+    sums = {"count": counts, "sum": adds}
+    by_customer = running(measured, ["client_id"], order, sums, stored=measured)
     usual = F.try_divide(F.col("sum") - adds, F.col("count") - counts)
     relative_size = F.when(F.isnotnull("client_id"), F.floor((magnitude - usual) / 1000))
     compared = by_customer.withColumn("relative_size", relative_size)
     compared = compared.drop("count", "sum", "magnitude")
 
     gap = seconds(F.col("ts")) - seconds(F.col("previous.ts"))
-    return running(compared, ["card_id"], order, previous=["ts"]).withColumns({
+    return running(compared, ["card_id"], order, previous=["ts"], stored=measured).withColumns({
         "hour": F.hour("ts"),
         "failed": has_error(),
         "pace": F.when(F.isnotnull("card_id"), F.floor(F.log1p(gap))),

@@ -35,6 +35,13 @@ def verdicts(labels: DataFrame) -> DataFrame:
     return decided.groupBy("transaction_id").agg(latest)
 
 
+def reviewed_or_new(features: DataFrame, labels: DataFrame, since: dt.date) -> DataFrame:
+    """The payments that training and scoring need, stored: those with a verdict, and new ones."""
+    judged = lookup(features, verdicts(labels), "transaction_id", "left")
+    is_needed = F.isnotnull("is_fraud") | (F.col("ts").cast("date") >= since)
+    return stage(judged.where(is_needed).drop("is_fraud"))
+
+
 def train(features: DataFrame, labels: DataFrame, before: dt.date) -> PipelineModel:
     """Fit a logistic regression to what was paid and reviewed ``before`` that day.
 

@@ -16,7 +16,6 @@ from cardmart.models import (
 )
 from cardmart.models.registry import load_model, save_model
 from cardmart.plans.workspace import Workspace
-from cardmart.sources.scratch import stage
 
 # Models learn from what happened before this day, so that what follows can be used to judge them.
 DEFAULT_CUTOFF = dt.date(2024, 6, 1)
@@ -30,8 +29,10 @@ def fraud_scores(
 ) -> DataFrame:
     """Learn from reviewed payments, store the model, and score newer payments with it."""
     workspace = Workspace(spark, source_dir, warehouse_dir)
-    features = stage(fraud.fraud_features(workspace.payments(), workspace.cards))
-    model = fraud.train(features, workspace.sources.table("fraud_labels"), before=cutoff)
+    labels = workspace.sources.table("fraud_labels")
+    features = fraud.fraud_features(workspace.payments(), workspace.cards)
+    features = fraud.reviewed_or_new(features, labels, since=cutoff)
+    model = fraud.train(features, labels, before=cutoff)
     save_model(workspace.warehouse, "fraud", model)
     return fraud.score(load_model(workspace.warehouse, "fraud"), features, since=cutoff)
 

@@ -7,7 +7,6 @@ from cardmart.functions.money import percent
 from cardmart.marts.customers import FLAG_REASONS
 from cardmart.marts.measures import with_share_of_total
 from cardmart.models.fraud import verdicts
-from cardmart.operators.joins import lookup
 
 NOT_FLAGGED = "Not Flagged"
 
@@ -18,7 +17,7 @@ def suspicion_rule_review(fact: DataFrame, suspicious: DataFrame, labels: DataFr
     A payment with several flagged facts counts once, under the first rule that any of them meets.
     Frauds are reviewed more often than other payments, so the rates hold for reviewed ones only.
     """
-    reviewed = lookup(fact.select("transaction_id"), verdicts(labels), "transaction_id").distinct()
+    reviewed = fact.select("transaction_id").distinct().join(verdicts(labels), "transaction_id")
     precedence = F.array_position(F.lit(list(FLAG_REASONS)), F.col("flag_reason"))
     first_flag = F.min_by("flag_reason", precedence).alias("flag")
     flags = suspicious.groupBy("transaction_id").agg(first_flag)

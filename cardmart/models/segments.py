@@ -1,16 +1,14 @@
 """Customer segments."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.cleaning.transactions import ONLINE
 from cardmart.sources.scratch import stage
 
-MAX_STARTS = 10
-
 
 def customer_segments(payments: DataFrame, customers: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster the known customers by how often, how much and where they buy, with k-means.
@@ -35,18 +33,36 @@ def customer_segments(payments: DataFrame, customers: DataFrame, segments: int =
     unscaled = habits.withColumn("unscaled", array_to_vector(coordinates))
     scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features")
     points = scaler.fit(unscaled).transform(unscaled)
-    model = _fit_without_empty_clusters(points, possible)
+    model = KMeans(k=possible, seed=0, maxIter=100, tol=5e-3).fit(points)
+
+    points = points.withColumn("point", vector_to_array("features"))
+    centres = fill_empty_clusters(points, [c.tolist() for c in model.clusterCenters()], possible)
+    return points.select(*habits.columns, _nearest(sorted(centres))["segment"].alias("segment"))
+
+
+def fill_empty_clusters(
+    points: DataFrame, centres: list[list[float]], wanted: int
+) -> list[list[float]]:
+    """Replace each centre that no ``point`` is nearest to by the point farthest from all centres.
+
+    That point keeps its cluster from then on, so this ends. It needs ``wanted`` distinct points.
+    """
+    while True:
+        placed = points.select("point", _nearest(centres).alias("nearest"))
+        outermost = F.max(F.struct("nearest.distance", "point"))
+        used = dict(placed.groupBy("nearest.segment").agg(outermost).collect())
+        distance, farthest = max(used.values())
+        centres = [centres[segment] for segment in sorted(used)]
+        if len(centres) == wanted or distance == 0:
+            return centres
+        centres.append(farthest)
+
 
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = F.get(numbers, "prediction").alias("segment")
-    return model.transform(points).select(*habits.columns, segment)
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` of a row's ``point`` to its nearest centre, and that ``segment``."""
 
+    def option(segment: int, centre: list[float]) -> Column:
+        distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
 
-def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    """An unlucky start can leave a cluster empty, and then another start is tried."""
-    for seed in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=100, tol=5e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+    return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres))))

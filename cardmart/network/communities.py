@@ -5,17 +5,31 @@ two sides take turns, and since no edge joins two nodes of one side, a whole sid
 Between sweeps, communities that are each other's best match are merged. Nothing is random.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.network.patronage import patronage
 from cardmart.operators.graph import Adjacency
 from cardmart.operators.reshape import union_all
-from cardmart.sources.scratch import stage
+from cardmart.sources.scratch import rounds, stage
+
+
+class _Division(NamedTuple):
+    """Both sides with each node's ``community``, and the customers' ``votes`` on the merchants."""
+
+    customers: DataFrame
+    merchants: DataFrame
+    votes: DataFrame
+
 
+def merchant_communities(transactions: DataFrame, min_gain: float = 0.005) -> DataFrame:
+    """A ``community_id`` for every customer and merchant with a purchase.
 
-def merchant_communities(transactions: DataFrame, sweeps: int = 5) -> DataFrame:
-    """A ``community_id`` for every customer and merchant with a purchase."""
+    Sweeps go on until one raises the modularity by no more than ``min_gain``.
+    """
     edges = patronage(transactions)
     edge_count = edges.count()
     customers, merchants = (
@@ -25,21 +39,46 @@ def merchant_communities(transactions: DataFrame, sweeps: int = 5) -> DataFrame:
     with (
         _towards(merchants, edges.toDF("source", "target")) as to_merchants,
         _towards(customers, edges.toDF("target", "source")) as to_customers,
+        rounds(edges.sparkSession) as run,
     ):
-        merchants = merchants.withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
+
+        def sweep(merchants: DataFrame) -> _Division:
             customers = _move(_votes(to_customers, merchants), merchants, edge_count)
             votes = stage(_votes(to_merchants, customers))
-            merchants = _move(votes, customers, edge_count)
-            if 0 < sweep < sweeps - 1:
-                merchants = _merge_best_matches(votes, customers, merchants, edge_count)
+            return _Division(customers, _move(votes, customers, edge_count), votes)
+
+        def merge_and_sweep(last: _Division) -> _Division:
+            return sweep(
+                _merge_best_matches(last.votes, last.customers, last.merchants, edge_count)
+            )
 
-    return union_all(
-        nodes.select(F.lit(kind), "node", "degree", "community").toDF(
-            "node_type", "node_id", "degree", "community_id"
+        # Merging needs communities to compare, which two plain sweeps bring about.
+        division = run(
+            sweep, run(sweep, merchants.withColumn("community", F.col("node"))).merchants
+        )
+        before, modularity = -math.inf, _modularity(division, edge_count)
+        while modularity - before > min_gain:
+            division = run(merge_and_sweep, division)
+            before, modularity = modularity, _modularity(division, edge_count)
+
+        sides = {"customer": division.customers, "merchant": division.merchants}
+        nodes = union_all(side.withColumn("node_type", F.lit(kind)) for kind, side in sides.items())
+        return stage(
+            nodes.selectExpr("node_type", "node AS node_id", "degree", "community AS community_id")
         )
-        for kind, nodes in (("customer", customers), ("merchant", merchants))
+
+
+def _modularity(division: _Division, edge_count: int) -> float:
+    """Worked out from whole numbers, so that every run stops after the same sweep."""
+    inside = division.votes.join(
+        division.merchants, ["node", "community"]
+    ).select("community", "links")
+    members = union_all([inside, division.customers, division.merchants])
+    totals = members.groupBy("community").agg(
+        F.sum("links").alias("links"), F.sum("degree").cast("decimal(18,0)").alias("volume")
     )
+    links, squares = totals.agg(F.sum("links"), F.sum(F.col("volume") * F.col("volume"))).first()
+    return links / edge_count - int(squares) / (2 * edge_count) ** 2 if edge_count else 0
 
 
 def _towards(nodes: DataFrame, edges: DataFrame) -> Adjacency:

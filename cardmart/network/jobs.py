@@ -50,8 +50,8 @@ def similar_merchants(
 
 
 def merchant_communities(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, min_gain: float = 0.005
 ) -> DataFrame:
     """Divide customers and merchants into communities, revealing local markets."""
     workspace = Workspace(spark, source_dir, warehouse_dir)
-    return communities.merchant_communities(workspace.transactions)
+    return communities.merchant_communities(workspace.transactions, min_gain)

@@ -4,19 +4,27 @@ This is an exact set-similarity join by prefix filtering (Xiao, Wang, Lin and Yu
 merchant's customers are ranked from the most selective to the most widespread. Two similar
 merchants must already share customers near the top of both lists, so pairs are formed only there. A
 customer who buys everywhere comes last in every list and pairs nobody.
+
+Small merchants are by far the most numerous, and one shared customer says little about them. So
+they meet on two shared customers at once. Larger ones meet only within bands of size, and any list
+that is still long is cut into tiles.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.network.patronage import patronage
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import lookup, tiled_join
 from cardmart.operators.ordering import number_rows
 from cardmart.sources.scratch import stage
 
 # The lists are read a little further than needed, so that a candidate must show a sixth of its
 # overlap there. That discards chance meetings of large merchants before they are verified.
 EVIDENCE_DIVISOR = 6
+# A merchant with at most this many customers has few enough pairs of them to list.
+MAX_SMALL_SIZE = 24
+
+PAIR = ("small", "large", "small_size", "large_size")
 
 
 def similar_merchants(
@@ -36,19 +44,13 @@ def similar_merchants(
             "client_id", "merchant_id", "size", (F.col("size") - F.col("rank") + 1).alias("rest")
         )
     )
-    smaller = lists.toDF("client_id", "small", "small_size", "small_rest")
-    larger = lists.toDF("client_id", "large", "large_size", "large_rest")
-
-    pair = ["small", "large", "small_size", "large_size"]
+    # One shared customer may be enough for the very smallest, which therefore cannot meet on two.
+    is_compact = (F.col("size") <= MAX_SMALL_SIZE) & (F.col("size") * min_jaccard_pct > 100)
     small_size, large_size, shared = F.col("small_size"), F.col("large_size"), F.col("shared")
-    needed = _overlap_needed(small_size + large_size, min_jaccard_pct)
     verified = (
-        stage(_candidates(smaller, larger, min_jaccard_pct).select(*pair))
-        .join(smaller.select("small", "client_id"), "small")
-        .join(larger.select("large", "client_id"), ["large", "client_id"])
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-        .where(shared >= needed)
+        _by_two_customers(lists.where(F.col("size") <= MAX_SMALL_SIZE), is_compact, min_jaccard_pct)
+        .union(_by_one_customer(lists, ~is_compact, min_jaccard_pct))
+        .where(shared >= _overlap_needed(small_size + large_size, min_jaccard_pct))
     )
     in_order = F.col("small") < F.col("large")
     return verified.select(
@@ -61,6 +63,54 @@ def similar_merchants(
     )
 
 
+def _by_two_customers(lists: DataFrame, is_larger_side: Column, pct: int) -> DataFrame:
+    """Candidate pairs and their ``shared`` customers, for merchants whose lists fit in a row."""
+    size = F.col("size")
+    entries = F.sort_array(F.collect_list(F.struct("rest", "client_id")), asc=False)
+    merchants = stage(lists.groupBy("merchant_id", "size").agg(entries.alias("entries")))
+
+    def signatures(rows: DataFrame, least_overlap: Column, side: str) -> DataFrame:
+        top = F.filter("entries", lambda entry: entry["rest"] >= least_overlap - 1)["client_id"]
+        return (
+            rows.select(
+                "merchant_id", size, F.col("entries.client_id").alias("all"), top.alias("top")
+            )
+            .select("*", F.posexplode("top").alias("place", "first"))
+            .withColumn("second", F.explode(F.slice("top", F.col("place") + 2, MAX_SMALL_SIZE)))
+            .drop("top", "place")
+            .toDF(side, f"{side}_size", f"{side}_customers", "first", "second")
+        )
+
+    smaller = signatures(merchants, _overlap_needed(2 * size, pct), "small")
+    larger = signatures(merchants.where(is_larger_side), F.ceil(size * pct / 100), "large")
+    shared = F.size(F.array_intersect("small_customers", "large_customers"))
+    similar = tiled_join(smaller, larger, ["first", "second"]).where(
+        _is_ordered() & (shared >= _overlap_needed(F.col("small_size") + F.col("large_size"), pct))
+    )
+    return similar.select(*PAIR, shared.cast("bigint").alias("shared")).distinct()
+
+
+def _by_one_customer(lists: DataFrame, is_larger_side: Column, pct: int) -> DataFrame:
+    """Candidate pairs and their ``shared`` customers, for merchants of any size."""
+    smaller = lists.toDF("client_id", "small", "small_size", "small_rest")
+    larger = lists.where(is_larger_side).toDF("client_id", "large", "large_size", "large_rest")
+    return (
+        stage(_candidates(smaller, larger, pct).select(*PAIR))
+        .join(smaller.select("small", "client_id"), "small")
+        .join(larger.select("large", "client_id"), ["large", "client_id"])
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _is_ordered() -> Column:
+    return F.array("small_size", "small") < F.array("large_size", "large")
+
+
+def _size_band(size: Column) -> Column:
+    return F.length(F.bin(size))
+
+
 def _candidates(smaller: DataFrame, larger: DataFrame, pct: int) -> DataFrame:
     """The pairs that could still be similar, judging by the tops of their lists."""
     small_size, large_size = F.col("small_size"), F.col("large_size")
@@ -68,12 +118,14 @@ def _candidates(smaller: DataFrame, larger: DataFrame, pct: int) -> DataFrame:
     small_unread = _unread(_overlap_needed(2 * small_size, pct))
     large_unread = _unread(F.ceil(large_size * pct / 100))
 
-    meetings = (
-        smaller.where(F.col("small_rest") > small_unread)
-        .join(larger.where(F.col("large_rest") > large_unread), "client_id")
-        .where(F.array(small_size, "small") < F.array(large_size, "large"))
-        .where(small_size * 100 >= large_size * pct)
-    )
+    bands = F.sequence(_size_band(F.ceil(large_size * pct / 100)), _size_band(large_size))
+    meetings = tiled_join(
+        smaller.where(
+            F.col("small_rest") > small_unread
+        ).withColumn("band", _size_band(small_size)),
+        larger.where(F.col("large_rest") > large_unread).withColumn("band", F.explode(bands)),
+        ["client_id", "band"],
+    ).where(_is_ordered() & (small_size * 100 >= large_size * pct))
     # Shared customers not met here follow the last one met, in the unread end of one of the lists.
     after_last_met = F.least(F.min("small_rest"), F.min("large_rest")) - 1
     at_most = F.count("*") + F.least(after_last_met, F.greatest(small_unread, large_unread))

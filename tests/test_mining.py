@@ -10,6 +10,7 @@ from cardmart.analytics.baskets import category_association_rules
 from cardmart.network import similarity
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from tests.plans import rows_moved
 
 
 def purchases(spark, customers_of: dict[int, set[int]]):
@@ -40,6 +41,17 @@ def test_customers_who_buy_everywhere_pair_no_merchants(spark):
     assert found.collect() == [(-1, 0, 10, 10, 10, 1.0)]
 
 
+def test_many_small_merchants_among_few_customers_cost_in_proportion(spark):
+    shuffled = []
+    for merchants in (1000, 4000):
+        rng = random.Random(0)
+        sets = {merchant: set(rng.sample(range(300), 12)) for merchant in range(merchants)}
+        with rows_moved(spark) as moved:
+            similarity.similar_merchants(purchases(spark, sets)).collect()
+        shuffled.append(moved["shuffled"])
+    assert shuffled[1] < 4.5 * shuffled[0]
+
+
 def test_a_set_in_exactly_one_percent_of_the_baskets_is_frequent(spark):
     baskets = [[2, 10, 3]] * 7 + [[4, 5]] * 6 + [[2]] * 7 + [[code] for code in range(100, 780)]
     day = dt.date(2024, 1, 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardmart import tables
 from cardmart.models import credit_limits, jobs
+from cardmart.models.segments import fill_empty_clusters
 from cardmart.network.jobs import merchant_communities
 from cardmart.sources.warehouse import Warehouse
 from tests.builders import awkward_tables, card, payment, text_row, write_sources
@@ -110,6 +111,13 @@ def test_every_distinct_kind_of_customer_gets_a_segment(spark, tmp_path, kinds):
     assert segments == set(range(kinds))
 
 
+def test_an_empty_cluster_is_reseeded_from_the_farthest_point(spark):
+    points = spark.createDataFrame(
+        [([x],) for x in (0.0, 0.0, 1.0, 4.0, 9.0)], "point array<double>"
+    )
+    assert fill_empty_clusters(points, [[0.5], [0.5], [100.0]], 3) == [[0.5], [9.0], [4.0]]
+
+
 def visited_merchants(folder) -> tuple[dict, dict]:
     earlier, later = collections.defaultdict(set), collections.defaultdict(set)
     for row in sql_rows("FROM dedup_transactions WHERE amount > 0", folder):
