@@ -1,9 +1,9 @@
 """From raw documents to a training mix: screen, de-duplicate, decontaminate and weigh them.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
-the benchmark, and works on all that the stage before it kept. Columns that a stage does not use pass
-through unchanged. In every stage, documents without an id are left out, and of those that share an
-id the greatest text stands. An empty table gives an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
+and the benchmark, and works on all that the stage before it kept. Columns that a stage does not use
+pass through unchanged. In every stage, documents without an id are left out, and of those that
+share an id the greatest text stands. An empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or a whole shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter one."""
     docs = one_row_per_id(docs)
     return without(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
 
