@@ -31,7 +31,7 @@ from cardmart.operators.joins import broadcast_if_small
 # The places of the words in a feature: single words, adjacent pairs, and pairs that skip one word.
 PATTERNS = ((0,), (0, 1), (0, 2))
 # Words also count cut to these lengths, so that their inflected forms share what is learned.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7)
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Spaces and punctuation beyond ASCII.
 WIDE_SEPARATORS = r"[\xA0\xA1\xAB\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3002}]"
@@ -45,16 +45,16 @@ class Training:
 
     Attributes:
         alpha, beta: A weight's rate is alpha / (beta + the root of its squared gradients so far).
-        l1, l2: The strengths of regularisation.
+        l1, l2: The strengths of regularisation; the first is per pass.
         epochs: Passes over each shard.
         min_texts: How many texts of a shard must hold a feature for it to be learned there.
         shard_chars: The characters of text that one task learns from.
         max_weights: The bound on the size of the model; the largest weights are kept.
     """
 
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 2.0
     l2: float = 0.0
     epochs: int = 8
     min_texts: int = 2
@@ -109,7 +109,7 @@ def train_toxicity(
     shards = math.ceil(chars / training.shard_chars)
     dealt = examples.select(F.xxhash64("doc_id").alias("place"), "text", "toxic")
     learned = (
-        dealt.withColumn("shard", F.pmod("place", F.lit(shards)))
+        dealt.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
         .groupBy("shard")
         .applyInArrow(learn, "feature long, weight double")
     )
@@ -128,8 +128,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         whole = words.following >= pattern[-1]
         features.append(words.sequences(pattern)[whole].view(np.int64))
         rows.append(words.row[whole])
-    features += [words.stems(length).view(np.int64) for length in STEM_BYTES]
-    rows += [words.row] * len(STEM_BYTES)
+    for stems, row in map(words.stems, STEM_BYTES):
+        features.append(stems.view(np.int64))
+        rows.append(row)
     return np.concatenate(features), np.concatenate(rows)
 
 
@@ -138,13 +139,18 @@ class FtrlProximal:
 
     def __init__(self, feature_count: int, training: Training):
         self._training = training
+        self._l1 = training.l1
         self._pull = np.zeros(feature_count)
         self._squared_gradients = np.zeros(feature_count)
 
     def weights(self, slots: np.ndarray | slice = slice(None)) -> np.ndarray:
         training, pull = self._training, self._pull[slots]
         inverse_rate = (training.beta + np.sqrt(self._squared_gradients[slots])) / training.alpha
-        return (pull.clip(-training.l1, training.l1) - pull) / (inverse_rate + training.l2)
+        return (pull.clip(-self._l1, self._l1) - pull) / (inverse_rate + training.l2)
+
+    def begin_next_pass(self) -> None:
+        """The L1 term grows with the loss, which takes back weights that only early errors made."""
+        self._l1 += self._training.l1
 
     def learn(self, slots: np.ndarray, label: int) -> None:
         weights, squared = self.weights(slots), self._squared_gradients[slots]
@@ -182,7 +188,9 @@ def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
         examples += np.split(slots, np.searchsorted(row, np.arange(1, len(chunk))))
 
     learner = FtrlProximal(len(features), training)
-    for _ in range(training.epochs):
+    for epoch in range(training.epochs):
+        if epoch:
+            learner.begin_next_pass()
         for slots, label in zip(examples, shard["toxic"].to_pylist()):
             learner.learn(slots, label)
     # On a binary grid the shards' weights add up exactly, in whatever order they meet.

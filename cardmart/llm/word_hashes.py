@@ -36,9 +36,11 @@ class Words(NamedTuple):
             combined = combined * np.uint64(0x9E3779B97F4A7C15) + word + np.uint64(offset)
         return scramble(combined)
 
-    def stems(self, length: int) -> np.ndarray:
-        """At each word, a hash of its first ``length`` bytes, up to seven."""
-        return scramble((self.heads << np.uint64(64 - 8 * length)) + np.uint64(length))
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of the first ``length`` bytes (up to 7) of each word that long, and its row."""
+        heads = self.heads << np.uint64(64 - 8 * length)
+        is_long_enough = heads >> np.uint64(56) > 0
+        return scramble(heads[is_long_enough] + np.uint64(length)), self.row[is_long_enough]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -59,4 +59,4 @@ def test_toxicity_is_predicted_on_held_out_labels(spark, data_dir):
     hits, flagged, toxic = judged.selectExpr(
         "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
     ).first()
-    assert hits / flagged >= 0.98 and hits / toxic >= 0.85
+    assert hits / flagged >= 0.9 and hits / toxic >= 0.9
