@@ -66,18 +66,29 @@ def license_matches(
     """
     texts = texts_of(documents)
     templates = store(_prepared(templates, containment))
-    template_bands = F.when(F.col("is_wide"), _bands(WIDE, recall)).otherwise(_bands(NARROW, recall))
-    index = _band_keys(templates, template_bands)
-    index = store(index.select("key", "template", "slack", "length", index.position.alias("offset")))
+    wide, narrow = _bands(WIDE, recall), _bands(NARROW, recall)
+    index = store(
+        _band_keys(_positions(templates), F.when(F.col("is_wide"), wide).otherwise(narrow))
+        .where("position + width <= length")
+        .selectExpr(
+            "key",
+            "template",
+            "slack",
+            "length",
+            "position AS offset",
+            "slice(upcoming, 1, width) AS window",
+        )
+    )
 
-    all_bands = F.concat(_bands(WIDE, recall), _bands(NARROW, recall))
     starts_wide = F.col("position") % WIDE.stride == 0
-    document_bands = F.when(starts_wide, all_bands).otherwise(_bands(NARROW, recall))
+    document_bands = F.when(starts_wide, F.concat(wide, narrow)).otherwise(narrow)
     # Rounding the place where a template would begin lets the hits of one passage agree.
     origin = F.floor((F.col("position") - F.col("offset")) / F.col("slack")) * F.col("slack")
     candidates = (
-        _band_keys(texts, document_bands)
+        _band_keys(_positions(texts), document_bands)
         .join(broadcast_if_small(index), "key")
+        # One everyday pair of words can fill a band by chance.
+        .where(F.size(F.array_except("window", "upcoming")) <= F.col("changes"))
         .select(
             "doc_id",
             "template",
@@ -133,30 +144,42 @@ def _prepared(templates: DataFrame, containment: float) -> DataFrame:
 
 
 def _bands(windows: Windows, recall: float) -> Column:
-    """For each band, the ``width`` of its windows and the salts of its hash functions."""
+    """For each band, the ``width`` and ``changes`` of its windows, and the salts of its hashes."""
 
     def band(number: int) -> Column:
         names = (f"{windows.width} {number} {row}" for row in range(BAND_ROWS))
         salts = (F.xxhash64(F.lit(name)).alias(f"salt{row}") for row, name in enumerate(names))
-        return F.struct(F.lit(windows.width).alias("width"), *salts)
+        shape = F.lit(windows.width).alias("width"), F.lit(windows.changes).alias("changes")
+        return F.struct(*shape, *salts)
 
     return F.array(*map(band, range(windows.bands(recall))))
 
 
-def _band_keys(texts: DataFrame, bands: Column) -> DataFrame:
-    """A row for each of ``bands`` at each word ``position``, with the ``key`` of that window."""
+def _positions(texts: DataFrame) -> DataFrame:
+    """A row for each word ``position``, with the hashes of the shingles that are ``upcoming``."""
+    shifts = range(WIDE.width)
 
-    def upcoming(shingles: Column) -> Column:
-        shifts = range(WIDE.width)
+    def side_by_side(shingles: Column) -> Column:
         return F.arrays_zip(*(F.slice(shingles, shift + 1, F.size(shingles)) for shift in shifts))
 
+    positions = F.posexplode(let(_shingles("text", _hashed), side_by_side))
+    rows = texts.select("*", positions.alias("position", "upcoming")).drop("text")
+    return rows.withColumn(
+        "upcoming", F.array(*(F.col("upcoming")[str(shift)] for shift in shifts))
+    )
+
+
+def _band_keys(positions: DataFrame, bands: Column) -> DataFrame:
+    """A row for each of ``bands`` at each position, with the ``key`` of the window there."""
+
     def min_hash(salt: str) -> Column:
-        salted = (F.col("upcoming")[str(i)].bitwiseXOR(F.col(salt)) for i in range(WIDE.width))
-        return F.least(*(F.when(F.col("width") > i, F.xxhash64(one)) for i, one in enumerate(salted)))
+        salted = (F.col("upcoming")[i].bitwiseXOR(F.col(salt)) for i in range(WIDE.width))
+        return F.least(
+            *(F.when(F.col("width") > i, F.xxhash64(one)) for i, one in enumerate(salted))
+        )
 
-    positions = F.posexplode(let(_shingles("text", _hashed), upcoming)).alias("position", "upcoming")
     key = F.xxhash64(*(min_hash(f"salt{row}") for row in range(BAND_ROWS)))
-    return texts.select("*", positions).select("*", F.inline(bands)).withColumn("key", key)
+    return positions.select("*", F.inline(bands)).withColumn("key", key)
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame) -> DataFrame:
