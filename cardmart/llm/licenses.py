@@ -85,7 +85,7 @@ def license_matches(
     # Rounding the place where a template would begin lets the hits of one passage agree.
     origin = F.floor((F.col("position") - F.col("offset")) / F.col("slack")) * F.col("slack")
     candidates = (
-        _band_keys(_positions(texts), document_bands)
+        _band_keys(_worth_signing(_positions(texts), index), document_bands)
         .join(broadcast_if_small(index), "key")
         # One everyday pair of words can fill a band by chance.
         .where(F.size(F.array_except("window", "upcoming")) <= F.col("changes"))
@@ -169,6 +169,17 @@ def _positions(texts: DataFrame) -> DataFrame:
     )
 
 
+def _worth_signing(positions: DataFrame, index: DataFrame) -> DataFrame:
+    """Leave out windows whose first shingles are in no template, since they differ too much."""
+    known = broadcast_if_small(store(index.select(F.explode("window")).distinct()))
+    names = [f"known{place}" for place in range(WIDE.changes + 1)]
+    for place, name in enumerate(names):
+        positions = positions.join(
+            known.toDF(name), F.col("upcoming")[place] == F.col(name), "left"
+        )
+    return positions.where(F.coalesce(*names).isNotNull())
+
+
 def _band_keys(positions: DataFrame, bands: Column) -> DataFrame:
     """A row for each of ``bands`` at each position, with the ``key`` of the window there."""
 
