@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardmart.operators.graph import Adjacency
 from cardmart.operators.joins import lookup
 from cardmart.operators.reshape import union_all
-from cardmart.sources.scratch import rounds, stage
+from cardmart.sources.scratch import iterations, stage
 from cardmart.star.dimensions import leaked_card_ids
 
 MIN_LEAKED_CARDS = 3
@@ -63,7 +63,7 @@ def merchant_risk_propagation(transactions: DataFrame, cards: DataFrame) -> Data
     with (
         Adjacency(visits.toDF("source", "target")) as to_merchants,
         Adjacency(visits.toDF("target", "source")) as to_cards,
-        rounds(visits.sparkSession) as run,
+        iterations(visits.sparkSession) as run,
     ):
         for trips_left in reversed(range(TRIPS)):
             merchant_scores = spread(to_merchants, card_scores)

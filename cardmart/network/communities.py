@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardmart.network.patronage import patronage
 from cardmart.operators.graph import Adjacency
 from cardmart.operators.reshape import union_all
-from cardmart.sources.scratch import rounds, stage
+from cardmart.sources.scratch import iterations, stage
 
 
 class _Division(NamedTuple):
@@ -39,7 +39,7 @@ def merchant_communities(transactions: DataFrame, min_gain: float = 0.005) -> Da
     with (
         _towards(merchants, edges.toDF("source", "target")) as to_merchants,
         _towards(customers, edges.toDF("target", "source")) as to_customers,
-        rounds(edges.sparkSession) as run,
+        iterations(edges.sparkSession) as run,
     ):
 
         def sweep(merchants: DataFrame) -> _Division:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.ordering import SLICES_PER_PARTITION, rows_per_slice
 from cardmart.operators.reshape import union_all
-from cardmart.sources.scratch import rounds, stage
+from cardmart.sources.scratch import iterations, stage
 
 HOPS_PER_STAGE = 6
 
@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component.
     """
     replacements = []
-    with rounds(edges.sparkSession) as run:
+    with iterations(edges.sparkSession) as run:
         edges = run(stage, edges.select("source", "target"))
         for salt in itertools.count():
             replacements.append(stage(_lowest_neighbours(edges, salt)))

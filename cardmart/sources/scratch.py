@@ -49,10 +49,10 @@ def scoped(spark: SparkSession) -> Iterator[None]:
 
 
 @contextlib.contextmanager
-def rounds(spark: SparkSession) -> Iterator[Callable[..., State]]:
-    """Give an iterative job a function that runs one round: ``run(step, *arguments)``.
+def iterations(spark: SparkSession) -> Iterator[Callable[..., State]]:
+    """Give an iterative job a function that runs one step: ``run(step, *arguments)``.
 
-    What a round stages is removed as soon as the next has finished, or else at the end of the
+    What a step stages is removed as soon as the next has finished, or else at the end of the
     block.
     """
     with contextlib.ExitStack() as latest:

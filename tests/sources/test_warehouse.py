@@ -103,9 +103,9 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside.count() == 3
 
 
-def test_a_round_is_removed_once_the_next_has_finished(spark):
+def test_an_iteration_is_removed_once_the_next_has_finished(spark):
     rows, files = spark.range(3), []
-    with scratch.rounds(spark) as run:
+    with scratch.iterations(spark) as run:
         for _ in range(3):
             rows = run(scratch.stage, rows.selectExpr("id + 1 AS id"))
             files.append(Path(urlparse(rows.inputFiles()[0]).path))

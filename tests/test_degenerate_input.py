@@ -52,8 +52,8 @@ def folders(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_the_job_completes_without_a_cross_join_or_a_row_udf(spark, name, folders):
+def test_the_job_completes_without_a_cross_join_or_python_tasks(spark, name, folders):
     with plans_written(spark) as plans:
         JOBS[name](spark, *folders).write.format("noop").mode("overwrite").save()
     assert plans
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas|Arrow", "".join(plans))

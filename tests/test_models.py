@@ -16,6 +16,7 @@ from cardmart.network.jobs import merchant_communities
 from cardmart.sources.warehouse import Warehouse
 from tests.builders import awkward_tables, card, payment, text_row, write_sources
 from tests.comparison import sql_rows
+from tests.plans import rows_moved
 
 CUTOFF = dt.datetime.combine(jobs.DEFAULT_CUTOFF, dt.time())
 
@@ -35,6 +36,13 @@ def test_fraud_scores_rank_later_frauds_first(spark, source_dir):
     assert area_under_roc(scores, source_dir) >= 0.8
 
 
+def test_fraud_scoring_copies_all_payments_only_once(spark, source_dir):
+    ((payments,),) = sql_rows("SELECT count(*) AS n FROM dedup_transactions", source_dir)
+    with rows_moved(spark) as moved:
+        jobs.fraud_scores(spark, source_dir)
+    assert payments < moved["wrote"] < 1.75 * payments
+
+
 def test_fraud_scores_know_nothing_of_later_payments_or_reviews(spark, tmp_path):
     def reviews(day, is_fraud):
         return [
