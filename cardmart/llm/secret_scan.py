@@ -76,9 +76,8 @@ def train_scanner(
     stored table with one lower-case ``word`` per row.
     """
     label = F.col("is_secret").cast("int").alias("label")
-    labelled = findings.select(
-        "value", "before", "after", "path", label
-    ).dropna(subset=["value", "label"])
+    labelled = findings.select("value", "before", "after", "path", label)
+    labelled = labelled.dropna(subset=["value", "label"])
     sample = store(labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings))
     if sample.isEmpty():
         return SecretScanner("1D", dictionary)
@@ -165,15 +164,18 @@ def _features() -> dict[str, Column]:
 def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each row as the struct ``finding``, with its features."""
     packed = findings.select(F.struct("*").alias("finding"))
-    counted = packed.groupBy("finding").agg(F.count("*").alias("copies"))
-    piece = F.explode_outer(F.regexp_extract_all("finding.value", F.lit(WORD_PIECE), 0))
+    pieces = F.posexplode_outer(F.regexp_extract_all("finding.value", F.lit(WORD_PIECE), 0))
+    # A finding goes with its first piece alone, since a long value has very many pieces.
+    carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("finding")).alias("finding")
+    words = broadcast_if_small(dictionary.select("word"))
+    covered = F.coalesce(F.sum(F.length("word")), F.lit(0)) / F.count("finding")
     return (
-        counted.withColumn("piece", piece)
-        .join(
-            broadcast_if_small(dictionary.select("word")), F.lower("piece") == F.col("word"), "left"
-        )
-        .groupBy("finding", "copies")
-        .agg(F.coalesce(F.sum(F.length("word")), F.lit(0)).alias("covered"))
+        packed.withColumn("key", F.xxhash64("finding"))
+        .select("key", "finding", pieces.alias("place", "piece"))
+        .select("key", carried, "piece")
+        .join(words, F.lower("piece") == F.col("word"), "left")
+        .groupBy("key")
+        .agg(F.collect_list("finding").alias("copies"), covered.alias("covered"))
+        .select(F.explode("copies").alias("finding"), "covered")
         .withColumns(_features())
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )

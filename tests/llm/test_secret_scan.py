@@ -72,6 +72,11 @@ def test_a_scan_reaches_the_end_of_long_texts_and_skips_look_alikes(spark, scann
     assert scanner.scan(documents(spark, [])).isEmpty()
 
 
+def test_a_token_of_a_million_characters_is_one_candidate(spark, scanner):
+    found = scanner.scan(documents(spark, ["Error7" * 170_000]), cutoff=0)
+    assert found.drop("score").collect() == [(0, 0, 1_020_000)]
+
+
 def test_without_labelled_findings_every_candidate_is_reported(spark, dictionary):
     untrained = train_scanner(spark.createDataFrame([], FINDINGS), dictionary)
     assert untrained.scan(documents(spark, ["a=bcdefg"])).collect() == [(0, 2, 6, 1.0)]
