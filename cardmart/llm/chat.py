@@ -162,9 +162,8 @@ def _with_parts(entries: DataFrame, part_chars: int) -> DataFrame:
     if too_long.isEmpty():
         return entries.withColumn("part", F.lit(0).cast("long"))
 
-    too_long, is_listed = broadcast_if_small(too_long), F.col("conv_id").eqNullSafe(
-        F.col("long_id")
-    )
+    too_long = broadcast_if_small(too_long)
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
     measured = running(
         entries.join(too_long, is_listed, "left_semi"), ["conv_id"], ["entry"], {"end": chars}
     )

@@ -83,9 +83,8 @@ def near_duplicate_vectors(
     counts = found.groupBy(F.col("source").alias("point")).agg(
         F.sum("neighbours").alias("neighbours")
     )
-    linked = points.join(counts, "point", "left").join(
-        labels.toDF("point", "label"), "point", "left"
-    )
+    linked = points.join(counts, "point", "left")
+    linked = linked.join(labels.toDF("point", "label"), "point", "left")
 
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("neighbours", F.lit(0))
     component = F.coalesce("label", "point", "vec_id")

@@ -82,9 +82,8 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     documents = one_row_per_id(documents).drop("copy")
     taken = broadcast_if_small(store(plan.where("copies > 0").select("doc_id", "copies")))
     copy = F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy")
-    return documents.join(
-        taken, documents["doc_id"] == taken["doc_id"]
-    ).select(documents["*"], copy)
+    mixed = documents.join(taken, documents["doc_id"] == taken["doc_id"])
+    return mixed.select(documents["*"], copy)
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
