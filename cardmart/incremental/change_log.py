@@ -78,11 +78,9 @@ class ChangeLog:
 
     def laid_over(self, payments: DataFrame) -> DataFrame:
         """Payments by ``transaction_id`` with all changes applied, ``origin`` included."""
-        logged = self._table.read().withColumnRenamed("id", "transaction_id")
         origin = F.when(F.isnull("last_seq"), "delivery").otherwise("update")
-        latest = keep_last(
-            logged, "transaction_id", F.struct("last_seq")
-        ).withColumn("origin", origin)
+        logged = self._table.read().withColumns({"transaction_id": F.col("id"), "origin": origin})
+        latest = keep_last(logged, "transaction_id", F.struct("last_seq"))
         unchanged = payments.join(logged.select("transaction_id"), "transaction_id", "left_anti")
         return unchanged.union(latest.where("NOT is_deleted").select(*unchanged.columns))
 

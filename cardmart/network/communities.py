@@ -70,10 +70,8 @@ def merchant_communities(transactions: DataFrame, min_gain: float = 0.005) -> Da
 
 def _modularity(division: _Division, edge_count: int) -> float:
     """Worked out from whole numbers, so that every run stops after the same sweep."""
-    inside = division.votes.join(
-        division.merchants, ["node", "community"]
-    ).select("community", "links")
-    members = union_all([inside, division.customers, division.merchants])
+    inside = division.votes.join(division.merchants, ["node", "community"], "left_semi")
+    members = union_all([inside.drop("degree"), division.customers, division.merchants])
     totals = members.groupBy("community").agg(
         F.sum("links").alias("links"), F.sum("degree").cast("decimal(18,0)").alias("volume")
     )

@@ -119,11 +119,11 @@ def _candidates(smaller: DataFrame, larger: DataFrame, pct: int) -> DataFrame:
     large_unread = _unread(F.ceil(large_size * pct / 100))
 
     bands = F.sequence(_size_band(F.ceil(large_size * pct / 100)), _size_band(large_size))
+    smaller = smaller.where(F.col("small_rest") > small_unread)
+    larger = larger.where(F.col("large_rest") > large_unread)
     meetings = tiled_join(
-        smaller.where(
-            F.col("small_rest") > small_unread
-        ).withColumn("band", _size_band(small_size)),
-        larger.where(F.col("large_rest") > large_unread).withColumn("band", F.explode(bands)),
+        smaller.withColumn("band", _size_band(small_size)),
+        larger.withColumn("band", F.explode(bands)),
         ["client_id", "band"],
     ).where(_is_ordered() & (small_size * 100 >= large_size * pct))
     # Shared customers not met here follow the last one met, in the unread end of one of the lists.

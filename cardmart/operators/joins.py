@@ -67,9 +67,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     the problem. Here about ``TILE_ROWS`` of each side meet in one tile. Both sides are read twice.
     """
     keys = list(keys)
-    sides = left.select(
-        *keys, F.lit(True).alias("is_left")
-    ).union(right.select(*keys, F.lit(False)))
+    sides = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
     grids = sides.groupBy(keys).agg(
         F.ceil(F.count_if("is_left") / TILE_ROWS).alias("_rows"),
         F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("_columns"),
