@@ -29,6 +29,14 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def store_narrow(df: DataFrame) -> DataFrame:
+    """``store`` for ids and counts that come out of a shuffle, in one file per core.
+
+    Shuffles are sized for the texts, so each of their partitions would make a file of a few rows.
+    """
+    return store(df.repartition(df.sparkSession.sparkContext.defaultParallelism))
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id, each id once: the row with the greatest ``content`` stands.
 

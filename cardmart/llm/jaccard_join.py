@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.llm.components import components
-from cardmart.llm.corpus import store, texts_of
+from cardmart.llm.corpus import store_narrow, texts_of
 from cardmart.llm.shingle_sets import ShingleSets
 from cardmart.operators.evaluation import with_columns_once
 from cardmart.operators.joins import broadcast_if_small
@@ -77,9 +77,9 @@ def near_duplicate_groups(
     """
     sets = ShingleSets(texts_of(documents), width)
     join = _Join(sets, threshold)
-    ties = store(join.crowd_ties())
+    ties = store_narrow(join.crowd_ties())
     prefixes = _with_component(join.prefixes.drop("component_id"), components(ties))
-    links = store(join.links(prefixes, boundary))
+    links = store_narrow(join.links(prefixes, boundary))
     grouped = _with_component(sets.members, components(ties.union(links)))
     return grouped.select("doc_id", "n_shingles", "component_id")
 
@@ -108,7 +108,7 @@ class _Join:
             raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._sets = sets.contenders(self._threshold)
-        self.prefixes = store(self._prefixes()).withColumn("component_id", F.col("set_id"))
+        self.prefixes = store_narrow(self._prefixes()).withColumn("component_id", F.col("set_id"))
 
     def crowd_ties(self) -> DataFrame:
         """At most one link for each set in a long list: to the most typical set there."""
@@ -116,7 +116,7 @@ class _Join:
         crowds = self.prefixes.groupBy("shingle").agg(
             F.max(standing).alias("leader"), F.count("*").alias("entries")
         )
-        leaders = store(crowds.where(F.col("entries") > CROWD).drop("entries"))
+        leaders = store_narrow(crowds.where(F.col("entries") > CROWD).drop("entries"))
         chosen = (
             self.prefixes.join(broadcast_if_small(leaders), "shingle")
             .groupBy(F.col("set_id").alias("source"))
@@ -125,14 +125,14 @@ class _Join:
         return self._verified(chosen.where("source != target"))
 
     def links(self, prefixes: DataFrame, boundary: int | None) -> DataFrame:
-        entries = store(_with_list_statistics(prefixes.withColumnRenamed("shingle", "key")))
+        entries = store_narrow(_with_list_statistics(prefixes.withColumnRenamed("shingle", "key")))
         if boundary is None:
             boundary = self._choose_boundary(entries)
         # A set so small that one common shingle could link it has no subset to be found by.
         needs_overlap = ~self._reaches(F.lit(OVERLAP - 1), F.col("size"))
         entries = entries.withColumn("is_small", (F.col("size") <= boundary) & needs_overlap)
 
-        subsets = _with_list_statistics(store(_subsets(entries.where("is_small"))))
+        subsets = _with_list_statistics(store_narrow(_subsets(entries.where("is_small"))))
         by_subsets = self._meetings(subsets, is_scanning=F.lit(True))
         by_lists = self._meetings(entries, is_scanning=~F.col("is_small"))
         candidates = (
@@ -151,7 +151,7 @@ class _Join:
     def _prefixes(self) -> DataFrame:
         size = F.size("shingles").cast("long").alias("size")
         held = self._sets.select("set_id", size, F.explode("shingles").alias("shingle"))
-        frequencies = store(held.groupBy("shingle").count().where("count > 1"))
+        frequencies = store_narrow(held.groupBy("shingle").count().where("count > 1"))
         of_set = Window.partitionBy("set_id")
         commonest_first = of_set.orderBy(F.desc("count"), F.desc("shingle"))
         whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -250,7 +250,7 @@ def _with_list_statistics(entries: DataFrame) -> DataFrame:
     lists = parts.groupBy("key").agg(
         F.sum("count").alias("entries"), F.max(F.struct("count", "component_id")).alias("largest")
     )
-    contested = store(lists.where("entries > largest.count"))
+    contested = store_narrow(lists.where("entries > largest.count"))
     is_outsider = F.col("component_id") != F.col("largest.component_id")
     rivals = F.col("entries") - F.when(is_outsider, 1).otherwise(F.col("largest.count"))
     return entries.join(contested, "key").select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardmart.functions.binding import let
-from cardmart.llm.corpus import one_row_per_id, store, with_details
+from cardmart.llm.corpus import one_row_per_id, store, store_narrow, with_details
 from cardmart.llm.patience import align
 
 SECTION_LINES = 200
@@ -53,7 +53,7 @@ def remove_repeated_blocks(documents: DataFrame, min_chars: int = 50, rare: int
     documents = one_row_per_id(documents)
     blocks = _blocks(documents.select("doc_id", "text"), min_chars, rare)
     line_numbers = F.explode(F.sequence("first_line", "last_line")).alias("line")
-    cuts = store(blocks.select("doc_id", line_numbers).distinct())
+    cuts = store_narrow(blocks.select("doc_id", line_numbers).distinct())
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cuts.line"))
@@ -111,10 +111,10 @@ def _blocks(texts: DataFrame, min_chars: int, rare: int) -> DataFrame:
     spread = holdings.groupBy("hash").agg(
         F.count("*").alias("holders"), F.min(_section(F.col("number"))).alias("earliest")
     )
-    shared = store(lines.join(store(spread.where("holders > 1")), "hash"))
+    shared = store_narrow(lines.join(store_narrow(spread.where("holders > 1")), "hash"))
 
     # This many lines always make a block, so a wider margin could decide nothing more.
-    outlines = store(_outlines(shared, margin=min_chars))
+    outlines = store_narrow(_outlines(shared, margin=min_chars))
     return (
         _overlapping_sections(shared, rare)
         .join(outlines.toDF("later", "later_lines"), "later")

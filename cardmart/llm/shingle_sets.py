@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.corpus import store
+from cardmart.llm.corpus import store, store_narrow
 from cardmart.llm.word_hashes import distinct_per_row, hash_words, scramble, text_chunks
 from cardmart.operators.joins import broadcast_if_small
 
@@ -50,7 +50,7 @@ class ShingleSets:
                 lambda sets: [sets.doc_ids, sets.sizes, sets.digests(), sets.digests(salt=1)],
             )
         )
-        self._distinct = store(
+        self._distinct = store_narrow(
             digested.where("n_shingles > 0").groupBy(identity).agg(F.min("doc_id").alias("set_id"))
         )
         self.members = digested.join(broadcast_if_small(self._distinct), identity, "left").select(
@@ -80,7 +80,7 @@ class ShingleSets:
         )
         size = F.col("n_shingles")
         shared = size - F.coalesce("private", F.lit(0))
-        ids = store(
+        ids = store_narrow(
             self._distinct.join(private, "digest", "left")
             .where(shared * threshold.denominator >= size * threshold.numerator)
             .select(F.col("set_id").alias("doc_id"))
