@@ -16,13 +16,16 @@ from cardmart.functions.binding import let
 from cardmart.llm.corpus import store, texts_of, with_details
 from cardmart.operators.joins import broadcast_if_small
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything beyond ASCII.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def words_of(text: Column | str) -> Column:
-    lowered = F.translate(
-        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    """The words of a text, with A-Z and no other letters in lower case."""
+    text = F.coalesce(text, F.lit(""))
+    # On pure ASCII the two agree, and the first is many times faster.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
@@ -60,7 +63,8 @@ def contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    sizes = texts.select("doc_id", F.size(words_of("text")).cast("long").alias("n_words"))
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
+    sizes = texts.select("doc_id", n_words.cast("long").alias("n_words"))
     return sizes.join(found, "doc_id", "left").withColumns(
         {
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
