@@ -110,6 +110,7 @@ def train_toxicity(
     dealt = examples.select(F.xxhash64("doc_id").alias("place"), "text", "toxic")
     learned = (
         dealt.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(learn, "feature long, weight double")
     )
@@ -185,7 +186,7 @@ def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
     vocabulary, examples = _Vocabulary(features), []
     for chunk in texts:
         slots, row = vocabulary.slots(chunk)
-        examples += np.split(slots, np.searchsorted(row, np.arange(1, len(chunk))))
+        examples += np.split(slots.astype(np.int32), np.searchsorted(row, np.arange(1, len(chunk))))
 
     learner = FtrlProximal(len(features), training)
     for epoch in range(training.epochs):
@@ -199,11 +200,16 @@ def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
 
 
 def _frequent_features(texts: list[pa.Array], min_texts: int) -> np.ndarray:
-    held = np.concatenate([_by_row(*text_features(chunk))[0] for chunk in texts])
+    # One growing buffer goes back to the system when it is freed; many small arrays would not.
+    buffer = bytearray(np.full(min_texts, BIAS).tobytes())
+    for chunk in texts:
+        buffer += _by_row(*text_features(chunk))[0].tobytes()
+    held = np.frombuffer(buffer, np.int64)
     held.sort()
     later = held[min_texts - 1 :]
-    frequent = np.append(later[later == held[: len(later)]], BIAS)
-    return distinct_per_row(frequent, np.zeros(len(frequent), np.int8))[0]
+    ends_long_run = later == held[: len(later)]
+    ends_long_run[:-1] &= later[:-1] != later[1:]
+    return later[ends_long_run]
 
 
 def _by_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
