@@ -7,7 +7,13 @@ from cardmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from cardmart.sources.files import Location
 from cardmart.sources.scratch import stage
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # Shuffle files otherwise stay until the next garbage collection, so that a job of many steps
+    # needs the disk of all its steps at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -15,18 +21,16 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Stage ``df`` on shared storage, and have Spark release the shuffle files that made it.
-
-    They would otherwise stay until the next garbage collection, so that a job of many steps needs
-    the disk of all its steps at once.
-    """
+    """Stage ``df`` on shared storage, under ``STEP_SETTINGS``."""
     settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            settings.set(name, value)
         return stage(df)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def store_narrow(df: DataFrame) -> DataFrame:
