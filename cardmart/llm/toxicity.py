@@ -6,9 +6,14 @@ dealt into shards of a fixed size, each shard is learned in one task, and the sh
 averaged. So all labels are used however many there are, and the model stays small enough to
 broadcast.
 
-A feature counts once per text and is not scaled by length, so an insult weighs the same in a long
-text as in a short one. Features keep all 64 bits of their hash: in a small table, the thousands of
+A text has a feature or lacks it, whatever its length, so an insult weighs the same in a long text
+as in a short one. To have it more than once is a feature of its own, which tells a tirade from a
+word dropped in passing. Features keep all 64 bits of their hash: in a small table, the thousands of
 word pairs of a long clean text would sooner or later collide with an insult.
+
+During training each feature is scaled by how unevenly the two classes hold it (Wang and Manning,
+2012), so that few labels are enough to tell insults from the everyday words around them. The scales
+are folded into the weights.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.llm.corpus import store, texts_of
-from cardmart.llm.word_hashes import WHITE_SPACE, distinct_per_row, hash_words, text_chunks
+from cardmart.llm.word_hashes import WHITE_SPACE, hash_words, sorted_per_row, text_chunks
 from cardmart.operators.joins import broadcast_if_small
 
 # The places of the words in a feature: single words, adjacent pairs, and pairs that skip one word.
@@ -37,6 +42,8 @@ SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 WIDE_SEPARATORS = r"[\xA0\xA1\xAB\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3002}]"
 BIAS = 0
 SIEVE_MASK = (1 << 22) - 1
+# The bit that is flipped in the hash of a repeated feature. The sieve does not look at it.
+REPEATED = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,8 @@ class Training:
         l1, l2: The strengths of regularisation; the first is per pass.
         epochs: Passes over each shard.
         min_texts: How many texts of a shard must hold a feature for it to be learned there.
+        prior_texts: Texts, spread evenly over the classes, that are added to a feature's counts
+            before it is scaled. They keep a rare feature's scale small.
         shard_chars: The characters of text that one task learns from.
         max_weights: The bound on the size of the model; the largest weights are kept.
     """
@@ -58,6 +67,7 @@ class Training:
     l2: float = 0.0
     epochs: int = 8
     min_texts: int = 2
+    prior_texts: float = 10.0
     shard_chars: int = 16_000_000
     max_weights: int = 1_000_000
 
@@ -136,7 +146,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class FtrlProximal:
-    """Online logistic regression on binary features, numbered from 0."""
+    """Online logistic regression on sparse features, numbered from 0."""
 
     def __init__(self, feature_count: int, training: Training):
         self._training = training
@@ -153,9 +163,9 @@ class FtrlProximal:
         """The L1 term grows with the loss, which takes back weights that only early errors made."""
         self._l1 += self._training.l1
 
-    def learn(self, slots: np.ndarray, label: int) -> None:
+    def learn(self, slots: np.ndarray, label: int, values: np.ndarray | float = 1.0) -> None:
         weights, squared = self.weights(slots), self._squared_gradients[slots]
-        gradient = _sigmoid(weights.sum()) - label
+        gradient = (_sigmoid((weights * values).sum()) - label) * values
         slowdown = (np.sqrt(squared + gradient**2) - np.sqrt(squared)) / self._training.alpha
         self._pull[slots] += gradient - slowdown * weights
         self._squared_gradients[slots] = squared + gradient**2
@@ -173,10 +183,10 @@ class _Vocabulary:
         """The places in the vocabulary of each text's distinct features, and their rows."""
         features, row = text_features(texts)
         likely = self._sieve[features & SIEVE_MASK]
-        features, row = features[likely], row[likely]
+        features, row = _once_and_repeated(features[likely], row[likely])
         slots = np.searchsorted(self._features[:-1], features)
         found = self._features[slots] == features
-        return _by_row(slots[found], row[found])
+        return slots[found], row[found]
 
 
 def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
@@ -188,22 +198,37 @@ def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
         slots, row = vocabulary.slots(chunk)
         examples += np.split(slots.astype(np.int32), np.searchsorted(row, np.arange(1, len(chunk))))
 
+    labelled = list(zip(examples, shard["toxic"].to_pylist()))
+    scales = _class_contrast(labelled, len(features), training.prior_texts)
+    scales[features == BIAS] = 1
     learner = FtrlProximal(len(features), training)
     for epoch in range(training.epochs):
         if epoch:
             learner.begin_next_pass()
-        for slots, label in zip(examples, shard["toxic"].to_pylist()):
-            learner.learn(slots, label)
+        for slots, label in labelled:
+            learner.learn(slots, label, scales[slots])
     # On a binary grid the shards' weights add up exactly, in whatever order they meet.
-    weights = np.round(learner.weights() * 2**16) / 2**16
+    weights = np.round(learner.weights() * scales * 2**16) / 2**16
     return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
 
 
+def _class_contrast(
+    labelled: list[tuple[np.ndarray, int]], feature_count: int, prior_texts: float
+) -> np.ndarray:
+    """For each feature, the size of the log ratio of its rates in toxic and in clean texts."""
+    clean, toxic = counts = np.zeros((2, feature_count))
+    for slots, label in labelled:
+        (toxic if label else clean)[slots] += 1
+    toxic_share = (toxic.sum() + 1) / (counts.sum() + 2)
+    ratio = (toxic / toxic_share + prior_texts) / (clean / (1 - toxic_share) + prior_texts)
+    return np.abs(np.log(ratio))
+
+
 def _frequent_features(texts: list[pa.Array], min_texts: int) -> np.ndarray:
     # One growing buffer goes back to the system when it is freed; many small arrays would not.
     buffer = bytearray(np.full(min_texts, BIAS).tobytes())
     for chunk in texts:
-        buffer += _by_row(*text_features(chunk))[0].tobytes()
+        buffer += _once_and_repeated(*text_features(chunk))[0].tobytes()
     held = np.frombuffer(buffer, np.int64)
     held.sort()
     later = held[min_texts - 1 :]
@@ -212,9 +237,15 @@ def _frequent_features(texts: list[pa.Array], min_texts: int) -> np.ndarray:
     return later[ends_long_run]
 
 
-def _by_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _once_and_repeated(features: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the distinct features and a ``REPEATED`` form of those that occur again."""
     order = np.argsort(row, kind="stable")
-    return distinct_per_row(values[order], row[order])
+    row = row[order]
+    features, is_first = sorted_per_row(features[order], row)
+    is_second = ~is_first & np.roll(is_first, 1)
+    features[is_second] ^= REPEATED
+    is_kept = is_first | is_second
+    return features[is_kept], row[is_kept]
 
 
 def _sigmoid(margin):

@@ -74,13 +74,19 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     return Words(*_hash_spans(data, starts, ends), row, following)
 
 
-def distinct_per_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's values sorted and without repeats, and their rows. ``row`` must be ascending."""
+def sorted_per_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's values sorted, and which of them are no repeats. ``row`` must be ascending."""
     values = values.copy()
     is_new = np.diff(row, prepend=-1) > 0
     for start, end in itertools.pairwise([*np.flatnonzero(is_new), len(values)]):
         values[start:end].sort()
     is_new[1:] |= values[1:] != values[:-1]
+    return values, is_new
+
+
+def distinct_per_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's values sorted and without repeats, and their rows. ``row`` must be ascending."""
+    values, is_new = sorted_per_row(values, row)
     return values[is_new], row[is_new]
 
 

@@ -21,9 +21,8 @@ def test_the_job_equals_its_sql_definition(spark, source_dir, job):
 
 def test_every_source_comes_within_a_percent_of_its_target(spark, source_dir):
     mix = jobs.source_mix(spark, source_dir)
-    sources = mix.groupBy(
-        "source", "source_size", "target"
-    ).agg(F.sum("taken").alias("taken")).collect()
+    by_source = mix.groupBy("source", "source_size", "target")
+    sources = by_source.agg(F.sum("taken").alias("taken")).collect()
     assert sum(row.target for row in sources) == pytest.approx(
         sum(row.source_size for row in sources)
     )

@@ -43,9 +43,24 @@ def test_held_out_texts_are_classified_by_few_weights(examples, corpus_and_model
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, examples, corpus_and_model):
-    assert trained(
-        spark, examples, partitions=7
-    )[1].weights.tolist() == corpus_and_model[1].weights.tolist()
+    _, model = trained(spark, examples, partitions=7)
+    assert model.weights.tolist() == corpus_and_model[1].weights.tolist()
+
+
+def test_a_word_that_offends_only_when_it_is_repeated(spark):
+    examples = [
+        (" grobnik ".join(prose(8, f"{i} {part}") for part in range(i % 4 + 1)), int(i % 4 > 1))
+        for i in range(1200)
+    ]
+    corpus, model = trained(spark, examples)
+    scores = by_id(model.score(corpus))
+    assert all((scores[i].score >= 0.3) == examples[i][1] for i in range(1000, 1200))
+
+
+def test_labels_that_are_all_toxic_give_finite_weights(spark):
+    corpus, model = trained(spark, [(f"{prose(10, i)} grobnik", 1) for i in range(50)])
+    assert np.isfinite(model.weights).all()
+    assert all(0.5 < row.score <= 1 for row in model.score(corpus).collect())
 
 
 def test_odd_texts_and_an_insult_at_the_end_of_a_long_one(spark, corpus_and_model):
