@@ -24,7 +24,7 @@ from cardmart.plans.steps import AS_OF, warehouse_steps
 from cardmart.sources import scratch
 from cardmart.sources.folder import SourceFolder
 from cardmart.sources.journal import Journal
-from cardmart.sources.warehouse import MissingTable, Table, Warehouse
+from cardmart.sources.warehouse import MissingTable, Status, Table, Warehouse
 
 AS_OF_VARIABLE = "CARDMART_AS_OF"
 
@@ -120,12 +120,13 @@ class Build:
         """Of these tables and all before them: those to rebuild, and those behind the log."""
         outdated, behind, logged = set(redo), set(), self.changes.position
         concerned = self._with_inputs(names, followed=True)
+        stored = self._statuses(concerned)
         for name in filter(concerned.__contains__, self.steps):
             step = self.steps[name]
             moving = outdated | behind if step.is_summary else outdated
-            if moving.intersection(self._upstream(name)) or not (notes := self._valid_notes(name)):
+            if moving.intersection(self._upstream(name)) or not self._is_valid(name, stored):
                 outdated.add(name)
-            elif step.absorb and notes["basis"]["position"] < logged:
+            elif step.absorb and stored[name].notes["basis"]["position"] < logged:
                 behind.add(name)
         return outdated, behind
 
@@ -140,15 +141,17 @@ class Build:
         }
         return {one: state for one, state in found.items() if state}
 
-    def _valid_notes(self, name: str) -> dict | None:
-        """The table's notes, if this build made it from the sources and inputs as they now are."""
-        notes = self.warehouse.table(name).notes
-        is_valid = (
+    def _statuses(self, names: Iterable[str]) -> dict[str, Status]:
+        return {name: self.warehouse.table(name).status for name in names}
+
+    def _is_valid(self, name: str, stored: dict[str, Status]) -> bool:
+        """Whether this build made the table from the sources and inputs as they now are."""
+        notes = stored[name].notes
+        return (
             notes.get("build") == self._number
             and notes["settings"].items() >= self.settings(name).items()
-            and notes["inputs"] == self._input_states(name)
+            and notes["inputs"] == self._input_states(name, stored)
         )
-        return notes if is_valid else None
 
     def _record(self, **changed) -> None:
         """Keep the folder and date for later jobs that are given none."""
@@ -178,7 +181,7 @@ class Build:
             "build": self._number,
             "edition": edition,
             "settings": self.settings(name),
-            "inputs": self._input_states(name),
+            "inputs": self._input_states(name, self._statuses(self._upstream(name))),
             "basis": inputs[0].notes["basis"] if inputs else {"load": edition, "position": 0},
             "sorted_by": step.sorted_by,
         }
@@ -191,11 +194,10 @@ class Build:
         else:
             table.replace(rows, **notes)
 
-    def _input_states(self, name: str) -> dict[str, int | str | None]:
-        upstream = {other: self.warehouse.table(other) for other in self._upstream(name)}
+    def _input_states(self, name: str, stored: dict[str, Status]) -> dict[str, int | str | None]:
         if self.steps[name].is_summary:
-            return {other: table.version for other, table in upstream.items()}
-        return {other: table.notes.get("edition") for other, table in upstream.items()}
+            return {other: stored[other].version for other in self._upstream(name)}
+        return {other: stored[other].notes.get("edition") for other in self._upstream(name)}
 
     def _upstream(self, name: str) -> tuple[str, ...]:
         return self.steps[name].inputs + self.steps[name].follows

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 import uuid
 from collections.abc import Iterator
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -91,5 +93,12 @@ class Location:
             file_system.delete(path, True)
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
+
+
+@functools.lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    """Hadoop's class of paths and its live configuration. Each costs a call into the JVM."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

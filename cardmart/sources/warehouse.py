@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ class MissingTable(LookupError):
     """A table that a job needs has not been stored."""
 
 
+class Status(NamedTuple):
+    """How many writes of a table have been completed, and the notes of the last."""
+
+    version: int
+    notes: dict
+
+
 class Table:
     """One stored table, optionally divided into labelled parts that can be replaced singly.
 
@@ -51,14 +59,18 @@ class Table:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
+    @property
+    def status(self) -> Status:
+        latest = self._versions.latest() or {}
+        return Status(latest.get("number", 0), latest.get("notes", {}))
+
     @property
     def version(self) -> int:
-        """How many writes have been completed."""
-        return (self._versions.latest() or {}).get("number", 0)
+        return self.status.version
 
     @property
     def notes(self) -> dict:
-        return (self._versions.latest() or {}).get("notes", {})
+        return self.status.notes
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or the named ones. Later writes do not affect them."""
