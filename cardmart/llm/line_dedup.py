@@ -2,7 +2,10 @@
 
 Documents that share a rare line are paired, each pair is aligned by patience diff, and the common
 blocks go from the later one. A line with many holders would give too many pairs, so it pairs each
-holder with the earliest one alone; that is enough to find a passage however often it was copied.
+holder with the earliest one alone. That finds every long line, but the earliest holder of a short
+line may have it in other company. So the shortest runs of lines that make a block are also looked
+up by their own hash, which finds every repeated block in linear work.
+
 Pairs carry only the hashes of shared lines, and no text moves until the blocks are cut. A very
 long document is aligned section by section, so that it does not travel whole to each of its
 partners.
@@ -11,7 +14,7 @@ partners.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,17 +34,17 @@ def repeated_blocks(documents: DataFrame, min_chars: int = 50, rare: int = 8) ->
     """The blocks of each document that one with a lower ``doc_id`` holds too.
 
     The result has ``doc_id``, ``first_line`` and ``last_line`` (from 0) and ``earlier_id``. Blocks
-    found in different earlier documents may overlap. Lines compare by a 64-bit hash, without outer
+    may overlap, and a long one may come in pieces. Lines compare by a 64-bit hash, without outer
     white space. Blank lines neither match nor interrupt a block.
 
     Args:
         documents: Null and empty texts have no lines. Documents without an id are left out, and of
             those that share an id the greatest text stands.
         min_chars: The size below which a block, such as a heading or a greeting, is no copy. Any
-            line of this size is found in all of its holders but the earliest.
+            block of this size is found in all of its holders but the earliest.
         rare: A line with at most this many holders pairs each of them with all earlier ones.
     """
-    return _blocks(one_row_per_id(documents.select("doc_id", "text")), min_chars, rare)
+    return _blocks(one_row_per_id(documents.select("doc_id", "text")), min_chars, rare).distinct()
 
 
 def remove_repeated_blocks(documents: DataFrame, min_chars: int = 50, rare: int = 8) -> DataFrame:
@@ -115,7 +118,7 @@ def _blocks(texts: DataFrame, min_chars: int, rare: int) -> DataFrame:
 
     # This many lines always make a block, so a wider margin could decide nothing more.
     outlines = store_narrow(_outlines(shared, margin=min_chars))
-    return (
+    aligned = (
         _overlapping_sections(shared, rare)
         .join(outlines.toDF("later", "later_lines"), "later")
         .join(outlines.toDF("earlier", "earlier_lines"), "earlier")
@@ -123,6 +126,8 @@ def _blocks(texts: DataFrame, min_chars: int, rare: int) -> DataFrame:
         .repartition("later", "earlier")
         .mapInArrow(lambda batches: _align_pairs(batches, min_chars), from_arrow_schema(BLOCKS))
     )
+    runs = _repeated(store_narrow(_runs(outlines, min_chars)))
+    return aligned.union(runs.where(F.col("chars") >= min_chars).select(BLOCKS.names))
 
 
 def _align_pairs(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
@@ -171,3 +176,42 @@ def _overlapping_sections(shared: DataFrame, rare: int) -> DataFrame:
     by_rare_line = rare_lines.join(holdings, "hash").select("section", "earlier")
     pairs = by_rare_line.union(shared.where(~is_rare).select("section", "earliest"))
     return pairs.toDF("later", "earlier").where("earlier.doc_id < later.doc_id").distinct()
+
+
+def _runs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The ``key`` and ``chars`` of the runs of shared lines that begin or end at a short line.
+
+    A run stops as soon as it has ``min_chars``. Both directions are needed to cover a block, since
+    its last lines may be too short to begin a run of their own.
+    """
+    lines = outlines.select("section", F.posexplode("lines").alias("place", "line")).select(
+        "section", "line.*", (F.col("line.rank") - F.col("place")).alias("stretch")
+    )
+    stretch, reach = Window.partitionBy("section", "stretch"), max(min_chars - 1, 0)
+    lines = lines.withColumn("end", F.sum("chars").over(stretch.orderBy("rank")))
+
+    def gathered(frame: WindowSpec) -> Column:
+        return F.collect_list(F.struct("number", "hash", "chars")).over(frame)
+
+    def keyed(run: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("key"),
+            F.array_min(run["number"]).alias("first_line"),
+            F.array_max(run["number"]).alias("last_line"),
+            F.aggregate(run["chars"], F.lit(0), lambda total, chars: total + chars).alias("chars"),
+        )
+
+    ahead = stretch.orderBy(F.col("end") - F.col("chars")).rangeBetween(0, reach)
+    behind = stretch.orderBy("end").rangeBetween(-reach, 0)
+    lines = lines.withColumns({"ahead": gathered(ahead), "behind": gathered(behind)})
+    runs = F.transform(F.array("ahead", "behind"), keyed)
+    return lines.where(F.col("chars") < min_chars).select("section.doc_id", F.inline(runs))
+
+
+def _repeated(runs: DataFrame) -> DataFrame:
+    """The stored runs that an earlier document holds, with the earliest as ``earlier_id``."""
+    spread = runs.groupBy("key").agg(
+        F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("latest_id")
+    )
+    origins = store_narrow(spread.where("earlier_id < latest_id").drop("latest_id"))
+    return runs.join(origins, "key").where("earlier_id < doc_id")

@@ -1,8 +1,10 @@
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cardmart.llm import line_dedup
 from cardmart.llm.line_dedup import remove_repeated_blocks, repeated_blocks
 from cardmart.llm.patience import align
 from tests.llm.corpora import DOCUMENTS, by_id, documents, prose
@@ -13,6 +15,21 @@ def cut(spark, texts, **options):
     return [rows[i].text for i in range(len(texts))]
 
 
+def spans(lines):
+    return [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
+
+
+def copied_lines(texts, counts):
+    """Each document and line in a block that an earlier document holds and that ``counts``."""
+    copied, seen = set(), set()
+    for doc_id, lines in enumerate(texts):
+        for i, j in spans(lines):
+            if tuple(lines[i:j]) in seen and counts(lines[i:j], lines):
+                copied.update((doc_id, number) for number in range(i, j))
+        seen.update(tuple(lines[i:j]) for i, j in spans(lines))
+    return copied
+
+
 @given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 9)))
 def test_an_alignment_pairs_equal_items_in_order(left, right):
     pairs = sorted(align(left, right).items())
@@ -73,3 +90,21 @@ def test_a_block_of_short_lines_is_found_across_the_edges_of_sections(spark):
     )
     texts = ["\n".join(first + verse), "\n".join(second + verse)]
     assert cut(spark, texts) == [texts[0], "\n".join(second)]
+
+
+@pytest.mark.parametrize("section_lines", [4, 200])
+def test_every_long_block_is_found_behind_a_scattered_holder(spark, monkeypatch, section_lines):
+    monkeypatch.setattr(line_dedup, "SECTION_LINES", section_lines)
+    passage = [prose(5, number) for number in range(12)]
+    draw, pool = random.Random(0), ["x" * size for size in (1, 4, 9, 16, 24, 25, 26, 49, 50, 70)]
+    texts = [passage[::-1], *[passage] * 12]
+    texts += [draw.choices(pool, k=draw.randrange(1, 15)) for _ in range(80)]
+
+    found = set()
+    blocks = repeated_blocks(documents(spark, ["\n".join(lines) for lines in texts]))
+    for doc_id, first, last, earlier_id in blocks.collect():
+        block, earlier = texts[doc_id][first : last + 1], texts[earlier_id]
+        assert earlier_id < doc_id and any(earlier[i:j] == block for i, j in spans(earlier))
+        if len("".join(block)) >= 50:
+            found.update((doc_id, number) for number in range(first, last + 1))
+    assert found == copied_lines(texts, lambda block, _: len("".join(block)) >= 50)
