@@ -6,6 +6,9 @@ holder with the earliest one alone. That finds every long line, but the earliest
 line may have it in other company. So the shortest runs of lines that make a block are also looked
 up by their own hash, which finds every repeated block in linear work.
 
+A small block may match by chance, and stays unless it is the whole document. A line that many
+documents hold is boilerplate, and goes whatever its size.
+
 Pairs carry only the hashes of shared lines, and no text moves until the blocks are cut. A very
 long document is aligned section by section, so that it does not travel whole to each of its
 partners.
@@ -21,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cardmart.functions.binding import let
 from cardmart.llm.corpus import one_row_per_id, store, store_narrow, with_details
 from cardmart.llm.patience import align
+from cardmart.operators.reshape import union_all
 
 SECTION_LINES = 200
 BLOCKS = pa.schema(
@@ -40,9 +44,10 @@ def repeated_blocks(documents: DataFrame, min_chars: int = 50, rare: int = 8) ->
     Args:
         documents: Null and empty texts have no lines. Documents without an id are left out, and of
             those that share an id the greatest text stands.
-        min_chars: The size below which a block, such as a heading or a greeting, is no copy. Any
-            block of this size is found in all of its holders but the earliest.
-        rare: A line with at most this many holders pairs each of them with all earlier ones.
+        min_chars: The size below which a block of rare lines is a chance match, unless it is the
+            whole document. Any block of this size is found in all of its holders but the earliest.
+        rare: A line with at most this many holders pairs each of them with all earlier ones. One
+            with more is a block by itself, however short, in all of its holders but the earliest.
     """
     return _blocks(one_row_per_id(documents.select("doc_id", "text")), min_chars, rare).distinct()
 
@@ -127,7 +132,17 @@ def _blocks(texts: DataFrame, min_chars: int, rare: int) -> DataFrame:
         .mapInArrow(lambda batches: _align_pairs(batches, min_chars), from_arrow_schema(BLOCKS))
     )
     runs = _repeated(store_narrow(_runs(outlines, min_chars)))
-    return aligned.union(runs.where(F.col("chars") >= min_chars).select(BLOCKS.names))
+    is_long = F.col("chars") >= min_chars
+    sizes = lines.groupBy("doc_id").agg(F.sum("chars").alias("chars"))
+    short_copies = runs.join(store_narrow(sizes.where(~is_long)), ["doc_id", "chars"], "left_semi")
+    found = aligned, runs.where(is_long), short_copies, _boilerplate(shared, rare)
+    return union_all([blocks.select(BLOCKS.names) for blocks in found])
+
+
+def _boilerplate(shared: DataFrame, rare: int) -> DataFrame:
+    """A block for each line with over ``rare`` holders, outside the earliest of them."""
+    common = shared.where((F.col("holders") > rare) & (F.col("earliest.doc_id") < F.col("doc_id")))
+    return common.select("doc_id", "number", "number", "earliest.doc_id").toDF(*BLOCKS.names)
 
 
 def _align_pairs(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
@@ -182,7 +197,8 @@ def _runs(outlines: DataFrame, min_chars: int) -> DataFrame:
     """The ``key`` and ``chars`` of the runs of shared lines that begin or end at a short line.
 
     A run stops as soon as it has ``min_chars``. Both directions are needed to cover a block, since
-    its last lines may be too short to begin a run of their own.
+    its last lines may be too short to begin a run of their own. Each beginning of a run is keyed
+    too, since a short document may be a copy of just that.
     """
     lines = outlines.select("section", F.posexplode("lines").alias("place", "line")).select(
         "section", "line.*", (F.col("line.rank") - F.col("place")).alias("stretch")
@@ -204,7 +220,8 @@ def _runs(outlines: DataFrame, min_chars: int) -> DataFrame:
     ahead = stretch.orderBy(F.col("end") - F.col("chars")).rangeBetween(0, reach)
     behind = stretch.orderBy("end").rangeBetween(-reach, 0)
     lines = lines.withColumns({"ahead": gathered(ahead), "behind": gathered(behind)})
-    runs = F.transform(F.array("ahead", "behind"), keyed)
+    beginnings = F.transform("ahead", lambda _, place: F.slice("ahead", 1, place + 1))
+    runs = F.transform(F.concat(beginnings, F.array("behind")), keyed)
     return lines.where(F.col("chars") < min_chars).select("section.doc_id", F.inline(runs))
 
 

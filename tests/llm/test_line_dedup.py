@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -108,3 +109,34 @@ def test_every_long_block_is_found_behind_a_scattered_holder(spark, monkeypatch,
         if len("".join(block)) >= 50:
             found.update((doc_id, number) for number in range(first, last + 1))
     assert found == copied_lines(texts, lambda block, _: len("".join(block)) >= 50)
+
+
+def test_a_short_line_goes_once_many_documents_hold_it(spark):
+    own = [f"own text {i}" + "\nSummary" * (i < 8) for i in range(9)]
+    texts = [f"Share this\n{text}\nShare this" for text in own]
+    assert cut(spark, texts) == [texts[0], *own[1:]]
+
+
+def test_a_short_document_goes_if_an_earlier_one_holds_it_whole(spark):
+    texts = ["b\nx\na\ny\na\nb\nc", "a\n\n b", "c\na", "Hello", "Hello", "Hello\nthere"]
+    assert cut(spark, texts) == [texts[0], "", "c\na", "Hello", "", "Hello\nthere"]
+
+
+def test_the_cuts_are_those_of_brute_force(spark):
+    draw = random.Random(1)
+    pool = [f"{number}".ljust(draw.choice((3, 10, 25, 40, 60)), "x") for number in range(150)]
+    weights = [1 / (rank + 1) for rank in range(150)]
+    texts = [draw.choices(pool, weights, k=draw.randrange(1, 9)) for _ in range(100)]
+    for lines in texts[:]:
+        i, j = draw.choice(spans(lines))
+        texts.append(lines[i:j] + draw.sample(pool, draw.randrange(2)))
+    holders = Counter(line for lines in texts for line in set(lines))
+
+    def counts(block, lines):
+        return len("".join(block)) >= 50 or block == lines or all(holders[x] > 8 for x in block)
+
+    copied = copied_lines(texts, counts)
+    assert cut(spark, ["\n".join(lines) for lines in texts]) == [
+        "\n".join(line for number, line in enumerate(lines) if (doc_id, number) not in copied)
+        for doc_id, lines in enumerate(texts)
+    ]
