@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.binding import let
-from cardmart.llm.corpus import store, texts_of, with_details
+from cardmart.llm.corpus import store, store_narrow, texts_of, with_details
 from cardmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from cardmart.operators.reshape import union_all
 
 WORD = r"[\p{L}\p{N}]+"
 BAND_ROWS = 3
+BUCKET_WORDS = 64
 
 
 class Windows(NamedTuple):
@@ -54,7 +56,8 @@ def license_matches(
 
     The result has ``doc_id``, ``license``, the ``containment`` found, and the ``start`` and ``end``
     of the match in words, from 0. Where wordings compete for one passage, as those of two versions
-    of a license do, the closest wins; wordings that tie are all reported.
+    of a license do, the closest wins; wordings that tie are all reported. A license that loses one
+    passage is still reported if it wins another.
 
     Args:
         documents: Null and empty texts match nothing. Documents without an id are left out, and of
@@ -194,7 +197,12 @@ def _band_keys(positions: DataFrame, bands: Column) -> DataFrame:
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame) -> DataFrame:
-    """How much of its template each candidate passage holds, and where."""
+    """How much of its template each candidate passage holds, and where.
+
+    A passage may begin inside a similar text that precedes it. So it is read from the template's
+    opening words if that loses no shingle. Of equally close matches, one that opens so and is short
+    has a better ``fit`` than one that is pieced together from two texts.
+    """
     wordings = templates.select("template", "license", "wanted")
     if (templates.agg(F.sum("length")).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         wordings = F.broadcast(wordings)
@@ -202,7 +210,21 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame) ->
     def word_of(shingle: Column) -> Column:
         return F.col("first") + F.array_position("passage", shingle) - 1
 
-    found, wanted = F.size("found"), F.size("wanted")
+    def rest(place: Column) -> Column:
+        return F.slice("passage", place + 1, F.col("reach"))
+
+    def if_opening(shingle: Column, place: Column) -> Column:
+        loses_none = F.size(F.array_except("found", rest(place))) == 0
+        return F.when((shingle == F.try_element_at("found", F.lit(1))) & loses_none, place)
+
+    found, wanted, skipped = F.size("found"), F.size("wanted"), F.coalesce("opening", F.lit(0))
+    start = word_of(F.try_element_at("found", F.lit(1)))
+    end = word_of(F.try_element_at("found", F.lit(-1))) + 2
+    fit = F.struct(
+        (found - (wanted - found)).alias("closeness"),
+        F.isnotnull("opening").alias("opens"),
+        (start - end).alias("brevity"),
+    )
     return (
         with_details(texts, candidates, "candidates")
         .select("doc_id", "candidates", _shingles("text", _joined).alias("shingles"))
@@ -210,30 +232,47 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame) ->
         .withColumn("passage", F.slice("shingles", F.col("first") + 1, F.col("reach")))
         .drop("shingles")
         .join(wordings, "template")
+        .withColumn("found", F.array_intersect("wanted", "passage"))
+        .withColumn("opening", F.array_max(F.transform("passage", if_opening)))
+        .withColumns({"first": F.col("first") + skipped, "passage": rest(skipped)})
         .withColumn("found", F.array_intersect("passage", "wanted"))
         .select(
             "doc_id",
             "license",
             (found / wanted).alias("containment"),
-            (found - (wanted - found)).alias("closeness"),
-            word_of(F.try_element_at("found", F.lit(1))).alias("start"),
-            (word_of(F.try_element_at("found", F.lit(-1))) + 2).alias("end"),
+            fit.alias("fit"),
+            start.alias("start"),
+            end.alias("end"),
         )
     )
 
 
 def _closest_wordings(matches: DataFrame) -> DataFrame:
-    """Each license's best match in a document, unless a closer one of another overlaps it."""
-    match = F.struct("license", "containment", "start", "end", "closeness")
-    rank = F.struct("closeness", "containment", -F.col("start"), "end")
-    best = matches.groupBy("doc_id", "license").agg(F.max_by(match, rank).alias("match"))
+    """Each license's best match in a document, of those that win their passage.
 
-    def is_unbeaten(one: Column) -> Column:
-        def beats(other: Column) -> Column:
-            overlaps = (other["start"] < one["end"]) & (one["start"] < other["end"])
-            return overlaps & (other["closeness"] > one["closeness"])
-
-        return ~F.exists("rivals", beats)
-
-    rivals = best.groupBy("doc_id").agg(F.collect_list("match").alias("rivals"))
-    return rivals.select("doc_id", F.inline(F.filter("rivals", is_unbeaten))).drop("closeness")
+    A beaten match beats no other, since it may reach into the passage next to its own. So winners
+    are taken in passes, each of which settles at least the best remaining fit in every document.
+    """
+    winners, undecided = [], store_narrow(matches.distinct())
+    while not winners or not undecided.isEmpty():
+        winners.append(store_narrow(undecided.subtract(_beaten(undecided, by=undecided))))
+        decided = winners[-1].union(_beaten(undecided, by=winners[-1]))
+        undecided = store_narrow(undecided.subtract(decided))
+
+    match = F.struct("containment", "start", "end")
+    rank = F.struct("fit", "containment", -F.col("start"), "end")
+    best = union_all(winners).groupBy("doc_id", "license").agg(F.max_by(match, rank).alias("match"))
+    return best.select("doc_id", "license", "match.*")
+
+
+def _beaten(matches: DataFrame, by: DataFrame) -> DataFrame:
+    """The matches that a closer one overlaps, or one of the same license with a better ``fit``."""
+    ends = (F.floor(word / BUCKET_WORDS) for word in (F.col("start"), F.col("end") - 1))
+    bucket = F.explode(F.sequence(*ends)).alias("bucket")
+    beats = F.expr(
+        "other.doc_id = one.doc_id AND other.bucket = one.bucket"
+        " AND other.start < one.end AND one.start < other.end AND other.fit > one.fit"
+        " AND (other.license = one.license OR other.fit.closeness > one.fit.closeness)"
+    )
+    one, other = matches.select("*", bucket).alias("one"), by.select("*", bucket).alias("other")
+    return one.join(other, beats, "left_semi").drop("bucket")

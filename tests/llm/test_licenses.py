@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import pytest
@@ -71,3 +72,27 @@ def test_nothing_to_match(spark, texts, templates):
 def test_the_bands_are_just_enough_for_the_recall(recall):
     miss = 1 - (5 / 7) ** BAND_ROWS
     assert 1 - miss ** (WIDE.bands(recall) - 1) < recall <= 1 - miss ** WIDE.bands(recall)
+
+
+def test_a_license_that_loses_one_passage_is_found_in_another(spark):
+    sisters = ("BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0")
+    wordings = [
+        *((name, PASSAGES[name]) for name in sisters),
+        ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
+        ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ]
+    # Notice files made up for the test: two wordings, side by side or apart.
+    texts, expected = [], []
+    for stated in itertools.permutations(wordings, 2):
+        if stated[0][0] == stated[1][0]:
+            continue
+        for gaps in itertools.product((0, 7, 60), (0, 3, 150)):
+            text = ""
+            for gap, (name, wording) in zip(gaps, stated):
+                text += f" {prose(gap, gap)}\n"
+                start = len(re.findall(r"\w+", text))
+                text += wording
+                expected.append((len(texts), name, 1.0, start, len(re.findall(r"\w+", text))))
+            texts.append(text)
+    found = license_matches(documents(spark, texts), default_templates(spark))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
