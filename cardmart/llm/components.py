@@ -1,6 +1,7 @@
 """Groups of linked rows, each named by its lowest id."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,12 @@ MAX_LINKS_IN_TASK = 1_000_000
 def components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the stored links (``source``, ``target``), its ``component_id``.
 
-    The graph is contracted across the cluster, unless it has so few links (16 MB) that one task is
-    done with it sooner. The result is the same.
+    Each partition first shrinks its links to stars, holding about ``MAX_LINKS_IN_TASK`` (16 MB) at
+    a time. The stars are contracted across the cluster, whatever their number.
     """
-    links = links.select("source", "target")
-    if links.count() <= MAX_LINKS_IN_TASK:
-        return store(links.coalesce(1).mapInArrow(_label, "node long, component_id long"))
-    labels = connected_components(links)
+    shrink = partial(_stars, max_links=MAX_LINKS_IN_TASK)
+    stars = links.select("source", "target").mapInArrow(shrink, "source long, target long")
+    labels = connected_components(stars)
     names = labels.groupBy("component").agg(F.min("node").alias("component_id"))
     return store(lookup(labels, names, "component").select("node", "component_id"))
 
@@ -42,7 +42,23 @@ def lowest_reachable(source: np.ndarray, target: np.ndarray) -> tuple[np.ndarray
     return nodes, nodes[parent]
 
 
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        ends = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        yield pa.record_batch(list(lowest_reachable(*ends)), names=["node", "component_id"])
+def _stars(batches: Iterator[pa.RecordBatch], max_links: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes: one from each to the lowest that it reaches."""
+    for chunk in _chunks(batches, max_links):
+        source, target = (column.to_numpy() for column in chunk.columns)
+        nodes, lowest = lowest_reachable(source, target)
+        # A node whose only link is to itself needs that link to get a label.
+        kept = (nodes != lowest) | np.isin(nodes, source[source == target])
+        yield pa.record_batch([nodes[kept], lowest[kept]], names=["source", "target"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
