@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from cardmart import tables
 from cardmart.incremental.change_feed import deciding_messages, plan_change, untouched
-from cardmart.operators.joins import absent_from, lookup
+from cardmart.operators.joins import absent_from, lookup, shuffle_if_large
 from cardmart.operators.survivors import keep_first, keep_last
 from cardmart.sources.scratch import scoped, stage
 from cardmart.sources.warehouse import Warehouse
 
 PLACE = ("file_name", "line_no")
+# Every reader of a changed table broadcasts the changed ids anew, and many may read at once.
+MAX_BROADCAST_IDS = 100_000
 
 
 class Batch(NamedTuple):
@@ -81,7 +83,8 @@ class ChangeLog:
         origin = F.when(F.isnull("last_seq"), "delivery").otherwise("update")
         logged = self._table.read().withColumns({"transaction_id": F.col("id"), "origin": origin})
         latest = keep_last(logged, "transaction_id", F.struct("last_seq"))
-        unchanged = payments.join(logged.select("transaction_id"), "transaction_id", "left_anti")
+        changed_ids = shuffle_if_large(logged.select("transaction_id"), MAX_BROADCAST_IDS)
+        unchanged = payments.join(changed_ids, "transaction_id", "left_anti")
         return unchanged.union(latest.where("NOT is_deleted").select(*unchanged.columns))
 
     def with_last_seq(self, rows: DataFrame, key: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """How each table takes a batch of the change log. What is written is about the size of the batch.
 
 Delivered rows are appended. Corrections are stored as patches, and the rows that they replace are
-looked up by ranges of ids.
+looked up by ranges of ids. Only the facts, which all marts read at once, are rewritten when their
+patches have grown too large for each mart to apply.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.incremental.change_log import Batch
+from cardmart.incremental.change_log import MAX_BROADCAST_IDS, Batch
 from cardmart.incremental.writes import month_part, part_labels
 from cardmart.operators.joins import rows_matching
 from cardmart.operators.ordering import number_rows
@@ -73,8 +74,14 @@ def update_facts(fact: Table, batch: Batch, *dimensions: DataFrame) -> None:
         number_rows(further, key, place, after=highest),
         batch.rows.where("is_deleted").select(F.col("id").alias("transaction_id")),
     ])
-    notes = {"basis": batch.basis, "highest_key": highest + further.count()}
+    notes = {"basis": batch.basis, "highest_key": highest + further.count(), "corrected": True}
     fact.patch(changes.select(*facts.columns), ["transaction_id"], keep=F.isnotnull(key), **notes)
+    fact.limit_patches(MAX_BROADCAST_IDS)
+
+
+def is_corrected(fact: Table) -> bool:
+    """Whether facts have been replaced or removed since the table was built."""
+    return bool(fact.notes.get("corrected") or fact.patches())
 
 
 def highest_fact_key(fact: Table) -> int:

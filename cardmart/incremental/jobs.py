@@ -59,7 +59,8 @@ def rebuild_with_updates(
     """
     workspace = Workspace(spark, source_dir, warehouse_dir)
     _apply_feed(workspace, tables.TRANSACTIONS)
-    is_fresh = workspace.holds(tables.FACT) and not workspace.warehouse.table(tables.FACT).patches()
+    fact = workspace.warehouse.table(tables.FACT)
+    is_fresh = workspace.holds(tables.FACT) and not followers.is_corrected(fact)
     redo = () if is_fresh else (tables.DIM_DATE, tables.DIM_MERCHANT)
     rebuilt = [tables.FACT, *(f"marts.{name}" for name in MARTS)]
     return table_totals(workspace.stored(*rebuilt, redo=redo), rebuilt)

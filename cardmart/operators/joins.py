@@ -96,3 +96,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a narrow stored table for broadcast if a count shows that it has few enough rows."""
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+
+
+def shuffle_if_large(df: DataFrame, max_rows: int) -> DataFrame:
+    """Keep a narrow stored table of over ``max_rows`` rows from being broadcast.
+
+    Spark goes by compressed size, which can be a small fraction of the hash table that it builds.
+    """
+    return df.hint("merge") if df.count() > max_rows else df

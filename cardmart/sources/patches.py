@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ class Patches:
     paths: list[str]
     keys: list[str]
 
+    def row_count(self, spark: SparkSession) -> int:
+        return spark.read.schema("_number long").parquet(*self.paths).count()
+
     def apply(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         schema = StructType([*rows.schema]).add("_number", "long").add("_is_kept", "boolean")

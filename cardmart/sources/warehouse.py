@@ -144,6 +144,12 @@ class Table:
         if len(patches) >= MAX_PATCHES:
             self.replace(self.read(), **self.notes)
 
+    def limit_patches(self, max_rows: int) -> None:
+        """Rewrite the table as plain files if its patches hold more than ``max_rows`` rows."""
+        patches = self.patches()
+        if patches and patches.row_count(self.folder.spark) > max_rows:
+            self.replace(self.read(), **self.notes)
+
     def attach(self, path: str, schema: StructType, **notes) -> None:
         """Make the table stand for Parquet files that something else writes, without a copy."""
         entry = {"schema": schema.jsonValue(), "parts": {}, "attached": path, "notes": notes}

@@ -5,7 +5,7 @@ import pytest
 
 from cardmart import tables
 from cardmart.definitions import definition, self_contained
-from cardmart.incremental import jobs
+from cardmart.incremental import change_log, followers, jobs
 from cardmart.marts.catalog import MARTS
 from cardmart.payments.jobs import refund_matching
 from cardmart.plans.build import Build
@@ -25,7 +25,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_before_writing
-from tests.plans import rows_moved
+from tests.plans import executed_plan, rows_moved
 
 ROWS = awkward_tables(seed=3)
 
@@ -270,3 +270,19 @@ def test_a_small_feed_reads_and_writes_little_of_a_large_history(spark, tmp_path
     with rows_moved(spark) as moved:
         jobs.merge_transaction_updates(spark, folder, target)
     assert moved["wrote"] <= 100 and moved["read"] <= 25_000
+
+
+def test_readers_do_not_broadcast_the_ids_of_many_changes(spark, tmp_path, monkeypatch):
+    for module in (change_log, followers):
+        monkeypatch.setattr(module, "MAX_BROADCAST_IDS", 1, raising=False)
+    folder = write_sources(tmp_path, raw_transactions=[payment(1), payment(2), payment(3)])
+    workspace, feed = Workspace(spark, folder), [message(1, 1, "delete"), message(2, 2, amount=7)]
+    workspace.stored(tables.FACT, tables.PAYMENTS)
+    workspace.changes.add_messages(source_table(spark, "transaction_updates", feed))
+    fact = workspace.stored(tables.FACT).table(tables.FACT)
+
+    for rows in (workspace.payments("amount"), fact.read().select("transaction_id", "amount")):
+        assert "Broadcast" not in executed_plan(rows)
+        assert sorted(rows.collect()) == [(2, 7), (3, 10)]
+    assert sorted(fact.read().select("transaction_key").collect()) == [(2,), (3,)]
+    assert workspace.holds(tables.FACT) and followers.is_corrected(fact)
