@@ -25,11 +25,11 @@ def lookup(
     return rows.join(stage(table), on if isinstance(on, str) else list(on), how)
 
 
-def in_ranges_of(rows: DataFrame, key: str) -> Column:
+def in_ranges_of(rows: DataFrame, key: str, margin: int = 0) -> Column:
     """A filter on the integer ``key`` that all its values in the stored ``rows`` pass.
 
     It is a few ranges, so that Parquet can skip the files and pages that lie between them. That
-    saves the more, the better a table is clustered by the key.
+    saves the more, the better a table is clustered by the key. Values within ``margin`` pass too.
     """
     shares = [(step + 1) / KEY_RANGES for step in range(KEY_RANGES)]
     edges = rows.agg(F.percentile_approx(key, shares, 100)).first()[0]
@@ -37,7 +37,8 @@ def in_ranges_of(rows: DataFrame, key: str) -> Column:
         return F.lit(False)
     place = F.expr(" + ".join(f"int({key} > {edge})" for edge in edges))
     ranges = rows.dropna(subset=[key]).groupBy(place).agg(F.min(key), F.max(key)).collect()
-    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for _, low, high in ranges))
+    bounds = ((low - margin, high + margin) for _, low, high in ranges)
+    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in bounds))
 
 
 def rows_matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.cleaning.transactions import has_error, timed_transactions
-from cardmart.functions.calendar import MINUTE, seconds, time_slot
+from cardmart.functions.calendar import DAY, MINUTE, seconds, time_slot
 from cardmart.functions.money import or_zero, total_or_zero
 from cardmart.incremental.writes import append_rows, month_part, part_labels
-from cardmart.operators.joins import rows_matching
+from cardmart.operators.joins import in_ranges_of, rows_matching, shuffle_if_large
 from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import stage
 from cardmart.sources.warehouse import Table
@@ -23,6 +23,7 @@ from cardmart.streaming.runtime import apply_batches
 
 MAX_GAP_SECONDS = 15 * MINUTE
 MIN_BURST_ROWS = 4
+MAX_BROADCAST_SLOTS = 50_000
 
 BURST_KEY = ("card_id", "first_ts")
 
@@ -68,14 +69,29 @@ def _gaps(count: Column | int) -> Column:
 
 
 def _slots_near(slots: Table, new: DataFrame) -> DataFrame:
-    """The earlier slots that a run too short to be a burst could reach from the new ones."""
-    steps = F.explode(F.sequence(F.lit(1 - MIN_BURST_ROWS), F.lit(MIN_BURST_ROWS - 1)))
-    moment = F.col("first_ts") + _gaps(F.col("steps"))
-    near = new.withColumn("steps", steps).withColumn(
-        "slot", time_slot(seconds(moment), MAX_GAP_SECONDS)
+    """The earlier slots that a run too short to be a burst could reach from the new ones.
+
+    They are joined by card and day. So a new slot is sent once, or twice if it is close to
+    midnight, and an earlier one is compared with little more than a day's slots.
+    """
+    reach, slot = (MIN_BURST_ROWS - 1) * MAX_GAP_SECONDS, F.col("slot")
+    ends = (F.col("first_ts") + _gaps(steps) for steps in (1 - MIN_BURST_ROWS, MIN_BURST_ROWS - 1))
+    dates = new.select(F.explode(F.array(*(end.cast("date") for end in ends))).alias("date"))
+    months = slots.parts().keys() & part_labels(dates.distinct(), month_part(F.col("date")))
+    stored = slots.read(sorted(months))
+    if not months:
+        return stored
+
+    days = F.array_distinct(F.array(time_slot(slot - reach, DAY), time_slot(slot + reach, DAY)))
+    wanted = new.select("card_id", slot, F.explode(days)).toDF("new_card", "new_slot", "day")
+    is_near = (
+        (F.col("card_id") == F.col("new_card"))
+        & (time_slot(slot, DAY) == F.col("day"))
+        & (F.abs(slot - F.col("new_slot")) <= reach)
     )
-    stored = slots.read(part_labels(near, month_part(moment)))
-    return _by_slot(rows_matching(stored, near, ["slot", "card_id"]))
+    timely = stored.where(in_ranges_of(new, "slot", margin=reach))
+    near = timely.join(shuffle_if_large(wanted, MAX_BROADCAST_SLOTS), is_near, "left_semi")
+    return _by_slot(stage(near))
 
 
 def _bursts_near(table: Table, new: DataFrame) -> DataFrame:

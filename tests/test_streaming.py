@@ -207,6 +207,16 @@ def test_one_late_payment_joins_a_burst_and_a_short_run_at_the_furthest_reach(fe
     assert bursts.selectExpr("minute(first_ts)", "transaction_count").collect() == [(14, 8)]
 
 
+def test_looking_for_neighbours_does_not_multiply_a_batch(spark, feed):
+    def batch(when):
+        return [payment(card, when, card_id=card) for card in range(1000)]
+
+    feed("card_bursts", batch("2024-01-10 08:00"))
+    with rows_moved(spark) as moved:
+        feed("card_bursts", batch("2024-01-10 12:00"))
+    assert moved["wrote"] <= 4100 and moved["shuffled"] <= 6100
+
+
 @pytest.mark.parametrize("stop_at", ["live.daily_close", "live.open_days"])
 def test_daily_close(feed, folder, stop_at):
     rows = sorted(ROWS["transaction_updates"], key=lambda row: (row["posted_at"], -row["seq"]))
