@@ -38,14 +38,15 @@ def pair_refunds(
         return seen.read(_parts_within_reach(rows)).where(in_ranges_of(rows, "card_id"))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        arrived = stage(arrived.where("amount != 0").distinct())
-        if seen.notes.get("batch") != batch:
-            append_rows(seen, arrived, _part(F.col("amount"), F.col("ts")), batch=batch)
         purchases, refunds = arrived.where("amount > 0"), arrived.where("amount < 0")
-        pairs = _pairs(purchases, partners_of(purchases)).union(
+        # The pairs go first, so that the batch's purchases are not joined again as earlier ones.
+        pairs = _pairs(purchases, partners_of(purchases).unionByName(refunds)).union(
             _pairs(partners_of(refunds), refunds)
         )
         append_new(table, pairs.distinct(), pairs.columns, month_part(F.col("refund_ts")))
+        if seen.notes.get("batch") != batch:
+            part = _part(F.col("amount"), F.col("ts"))
+            append_rows(seen, arrived.where("amount != 0"), part, batch=batch)
 
     return apply_batches(table, payments, apply, every)
 
@@ -67,19 +68,23 @@ def _pairs(with_purchases: DataFrame, with_refunds: DataFrame) -> DataFrame:
     """The pairs between the purchases of one set of payments and the refunds of another.
 
     Time is part of the join key, in periods of 60 days, so a refund meets only the near part of a
-    long series of equal charges.
+    long series of equal charges. Copies are dropped before they can multiply, but only among the
+    refunds and the few purchases that have one.
     """
     amount, period = F.col("amount"), time_slot(seconds(F.col("ts")), REFUND_SECONDS)
+    key = [*ACCOUNT, "amount", "period"]
     purchases = with_purchases.where(amount > 0).withColumn("period", period)
     refunds = stage(
         with_refunds.where(amount < 0)
+        .distinct()
         .withColumn("amount", -amount)
         .withColumn("period", F.explode(F.array(period, period - REFUND_SECONDS)))
     )
+    refunded = stage(purchases.join(refunds, key, "left_semi")).distinct()
     delay = seconds(F.col("refund_ts")) - seconds(F.col("purchase_ts"))
     return (
-        _named(purchases, "purchase")
-        .join(_named(refunds, "refund"), [*ACCOUNT, "amount", "period"])
+        _named(refunded, "purchase")
+        .join(_named(refunds, "refund").hint("merge"), key)
         .where(delay.between(0, REFUND_SECONDS))
         .select("purchase_id", "refund_id", *ACCOUNT, "amount", "purchase_ts", "refund_ts")
     )

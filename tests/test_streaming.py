@@ -310,6 +310,23 @@ def test_full_refunds(feed_all, cleaned):
     assert_same_rows(feed_all("full_refunds", "live.refund_pairs").collect(), expected)
 
 
+def test_a_new_purchase_is_shuffled_once_to_pair_and_once_to_store(spark, feed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    purchases = [payment(card, card_id=card) for card in range(1000)]
+    copies = [purchases[5], payment(2000, "2024-01-11", -10, card_id=5)] * 3
+    with rows_moved(spark) as moved:
+        pairs = feed("full_refunds", purchases + copies)
+    assert pairs.select("purchase_id", "refund_id").collect() == [(5, 2000)]
+    assert moved["wrote"] <= 2100 and moved["shuffled"] <= 2100
+
+
+def test_a_stop_between_pairing_and_storing_loses_and_doubles_nothing(feed):
+    with stopped_before_writing("live.payments_seen"):
+        feed("full_refunds", [payment(1), payment(2, "2024-01-11", -10)])
+    pairs = feed("full_refunds", [payment(3, "2024-01-12", -10)])
+    assert sorted(pairs.select("purchase_id", "refund_id").collect()) == [(1, 2), (1, 3)]
+
+
 @pytest.mark.parametrize("name", jobs.STREAMS)
 def test_a_stream_can_start_before_anything_has_arrived(feed, name):
     assert feed(name).isEmpty() == (name != "merchant_totals")
