@@ -3,6 +3,9 @@
 The method is label propagation that maximises bipartite modularity (Barber and Clark, 2009). The
 two sides take turns, and since no edge joins two nodes of one side, a whole side can move at once.
 Between sweeps, communities that are each other's best match are merged. Nothing is random.
+
+Tables with a row per node are joined by shuffle. Their files are small enough to tempt Spark into
+collecting and broadcasting them, several times in every sweep.
 """
 
 import math
@@ -13,9 +16,12 @@ from pyspark.sql import functions as F
 
 from cardmart.network.patronage import patronage
 from cardmart.operators.graph import Adjacency
+from cardmart.operators.joins import shuffle_if_large
 from cardmart.operators.reshape import union_all
 from cardmart.sources.scratch import iterations, stage
 
+MAX_BROADCAST_COMMUNITIES = 50_000
+
 
 class _Division(NamedTuple):
     """Both sides with each node's ``community``, and the customers' ``votes`` on the merchants."""
@@ -70,7 +76,8 @@ def merchant_communities(transactions: DataFrame, min_gain: float = 0.005) -> Da
 
 def _modularity(division: _Division, edge_count: int) -> float:
     """Worked out from whole numbers, so that every run stops after the same sweep."""
-    inside = division.votes.join(division.merchants, ["node", "community"], "left_semi")
+    chosen = division.merchants.hint("merge")
+    inside = division.votes.join(chosen, ["node", "community"], "left_semi")
     members = union_all([inside.drop("degree"), division.customers, division.merchants])
     totals = members.groupBy("community").agg(
         F.sum("links").alias("links"), F.sum("degree").cast("decimal(18,0)").alias("volume")
@@ -81,7 +88,7 @@ def _modularity(division: _Division, edge_count: int) -> float:
 
 def _towards(nodes: DataFrame, edges: DataFrame) -> Adjacency:
     """The edges that lead to ``nodes``, each carrying the ``degree`` of its target."""
-    return Adjacency(stage(edges.join(nodes.toDF("target", "degree"), "target")))
+    return Adjacency(stage(edges.join(nodes.toDF("target", "degree").hint("merge"), "target")))
 
 
 def _votes(graph: Adjacency, voters: DataFrame) -> DataFrame:
@@ -92,7 +99,8 @@ def _votes(graph: Adjacency, voters: DataFrame) -> DataFrame:
 
 def _volumes(nodes: DataFrame) -> DataFrame:
     """The summed degrees of each community, stored."""
-    return stage(nodes.groupBy("community").agg(F.sum("degree").cast("double").alias("volume")))
+    volumes = nodes.groupBy("community").agg(F.sum("degree").cast("double").alias("volume"))
+    return shuffle_if_large(stage(volumes), MAX_BROADCAST_COMMUNITIES)
 
 
 def _move(votes: DataFrame, voters: DataFrame, edge_count: int) -> DataFrame:
@@ -115,7 +123,7 @@ def _merge_best_matches(
     )
     product = F.col("volume") * F.col("other_volume")
     matches = stage(
-        votes.join(ends, "node")
+        votes.join(ends.hint("merge"), "node")
         .where(F.col("community") != F.col("other"))
         .select(F.inline(both_ways), "links")
         .groupBy("community", "other")
@@ -126,6 +134,6 @@ def _merge_best_matches(
         .groupBy("community")
         .agg(F.max_by("other", F.struct(F.col("links") / F.sqrt(product), "other")).alias("other"))
     )
-    mutual = matches.join(matches.toDF("other", "community"), ["community", "other"])
-    merged = merchants.join(mutual, "community", "left")
+    mutual = matches.join(matches.toDF("other", "community").hint("merge"), ["community", "other"])
+    merged = merchants.join(mutual.hint("merge"), "community", "left")
     return merged.select("node", "degree", F.least("community", "other").alias("community"))

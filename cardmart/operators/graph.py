@@ -53,7 +53,8 @@ class Adjacency:
             shards = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
             senders = senders.join(self._hubs, "source", "left")
             senders = senders.withColumn("_shard", F.explode(shards))
-        delivered = self._edges.join(senders, self._key).drop(*self._key, "_shards")
+        # Values compress so well that Spark would else collect and broadcast them at every step.
+        delivered = self._edges.join(senders.hint("merge"), self._key).drop(*self._key, "_shards")
         return delivered.withColumnRenamed("target", "node")
 
 

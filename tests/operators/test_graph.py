@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from cardmart.network import communities
 from cardmart.operators.graph import (
     Adjacency,
     both_directions,
@@ -11,7 +12,7 @@ from cardmart.operators.graph import (
 )
 from cardmart.sources.scratch import stage
 from tests.builders import frame
-from tests.plans import executed_plan
+from tests.plans import executed_plan, plans_written
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -68,3 +69,13 @@ def test_sending_shuffles_the_values_but_not_the_edges(spark, edges, settings):
         assert sorted(node for (node,) in received.collect()) == sorted(b for _, b in edges)
     above_the_edges, cached, _ = plan.partition("InMemoryTableScan")
     assert cached and "_shard" in above_the_edges and "Exchange" not in above_the_edges
+
+
+def test_sweeps_broadcast_neither_nodes_nor_many_communities(spark, monkeypatch):
+    monkeypatch.setattr(communities, "MAX_BROADCAST_COMMUNITIES", 1, raising=False)
+    visits = [(town + n, town, 5) for town in (10, 20, 30) for n in range(3)]
+    purchases = frame(spark, "client_id bigint, merchant_id bigint, amount int", visits)
+    with plans_written(spark) as plans:
+        nodes = communities.merchant_communities(purchases).collect()
+    assert {(row.node_id // 10, row.community_id) for row in nodes} == {(1, 10), (2, 20), (3, 30)}
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
