@@ -9,6 +9,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import nulls_last
 from cardmart.operators.reshape import union_all
 from cardmart.operators.survivors import by_frequency
+from cardmart.sources.scratch import stage
 from cardmart.star.dimensions import LOCATION
 
 
@@ -33,14 +34,15 @@ def orphan_keys(
         _ids("transaction_mcc", categories, "mcc_code"),
         _ids("card_customer", customers, "customer_id"),
     ])
-    # Totalling first leaves one row per id to look up, however busy the id is.
+    # Totalling first leaves one row per id to look up, however busy the id is. The totals are
+    # stored, or Spark would move the anti-join ahead of them and sort every referring row.
     referred = uses.groupBy("relation", "missing_id").agg(
         F.count("*").alias("row_count"),
         total("amount").alias("net_amount"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    return referred.join(known.distinct(), ["relation", "missing_id"], "left_anti")
+    return stage(referred).join(known.distinct(), ["relation", "missing_id"], "left_anti")
 
 
 def _ids(relation: str, table: DataFrame, column: str) -> DataFrame:

@@ -7,10 +7,12 @@ import pytest
 from cardmart.cleaning.transactions import clean_transactions
 from cardmart.marts.catalog import MARTS
 from cardmart.plans.workspace import Workspace
+from cardmart.quality.jobs import orphan_keys
 from cardmart.sources.warehouse import Warehouse
 from cardmart.star.fact import Dimensions, fact_transactions
 from cardmart.tables import DIMENSIONS, TRANSACTIONS
-from tests.plans import plan_text
+from tests.builders import card, payment, text_row, write_sources
+from tests.plans import plan_text, plans_written
 
 
 def test_cleaning_payments_needs_no_shuffle_and_parses_each_value_once(spark, source_dir):
@@ -40,3 +42,13 @@ def test_marts_shuffle_totals_and_never_single_facts(spark, warehouse_dir, name)
     mart = MARTS[name].build(*map(Warehouse(spark, warehouse_dir).read, MARTS[name].inputs))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_text(mart, "formatted"))
     assert shuffled and not any(re.search(r"\bamount#", columns) for columns in shuffled)
+
+
+def test_orphans_are_looked_up_once_per_id_and_not_per_payment(spark, tmp_path):
+    known = {"raw_users": [text_row(id=1)], "raw_cards": [card(10)]}
+    folder = write_sources(tmp_path, raw_transactions=[payment(id) for id in range(200)], **known)
+    with plans_written(spark) as plans:
+        orphans = orphan_keys(spark, folder)
+    for plan in [*plans, plan_text(orphans)]:
+        assert "Expand" not in plan.partition("LeftAnti")[2]
+    assert [row[:3] for row in orphans.collect()] == [("transaction_mcc", 100, 200)]
