@@ -42,7 +42,9 @@ def orphan_keys(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    return stage(referred).join(known.distinct(), ["relation", "missing_id"], "left_anti")
+    # Judging by the compressed sources, Spark would broadcast even millions of known ids.
+    known = known.distinct().hint("merge")
+    return stage(referred).join(known, ["relation", "missing_id"], "left_anti")
 
 
 def _ids(relation: str, table: DataFrame, column: str) -> DataFrame:

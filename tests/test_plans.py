@@ -51,4 +51,5 @@ def test_orphans_are_looked_up_once_per_id_and_not_per_payment(spark, tmp_path):
         orphans = orphan_keys(spark, folder)
     for plan in [*plans, plan_text(orphans)]:
         assert "Expand" not in plan.partition("LeftAnti")[2]
+    assert "LeftAnti, BuildRight" not in plan_text(orphans)
     assert [row[:3] for row in orphans.collect()] == [("transaction_mcc", 100, 200)]
