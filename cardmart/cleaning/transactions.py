@@ -1,4 +1,4 @@
-"""Cleaning of payment rows. Nothing here shuffles, so it serves batches and streams alike."""
+"""Cleaning of payment rows. It needs no shuffle, so it serves batches and streams alike."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,7 @@ from cardmart.sources.deliveries import parse_records
 NOT_APPLICABLE = "N/A"
 IN_STORE = "In-Store"
 ONLINE = "Online"
+ID_BUCKETS = 16_384
 
 # The payment methods named in the source, by the channel they belong to.
 CHANNEL_METHODS = {
@@ -100,11 +101,24 @@ def timed_transactions(raw: DataFrame) -> DataFrame:
     return clean_transactions(raw, keep=[time_of_day()])
 
 
-def rejected_transactions(raw: DataFrame) -> DataFrame:
-    """The rows with an id that cleaning turns away, unchanged and with a ``reason``."""
+def rejected_transactions(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
+    """The rows with an id that cleaning turns away, unchanged and with a ``reason``.
+
+    ``cleaned``, the stored result of ``clean_transactions(raw)``, saves reading every value again.
+    Both tables are counted by buckets of ids, and only the buckets that lost a row are searched.
+    """
+    if cleaned is not None:
+        bucket = _id_bucket(read_id(F.col("id")))
+        given = raw.where(F.col("id").isNotNull()).groupBy(bucket.alias("_bucket")).count()
+        short = given.subtract(cleaned.groupBy(_id_bucket(F.col("id"))).count())
+        raw = raw.join(F.broadcast(short), bucket == F.col("_bucket"), "left_semi")
     return STRICT.rejected(read_keyed(raw))
 
 
+def _id_bucket(id: Column) -> Column:
+    return F.pmod(F.hash(id), F.lit(ID_BUCKETS))
+
+
 def screen_delivery(lines: DataFrame) -> DataFrame:
     """Parse and clean delivered records, and give each its ``outcome``.
 

@@ -18,12 +18,19 @@ def is_well_formed(record: Column, width: int | None = None) -> Column:
     A field is either free of quotes and line breaks, or wholly quoted with inner quotes doubled.
     """
     further = "*+" if width is None else f"{{{width - 1}}}"
-    return record.rlike(rf"^{_FIELD}(?:,{_FIELD}){further}\r?\z")
+    matches = record.rlike(rf"^{_FIELD}(?:,{_FIELD}){further}\r?\z")
+    if width is None:
+        return matches
+    # Without quotes and line breaks only the commas matter. The place of an added last field
+    # counts them in a fraction of the time that the pattern takes.
+    has_width = F.find_in_set(F.lit('"'), F.concat(record, F.lit(',"'))) == width + 1
+    has_break = record.contains("\n") | _without_final_return(record).contains("\r")
+    return F.when(record.contains('"') | has_break, matches).otherwise(has_width)
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a well-formed record, as an array of texts that are still quoted."""
-    body = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    body = _without_final_return(record)
     quote_aware = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(body, ","))
 
@@ -32,3 +39,7 @@ def field_value(field: Column) -> Column:
     """A field's value: null if it is empty, and without its quoting if it is quoted."""
     unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+def _without_final_return(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

@@ -14,7 +14,7 @@ import logging
 import os
 import uuid
 from collections.abc import Collection, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -100,8 +100,9 @@ class Build:
         with ThreadPoolExecutor(max_workers=len(self.steps)) as pool:
             for name in pending:
                 waits = [started[other] for other in self._upstream(name) if other in started]
+                helper = started.get(self.steps[name].helped_by)
                 update = inheritable_thread_target(self.warehouse.spark)(self._update)
-                started[name] = pool.submit(update, name, name in outdated, waits)
+                started[name] = pool.submit(update, name, name in outdated, waits, helper)
         for future in started.values():
             future.result()
         return pending
@@ -162,9 +163,12 @@ class Build:
         if entry != latest:
             builds.add(entry, latest)
 
-    def _update(self, name: str, rebuild: bool, waits: list[Future]) -> None:
+    def _update(self, name: str, rebuild: bool, waits: list[Future], helper: Future | None) -> None:
         for future in waits:
             future.result()
+        if helper:
+            # Unlike an input, it may fail without stopping this step.
+            wait([helper])
         step, table = self.steps[name], self.warehouse.table(name)
         if rebuild:
             with scratch.scoped(self.warehouse.spark):
@@ -186,7 +190,7 @@ class Build:
             "sorted_by": step.sorted_by,
         }
         read = _plain_files if step.reads_files else Table.read
-        rows = step.compute(*map(read, inputs))
+        rows = step.compute(*map(read, inputs), *self._help_for(name))
         layer, source = name.split(".")
         if layer == "ingestion" and not self.sources.csv_paths(source):
             # A source that is Parquet already is used where it lies.
@@ -194,6 +198,14 @@ class Build:
         else:
             table.replace(rows, **notes)
 
+    def _help_for(self, name: str) -> list[DataFrame]:
+        """The table that a step is helped by, if it holds just what was made from its inputs."""
+        helper = self.steps[name].helped_by
+        if helper is None or helper in self.stale([helper])[0]:
+            return []
+        table = self.warehouse.table(helper)
+        return [] if table.notes["basis"]["position"] else [table.read()]
+
     def _input_states(self, name: str, stored: dict[str, Status]) -> dict[str, int | str | None]:
         if self.steps[name].is_summary:
             return {other: stored[other].version for other in self._upstream(name)}

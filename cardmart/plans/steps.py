@@ -46,6 +46,8 @@ class Step:
         absorb: Takes the table, a batch of logged changes and the other inputs, and applies the
             batch. Such a table is rebuilt only when an input is.
         follows: Further tables that count as inputs in deciding whether this one is outdated.
+        helped_by: A table made from the same inputs that saves ``compute`` work. It is passed
+            after them if it is up to date and has taken no logged changes; the rows are the same.
         is_summary: Any change of an input outdates it.
         reads_files: Its inputs must be plain scans, so a patched one is copied first.
         sorted_by: The columns by which each of its files is sorted.
@@ -57,6 +59,7 @@ class Step:
     settings: tuple[str, ...] = ()
     absorb: Callable[..., None] | None = None
     follows: tuple[str, ...] = ()
+    helped_by: str | None = None
     is_summary: bool = False
     reads_files: bool = False
     sorted_by: tuple[str, ...] = ()
@@ -74,18 +77,20 @@ def warehouse_steps(sources: SourceFolder, as_of: dt.date, strict: bool) -> dict
 
         return Step(compute, (f"ingestion.{source}",), **options)
 
+    def quarantine(source: str, **options) -> Step:
+        return Step(REJECTS[source], (f"ingestion.{source}",), **options)
+
     return {
         **{
             f"ingestion.{source}": Step(partial(sources.raw, source), settings=(source,))
             for source in SOURCE_COLUMNS
         },
-        **{
-            f"quarantine.{source}": Step(rejects, (f"ingestion.{source}",))
-            for source, rejects in REJECTS.items()
-        },
         tables.TRANSACTIONS: cleaning(
             "transactions", clean_transactions, absorb=followers.update_transactions
         ),
+        "quarantine.transactions": quarantine("transactions", helped_by=tables.TRANSACTIONS),
+        "quarantine.users": quarantine("users"),
+        "quarantine.cards": quarantine("cards"),
         tables.USERS: cleaning(
             "users", lambda raw: clean_users(
                 raw, sources.aliases(), as_of

@@ -15,6 +15,8 @@ from cardmart.operators.evaluation import with_columns_once
 from cardmart.operators.ordering import number_rows, number_runs, running
 from cardmart.sources.scratch import stage
 
+LINE_BUCKETS = 4096
+
 
 class MalformedRecord(ValueError):
     """A record has the wrong number of fields, broken quoting or another encoding than UTF-8."""
@@ -38,9 +40,10 @@ def read_raw_csv(
     hidden = _hidden_pieces(pieces)
     has_hidden = not hidden.isEmpty()
 
-    ordinary = lines.where("is_ordinary")
     if numbered or has_hidden:
         ordinary = _with_line_numbers(stage(lines)).where("is_ordinary")
+    else:
+        ordinary = _ordinary_lines(lines, pieces)
     if has_hidden:
         pieces = pieces.union(ordinary.join(hidden, ["file", "line_no"]).select(*pieces.columns))
         ordinary = ordinary.join(hidden, ["file", "line_no"], "left_anti")
@@ -105,6 +108,20 @@ def _unusual_lines(lines: DataFrame) -> DataFrame:
     return stage(counted.withColumns(labels).select("file", "line_no", *labels, "text"))
 
 
+def _ordinary_lines(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The lines that were not set aside, most of them without a second check.
+
+    Being ordinary depends on the text alone, so only a line that hashes to the same bucket as one
+    of the ``pieces`` can be anything else.
+    """
+    bucket = f"pmod(hash(text), {LINE_BUCKETS})"
+    taken = pieces.where("text IS NOT NULL").selectExpr(bucket).distinct().collect()
+    if not taken:
+        return lines
+    in_doubt = F.expr(f"{bucket} IN ({', '.join(str(number) for number, in taken)})")
+    return lines.where(F.when(in_doubt, F.col("is_ordinary")).otherwise(True))
+
+
 def _check_spans(pieces: DataFrame, width: int) -> None:
     """Check the records of several lines one line at a time, before any of them is gathered.
 

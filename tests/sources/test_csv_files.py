@@ -2,13 +2,16 @@
 
 import bz2
 import gzip
+import itertools
 import random
+import re
 
 import pytest
 
+from cardmart.functions.csv_fields import is_well_formed
 from cardmart.sources.csv_files import MalformedRecord, read_raw_csv
 from cardmart.sources.deliveries import parse_records
-from tests.builders import csv_record, delivered, source_table
+from tests.builders import apply_rule, csv_record, delivered, source_table
 from tests.comparison import assert_same_rows
 
 COLUMNS = ["a", "b", "c"]
@@ -53,6 +56,20 @@ def test_the_header_is_skipped_whatever_it_says(spark, tmp_path, header):
     assert sorted(loaded.collect()) == rows
 
 
+def test_records_that_share_a_bucket_with_the_header_are_read_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardmart.sources.csv_files.LINE_BUCKETS", 5)
+    rows = [(str(n), "x", None) for n in range(40)] + [("a", "b", "c"), ("1", "two\nlines", "3")]
+    assert_same_rows(read(spark, tmp_path, one=as_csv(rows)).collect(), rows)
+
+
+@pytest.mark.parametrize("width", [1, 3])
+def test_every_short_text_is_judged_by_the_grammar_of_a_record(spark, width):
+    texts = ["".join(text) for n in range(6) for text in itertools.product('é,"\r\n', repeat=n)]
+    grammar = re.compile(",".join(['("([^"]|"")*"|[^",\r\n]*)'] * width) + "\r?")
+    expected = {text: bool(grammar.fullmatch(text)) for text in texts} | {None: None}
+    assert apply_rule(spark, lambda text: is_well_formed(text, width), expected) == expected
+
+
 @pytest.mark.parametrize("suffix, codec", [("gz", gzip), ("bz2", bz2)])
 def test_compressed_files_are_read(spark, tmp_path, settings, suffix, codec):
     settings({"spark.sql.files.maxPartitionBytes": 20_000})

@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart import cli, tables
+from cardmart.cleaning.transactions import STRICT
+from cardmart.functions.parsing import read_time
+from cardmart.incremental.jobs import merge_transaction_updates
 from cardmart.marts.catalog import MARTS
 from cardmart.plans import jobs, steps
 from cardmart.plans.build import AS_OF_VARIABLE, Build
@@ -14,6 +17,7 @@ from cardmart.sources.csv_files import MalformedRecord
 from cardmart.sources.warehouse import MissingTable, Warehouse
 from tests.builders import (
     awkward_tables,
+    message,
     payment,
     replace_tables,
     source_table,
@@ -56,6 +60,40 @@ def test_every_keyed_payment_is_cleaned_or_quarantined(built):
     assert kept.count() + rejected.count() == len(keyed)
 
 
+def test_the_quarantine_does_not_read_the_cleaned_payments_again(spark, tmp_path, monkeypatch):
+    sound = [payment(id, "2020-02-02") for id in range(10, 60)]
+    mixed = [payment(1), payment("01", "x"), payment("01", "x"), payment("x"), payment(None, "x")]
+    folder = write_sources(tmp_path, raw_transactions=sound + mixed)
+    build = Build.begin(spark, folder, tmp_path / "warehouse")
+    build.run([tables.TRANSACTIONS])
+
+    def read_other_times(text):
+        return F.when(text == "2020-02-02", F.raise_error("read again")).otherwise(read_time(text))
+
+    monkeypatch.setitem(STRICT.readers, "date", read_other_times)
+    build.run(["quarantine.transactions"])
+    rejected = build.warehouse.read("quarantine.transactions").select("id", "reason").collect()
+    assert sorted(rejected) == [("01", "unreadable: date")] * 2 + [("x", "unreadable: id")]
+
+
+def test_a_corrected_payment_does_not_hide_its_rejected_row(spark, tmp_path):
+    rows = {"raw_transactions": [payment(1, "x")], "transaction_updates": [message(1, 1)]}
+    folder, target = write_sources(tmp_path, **rows), str(tmp_path / "warehouse")
+    assert merge_transaction_updates(spark, folder, target).count() == 1
+    rejected = jobs.refresh_table(spark, folder, target, "quarantine.transactions")
+    assert rejected.select("id", "date").collect() == [("1", "x")]
+
+
+def test_a_strict_run_quarantines_the_row_that_stops_it(spark, tmp_path):
+    folder, target = write_sources(tmp_path, raw_transactions=[payment(1)]), tmp_path / "warehouse"
+    both = [tables.TRANSACTIONS, "quarantine.transactions"]
+    Build.begin(spark, folder, target, strict=True).run(both)
+    replace_tables(folder, raw_transactions=[payment(1, "x")])
+    with pytest.raises(steps.RejectedRows):
+        Build.reopen(spark, target).run(both)
+    assert Warehouse(spark, target).read(both[1]).select("id", "date").collect() == [("1", "x")]
+
+
 def test_a_second_build_replaces_all_25_tables_with_the_same_rows(spark, built, csv_dir, tmp_path):
     warehouse, report = built
     target = str(shutil.copytree(str(warehouse.folder), tmp_path / "copy"))
