@@ -1,17 +1,36 @@
 """Exact decimal sums and ratios."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
+_BILLION = 10**9
+
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the amounts; null if all are null."""
     return F.sum(amount).cast(TOTAL)
 
 
+def in_cents(amount: Column) -> Column:
+    """An amount of type ``MONEY`` as a whole number of cents."""
+    return (amount * 100).cast("bigint")
+
+
+def total_of_cents(cents: Column) -> Column:
+    """Aggregate: the ``total`` in dollars of amounts given ``in_cents``.
+
+    Spark unpacks and repacks a wide decimal sum for every row, but adds integers in place. Whole
+    billions of cents are added apart from the rest, so nine billion of the largest amounts fit.
+    """
+    billions = F.sum(F.call_function("div", cents, F.lit(_BILLION))).cast("decimal(19,0)")
+    return ((billions * _BILLION + F.sum(cents % _BILLION)) * Decimal("0.01")).cast(TOTAL)
+
+
 def or_zero(amount: Column | str) -> Column:
     """A total, with 0 in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)

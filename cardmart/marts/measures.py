@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.cleaning.transactions import NOT_APPLICABLE
-from cardmart.functions.money import or_zero, percent, ratio, total
+from cardmart.functions.money import in_cents, or_zero, percent, ratio, total, total_of_cents
 from cardmart.sources.scratch import stage
 
 COUNTS = ("total_transactions", "refund_count", "purchase_count")
@@ -27,7 +27,7 @@ def summarize(facts: DataFrame, *keys: Column | str, **extra: Column) -> DataFra
         F.count_if(refund).alias("refund_count"),
         F.count(F.when(~refund, amount)).alias("purchase_count"),
         amount_where(~refund).alias("gross_revenue"),
-        total(amount).alias("net_revenue"),
+        total_of_cents(in_cents(amount)).alias("net_revenue"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
@@ -42,7 +42,7 @@ def roll_up(summary: DataFrame, *keys: Column | str) -> DataFrame:
 
 def amount_where(condition: Column) -> Column:
     """Aggregate: the signed amounts of the matching facts, every other fact adding 0."""
-    return total(F.when(condition, F.col("amount")).otherwise(0))
+    return total_of_cents(F.when(condition, in_cents(F.col("amount"))).otherwise(0))
 
 
 def refunded_amount() -> Column:

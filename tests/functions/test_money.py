@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import percent, ratio
+from cardmart.functions.money import in_cents, percent, ratio, total, total_of_cents
 from tests.builders import frame
 
 
@@ -29,6 +29,18 @@ def test_ratios_equal_exact_fractions_rounded_once(spark):
         assert (plain, scaled) == (rounded(exact), rounded(100 * exact))
 
 
+def test_totals_of_cents_are_exact_beyond_64_bits(spark):
+    largest = Decimal("9999999999999999.99")
+    groups = [[largest] * 50, [-largest] * 50, [Decimal(10**7), Decimal("-0.01"), None], [None]]
+    amounts = [(key, amount) for key, group in enumerate(groups) for amount in group]
+    grouped = frame(spark, "key int, amount decimal(18,2)", amounts).groupBy("key")
+    totals = grouped.agg(total_of_cents(in_cents(F.col("amount"))).alias("total"))
+    assert dict(totals.collect()) == {
+        0: largest * 50, 1: largest * -50, 2: Decimal("9999999.99"), 3: None
+    }
+    assert totals.schema == grouped.agg(total("amount").alias("total")).schema
+
+
 def test_a_zero_or_null_denominator_gives_null(spark):
     rows = frame(spark, "n bigint, d bigint", [(1, 0), (1, None), (None, 1)])
     assert rows.select(ratio(F.col("n"), F.col("d"))).distinct().collect() == [(None,)]

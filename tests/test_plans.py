@@ -6,12 +6,13 @@ import pytest
 
 from cardmart.cleaning.transactions import clean_transactions
 from cardmart.marts.catalog import MARTS
+from cardmart.marts.measures import summarize
 from cardmart.plans.workspace import Workspace
 from cardmart.quality.jobs import orphan_keys
 from cardmart.sources.warehouse import Warehouse
 from cardmart.star.fact import Dimensions, fact_transactions
 from cardmart.tables import DIMENSIONS, TRANSACTIONS
-from tests.builders import card, payment, text_row, write_sources
+from tests.builders import card, frame, payment, text_row, write_sources
 from tests.plans import plan_text, plans_written
 
 
@@ -44,6 +45,14 @@ def test_marts_shuffle_totals_and_never_single_facts(spark, warehouse_dir, name)
     assert shuffled and not any(re.search(r"\bamount#", columns) for columns in shuffled)
 
 
+def test_facts_are_added_up_without_wide_decimals(spark):
+    facts = frame(spark, "key int, amount decimal(18,2), is_refund boolean", [(1, 5, False)])
+    summary = summarize(facts, "key")
+    # A running decimal sum shows in a plan by the flag that Spark keeps beside it.
+    assert "isEmpty" not in plan_text(summary, "formatted")
+    assert summary.collect() == [(1, 1, 0, 1, 5, 5)]
+
+
 def test_orphans_are_looked_up_once_per_id_and_not_per_payment(spark, tmp_path):
     known = {"raw_users": [text_row(id=1)], "raw_cards": [card(10)]}
     folder = write_sources(tmp_path, raw_transactions=[payment(id) for id in range(200)], **known)
